@@ -90,14 +90,14 @@ def all_heads(raw: DataFrame) -> DataFrame:
     return clean_rows(_raw_heads(raw))
 
 
-def accepted_heads(raw: DataFrame) -> DataFrame:
-    """The heads (see :func:`all_heads`) of the accepted rows."""
-    return accepted_rows(_raw_heads(raw))
+def accepted_heads(raw: DataFrame, *also_by: str) -> DataFrame:
+    """The heads (see :func:`all_heads`) of the accepted rows, split by any further columns."""
+    return accepted_rows(_raw_heads(raw, *also_by))
 
 
-def _raw_heads(raw: DataFrame) -> DataFrame:
+def _raw_heads(raw: DataFrame, *also_by: str) -> DataFrame:
     block = block_of("row_no").alias("block")
-    return raw.groupBy("file_seq", block, "source_file", *HEAD_CELLS).agg(
+    return raw.groupBy("file_seq", block, "source_file", *HEAD_CELLS, *also_by).agg(
         F.min("row_no").alias("row_no"), F.count("*").alias("row_count")
     )
 

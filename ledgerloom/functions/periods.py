@@ -49,3 +49,8 @@ def statement_kind(statement_type: Column) -> Column:
         .when(statement_type.contains(INCOME_STATEMENT), "income")
         .when(statement_type.contains(CASH_FLOW_STATEMENT), "cash_flow")
     )
+
+
+def period_no(year: Column, quarter: Column) -> Column:
+    """A number that rises by one with each quarter; null unless the year is four digits."""
+    return F.when(is_year(year), year).try_cast("int") * 4 + quarter - 1

@@ -42,6 +42,12 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_aggregates(rows: DataFrame, key: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this puts no group into one task."""
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return join_on(rows, rows.groupBy(*key).agg(*named), key)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key no stored row has."""
     return join_on(rows, stored.select(*key).distinct(), key, "left_anti")

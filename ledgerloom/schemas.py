@@ -55,8 +55,8 @@ ARRIVAL_ORDER = ("received_at", *LOAD_ORDER)
 STATEMENT = ("corp_name", "statement_type", "year", "report_kind", "period_end")
 REPORT_KEY = ("quarter", "year", "corporation", "report_type", "date")
 
-# Account codes that all companies share start with this; any other code is a company's own.
-SHARED_CODE_PREFIX = "std_"
+# A statement can be filed more than once. These columns identify its versions and order them.
+VERSION = ("received_at", "file_seq")
 
 
 def schema_of(**columns: DataType) -> StructType:
