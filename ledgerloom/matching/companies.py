@@ -1,0 +1,72 @@
+"""Company names that a load would store apart although they belong together."""
+
+import unicodedata
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.feed.cleaning import accepted_heads
+from ledgerloom.functions.text import lower_ascii, without_white_space
+from ledgerloom.jobs import job
+from ledgerloom.operators.components import with_component
+from ledgerloom.operators.keys import join_on, with_aggregates
+from ledgerloom.operators.similarity import within_one_edit
+from ledgerloom.sources.parquet import materialize
+from ledgerloom.sources.tables import read_filing_rows
+
+
+def _names_and_tickers(raw: DataFrame) -> DataFrame:
+    return materialize(accepted_heads(raw).select("corp_name", "stock_code").distinct())
+
+
+def _composed(text: Column) -> Column:
+    """The Unicode NFC form, for which Spark has no function. Hangul can arrive decomposed."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        composed = [unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
+        return pa.array(composed, pa.string())
+
+    return compose(text)
+
+
+def misspelled_names(raw: DataFrame) -> DataFrame:
+    """Pairs of names at most one edit apart, ignoring spacing, ASCII case and Unicode form."""
+    listings = _names_and_tickers(raw)
+    form = lower_ascii(without_white_space(_composed(F.col("corp_name"))))
+    names = listings.select("corp_name").distinct().withColumn("form", form)
+    pairs = within_one_edit(names, "form").select(
+        F.col("a.corp_name").alias("name_a"), F.col("b.corp_name").alias("name_b"), "distance"
+    )
+    tickers_of_b = listings.toDF("name_b", "stock_code").withColumn("shared", F.lit(True))
+    return (
+        pairs.join(listings.toDF("name_a", "stock_code"), "name_a")
+        .join(tickers_of_b, ["name_b", "stock_code"], "left")
+        .groupBy("name_a", "name_b", "distance")
+        .agg((F.count("shared") > 0).alias("share_ticker"))
+    )
+
+
+def identity_groups(raw: DataFrame) -> DataFrame:
+    """Each name with the group of all names that it reaches through shared tickers."""
+    listings = _names_and_tickers(raw).withColumn("stock_code", F.nullif("stock_code", F.lit("")))
+    # Linking a ticker's names to the lowest of them connects them all without pairing them.
+    links = with_aggregates(listings.dropna(), ["stock_code"], lowest=F.min("corp_name"))
+    grouped = with_component(listings, "group_name", "corp_name", links.select("corp_name", "lowest"))
+    sizes = grouped.groupBy("group_name").agg(
+        F.count_distinct("corp_name").alias("names"), F.count_distinct("stock_code").alias("tickers")
+    )
+    return join_on(grouped.select("corp_name", "group_name").distinct(), sizes, ["group_name"])
+
+
+@job
+def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find company names that differ by a slip of spelling, and whether they share a ticker."""
+    return misspelled_names(read_filing_rows(spark, data_dir))
+
+
+@job
+def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the names that belong to one company through renamings and ticker changes."""
+    return identity_groups(read_filing_rows(spark, data_dir))

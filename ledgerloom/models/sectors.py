@@ -1,0 +1,83 @@
+"""Peer groups and likely sectors, from the shape of a company's finances."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.analytics.sectors import company_sectors
+from ledgerloom.jobs import job
+from ledgerloom.models.features import SEED, asset_shares, feature_vector
+from ledgerloom.sources.parquet import materialize
+from ledgerloom.sources.tables import Tables, open_tables
+
+# The accounts that reflect a line of business: how assets, funding and costs are made up.
+BUSINESS_ACCOUNTS = (
+    "std_CurrentAssets",
+    "std_Cash",
+    "std_Receivables",
+    "std_Inventories",
+    "std_OtherCurrentAssets",
+    "std_NoncurrentAssets",
+    "std_Property",
+    "std_Investments",
+    "std_Intangibles",
+    "std_Liabilities",
+    "std_CurrentLiabilities",
+    "std_NoncurrentLiabilities",
+    "std_Equity",
+    "std_Revenue",
+    "std_CostOfSales",
+    "std_GrossProfit",
+    "std_SellingAdmin",
+    "std_Research",
+    "std_OperatingIncome",
+    "std_NetIncome",
+)
+
+SHAPE_ACCOUNTS = ("std_CurrentAssets", "std_Liabilities", "std_Revenue", "std_OperatingIncome")
+
+
+def likely_sectors(tables: Tables, year: int) -> DataFrame:
+    """Each company's stored sector and the one that its figures for ``year`` suggest.
+
+    The classifier sees earlier years only. Without any, the prediction is null.
+    """
+    shares = asset_shares(tables, BUSINESS_ACCOUNTS).withColumn("year", F.col("year").cast("int"))
+    cases = materialize(shares.join(company_sectors(tables), "corporation"))
+    training, current = cases.where(F.col("year") < year), cases.where(F.col("year") == year)
+    sectors = StringIndexer(inputCol="sector_code", outputCol="label").fit(training)
+    if len(sectors.labels) < 2:
+        scored = current.withColumn("predicted", F.lit(next(iter(sectors.labels), None)))
+    else:
+        features = feature_vector(training, BUSINESS_ACCOUNTS)
+        classifier = LogisticRegression(family="multinomial", regParam=0.01, maxIter=25)
+        model = classifier.fit(sectors.transform(training).withColumn("features", features))
+        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=sectors.labels)
+        scored = names.transform(model.transform(current.withColumn("features", features)))
+    predicted = F.col("predicted").cast("bigint").alias("predicted_sector_code")
+    return scored.select("corporation", "sector_code", predicted)
+
+
+def financial_peer_groups(tables: Tables, clusters: int = 8) -> DataFrame:
+    """The k-means ``cluster`` of each company and year, by liquidity, debt, turnover and return."""
+    points = materialize(asset_shares(tables, SHAPE_ACCOUNTS).dropna())
+    if points.isEmpty():
+        return points.select("corporation", "year", F.lit(0).alias("cluster"))
+    points = points.withColumn("features", array_to_vector(F.array(*SHAPE_ACCOUNTS)))
+    means = KMeans(k=clusters, seed=SEED, maxIter=60, tol=1e-3, predictionCol="cluster")
+    return means.fit(points).transform(points).select("corporation", "year", "cluster")
+
+
+@job
+def predict_sector(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Predict each company's sector from its figures, to question doubtful classifications."""
+    return likely_sectors(open_tables(spark, data_dir), year)
+
+
+@job
+def peer_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
+    """Cluster companies into peer groups that don't depend on their declared sector."""
+    return financial_peer_groups(open_tables(spark, data_dir), clusters)

@@ -1,6 +1,6 @@
 """Creating, importing and emptying a warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from ledgerloom.jobs import job
 from ledgerloom.operators.keys import union_all
 from ledgerloom.schemas import LEGACY_TABLES, WAREHOUSE_TABLES
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.parquet import no_rows
 from ledgerloom.sources.store import Change, Snapshot, TableStore
 from ledgerloom.sources.tables import Tables, open_tables
 
@@ -18,22 +17,24 @@ LOAD_LOG = "load_log"
 REJECTS = "rejects"
 
 
+def _partitioning(name: str, columns: Collection[str]) -> str | None:
+    """Line items get one folder per year, unless they are in the older layout, which has none."""
+    return "year" if name == "report_item" and "year" in columns else None
+
+
 def append_rows(change: Change, name: str, rows: DataFrame) -> None:
-    """Append to a warehouse table. Line items that know their year get one folder per year."""
-    by_year = name == "report_item" and "year" in rows.columns
-    change.append(name, rows, "year" if by_year else None)
+    """Append to a warehouse table, creating it if it is absent."""
+    change.append(name, rows, _partitioning(name, rows.columns))
 
 
 def create_tables(store: TableStore) -> list[str]:
     """Create those of the seven tables that are absent, and return their names."""
     change = store.begin()
     absent = [name for name in WAREHOUSE_TABLES if name not in change]
-
-    def create(name: str) -> None:
-        append_rows(change, name, no_rows(store.spark, WAREHOUSE_TABLES[name]))
-
+    for name in absent:
+        schema = WAREHOUSE_TABLES[name]
+        change.create(name, schema, _partitioning(name, schema.names))
     if absent:
-        side_by_side(store.spark, create, absent)
         change.commit()
     return absent
 

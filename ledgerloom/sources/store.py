@@ -74,6 +74,12 @@ class Snapshot(Mapping[str, DataFrame]):
 class Change(Snapshot):
     """Writes that only this object can see until :meth:`commit`."""
 
+    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Add an empty table."""
+        if name in self:
+            raise FileExistsError(f"{self.store.root} already has {name}")
+        self._tables[name] = _Table(schema.jsonValue(), partition_by, [])
+
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table, creating it if it is absent.
 
@@ -144,6 +150,13 @@ class TableStore:
         """Start a change on top of the last commit."""
         return Change(self, *self._latest())
 
+    def create_if_absent(self, name: str, schema: StructType) -> None:
+        """Make sure that a table exists, so that it can be read before it gets any rows."""
+        change = self.begin()
+        if name not in change:
+            change.create(name, schema)
+            change.commit()
+
     def _latest(self) -> tuple[int, dict[str, _Table]]:
         names = [name for name in (self.root / "_manifests").names() if name.endswith(".json")]
         if not names:
