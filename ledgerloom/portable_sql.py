@@ -2,7 +2,8 @@
 
 Each package keeps these statements in its ``sql`` folder, named after the job. They are written for
 clarity rather than for scale, and the tests hold the jobs to them. A statement that starts with
-``-- uses: a, b`` builds on the shared definitions ``_a.sql`` and ``_b.sql``.
+``-- uses: a, b as c`` builds on the shared definitions ``_a.sql`` and ``_b.sql``, where the second
+takes the place of ``c``.
 """
 
 import re
@@ -28,8 +29,9 @@ def portable_sql(job_name: str) -> str:
         text = _files()[name].read_text(encoding="utf-8")
         if uses := re.match(r"-- uses: (.+)", text):
             for used in uses[1].split(", "):
-                if used not in definitions:
-                    definitions[used] = read(f"_{used}")
+                source, _, alias = used.partition(" as ")
+                if (alias or source) not in definitions:
+                    definitions[alias or source] = read(f"_{source}")
         return text
 
     query = read(job_name)
