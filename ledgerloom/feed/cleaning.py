@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import is_integer_code, to_amount, to_integer_code
-from ledgerloom.functions.periods import year_of_file
+from ledgerloom.functions.periods import file_name_start, is_year, year_of_file
 from ledgerloom.functions.text import clean_text, has_text, unwrap
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of
@@ -23,39 +23,44 @@ from ledgerloom.session import side_by_side
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_filing_rows
 
+REQUIRED = (
+    "year",
+    "statement_type",
+    "stock_code",
+    "corp_name",
+    "market",
+    "sector_code",
+    "sector_name",
+)
+
 
 @cache
-def _cleaned_cells() -> dict[str, Column]:
-    cells = {name: clean_text(F.col(name)) for name in CELLS}
-    cells["stock_code"] = unwrap(cells["stock_code"])
-    cells["sector_code"] = to_integer_code(F.col("sector_code"))
-    return cells
+def _cleaned_values() -> dict[str, Column]:
+    values = {name: clean_text(F.col(name)) for name in CELLS}
+    return values | {
+        "stock_code": unwrap(values["stock_code"]),
+        "sector_code": to_integer_code(F.col("sector_code")),
+        "year": year_of_file(F.col("source_file")),
+    }
 
 
 @cache
-def _required_values() -> dict[str, Column]:
-    """For each value that a load needs, whether a raw row has it."""
-    return {
-        "year": year_of_file(F.col("source_file")).isNotNull(),
-        "statement_type": has_text(F.col("statement_type")),
-        "stock_code": has_text(F.col("stock_code")),
-        "corp_name": has_text(F.col("corp_name")),
-        "market": has_text(F.col("market")),
+def _presence_checks() -> dict[str, Column]:
+    """Whether a raw row has each required value. A filter on cleaned values would clean twice."""
+    return {name: has_text(F.col(name)) for name in REQUIRED} | {
         "sector_code": is_integer_code(F.col("sector_code")),
-        "sector_name": has_text(F.col("sector_name")),
+        "year": is_year(file_name_start(F.col("source_file"))),
     }
 
 
-@cache
 def _is_accepted() -> Column:
-    return reduce(and_, _required_values().values())
+    return reduce(and_, _presence_checks().values())
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    present = raw.columns
-    cells = {name: cell for name, cell in _cleaned_cells().items() if name in present}
-    rows = raw.withColumns({**cells, "year": year_of_file(F.col("source_file"))})
-    if "amount" not in present:
+def _typed(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
+    wanted = [*raw.columns, "year"]
+    rows = raw.withColumns({name: value for name, value in values.items() if name in wanted})
+    if "amount" not in wanted:
         return rows
     rows = rows.withColumns({"amount": to_amount(F.col("amount")), "amount_raw": F.col("amount")})
     return rows.withColumn("amount_raw", F.when(F.col("amount").isNull(), F.col("amount_raw")))
@@ -66,17 +71,19 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
     ``amount_raw`` keeps an amount that is not a number. Columns other than cells pass through.
     """
-    return _typed(raw.withColumn("is_accepted", _is_accepted()))
+    is_complete = reduce(and_, (F.col(name).isNotNull() for name in REQUIRED))
+    return _typed(raw, _cleaned_values()).withColumn("is_accepted", is_complete)
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The rows that can be loaded, cleaned. Works on streams too."""
-    return _typed(raw.where(_is_accepted()))
+    already_checked = {"year": file_name_start(F.col("source_file"))}
+    return _typed(raw.where(_is_accepted()), _cleaned_values() | already_checked)
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, uncleaned, with the values they lack as ``reasons``."""
-    lacking = [F.when(~present, name) for name, present in _required_values().items()]
+    lacking = [F.when(~present, name) for name, present in _presence_checks().items()]
     return raw.where(~_is_accepted()).withColumn("reasons", F.concat_ws(",", *lacking))
 
 
@@ -92,7 +99,9 @@ def all_heads(raw: DataFrame) -> DataFrame:
 
 def accepted_heads(raw: DataFrame, *also_by: str) -> DataFrame:
     """The heads (see :func:`all_heads`) of the accepted rows, split by any further columns."""
-    return accepted_rows(_raw_heads(raw, *also_by))
+    # Spark would move a plain filter below the aggregate, and check every row instead of every head.
+    accepted_count = F.col("row_count") * _is_accepted().cast("int")
+    return _typed(_raw_heads(raw, *also_by).where(accepted_count > 0), _cleaned_values())
 
 
 def _raw_heads(raw: DataFrame, *also_by: str) -> DataFrame:

@@ -14,16 +14,22 @@ INCOME_STATEMENT = "손익계산서"
 CASH_FLOW_STATEMENT = "현금흐름표"
 CONSOLIDATED = "연결"
 
+_YEAR = r"\A[0-9]{4}\z"
+
 
 def is_year(text: Column) -> Column:
     """Whether the text is four digits."""
-    return text.rlike(r"\A[0-9]{4}\z")
+    return text.rlike(_YEAR)
+
+
+def file_name_start(path: Column) -> Column:
+    """The first four characters of the file name, where the business year belongs."""
+    return F.substring(F.substring_index(path, "/", -1), 1, 4)
 
 
 def year_of_file(path: Column) -> Column:
-    """The business year: the first four characters of the file name if they are digits."""
-    start = F.substring(F.substring_index(path, "/", -1), 1, 4)
-    return F.when(is_year(start), start)
+    """The business year of a file; null unless its name starts with four digits."""
+    return F.nullif(F.regexp_extract(file_name_start(path), _YEAR, 0), F.lit(""))
 
 
 def to_closing_date(text: Column) -> Column:

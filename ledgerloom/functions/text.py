@@ -46,26 +46,29 @@ def _is_white_at(text: Column, position: int) -> Column:
     return F.substring(text, position, 1).isin(*WHITE_SPACE)
 
 
-def strip(text: Column) -> Column:
-    """The text without outer white space; null if it has nothing else.
-
-    Trimming by a set of characters is several times slower than looking at both ends, and most
-    cells have no padding, so the ends are checked first.
-    """
+def _stripped_if_padded(text: Column) -> Column:
+    # Few cells are padded, and stripping is several times slower than looking at both ends.
     padded = _is_white_at(text, 1) | _is_white_at(text, -1)
-    trimmed = F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
-    return F.when(padded, trimmed).when(text != "", text)
+    return F.when(padded, F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def strip(text: Column) -> Column:
+    """The text without outer white space."""
+    return _stripped_if_padded(text).otherwise(text)
 
 
 def clean_text(cell: Column) -> Column:
-    """A raw cell without padding; null if it is blank or a missing-value word."""
-    return F.when(~cell.isin(*MISSING_WORDS), strip(cell))
+    """A raw cell without padding; null if it is blank or a missing-value word.
+
+    Keep this expression small: it is generated for 13 cells in one method, and the JVM does not
+    compile methods of over 8,000 bytes.
+    """
+    return F.nullif(_stripped_if_padded(cell).when(~cell.isin(*MISSING_WORDS), cell), F.lit(""))
 
 
 def has_text(cell: Column) -> Column:
     """Whether :func:`clean_text` would leave a value, without the cost of producing it."""
-    filled = ~_is_white_at(cell, 1) | (F.ltrim(cell, F.lit(WHITE_SPACE)) != "")
-    return cell.isNotNull() & ~cell.isin(*MISSING_WORDS) & filled
+    return ~is_blank(cell) & ~cell.isin(*MISSING_WORDS)
 
 
 def is_blank(text: Column) -> Column:

@@ -1,8 +1,9 @@
 """Loading filings into the warehouse: all or nothing, and each file exactly once."""
 
+import operator
 from collections import ChainMap
-from collections.abc import Collection
-from functools import cached_property
+from collections.abc import Callable, Collection
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,28 +80,35 @@ class Load:
 
         The tables that they refer to must be among them, or be up to date already.
         """
-        logs = {
-            REJECTS: lambda *_: rejected_rows(self._raw),
-            LOAD_LOG: lambda *_: self.file_summary(),
-        }
-        builders = ChainMap(logs, *STAGES)
-
-        def write_table(name: str) -> None:
-            rows = builders[name](self._batch, self._tables)
-            if name in logs:
-                rows = rows.withColumn("load_id", F.lit(self._change.version + 1).cast("bigint"))
-            elif name == "report_item" and has_text_amounts(self._tables[name]):
-                rows = with_text_amounts(rows)
-            append_rows(self._change, name, rows)
-
-        first, *later = STAGES
-        for stage in (first | logs, *later):
-            wanted = [name for name in stage if name in names]
-            side_by_side(self._raw.sparkSession, write_table, wanted)
+        steps = [partial(self._write_tables, names)]
+        if REJECTS in names:
+            steps.append(lambda: self._write_log(REJECTS, self._rejects()))
+        if LOAD_LOG in names:
+            steps.append(lambda: self._write_log(LOAD_LOG, self.file_summary()))
+        side_by_side(self._raw.sparkSession, operator.call, steps)
 
     def commit(self) -> Snapshot:
         return self._change.commit()
 
+    def _write_tables(self, names: Collection[str]) -> None:
+        for stage in STAGES:
+            wanted = [(name, build) for name, build in stage.items() if name in names]
+            side_by_side(self._raw.sparkSession, lambda table: self._write_table(*table), wanted)
+
+    def _write_table(self, name: str, build: Callable[[Batch, Tables], DataFrame]) -> None:
+        rows = build(self._batch, self._tables)
+        if name == "report_item" and has_text_amounts(self._tables[name]):
+            rows = with_text_amounts(rows)
+        append_rows(self._change, name, rows)
+
+    def _write_log(self, name: str, rows: DataFrame) -> None:
+        load_id = F.lit(self._change.version + 1).cast("bigint")
+        self._change.append(name, rows.withColumn("load_id", load_id))
+
+    def _rejects(self) -> DataFrame:
+        rows = rejected_rows(self._raw)
+        return rows if self.rejected else rows.limit(0)
+
     @cached_property
     def _tables(self) -> Tables:
         """What is stored plus what this load has written. An absent table reads as empty."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.periods import year_of_file
 from ledgerloom.jobs import job
 from ledgerloom.plans.loader import Load, LoadRefused, load_files, load_rows
-from ledgerloom.plans.warehouse import LOAD_LOG, delete_all_records, table_sizes, working_copy
+from ledgerloom.plans.warehouse import LOAD_LOG, reset, table_sizes, working_copy
 from ledgerloom.reports.contents import items_with_lineage, report_totals
 from ledgerloom.sources.archive import unpacked_archive
 from ledgerloom.sources.store import TableStore
@@ -82,9 +82,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str, target: str | None = No
     """Empty a copy of the warehouse, rebuild it from the packed archive, and count at each step."""
     store = working_copy(spark, data_dir, target)
     before = store.snapshot()
-    reset = store.begin()
-    delete_all_records(reset)
-    emptied = reset.commit()
+    emptied = reset(store)
     loaded = load_files(store, unpacked_archive(spark, data_dir))
     sizes = table_sizes(before=before, after_reset=emptied, after_load=loaded)
     return sizes.select("table_name", "rows_before", "rows_after_reset", "rows_after_load")

@@ -7,15 +7,18 @@ Companies are identified in two ways. A ticker belongs to the company with its n
 A report belongs to the lowest company id with its name, whatever the sector.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.feed.cleaning import accepted_heads, accepted_rows
 from ledgerloom.operators.keys import absent_from, first_per_key, join_on, with_lowest_id
 from ledgerloom.operators.numbering import number_from_offsets, number_rows, with_total_before
 from ledgerloom.schemas import LOAD_ORDER, STATEMENT, WAREHOUSE_TABLES
+from ledgerloom.session import side_by_side
+from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables
 
 
@@ -122,6 +125,22 @@ STAGES = (
 )
 
 
+def normalize(raw: DataFrame, stored: Tables) -> dict[str, DataFrame]:
+    """The rows that raw filings would add to each of the seven tables. Nothing is stored."""
+    heads = materialize(accepted_heads(raw))
+    batch = Batch(accepted_rows(raw), heads, heads.count())
+    extended = {name: stored[name] for name in WAREHOUSE_TABLES}
+    added = {}
+
+    def extend(name: str, build: Callable[[Batch, Tables], DataFrame]) -> None:
+        added[name] = materialize(build(batch, extended))
+        extended[name] = extended[name].unionByName(added[name])
+
+    for stage in STAGES[:-1]:
+        side_by_side(raw.sparkSession, lambda table: extend(*table), stage.items())
+    return added | {"report_item": new_report_items(batch, extended)}
+
+
 def _new_keys(candidates: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     return absent_from(first_per_key(candidates, key, LOAD_ORDER), table, key)
 

@@ -1,5 +1,7 @@
 """Repairs of the stored line items. Each writes anew, checks its work and only then commits."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,15 @@ class RepairFailed(RuntimeError):
     """A repair did not pass its own check, and the warehouse was left as it was."""
 
 
-def update_where(store: TableStore, name: str, condition: Column, **values: Column) -> Snapshot:
+def update_where(
+    store: TableStore, name: str, condition: Column, values: Mapping[str, Column]
+) -> Snapshot:
     """Set columns of a stored table in the rows that meet a condition, like SQL's ``UPDATE``."""
     change = store.begin()
     table = change[name]
+    types = dict(table.dtypes)
     updated = {
-        column: F.when(condition, value.cast(table.schema[column].dataType)).otherwise(F.col(column))
+        column: F.when(condition, value.cast(types[column])).otherwise(F.col(column))
         for column, value in values.items()
     }
     change.replace(name, table.withColumns(updated))
@@ -36,7 +41,8 @@ def clear_placeholder_amounts(store: TableStore) -> Snapshot:
     stored = store.snapshot()
     if not has_text_amounts(stored["report_item"]):
         return stored
-    return update_where(store, "report_item", F.col("amount") == PLACEHOLDER, amount=F.lit(None))
+    is_placeholder = F.col("amount") == PLACEHOLDER
+    return update_where(store, "report_item", is_placeholder, {"amount": F.lit(None)})
 
 
 def repeated_items(items: DataFrame) -> DataFrame:
@@ -113,3 +119,18 @@ def migrate_legacy_items(
     """Convert the older loader's line items to a typed table with exact amounts and true nulls."""
     items = migrate_items(open_tables(spark, data_dir), TableStore(spark, target))["report_item"]
     return items.select("id", "report", "year", *_LINE_TEXTS, "amount", "amount_raw")
+
+
+@job
+def update_rows(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    table: str = "report",
+    column: str = "date",
+    value: str = "NULL",
+    where: str = "date = 'nan'",
+) -> DataFrame:
+    """Set a column in a copy of a table by SQL expressions; by default, clear ``nan`` dates."""
+    store = working_copy(spark, data_dir, target, [table])
+    return update_where(store, table, F.expr(where), {column: F.expr(value)})[table]

@@ -1,17 +1,13 @@
--- uses: table_counts, stock_codes_after, reports_after
+-- uses: table_counts, new_ids
 WITH gains AS (
-    SELECT 'market' AS table_name, count(*) AS gained FROM markets_after WHERE is_new
-    UNION ALL SELECT 'sector', count(*) FROM sectors_after WHERE is_new
-    UNION ALL SELECT 'report_type', count(*) FROM report_types_after WHERE is_new
-    UNION ALL SELECT 'corporation', count(*) FROM corporations_after WHERE is_new
-    UNION ALL SELECT 'stock_code', count(*) FROM stock_codes_after WHERE is_new
-    UNION ALL SELECT 'report', count(*) FROM reports_after WHERE is_new
-    UNION ALL SELECT 'report_item', count(*) FROM accepted
+    SELECT table_name, row_count, count(id) AS gained, coalesce(max(id), max_id) AS highest_id
+    FROM table_counts
+    LEFT JOIN new_ids USING (table_name)
+    GROUP BY table_name, row_count, max_id
 )
 SELECT unnest([1, 2]) AS run, table_name,
        unnest([row_count, row_count + gained]) AS rows_before,
        unnest([gained, 0]) AS rows_inserted,
        row_count + gained AS rows_after,
-       if(gained = 0, max_id, coalesce(max_id, 0) + gained) AS max_id
-FROM table_counts
-JOIN gains USING (table_name)
+       highest_id AS max_id
+FROM gains

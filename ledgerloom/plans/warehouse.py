@@ -65,19 +65,25 @@ def delete_all_records(change: Change) -> None:
             change.truncate(name)
 
 
+def reset(store: TableStore) -> Snapshot:
+    """Delete all records of a warehouse, and return it afterwards."""
+    change = store.begin()
+    delete_all_records(change)
+    return change.commit()
+
+
 def table_sizes(**states: Tables) -> DataFrame:
     """One row per warehouse table, with ``rows_<state>`` and ``max_id_<state>`` for each state."""
-    sizes = []
-    for name in WAREHOUSE_TABLES:
-        ids = union_all(
-            [tables[name].select(F.lit(state).alias("state"), "id") for state, tables in states.items()]
-        )
-        measures = [F.lit(name).alias("table_name")]
-        for state in states:
-            own_id = F.when(F.col("state") == state, F.col("id"))
-            measures += [F.count(own_id).alias(f"rows_{state}"), F.max(own_id).alias(f"max_id_{state}")]
-        sizes.append(ids.agg(*measures))
-    return union_all(sizes)
+    measures = []
+    for state in states:
+        own = F.when(F.col("state") == state, F.col("id"))
+        measures += [F.count(own).alias(f"rows_{state}"), F.max(own).alias(f"max_id_{state}")]
+
+    def measure(name: str) -> DataFrame:
+        ids = [states[state][name].select(F.lit(state).alias("state"), "id") for state in states]
+        return union_all(ids).agg(F.lit(name).alias("table_name"), *measures)
+
+    return union_all([measure(name) for name in WAREHOUSE_TABLES])
 
 
 @job
@@ -103,3 +109,12 @@ def create_warehouse(spark: SparkSession, data_dir: str, target: str | None = No
         )
 
     return union_all([describe(name) for name in WAREHOUSE_TABLES])
+
+
+@job
+def truncate_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Delete all records from a copy of the warehouse, and count each table before and after."""
+    store = working_copy(spark, data_dir, target)
+    return table_sizes(before=store.snapshot(), after=reset(store)).select(
+        "table_name", "rows_before", "rows_after"
+    )

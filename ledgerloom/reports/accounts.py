@@ -44,3 +44,14 @@ def account_usage(tables: Tables) -> DataFrame:
 def account_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a table of the stored account codes with their usual label and how widely used."""
     return write_parquet(account_usage(open_tables(spark, data_dir)), target)
+
+
+@job
+def preview_relabelling(
+    spark: SparkSession, data_dir: str, text: str = "(손실)", replacement: str | None = ""
+) -> DataFrame:
+    """Show which labels a replacement of text would change, and how. ``None`` clears the label."""
+    label = F.col("account_name")
+    items = open_tables(spark, data_dir)["report_item"].where(label.contains(text))
+    new_label = F.replace(label, F.lit(text), F.lit(replacement).cast("string"))
+    return items.groupBy(label).agg(new_label.alias("new_name"), F.count("*").alias("items"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import join_on, keyed_as
+from ledgerloom.operators.keys import join_on, keyed_as, with_lowest_id
 from ledgerloom.sources.tables import Tables, open_tables
 
 # The headings of the sector listing for Korean readers: industry and company.
@@ -53,3 +53,23 @@ def companies_by_sector(
 def companies_without_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find companies that the statement history omits for lack of a ticker, as after a renaming."""
     return unlisted_companies(open_tables(spark, data_dir))
+
+
+@job
+def ambiguous_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the company rows whose reports go to another row: the lowest id with the same name."""
+    companies = open_tables(spark, data_dir)["corporation"].dropna(subset="name")
+    owned = with_lowest_id(companies, "reports_go_to", companies, name="name")
+    return owned.where(F.col("id") != F.col("reports_go_to")).drop("description")
+
+
+@job
+def listed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the companies that the statement history can show: those with a sector and a ticker."""
+    tables = open_tables(spark, data_dir)
+    tickers = tables["stock_code"].join(keyed_as(tables["market"], "market"), "market", "left_semi")
+    return (
+        keyed_as(tables["corporation"], "corporation", "sector", corp_name="name")
+        .join(keyed_as(tables["sector"], "sector"), "sector", "left_semi")
+        .join(tickers, "corporation", "left_semi")
+    )

@@ -5,7 +5,6 @@ import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.paths import SharedPath, literal_path
@@ -36,8 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select().to(schema.toNullable()).limit(0)
 
 
 def scratch_path(spark: SparkSession) -> str:
