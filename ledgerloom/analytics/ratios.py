@@ -29,7 +29,8 @@ def yearly_ratios(tables: Tables) -> DataFrame:
     ).where(F.col("quarter_no") == ANNUAL)
     years = Window.partitionBy("corporation", "scope").orderBy(F.col("year").cast("int"))
     opening_equity = F.max("equity").over(years.rangeBetween(-1, -1))
-    annual = annual.withColumn("mean_equity", F.try_add("equity", opening_equity).cast("double") / 2)
+    mean_equity = F.try_add("equity", opening_equity).cast("double") / 2
+    annual = annual.withColumn("mean_equity", mean_equity)
     terms = {
         "operating_margin": ("operating_income", "revenue"),
         "net_margin": ("net_income", "revenue"),

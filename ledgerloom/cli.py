@@ -105,7 +105,7 @@ def _run(arguments: Arguments) -> None:
 def _jobs(_: Arguments) -> None:
     """list the jobs with their options"""
     for name, job in all_jobs().items():
-        options = "".join(f" [{option}={default}]" for option, default in _defaults(job).items())
+        options = "".join(f" [{option}]" for option in _defaults(job))
         print(f"{name}{options}\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
@@ -156,7 +156,7 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("ledgerloom", description="A warehouse of financial statements")
+    parser = argparse.ArgumentParser("ledgerloom", description="A financial statement warehouse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Arguments], None], *positional: str) -> argparse.ArgumentParser:
@@ -177,12 +177,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     for reads_archive in (load, watch, add(_stage, "archive", "data_dir")):
         reads_archive.add_argument(
-            "--folders", nargs="+", default=STATEMENT_FOLDERS, help="statement folders in load order"
+            "--folders", nargs="+", default=STATEMENT_FOLDERS, help="statement folders, in order"
         )
     add(_repair, "warehouse").add_argument("problem", choices=REPAIRS)
     add(_jobs)
     run = add(_run, "job", "data_dir")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job option")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option")
     for has_result in (run, add(_sql, "data_dir", "text")):
         has_result.add_argument("--output", help="write the result here as Parquet")
         has_result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")

@@ -99,7 +99,7 @@ def all_heads(raw: DataFrame) -> DataFrame:
 
 def accepted_heads(raw: DataFrame, *also_by: str) -> DataFrame:
     """The heads (see :func:`all_heads`) of the accepted rows, split by any further columns."""
-    # Spark would move a plain filter below the aggregate, and check every row instead of every head.
+    # Spark would move a plain filter below the aggregate, and check rows instead of heads.
     accepted_count = F.col("row_count") * _is_accepted().cast("int")
     return _typed(_raw_heads(raw, *also_by).where(accepted_count > 0), _cleaned_values())
 

@@ -22,10 +22,12 @@ def listing_spans(raw: DataFrame) -> DataFrame:
     """
     day = to_closing_date(F.col("period_end")).alias("valid_from")
     heads = accepted_heads(raw).select("stock_code", day, *LISTING, *LOAD_ORDER)
-    states = first_per_key(heads.dropna(subset="valid_from"), ["stock_code", "valid_from"], LOAD_ORDER)
+    dated = heads.dropna(subset="valid_from")
+    states = first_per_key(dated, ["stock_code", "valid_from"], LOAD_ORDER)
     dates = Window.partitionBy("stock_code").orderBy("valid_from")
     state = F.struct(*LISTING)
-    starts = states.withColumn("is_new", ~state.eqNullSafe(F.lag(state).over(dates))).where("is_new")
+    changed = ~state.eqNullSafe(F.lag(state).over(dates))
+    starts = states.withColumn("changed", changed).where("changed")
     valid_to = F.lead("valid_from").over(dates).alias("valid_to")
     return starts.select("stock_code", "valid_from", valid_to, *LISTING)
 

@@ -13,7 +13,7 @@ from ledgerloom.sources.tables import read_filing_rows
 
 
 def append_feed(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """All rows of two feeds, with the files of the later one renumbered to load after the others."""
+    """All rows of two feeds, with the later one's files renumbered to load after the others."""
     last = earlier.agg(F.coalesce(F.max("file_seq"), F.lit(0))).scalar()
     first = later.agg(F.min("file_seq")).scalar()
     return earlier.unionByName(later.withColumn("file_seq", F.col("file_seq") - first + last + 1))
@@ -57,7 +57,8 @@ def rows_in_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each file, to compare with what its sender reports."""
     files = read_filing_rows(spark, data_dir).groupBy("source_file")
-    return files.agg(year_of_file(F.col("source_file")).alias("year"), F.count("*").alias("row_count"))
+    year = year_of_file(F.col("source_file"))
+    return files.agg(year.alias("year"), F.count("*").alias("row_count"))
 
 
 @job

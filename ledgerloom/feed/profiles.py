@@ -107,5 +107,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_custom_labels(
     spark: SparkSession, data_dir: str, min_share: float = 0.005
 ) -> DataFrame:
-    """Find the labels most often filed without a shared code: candidates for new shared accounts."""
+    """Find the labels most often filed without a shared code, as candidates for getting one."""
     return common_custom_labels(read_filing_rows(spark, data_dir), min_share)

@@ -84,7 +84,8 @@ def _usage(raw: DataFrame) -> DataFrame:
         counted.withColumns({name: wording_of(F.col(label)) for name, label in worded.items()})
     )
     # A parent that has a code of the company's own is still known by the shared code it stands for.
-    known = _usual_shared_codes(usage, ["kind", "wording"]).toDF("kind", "parent_wording", "meaning")
+    known = _usual_shared_codes(usage, ["kind", "wording"])
+    known = known.toDF("kind", "parent_wording", "meaning")
     parent = F.coalesce("parent_code", "meaning", "parent_wording")
     return join_on(usage, known, ["kind", "parent_wording"], "left").withColumn("parent", parent)
 

@@ -11,7 +11,7 @@ from ledgerloom.sources.tables import read_filing_rows
 
 
 def similar_labels(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of labels that, spacing aside, share at least this part of their character pairs."""
+    """All pairs of labels that, spacing aside, share at least this much of their wording."""
     labels = accepted_rows(raw).select(F.col("account_name").alias("label")).distinct()
     spaceless = labels.withColumn("text", without_white_space(F.col("label")))
     return similar_wording(spaceless, "text", threshold).select(

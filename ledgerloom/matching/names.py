@@ -53,9 +53,11 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     listings = _names_and_tickers(raw).withColumn("stock_code", F.nullif("stock_code", F.lit("")))
     # Linking a ticker's names to the lowest of them connects them all without pairing them.
     links = with_aggregates(listings.dropna(), ["stock_code"], lowest=F.min("corp_name"))
-    grouped = with_component(listings, "group_name", "corp_name", links.select("corp_name", "lowest"))
+    links = links.select("corp_name", "lowest")
+    grouped = with_component(listings, "group_name", "corp_name", links)
     sizes = grouped.groupBy("group_name").agg(
-        F.count_distinct("corp_name").alias("names"), F.count_distinct("stock_code").alias("tickers")
+        F.count_distinct("corp_name").alias("names"),
+        F.count_distinct("stock_code").alias("tickers"),
     )
     return join_on(grouped.select("corp_name", "group_name").distinct(), sizes, ["group_name"])
 

@@ -37,8 +37,9 @@ def _with_clues(labels: DataFrame) -> DataFrame:
 
     def clues(sort: str, texts: Column, *context: Column) -> Column:
         weight = F.lit(CLUE_WEIGHTS[sort]).cast("bigint").alias("weight")
+        salt = [F.lit(sort), *context]
         return F.transform(
-            texts, lambda text: F.struct(F.xxhash64(F.lit(sort), text, *context).alias("clue"), weight)
+            texts, lambda text: F.struct(F.xxhash64(text, *salt).alias("clue"), weight)
         )
 
     pairs, nothing = character_pairs(wording), F.array(F.lit(""))

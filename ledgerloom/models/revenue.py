@@ -16,7 +16,7 @@ from ledgerloom.sources.tables import Tables, open_tables
 
 SERIES = ["corporation", "scope"]
 
-# Amounts are sometimes filed in won where thousands of won are meant, or the other way round.
+# Amounts are sometimes filed in won where thousands of won are meant, or the reverse.
 UNIT_STEP = math.log(1000)
 
 # Logarithms of ratios are clipped here, so that a few odd reports cannot tilt the fit.

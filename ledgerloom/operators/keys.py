@@ -73,7 +73,7 @@ def with_lowest_id(rows: DataFrame, column: str, table: DataFrame, /, **match: s
 def keyed_as(table: DataFrame, column: str, /, *kept: str | Column, **renamed: str) -> DataFrame:
     """Columns of a table, with its id named like the ``column`` that points to it, ready to join.
 
-    For example ``reports.join(keyed_as(companies, "corporation", corp_name="name"), "corporation")``.
+    For example, ``items.join(keyed_as(reports, "report", "year", closed="date"), "report")``.
     """
     aliases = [F.col(stored).alias(name) for name, stored in renamed.items()]
     return table.select(F.col("id").alias(column), *kept, *aliases)

@@ -12,6 +12,9 @@ from ledgerloom.sources.parquet import materialize
 BLOCK_BITS = 16
 BLOCK_ROWS = 1 << BLOCK_BITS
 
+# Up to this many rows, finding ranges to spread them over costs more than sorting them does.
+ONE_TASK_ROWS = BLOCK_ROWS
+
 
 def block_of(position: str) -> Column:
     """The block of ``BLOCK_ROWS`` consecutive positions in which an integer position lies."""
@@ -33,7 +36,7 @@ def with_total_before(
     ranges are added. ``at_most`` is a proven bound on the number of rows: if they fit one block,
     the job that finds the ranges is skipped.
     """
-    if at_most is not None and at_most <= BLOCK_ROWS:
+    if at_most is not None and at_most <= ONE_TASK_ROWS:
         ranges = rows.repartition(1).withColumn("_range", F.spark_partition_id())
         ranges = ranges.withColumn("_start", F.lit(0))
     else:

@@ -21,9 +21,9 @@ LOWEST_THRESHOLD = 0.7
 def within_one_edit(rows: DataFrame, text: str) -> DataFrame:
     """Every two rows whose texts differ by at most one inserted, deleted or replaced character.
 
-    Returns the rows as structs ``a`` and ``b``, the lower first, and their ``distance``. A signature
-    is the text on both sides of a hole, which replaces one character or stands between two. Texts
-    share one exactly if they are within one edit.
+    Returns the rows as structs ``a`` and ``b``, the lower first, and their ``distance``. A
+    signature is the text on both sides of a hole, which replaces one character or stands between
+    two. Texts share one exactly if they are within one edit.
     """
     members = _numbered(rows)
     form, at = F.col(f"row.{text}"), F.col("at")

@@ -138,8 +138,8 @@ def load_rows(
     """Load raw filing rows on top of what is stored, and return the warehouse afterwards.
 
     Files that were loaded before are skipped, so a rerun changes nothing. Rows that lack a required
-    value go to the ``rejects`` table; if ``strict``, they raise :class:`LoadRefused` before anything
-    is written. With ``reset`` all stored records are deleted, but only if the load succeeds.
+    value go to the ``rejects`` table; if ``strict``, they raise :class:`LoadRefused` before any
+    write. With ``reset`` all stored records are deleted, but only if the load succeeds.
     """
     load = Load(store, raw, files, reset)
     if strict and load.rejected:

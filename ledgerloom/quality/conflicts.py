@@ -42,7 +42,8 @@ def discarded_values(raw: DataFrame) -> DataFrame:
         .groupBy(*key, "other_value")
         .agg(F.sum("row_count").alias("row_count"), F.min(F.struct(*LOAD_ORDER)).alias("first"))
     )
-    compared = with_aggregates(materialize(values), key, kept_value=F.min_by("other_value", "first"))
+    first_value = F.min_by("other_value", "first")
+    compared = with_aggregates(materialize(values), key, kept_value=first_value)
     return compared.where(F.col("other_value") != F.col("kept_value")).select(
         *key,
         "other_value",

@@ -11,7 +11,7 @@ from ledgerloom.sources.archive import is_selected, top_folder
 from ledgerloom.sources.parquet import materialize, write_parquet
 from ledgerloom.sources.tables import open_tables, read_filing_rows
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _field_count(line: Column) -> Column:

@@ -3,7 +3,8 @@ WITH statements AS (
     SELECT *,
            CASE WHEN regexp_full_match(period_end, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(period_end AS DATE) END AS closing_day,
-           CASE WHEN regexp_full_match(fiscal_month, '[0-9]{1,2}') THEN fiscal_month::INT ELSE 0 END AS month_no,
+           CASE WHEN regexp_full_match(fiscal_month, '[0-9]{1,2}')
+                THEN fiscal_month::INT ELSE 0 END AS month_no,
            list_position(['1분기보고서', '반기보고서', '3분기보고서', '사업보고서'], report_kind) AS quarter_no
     FROM accepted
     QUALIFY row_number() OVER (

@@ -80,7 +80,7 @@ class Archive:
         named = files.withColumn("source_file", self.source_file(F.col("file_path")))
         order = {
             "_skipped": ~is_selected(name, self.folders),
-            "_folder": F.array_position(F.lit(self.folders).cast("array<string>"), top_folder(name)),
+            "_folder": F.array_position(F.lit(self.folders), top_folder(name)),
         }
         ranked = named.withColumns(order)
         return number_rows(ranked, "file_seq", [*order, "source_file"], files.count()).drop(*order)

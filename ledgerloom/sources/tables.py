@@ -61,7 +61,11 @@ def with_typed_amounts(items: DataFrame) -> DataFrame:
     if not has_text_amounts(items):
         return items
     text = F.col("amount")
-    parsed = items.withColumns({"amount": to_amount(text), "amount_raw": without_placeholder(text)})
+    as_filed = without_placeholder(text)
+    if "source_file" in items.columns:
+        # Rows with lineage were appended by this package, which never writes the placeholder.
+        as_filed = F.when(F.col("source_file").isNull(), as_filed).otherwise(text)
+    parsed = items.withColumns({"amount": to_amount(text), "amount_raw": as_filed})
     return parsed.withColumn("amount_raw", F.when(F.col("amount").isNull(), F.col("amount_raw")))
 
 

@@ -11,23 +11,26 @@ from ledgerloom.schemas import CELLS
 from tests.support import HEADER
 
 # Decomposed Hangul, full-width letters and a character beyond 16 bits test the order of text.
-COMPANIES = ["솔뫼별찬지주", "Alpha", "alpha", "Alp ha", "Alphas", "한", "한", "Ａ", "😀"]
+COMPANIES = ["솔뫼별찬지주", "Alpha", "alpha", "Alp ha", "Alphas", "한", "\u1112\u1161\u11ab", "Ａ", "😀"]
 TYPES = ["재무상태표", "연결 재무상태표", "포괄손익계산서 - 연결", "손익계산서", "현금흐름표", "자본변동표"]
 KINDS = [*REPORT_KINDS, "사업보고서", "사업보고서", "정정", "nan", None]
-DATES = ["2019-12-31", "2019-12-31", "2020-06-30", "2020-02-30", "2021-03-15", "2021-3-31", "nan", None]
+DATES = [*["2019-12-31"] * 2, "2020-06-30", "2020-02-30", "2021-03-15", "2021-3-31", "nan", None]
 CODES = [
     *(f"std_{name}" for name in "Assets Assets Liabilities Equity Revenue Revenue Cash".split()),
     *(f"std_{name}" for name in "OperatingIncome NetIncome CashAtEnd OperatingCashFlow".split()),
     *("std_CurrentAssets", "std_CurrentLiabilities", "STD-CASH\nFLOW", "own_1", "", "nan", None),
 ]
-LABELS = ["자산총계", "자 산 총 계", "Other", "OTHER", 'a "b"', "x", "ab", "abab", "abcdef", "abcdefg", "nan"]
+LABELS = [
+    *("이익(손실)", "이 익 ( 손 실 )", "Other", "OTHER", 'a "b"'),
+    *("x", "ab", "abab", "abcdef", "abcdefg", "nan"),
+]
 AMOUNTS = [
     *("1", "100", "100.0", "1e2", "-100", "0", "250", "1,000", "12,34", "100000", "0.0000005") * 2,
     *("9007199254740993", "1e40", "(12)", "1d", "１２", " 7 ", "5\n", "", "nan", "NaN", None, None),
 ]
-BLANKS = [None, "", " ", "　", "N/A", "null", " N/A "]
-PADDING = ["", "", "", "", " ", " ", "\x1f　"]
-INDENTS = ["", " ", " ", "  ", "　　", "\t  ", "     "]
+BLANKS = [None, "", " ", "\u3000", "N/A", "null", " N/A "]
+PADDING = ["", "", "", "", " ", "\u00a0", "\x1f\u3000"]
+INDENTS = ["", " ", " ", "  ", "\u3000\u3000", "\t  ", "     "]
 
 FILE_NAMES = [
     "재무상태표/2024_a.txt",
@@ -49,7 +52,7 @@ FILE_NAMES = [
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All nine input tables."""
     rng = random.Random(seed)
-    tables = {"filing_rows": _filing_rows(rng), "archive_lines": _archive_lines(rng), **_stored(rng)}
+    tables = {"filing_rows": _filing_rows(rng), "archive_lines": _archive_lines(rng)} | _stored(rng)
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
@@ -112,7 +115,7 @@ def _archive_lines(rng: random.Random) -> list[dict]:
 
     rows = [{"source_file": "손익계산서/2024_empty.txt", "line_no": 1, "line_text": HEADER}]
     for name in FILE_NAMES:
-        texts = [rng.choice(["", "﻿"]) + rng.choice([HEADER, HEADER + "\t전기", "a\t종목코드"])]
+        texts = [rng.choice(["", "\ufeff"]) + rng.choice([HEADER, HEADER + "\t전기", "a\t종목코드"])]
         for row in _statement(rng) + _statement(rng):
             fields = [field(row[cell]) for cell in CELLS] + ["more", '"and\nmore"']
             texts.append("\t".join(fields[: rng.choice([13, 13, 13, 10, 14, 15])]))

@@ -10,7 +10,9 @@ JOBS = all_jobs()
 
 # These run several loads each, and so are only tried on the harder of the two inputs.
 SLOW_MODULES = ("ledgerloom.plans.dimensions", "ledgerloom.plans.loads", "ledgerloom.streaming")
-QUICK_JOBS = [name for name in described_jobs() if not JOBS[name].__module__.startswith(SLOW_MODULES)]
+QUICK_JOBS = [
+    name for name in described_jobs() if not JOBS[name].__module__.startswith(SLOW_MODULES)
+]
 
 
 @pytest.mark.parametrize("name", described_jobs())
