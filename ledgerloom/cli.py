@@ -88,6 +88,12 @@ def _repair(arguments: Arguments) -> None:
     _show_sizes(arguments)
 
 
+def _unused(arguments: Arguments) -> None:
+    """list the folders that no longer belong to any table and can be deleted"""
+    for folder in _store(arguments).unused_folders():
+        print(folder)
+
+
 def _sql(arguments: Arguments) -> None:
     """run SQL over the tables"""
     _deliver(warehouse_sql(_spark(), arguments.data_dir, arguments.text), arguments)
@@ -180,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
             "--folders", nargs="+", default=STATEMENT_FOLDERS, help="statement folders, in order"
         )
     add(_repair, "warehouse").add_argument("problem", choices=REPAIRS)
+    add(_unused, "warehouse")
     add(_jobs)
     run = add(_run, "job", "data_dir")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option")

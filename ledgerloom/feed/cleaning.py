@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import is_integer_code, to_amount, to_integer_code
 from ledgerloom.functions.periods import file_name_start, is_year, year_of_file
-from ledgerloom.functions.text import clean_text, has_text, unwrap
+from ledgerloom.functions.text import clean_text, has_text, strip, unwrap
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of
-from ledgerloom.schemas import CELLS, HEAD_CELLS, LOAD_ORDER
+from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LOAD_ORDER
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_filing_rows
@@ -39,16 +39,28 @@ def _cleaned_values() -> dict[str, Column]:
     values = {name: clean_text(F.col(name)) for name in CELLS}
     return values | {
         "stock_code": unwrap(values["stock_code"]),
-        "sector_code": to_integer_code(F.col("sector_code")),
+        "sector_code": to_integer_code(strip(F.col("sector_code"))),
         "year": year_of_file(F.col("source_file")),
     }
 
 
+@cache
+def _accepted_values() -> dict[str, Column]:
+    """The same values for a row that is known to have the required ones, at less cost."""
+    values = _cleaned_values() | {name: strip(F.col(name)) for name in REQUIRED}
+    return values | {
+        "stock_code": unwrap(values["stock_code"]),
+        "sector_code": values["sector_code"].try_cast(INTEGER),
+        "year": file_name_start(F.col("source_file")),
+    }
+
+
 @cache
 def _presence_checks() -> dict[str, Column]:
     """Whether a raw row has each required value. A filter on cleaned values would clean twice."""
+    code = F.col("sector_code")
     return {name: has_text(F.col(name)) for name in REQUIRED} | {
-        "sector_code": is_integer_code(F.col("sector_code")),
+        "sector_code": code.isNotNull() & is_integer_code(strip(code)),
         "year": is_year(file_name_start(F.col("source_file"))),
     }
 
@@ -77,8 +89,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The rows that can be loaded, cleaned. Works on streams too."""
-    already_checked = {"year": file_name_start(F.col("source_file"))}
-    return _typed(raw.where(_is_accepted()), _cleaned_values() | already_checked)
+    return _typed(raw.where(_is_accepted()), _accepted_values())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ def accepted_heads(raw: DataFrame, *also_by: str) -> DataFrame:
     """The heads (see :func:`all_heads`) of the accepted rows, split by any further columns."""
     # Spark would move a plain filter below the aggregate, and check rows instead of heads.
     accepted_count = F.col("row_count") * _is_accepted().cast("int")
-    return _typed(_raw_heads(raw, *also_by).where(accepted_count > 0), _cleaned_values())
+    return _typed(_raw_heads(raw, *also_by).where(accepted_count > 0), _accepted_values())
 
 
 def _raw_heads(raw: DataFrame, *also_by: str) -> DataFrame:

@@ -48,7 +48,7 @@ def ticker_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the integer that each raw sector code gives; null for those that get a row rejected."""
     spellings = _tally(read_filing_rows(spark, data_dir), "sector_code")
-    return spellings.withColumn("code", to_integer_code(F.col("sector_code")))
+    return spellings.withColumn("code", to_integer_code(strip(F.col("sector_code"))))
 
 
 @job

@@ -3,13 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import WHITE_SPACE_PATTERN
 from ledgerloom.schemas import AMOUNT, INTEGER
 
 _MANTISSA = r"[+-]?[0-9]++(?:,[0-9]++)*+(?:\.[0-9]++)?"
 _PLAIN = rf"\A{_MANTISSA}\z"
 _SCIENTIFIC = rf"\A{_MANTISSA}[eE][+-]?[0-9]++\z"
-_INTEGER_CODE = rf"\A{WHITE_SPACE_PATTERN}*+([0-9]{{1,18}}){WHITE_SPACE_PATTERN}*+\z"
 
 
 def without_separators(text: Column) -> Column:
@@ -34,14 +32,14 @@ def amount_text(amount: Column) -> Column:
     return F.rtrim(F.rtrim(amount.cast(AMOUNT).cast("string"), F.lit("0")), F.lit("."))
 
 
-def is_integer_code(text: Column) -> Column:
-    """Whether the text is 1 to 18 digits, perhaps padded."""
-    return text.isNotNull() & text.rlike(_INTEGER_CODE)
+def to_integer_code(text: Column) -> Column:
+    """The value of 1 to 18 digits, so that 011 and 11 are one code; null for other text."""
+    return F.when(is_integer_code(text), text).try_cast(INTEGER)
 
 
-def to_integer_code(text: Column) -> Column:
-    """The value of 1 to 18 digits, perhaps padded, so that 011 and 11 are one code; else null."""
-    return F.regexp_extract(text, _INTEGER_CODE, 1).try_cast(INTEGER)
+def is_integer_code(text: Column) -> Column:
+    """Whether the text is 1 to 18 digits."""
+    return text.rlike(r"\A[0-9]{1,18}\z")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

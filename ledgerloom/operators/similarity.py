@@ -30,7 +30,9 @@ def within_one_edit(rows: DataFrame, text: str) -> DataFrame:
     holes = members.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(form))))
     around = [F.xxhash64(at, F.left(form, at), F.substr(form, at + 1 + cut)) for cut in (0, 1)]
     signatures = holes.select(
-        "member", F.explode(F.array_distinct(F.array(*around))).alias("signature")
+        "member",
+        F.explode(F.array_distinct(F.array(*around))).alias("signature"),
+        F.lit(True).alias("is_anchor"),
     )
     distance = F.levenshtein(f"a.{text}", f"b.{text}", 1)
     pairs = _rows_of(sharing_a_signature(signatures), members).withColumn("distance", distance)
@@ -66,62 +68,84 @@ def _overlap_signatures(sets: DataFrame, threshold: float) -> DataFrame:
 
     A similar set lacks at most ``slack`` of a set's tokens. So with tokens ordered by rarity, the
     first ``2c + 1`` that two similar sets share lie among the first ``slack + 2c + 1`` of either.
-    Dealt into ``c`` classes, three of those land in one class. The number of classes rises with the
-    size of the set, which keeps the number of triples linear in it; a set uses its own number and
-    that of its smallest possible partner.
+    Dealt into ``c`` classes, three of those land in one class. The smaller set of a pair chooses
+    ``c``, and has less slack, so its few signatures are the anchors.
     """
-    size, classes = F.col("size"), F.col("classes")
+    size, classes, rank = F.col("size"), F.col("classes"), F.col("rank")
     slack = F.floor(size * (1 - threshold) + 1e-9)
+    slack_as_smaller = F.floor(size * (1 - threshold) / (1 + threshold) + 1e-9)
+    class_counts = F.array_distinct(F.array(_classes_for(size), _classes_for(size - slack)))
 
-    def classes_for(tokens: Column) -> Column:
-        return F.pow(2, F.floor(F.log2(F.greatest(tokens / 6, F.lit(1))))).cast("int")
+    def is_in_prefix(allowed: Column) -> Column:
+        return (F.col("unshared") <= allowed) & (rank <= allowed + 2 * classes + 1)
 
     tokens = sets.select(
         "member", "realm", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
-    rarest_first = Window.partitionBy("member").orderBy("frequency", "token")
-    class_counts = F.array_distinct(F.array(classes_for(size), classes_for(size - slack)))
+    own = Window.partitionBy("member")
+    ranked = with_aggregates(tokens, ["token"], frequency=F.count("*")).withColumns(
+        {
+            "rank": F.row_number().over(own.orderBy("frequency", "token")),
+            "unshared": F.count_if(F.col("frequency") == 1).over(own),
+        }
+    )
+    is_anchor = is_in_prefix(slack_as_smaller) & (classes == _classes_for(size))
     dealt = (
-        with_aggregates(tokens, ["token"], frequency=F.count("*"))
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .withColumn("classes", F.explode(class_counts))
-        .where(F.col("rank") <= slack + 2 * classes + 1)
+        ranked.withColumn("classes", F.explode(class_counts))
+        .where(is_in_prefix(slack) & (F.col("frequency") > 1))
+        .withColumn("is_anchor", is_anchor)
         .groupBy("member", "realm", "classes", F.pmod(F.xxhash64("token"), classes))
-        .agg(F.sort_array(F.collect_list("token")).alias("rest"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "token", "is_anchor"))).alias("rest"))
     )
     triples = dealt.withColumn("signature", F.xxhash64("realm", "classes"))
     for _ in range(3):
         triples = triples.select("member", "signature", "rest", F.posexplode("rest")).select(
             "member",
-            F.xxhash64("signature", "col").alias("signature"),
+            F.xxhash64("signature", "col.token").alias("signature"),
+            "col.is_anchor",
             F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
         )
     # One or two tokens make no triple, and are only similar to an equal set.
     tiny = sets.where(F.size("tokens").between(1, 2))
-    whole = tiny.select("member", F.xxhash64("realm", F.sort_array("tokens")).alias("signature"))
-    return triples.drop("rest").unionByName(whole)
+    whole = tiny.select("member", F.xxhash64("realm", F.sort_array("tokens")), F.lit(True))
+    return triples.drop("rest").union(whole)
+
+
+def _classes_for(size: Column) -> Column:
+    """One class is the most selective. Large sets need more, or they have too many triples."""
+    return F.when(size < 32, 1).otherwise(F.pow(2, F.floor(F.log2(size / 6))).cast("int"))
 
 
 def sharing_a_signature(signatures: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Each two ``member`` values that share a ``signature``, once, as ``one`` and ``other``.
+    """Each two members with a ``signature`` in common that ``is_anchor`` for at least one of them.
 
-    The holders of a popular signature are split into groups, and every two groups meet under a join
-    key of their own, so that no task has to pair them all.
+    Every pair is returned once, as ``one`` and ``other``. The holders of a popular signature are
+    split into groups, and every two groups meet under a join key of their own, so that no task has
+    to pair them all.
     """
     signatures = materialize(signatures)
-    holders = signatures.groupBy("signature").count().where(F.col("count") > 1)
-    groups = F.ceil(F.col("count") / tile_side)
-    tiles = join_on(signatures, holders, ["signature"]).select(
-        "signature",
-        "member",
-        F.pmod(F.xxhash64("member"), groups).alias("own"),
-        F.explode(F.sequence(F.lit(0), groups - 1)).alias("met"),
+    popularity = signatures.groupBy("signature").agg(
+        F.count("*").alias("holders"), F.count_if("is_anchor").alias("anchors")
     )
-    ones = tiles.toDF("signature", "one", "one_group", "other_group")
-    others = tiles.toDF("signature", "other", "other_group", "one_group")
+    useful = popularity.where((F.col("holders") > 1) & (F.col("anchors") > 0))
+    shared = materialize(join_on(signatures, useful, ["signature"]))
+
+    def tiled(rows: DataFrame, member: str, own: str, met: str) -> DataFrame:
+        own_groups, met_groups = (F.ceil(F.col(count) / tile_side) for count in (own, met))
+        return rows.select(
+            "signature",
+            F.col("member").alias(member),
+            F.pmod(F.xxhash64("member"), own_groups).alias(f"{own}_group"),
+            F.explode(F.sequence(F.lit(0), met_groups - 1)).alias(f"{met}_group"),
+        )
+
+    anchors = tiled(shared.where("is_anchor"), "anchor", own="anchors", met="holders")
+    holders = tiled(shared, "holder", own="holders", met="anchors")
     # A broadcast would leave the work in whichever task happens to hold a popular signature.
-    met = ones.join(others.hint("shuffle_hash"), ["signature", "one_group", "other_group"])
-    return met.where(F.col("one") < F.col("other")).select("one", "other").distinct()
+    met = holders.join(anchors.hint("merge"), ["signature", "anchors_group", "holders_group"])
+    sides = ("anchor", "holder")
+    pairs = met.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other"))
+    return pairs.where(F.col("one") != F.col("other")).distinct()
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

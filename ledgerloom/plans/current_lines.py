@@ -9,7 +9,7 @@ from ledgerloom.operators.keys import absent_from, join_on, present_in
 from ledgerloom.schemas import LOAD_ORDER, STATEMENT, VERSION
 from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.store import Snapshot, TableStore
-from ledgerloom.sources.tables import read_filing_rows
+from ledgerloom.sources.tables import in_years_of, read_filing_rows
 
 CURRENT_LINES = "current_lines"
 VERSIONS_SEEN = "statement_versions"
@@ -30,9 +30,7 @@ def merge_delivery(store: TableStore, raw: DataFrame) -> Snapshot:
     unseen = delivered
     if CURRENT_LINES in change:
         unseen = absent_from(delivered, change[VERSIONS_SEEN], delivered.columns)
-        # A year has four digits, which bounds this list.
-        years = [row.year for row in lines.select("year").distinct().collect()]
-        stored = change[CURRENT_LINES].where(F.col("year").isin(years))
+        stored = in_years_of(change[CURRENT_LINES], lines)
         candidates = candidates.unionByName(stored.join(lines, list(LOAD_ORDER), "left_anti"))
     change.append(VERSIONS_SEEN, unseen)
 

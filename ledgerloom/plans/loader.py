@@ -154,9 +154,6 @@ def load_rows(
 def load_files(
     store: TableStore, archive: Archive, *, strict: bool = False, reset: bool = False
 ) -> Snapshot:
-    """Load the selected files of an archive, as :func:`load_rows` does. Each is parsed once."""
-    rows = archive.read()
-    stored = store.snapshot()
-    if LOAD_LOG in stored and not reset:
-        rows = rows.join(stored[LOAD_LOG], "source_file", "left_anti").select(*rows.columns)
+    """Load the new files of an archive, as :func:`load_rows` does. Each is parsed once."""
+    rows = archive.read(skip=None if reset else store.snapshot().get(LOAD_LOG))
     return load_rows(store, materialize(rows), files=archive.files, strict=strict, reset=reset)

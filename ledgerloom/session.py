@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,9 @@ def side_by_side(spark: SparkSession, action: Callable[[T], object], items: Iter
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=len(items) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     for future in running:
         future.result()

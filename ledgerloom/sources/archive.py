@@ -20,6 +20,9 @@ from ledgerloom.sources.paths import SharedPath, literal_path
 from ledgerloom.sources.tables import open_tables
 from ledgerloom.sources.unpack import name_in_archive, unpack_archive
 
+# Up to this many new files are picked out of an archive by name, and more by their age.
+MAX_NAMED_FILES = 2_000
+
 
 def top_folder(source_file: Column) -> Column:
     """The first folder of a path under the archive root; null for a file in the root itself."""
@@ -85,19 +88,25 @@ class Archive:
         ranked = named.withColumns(order)
         return number_rows(ranked, "file_seq", [*order, "source_file"], files.count()).drop(*order)
 
-    def read(self) -> DataFrame:
+    def read(self, skip: DataFrame | None = None) -> DataFrame:
         """The records of the selected files as raw filing rows.
 
-        ``received_at`` is the time when the file was last modified.
+        ``received_at`` is the time when the file was last modified. The files that ``skip`` lists
+        in its column ``source_file`` are left out.
         """
-        limit = self.whole_file_bytes
-        has_large_files = not self.files.where(F.col("size_bytes") > limit).isEmpty()
-        whole = records.scan_whole_files(self.spark.read, self._paths, limit)
+        files, is_wanted = self.files, F.lit(True)
+        if skip is not None:
+            files = materialize(files.join(skip, "source_file", "left_anti"))
+            is_wanted = _file_filter(files)
+        is_large = records.is_larger_than(self.whole_file_bytes)
+        whole = records.scan_whole_files(self.spark.read, self._paths, is_wanted & ~is_large)
         rows = records.records_of_whole_files(records.in_scan_order(whole))
-        if has_large_files:
-            lines = records.scan_split_files(self.spark.read, self._paths, limit)
+        if not files.where(F.col("size_bytes") > self.whole_file_bytes).isEmpty():
+            lines = records.scan_split_files(self.spark.read, self._paths, is_wanted & is_large)
             rows = rows.unionByName(records.records_of_split_files(records.in_scan_order(lines)))
-        return rows.join(self.files, "file_path").select(*INPUT_TABLES["filing_rows"].names)
+        received_at = F.timestamp_millis("modified_ms").cast("timestamp_ntz")
+        rows = rows.join(files, "file_path").withColumn("received_at", received_at)
+        return rows.select(*INPUT_TABLES["filing_rows"].names)
 
     @cached_property
     def _paths(self) -> list[str]:
@@ -109,10 +118,19 @@ class Archive:
         return files.select(
             "_metadata.file_path",
             F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+            F.unix_millis("modificationTime").alias("modified_ms"),
         )
 
 
+def _file_filter(files: DataFrame) -> Column:
+    """A condition that these files meet, and by which Spark can pass over others unopened."""
+    paths = [row.file_path for row in files.select("file_path").take(MAX_NAMED_FILES + 1)]
+    if len(paths) <= MAX_NAMED_FILES:
+        return F.col("_metadata.file_path").isin(paths)
+    oldest = files.agg(F.min("modified_ms")).first()[0]
+    return F.unix_millis("_metadata.file_modification_time") >= oldest
+
+
 def unpacked_archive(
     spark: SparkSession, data_dir: str, folders: Sequence[str] = STATEMENT_FOLDERS
 ) -> Archive:

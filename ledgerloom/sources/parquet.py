@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.paths import SharedPath, literal_path
 
+_APPLICATION_FOLDERS: dict[str, str] = {}
+_SHORT_LIVED_FOLDER: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a table with a known schema, which spares a job to infer it."""
@@ -39,13 +44,29 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{_scratch_folder(spark, _checkpoint_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``, removed when the application ends."""
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
+
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block uses when it ends, so that streams can run for ever."""
+    with SharedPath(spark, _current_folder(spark)).passing_folder() as folder:
+        outer = _SHORT_LIVED_FOLDER.set(str(folder))
+        try:
+            yield
+        finally:
+            _SHORT_LIVED_FOLDER.reset(outer)
 
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return str(SharedPath(spark, parent).make_temporary_folder("ledgerloom"))
+
+def _current_folder(spark: SparkSession) -> str:
+    if folder := _SHORT_LIVED_FOLDER.get():
+        return folder
+    parent = _checkpoint_folder(spark)
+    if parent not in _APPLICATION_FOLDERS:
+        made = SharedPath(spark, parent).make_temporary_folder("ledgerloom")
+        _APPLICATION_FOLDERS[parent] = str(made)
+    return _APPLICATION_FOLDERS[parent]
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
     @property
     def is_mounted(self) -> bool:
         """Whether the operating system, rather than a Hadoop client, serves the path."""
@@ -35,11 +41,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if there is no such folder."""
+    def children(self, prefix: str = "") -> list["SharedPath"]:
+        """What is in this folder under names with the prefix; nothing if it is no folder."""
         if not self._system.isDirectory(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        return [self / name for name in sorted(names) if name.startswith(prefix)]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -51,6 +58,16 @@ class SharedPath:
         self._system.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def passing_folder(self) -> Iterator["SharedPath"]:
+        """Make a new folder inside this one that is removed at the end of the block."""
+        folder = self / uuid.uuid4().hex
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():

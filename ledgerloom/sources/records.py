@@ -31,19 +31,23 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:{_COMPLETE_FIELD})*+"{_QUOTED_TEXT}\z'
 Reader = DataFrameReader | DataStreamReader
 
 
-def scan_whole_files(reader: Reader, paths: str | list[str], max_bytes: int) -> DataFrame:
-    """``file_path`` and the 13 cells of the records in files of up to ``max_bytes``."""
+def is_larger_than(size: int) -> Column:
+    """A condition on the size in bytes of a scanned file."""
+    return F.col("_metadata.file_size") > size
+
+
+def scan_whole_files(reader: Reader, paths: str | list[str], which: Column) -> DataFrame:
+    """``file_path`` and the 13 cells of the records in the files that meet a condition."""
     # Left to itself, the parser takes a file's first line end for all, and some files mix them.
     csv = reader.format("csv").schema(RECORD).options(header=True, multiLine=True, lineSep="\n")
     records = csv.options(**FILING_FILES, **_DIALECT).load(paths)
-    small = F.col("_metadata.file_size") <= max_bytes
-    return records.where(small).select("_metadata.file_path", *CELLS)
+    return records.where(which).select("_metadata.file_path", *CELLS)
 
 
-def scan_split_files(reader: Reader, paths: str | list[str], min_bytes: int) -> DataFrame:
-    """``file_path``, ``split`` and ``line`` for the lines in files of over ``min_bytes``."""
+def scan_split_files(reader: Reader, paths: str | list[str], which: Column) -> DataFrame:
+    """``file_path``, ``split`` and ``line`` for the lines in the files that meet a condition."""
     lines = reader.format("text").options(**FILING_FILES, lineSep="\n").load(paths)
-    return lines.where(F.col("_metadata.file_size") > min_bytes).select(
+    return lines.where(which).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),

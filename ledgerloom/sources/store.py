@@ -13,6 +13,7 @@ has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 
@@ -128,8 +129,8 @@ class Change(Snapshot):
             return [folder]
         marked = rows.withColumn(partition_by, _swap(partition_by, "", _EMPTY_PARTITION))
         marked.write.partitionBy(partition_by).parquet(location)
-        written = SharedPath(self.store.spark, location).names()
-        return [f"{folder}/{part}" for part in written if part.startswith(f"{partition_by}=")]
+        written = SharedPath(self.store.spark, location).children(f"{partition_by}=")
+        return [f"{folder}/{part.name}" for part in written]
 
 
 class TableStore:
@@ -150,20 +151,42 @@ class TableStore:
         """Start a change on top of the last commit."""
         return Change(self, *self._latest())
 
-    def create_if_absent(self, name: str, schema: StructType) -> None:
+    def create_if_absent(
+        self, name: str, schema: StructType, partition_by: str | None = None
+    ) -> None:
         """Make sure that a table exists, so that it can be read before it gets any rows."""
         change = self.begin()
         if name not in change:
-            change.create(name, schema)
+            change.create(name, schema, partition_by)
             change.commit()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of writes that were never committed.
+
+        They can be deleted while no job is writing to the store or reading an older version.
+        """
+        tables = self.snapshot()
+        used = {folder for name in tables for folder in tables.folders(name)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for table in self.root.children():
+            for write in table.children("write="):
+                parts = write.children() if str(write) in partly_used else [write]
+                unused += [str(part) for part in parts if "=" in part.name]
+        return [folder for folder in unused if folder not in used]
+
     def _latest(self) -> tuple[int, dict[str, _Table]]:
-        names = [name for name in (self.root / "_manifests").names() if name.endswith(".json")]
-        if not names:
+        # Versions count from 1 without gaps, so a few probes find the last, however many there are.
+        beyond = 1
+        while self.manifest(beyond).exists():
+            beyond *= 2
+        first_absent = bisect_left(
+            range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self.manifest(n).exists()
+        )
+        if first_absent == 1:
             return 0, {}
-        version = int(names[-1].removesuffix(".json"))
-        manifest = json.loads(self.manifest(version).read_text())
-        return version, {name: _Table(**table) for name, table in manifest.items()}
+        manifest = json.loads(self.manifest(first_absent - 1).read_text())
+        return first_absent - 1, {name: _Table(**table) for name, table in manifest.items()}
 
 
 def _swap(column: str, old: str, new: str) -> Column:

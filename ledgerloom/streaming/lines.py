@@ -13,7 +13,7 @@ from ledgerloom.operators.keys import join_on
 from ledgerloom.schemas import ARRIVAL_ORDER, STATEMENT
 from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.store import TableStore
-from ledgerloom.sources.tables import read_filing_rows
+from ledgerloom.sources.tables import in_years_of, read_filing_rows
 from ledgerloom.streaming.keyed_table import KeyedTable
 from ledgerloom.streaming.runner import replay, start_writing
 
@@ -35,14 +35,14 @@ def latest_amounts(store: TableStore) -> KeyedTable:
 def append_new_lines(store: TableStore, lines: DataFrame) -> None:
     """Append those lines that are not stored yet, once each. A repeated batch adds nothing.
 
-    The stored lines are first cut down to those that occur in the batch, so that they are only
-    scanned, and not shuffled, while batches are small enough for Spark to broadcast.
+    Only the batch's years are read. Their lines are first cut down to those that occur in the
+    batch, so that they need no shuffle while batches are small enough for Spark to broadcast.
     """
     change = store.begin()
     fresh = lines.distinct()
     if change.folders(DISTINCT_LINES):
         fresh = materialize(fresh)
-        seen = join_on(change[DISTINCT_LINES], fresh, LINE, "left_semi")
+        seen = join_on(in_years_of(change[DISTINCT_LINES], fresh), fresh, LINE, "left_semi")
         fresh = join_on(fresh, seen, LINE, "left_anti")
     change.append(DISTINCT_LINES, fresh)
     change.commit()
@@ -51,7 +51,7 @@ def append_new_lines(store: TableStore, lines: DataFrame) -> None:
 def pass_lines_once(raw: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Start appending each distinct line of a stream of filing rows to ``distinct_lines``."""
     lines = accepted_rows(raw).select(*LINE)
-    store.create_if_absent(DISTINCT_LINES, lines.schema)
+    store.create_if_absent(DISTINCT_LINES, lines.schema, partition_by="year")
     return start_writing(lines, store, DISTINCT_LINES, partial(append_new_lines, store), every)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.sources.parquet import scratch_path
+from ledgerloom.sources.parquet import scratch_path, short_lived_scratch
 from ledgerloom.sources.paths import SharedPath, literal_path
 from ledgerloom.sources.store import TableStore
 
@@ -26,10 +26,15 @@ def start_writing(
     The query looks for input at the interval ``every``, such as ``"5 minutes"``. Without one, it
     works through what has arrived and then ends.
     """
+
+    def write(batch: DataFrame, _: int) -> None:
+        with short_lived_scratch(store.spark):
+            write_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: write_batch(batch))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .trigger(**trigger)
         .start()

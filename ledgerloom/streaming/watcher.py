@@ -25,12 +25,12 @@ def watch_archive(archive: Archive, store: TableStore, every: str | None = None)
     A file must appear whole: write it under a name that starts with a dot, then rename it. If a
     batch is replayed after a failure, the load log keeps its files from being stored twice.
     """
-    spark, limit = archive.spark, archive.whole_file_bytes
+    spark, is_large = archive.spark, records.is_larger_than(archive.whole_file_bytes)
     # A pattern rather than a list of paths, so that folders which appear later are watched too.
     folders = ",".join(literal_path(name).replace(",", r"\,") for name in archive.folders)
     pattern = f"{literal_path(archive.root)}/{{{folders}}}"
-    arrivals = records.scan_whole_files(spark.readStream, pattern, limit).unionByName(
-        records.scan_split_files(spark.readStream, pattern, limit), allowMissingColumns=True
+    arrivals = records.scan_whole_files(spark.readStream, pattern, ~is_large).unionByName(
+        records.scan_split_files(spark.readStream, pattern, is_large), allowMissingColumns=True
     )
     create_tables(store)
     return start_writing(

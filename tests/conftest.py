@@ -14,6 +14,7 @@ def spark() -> SparkSession:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:CICompilerCount=8")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -1,5 +1,6 @@
 import csv
 import io
+import os
 import random
 from pathlib import Path
 
@@ -59,6 +60,17 @@ def test_files_load_by_folder_and_then_by_path(spark, tmp_path):
     assert rows_of(rows, "file_seq", "source_file") == list(enumerate(in_order, start=1))
 
 
+@pytest.mark.parametrize("max_named_files", [10, 0], ids=["by name", "by age"])
+def test_skipped_files_are_not_even_opened(spark, tmp_path, monkeypatch, max_named_files):
+    monkeypatch.setattr("ledgerloom.sources.archive.MAX_NAMED_FILES", max_named_files)
+    old, new = "재무상태표/2020.txt", "재무상태표/2021 [a]+%.txt"
+    # The old file has more columns than the parser takes, so opening it would fail the read.
+    root = write_files(tmp_path, {old: ["x\t" * 200_000], new: [record()]})
+    os.utime(tmp_path / old, (0, 0))
+    rows = Archive(spark, root).read(skip=spark.createDataFrame([(old,)], ["source_file"]))
+    assert rows_of(rows, "file_seq", "source_file") == [(2, new)]
+
+
 def test_absent_folders_are_empty_but_an_absent_root_is_an_error(spark, tmp_path):
     assert Archive(spark, str(tmp_path)).read().count() == 0
     with pytest.raises(FileNotFoundError):

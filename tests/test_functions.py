@@ -71,7 +71,8 @@ def test_amount_text_is_plain_and_short(check):
 
 def test_integer_codes(check):
     expected = {"011": 11, " 11\u3000": 11, "9" * 18: 10**18 - 1}
-    check(numbers.to_integer_code, expected | dict.fromkeys(["1" * 19, "-1", "1.0", "1 1", "１"]))
+    expected |= dict.fromkeys(["1" * 19, "-1", "1.0", "1 1", "１"])
+    check(lambda given: numbers.to_integer_code(text.strip(given)), expected)
 
 
 def test_the_year_comes_from_the_file_name_only(check):

@@ -111,11 +111,13 @@ def test_components_of_long_chains_and_stars(spark, rng):
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group)
 
 
-def test_a_popular_signature_is_tiled_without_losing_pairs(spark):
-    signatures = spark.createDataFrame(
-        [(member, 1) for member in range(40)] + [(0, 2), (1, 2), (99, 3)], ["member", "signature"]
-    )
-    assert rows_of(sharing_a_signature(signatures, tile_side=6)) == list(combinations(range(40), 2))
+@pytest.mark.parametrize("anchors", [40, 15])
+def test_a_popular_signature_is_tiled_without_losing_pairs(spark, anchors):
+    rows = [(member, 1, member < anchors) for member in range(40)]
+    rows += [(0, 2, True), (1, 2, True), (99, 3, True)]
+    signatures = spark.createDataFrame(rows, ["member", "signature", "is_anchor"])
+    expected = [pair for pair in combinations(range(40), 2) if min(pair) < anchors]
+    assert rows_of(sharing_a_signature(signatures, tile_side=6)) == expected
 
 
 def _edit_distance(one: str, other: str) -> int:

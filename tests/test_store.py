@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgerloom.sources.parquet import materialize, scratch_path, write_parquet
+from ledgerloom.session import side_by_side
+from ledgerloom.sources.parquet import materialize, scratch_path, short_lived_scratch, write_parquet
 from ledgerloom.sources.paths import SharedPath
 from tests.support import rows_of
 
@@ -66,6 +67,31 @@ def test_appending_can_add_columns_but_not_change_types(spark, store):
         change.append("numbers", spark.range(1).selectExpr("'1' AS id"))
 
 
+def test_the_latest_of_many_versions_is_found(store):
+    for version in range(1, 19):
+        assert store.begin().commit().version == store.snapshot().version == version
+
+
+def test_unused_folders_are_the_replaced_and_the_abandoned(spark, store):
+    change = store.begin()
+    change.append("lines", _years(spark, ("2020", 1), ("2021", 2)), "year")
+    change.append("numbers", spark.range(1))
+    replaced = change.folders("lines")[1]
+    change.replace_partitions("lines", _years(spark, ("2021", 3)), "year")
+    change.commit()
+    abandoned = store.begin()
+    abandoned.append("other", spark.range(1))
+    assert store.unused_folders() == [replaced, *abandoned.folders("other")]
+
+
+def test_short_lived_scratch_is_freed_and_other_scratch_is_not(spark):
+    lasting, passing = materialize(spark.range(1)), []
+    with short_lived_scratch(spark):
+        side_by_side(spark, lambda n: passing.extend(materialize(spark.range(n)).inputFiles()), [2])
+    assert passing and not any(SharedPath(spark, file).exists() for file in passing)
+    assert lasting.count() == 1
+
+
 def test_a_plain_table_is_never_overwritten(spark, tmp_path):
     written = write_parquet(spark.range(2), str(tmp_path / "table"))
     with pytest.raises(AnalysisException):
