@@ -45,13 +45,13 @@ def figure_lines(tables: Tables) -> DataFrame:
         .withColumn("quarter_no", quarter_no(F.col("quarter")))
         .where(is_year(F.col("year")))
         .dropna(subset=["corporation", "quarter_no"])
-        .join(scopes, "report_type")
     )
     items = tables["report_item"].where(
         (F.col("currency") == HOME_CURRENCY) & (F.col("account_code") != PLACEHOLDER)
     )
     lines = with_typed_amounts(items).select("id", "report", "account_code", "amount")
-    return lines.join(keyed_as(reports, "report", *PERIOD), "report")
+    periods = keyed_as(reports, "report", "corporation", "year", "quarter_no", "report_type")
+    return lines.join(periods, "report").join(scopes, "report_type")
 
 
 def figures(tables: Tables) -> DataFrame:

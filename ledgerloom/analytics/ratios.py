@@ -8,6 +8,7 @@ from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.periods import ANNUAL, statement_kind
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import join_on, keyed_as
+from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables, open_tables, with_typed_amounts
 
 
@@ -82,7 +83,7 @@ def common_size_lines(tables: Tables) -> DataFrame:
         .join(reports, "report")
         .select("report", "currency", base.alias("base_amount"))
     )
-    lines = join_on(items.where(F.col("amount").isNotNull()), bases, ["report", "currency"])
+    lines = join_on(items.dropna(subset="amount"), materialize(bases), ["report", "currency"])
     return lines.select(
         F.col("id").alias("item_id"),
         "report",

@@ -17,6 +17,7 @@ from ledgerloom.schemas import STATEMENT_FOLDERS, WAREHOUSE_TABLES
 from ledgerloom.session import session_builder
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.parquet import write_parquet
+from ledgerloom.sources.sqlite import read_sqlite
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import open_tables
 from ledgerloom.streaming.watcher import watch_archive
@@ -59,8 +60,9 @@ def _create(arguments: Arguments) -> None:
 
 
 def _import(arguments: Arguments) -> None:
-    """copy the exported tables of an older warehouse into a new one"""
-    import_tables(_store(arguments), open_tables(_spark(), arguments.data_dir), WAREHOUSE_TABLES)
+    """copy an older warehouse, from Parquet exports or its SQLite file, into a new one"""
+    read = read_sqlite if arguments.sqlite else open_tables
+    import_tables(_store(arguments), read(_spark(), arguments.source), WAREHOUSE_TABLES)
     _show_sizes(arguments)
 
 
@@ -78,8 +80,10 @@ def _watch(arguments: Arguments) -> None:
 
 
 def _stage(arguments: Arguments) -> None:
-    """save an archive's records as the table filing_rows, for jobs to read"""
-    write_parquet(_archive(arguments).read(), f"{arguments.data_dir}/filing_rows.parquet")
+    """keep an archive's raw records as the table filing_rows, for jobs to read"""
+    change = _store(arguments).begin()
+    change.replace("filing_rows", _archive(arguments).read())
+    change.commit()
 
 
 def _repair(arguments: Arguments) -> None:
@@ -173,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     add(_create, "warehouse")
-    add(_import, "data_dir", "warehouse")
+    copy = add(_import, "source", "warehouse")
+    copy.add_argument("--sqlite", action="store_true", help="the source is a database file")
     load = add(_load, "archive", "warehouse")
     load.add_argument("--strict", action="store_true", help="load nothing if any row is rejected")
     load.add_argument(
@@ -181,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     watch = add(_watch, "archive", "warehouse")
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    for reads_archive in (load, watch, add(_stage, "archive", "data_dir")):
+    for reads_archive in (load, watch, add(_stage, "archive", "warehouse")):
         reads_archive.add_argument(
             "--folders", nargs="+", default=STATEMENT_FOLDERS, help="statement folders, in order"
         )

@@ -71,19 +71,23 @@ def assets_as_known(raw: DataFrame, first_year: int, last_year: int) -> DataFram
     The latest closing date wins, so a late reissue of an old period displaces nothing. Filings are
     reduced to the best one per company and quarter of arrival, which is then carried forward.
     """
-    reported = accepted_rows(raw.where(F.col("account_code").contains("std_Assets"))).where(
+    # Only rows that can turn out to be total assets are worth cleaning.
+    rows = accepted_rows(raw.where(F.col("account_code").contains("std_Assets")))
+    counts = (
         (F.col("account_code") == "std_Assets")
         & (F.col("currency") == HOME_CURRENCY)
         & (scope_of(F.col("statement_type")) == "separate")
+        & F.col("amount").isNotNull()
+        & F.col("period_end").isNotNull()
     )
-    dated = reported.withColumn("period_end", to_closing_date(F.col("period_end")))
+    filing = F.when(counts, F.struct("period_end", *ARRIVAL_ORDER, "amount"))
     first, last = first_year * 4, last_year * 4 + 3
     arrival = F.greatest(F.year("received_at") * 4 + F.quarter("received_at") - 1, F.lit(first))
     arrivals = (
-        dated.dropna(subset=["amount", "period_end"])
+        rows.withColumn("period_end", to_closing_date(F.col("period_end")))
         .groupBy("corp_name", arrival.alias("since"))
-        .agg(F.max(F.struct("period_end", *ARRIVAL_ORDER, "amount")).alias("filing"))
-        .where(F.col("since") <= last)
+        .agg(F.max(filing).alias("filing"))
+        .where(F.col("filing").isNotNull() & (F.col("since") <= last))
     )
     so_far = Window.partitionBy("corp_name").orderBy("since")
     known = arrivals.select(

@@ -49,4 +49,4 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def clipped(value: Column, limit: float) -> Column:
     """The value, moved into the range from ``-limit`` to ``limit``. Null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))

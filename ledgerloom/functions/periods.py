@@ -8,6 +8,9 @@ REPORT_KINDS = ("1분기보고서", "반기보고서", "3분기보고서", "사
 HALF_YEAR = 2
 ANNUAL = 4
 
+# A filing is late if it arrives more than this many days after its closing date.
+LATE_AFTER_DAYS = 120
+
 # The words in a statement type that tell its kind and its scope.
 BALANCE_SHEET = "재무상태표"
 INCOME_STATEMENT = "손익계산서"

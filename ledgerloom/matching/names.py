@@ -10,10 +10,10 @@ from ledgerloom.feed.cleaning import accepted_heads
 from ledgerloom.functions.text import lower_ascii, without_white_space
 from ledgerloom.jobs import job
 from ledgerloom.operators.components import with_component
-from ledgerloom.operators.keys import join_on, with_aggregates
+from ledgerloom.operators.keys import join_on, keyed_as, with_aggregates
 from ledgerloom.operators.similarity import within_one_edit
 from ledgerloom.sources.parquet import materialize
-from ledgerloom.sources.tables import read_filing_rows
+from ledgerloom.sources.tables import Tables, open_tables, read_filing_rows
 
 
 def _names_and_tickers(raw: DataFrame) -> DataFrame:
@@ -62,6 +62,31 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     return join_on(grouped.select("corp_name", "group_name").distinct(), sizes, ["group_name"])
 
 
+def former_identities(raw: DataFrame, tables: Tables) -> DataFrame:
+    """For stored companies with reports but no ticker: who owns the tickers they file under."""
+    filed = accepted_heads(raw).groupBy("corp_name", "stock_code")
+    owners = tables["stock_code"].select(
+        F.col("code").alias("stock_code"), F.col("corporation").alias("owner")
+    )
+    companies = tables["corporation"]
+    return (
+        keyed_as(companies, "corporation", corp_name="name")
+        .join(tables["report"].select("corporation").distinct(), "corporation", "left_semi")
+        .join(tables["stock_code"], "corporation", "left_anti")
+        .join(filed.agg(F.sum("row_count").alias("row_count")), "corp_name")
+        .join(owners, "stock_code")
+        .join(keyed_as(companies, "owner", owner_name="name"), "owner")
+        .select("corporation", "corp_name", "stock_code", "owner", "owner_name", "row_count")
+    )
+
+
+@job
+def renamed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each company without a ticker to the earlier company row that still holds it."""
+    tables = open_tables(spark, data_dir)
+    return former_identities(tables["filing_rows"], tables)
+
+
 @job
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find company names that differ by a slip of spelling, and whether they share a ticker."""

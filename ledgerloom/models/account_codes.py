@@ -68,11 +68,12 @@ def train_code_model(tables: Tables) -> DataFrame:
     point to one code outweigh those that occur everywhere.
     """
     types = keyed_as(tables["report_type"], "report_type", statement_type="name").dropna()
-    reports = keyed_as(tables["report"], "report", "report_type").join(types, "report_type")
+    reports = keyed_as(tables["report"], "report", "report_type")
     items = tables["report_item"].where(
         is_shared_code(F.col("account_code")) & (F.col("account_name") != PLACEHOLDER)
     )
-    examples = items.join(reports, "report").groupBy(*_LABEL, "account_code").count()
+    typed = items.join(reports, "report").join(types, "report_type")
+    examples = typed.groupBy(*_LABEL, "account_code").count()
     support = _with_clues(examples).groupBy("clue", "weight", "account_code")
     support = materialize(support.agg(F.sum("count").alias("items")))
     votes = F.ceil(F.col("weight") * F.pow(F.col("items") / F.col("total"), 2)).alias("votes")

@@ -1,11 +1,13 @@
 """An auditor's checks of the stored amounts."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.figures import figure_columns, first_amount
+from ledgerloom.analytics.figures import PERIOD, figure_columns, first_amount
+from ledgerloom.functions.periods import ANNUAL
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import keyed_as
 from ledgerloom.sources.tables import Tables, open_tables, with_typed_amounts
@@ -47,6 +49,38 @@ def cash_differences(tables: Tables) -> DataFrame:
     return cash.withColumns({"difference": F.try_subtract(balance, closing), "status": status})
 
 
+def cash_movements(tables: Tables) -> DataFrame:
+    """Per cash-flow statement: three amounts that are zero if its cash adds up, null if unknown.
+
+    ``opening_gap`` is the opening cash less the closing cash of the previous annual report,
+    ``activity_gap`` is the net change less the three activities, and ``closing_gap`` is the closing
+    cash less the opening cash and the net change.
+    """
+    flows = figure_columns(
+        tables,
+        opening_cash="std_CashAtStart",
+        operating="std_OperatingCashFlow",
+        investing="std_InvestingCashFlow",
+        financing="std_FinancingCashFlow",
+        net_change="std_NetCashChange",
+        closing_cash="std_CashAtEnd",
+    )
+    years = Window.partitionBy("corporation", "scope").orderBy(F.col("year").cast("int"))
+    year_end = F.when(F.col("quarter_no") == ANNUAL, F.col("closing_cash"))
+    gaps = {
+        "opening_gap": ["opening_cash", F.max(year_end).over(years.rangeBetween(-1, -1))],
+        "activity_gap": ["net_change", "operating", "investing", "financing"],
+        "closing_gap": ["closing_cash", "opening_cash", "net_change"],
+    }
+    return flows.select(
+        *PERIOD,
+        "opening_cash",
+        "net_change",
+        "closing_cash",
+        *(reduce(F.try_subtract, terms).alias(name) for name, terms in gaps.items()),
+    )
+
+
 def asset_jumps(tables: Tables, factor: int = 100) -> DataFrame:
     """Total assets that differ by ``factor`` or more from those the company reported before."""
     assets, previous = F.col("assets"), F.col("previous_assets")
@@ -102,6 +136,12 @@ def cash_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash_differences(open_tables(spark, data_dir))
 
 
+@job
+def cash_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that cash carries over from last year, and that the flows explain how it changed."""
+    return cash_movements(open_tables(spark, data_dir))
+
+
 @job
 def unit_scale_jumps(spark: SparkSession, data_dir: str, factor: int = 100) -> DataFrame:
     """Flag total assets that jump a hundredfold, the sign of amounts filed in the wrong unit."""

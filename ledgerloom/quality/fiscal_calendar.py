@@ -1,13 +1,13 @@
-"""Checks against the fiscal calendar: skipped periods and impossible closing dates."""
+"""Checks against the fiscal calendar: skipped periods, impossible closing dates, delays."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.feed.cleaning import accepted_heads
-from ledgerloom.functions.periods import period_no, quarter_no, to_closing_date
+from ledgerloom.functions.periods import LATE_AFTER_DAYS, period_no, quarter_no, to_closing_date
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import first_per_key
-from ledgerloom.schemas import LOAD_ORDER, STATEMENT
+from ledgerloom.schemas import LOAD_ORDER, STATEMENT, VERSION
 from ledgerloom.sources.tables import open_tables, read_filing_rows
 
 
@@ -61,6 +61,30 @@ def closing_date_problems(raw: DataFrame) -> DataFrame:
     return checked.dropna(subset="problem")
 
 
+def punctuality(raw: DataFrame) -> DataFrame:
+    """Per company: how long after their closing dates its statements first came, and reissues.
+
+    Statements without a readable closing date count, but have no delay.
+    """
+    statements = accepted_heads(raw, "received_at").groupBy(*STATEMENT)
+    version = F.struct(*VERSION)
+    arrivals = statements.agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    delay = F.date_diff(F.to_date("first.received_at"), to_closing_date(F.col("period_end")))
+    return arrivals.groupBy("corp_name").agg(
+        F.count("*").alias("statements"),
+        F.count_if(delay > LATE_AFTER_DAYS).alias("late"),
+        F.count_if(F.col("first") != F.col("last")).alias("reissued"),
+        F.avg(delay).alias("mean_days"),
+        F.max(delay).alias("most_days"),
+    )
+
+
+@job
+def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how promptly each company files, to know when a period's figures are complete."""
+    return punctuality(read_filing_rows(spark, data_dir))
+
+
 @job
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods for which a company's expected report is absent from the warehouse."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import keyed_as
+from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables, with_typed_amounts
 
 
@@ -25,7 +26,7 @@ def items_with_lineage(tables: Tables) -> DataFrame:
         .fillna(0, "tickers")
         .join(sectors, "sector")
     )
-    reports = named_reports(tables).join(companies, "corporation")
+    reports = materialize(named_reports(tables).join(companies, "corporation"))
     items = with_typed_amounts(tables["report_item"]).drop("year")
     return items.join(reports, "report").select(
         F.col("id").alias("item_id"),

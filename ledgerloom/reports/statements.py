@@ -1,11 +1,13 @@
 """Statement lines with the company, market and period they belong to."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import matches_wildcards
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import keyed_as
+from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables, open_tables
 
 # The most report headers that are fetched ahead of the items, to narrow the scan of those.
@@ -23,8 +25,13 @@ def statement_history(
     """
     headers = _listed_reports(tables, corp_name, type_pattern)
     items = tables["report_item"].select("id", "report", "account_code", "account_name", "amount")
-    if corp_name is not None:
-        headers, items = _narrowed(headers, items)
+    if corp_name is not None and (few := _fetch_if_few(headers)) is not None:
+        # One company is usually a tiny part of the warehouse, so its report ids prune the scan.
+        ids = ", ".join(map(str, few["report"].unique().to_pylist())) or "NULL"
+        items = items.where(f"report IN ({ids})")
+        headers = F.broadcast(headers.sparkSession.createDataFrame(few, headers.schema))
+    else:
+        headers = materialize(headers)
     # Most lines share a few dates. With the id in the sort key, one date can span many tasks.
     lines = items.join(headers, "report").orderBy("date", "id")
     return lines.select(
@@ -63,18 +70,9 @@ def _listed_reports(tables: Tables, corp_name: str | None, type_pattern: str | N
     )
 
 
-def _narrowed(headers: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """If there are few headers, broadcast them and push their ids into the scan of the items.
-
-    One company is usually a tiny part of the warehouse, which the optimizer cannot know before it
-    has started to shuffle all items. With more headers, both sides are returned for a plain join.
-    """
+def _fetch_if_few(headers: DataFrame) -> pa.Table | None:
     fetched = headers.limit(MAX_PREFETCHED_HEADERS + 1).toArrow()
-    if fetched.num_rows > MAX_PREFETCHED_HEADERS:
-        return headers, items
-    ids = ", ".join(map(str, fetched["report"].unique().to_pylist())) or "NULL"
-    few = headers.sparkSession.createDataFrame(fetched, headers.schema)
-    return F.broadcast(few), items.where(f"report IN ({ids})")
+    return fetched if fetched.num_rows <= MAX_PREFETCHED_HEADERS else None
 
 
 def items_by_account(tables: Tables, pattern: str) -> DataFrame:

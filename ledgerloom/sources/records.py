@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.functions.text import is_blank
 from ledgerloom.operators.numbering import number_within, total_before
-from ledgerloom.schemas import CELLS, INTEGER, RECORD
+from ledgerloom.schemas import CELLS, HEADER_NAMES, INTEGER, RECORD, TEXT, schema_of
 from ledgerloom.sources.parquet import materialize
 
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -39,9 +39,12 @@ def is_larger_than(size: int) -> Column:
 def scan_whole_files(reader: Reader, paths: str | list[str], which: Column) -> DataFrame:
     """``file_path`` and the 13 cells of the records in the files that meet a condition."""
     # Left to itself, the parser takes a file's first line end for all, and some files mix them.
-    csv = reader.format("csv").schema(RECORD).options(header=True, multiLine=True, lineSep="\n")
+    csv = reader.format("csv").options(header=True, multiLine=True, lineSep="\n")
+    # Fields are taken by position. With these names, Spark only warns about unusual headers.
+    csv = csv.schema(schema_of(**dict.fromkeys(HEADER_NAMES.values(), TEXT)))
+    cells = [F.col(header).alias(name) for name, header in HEADER_NAMES.items()]
     records = csv.options(**FILING_FILES, **_DIALECT).load(paths)
-    return records.where(which).select("_metadata.file_path", *CELLS)
+    return records.where(which).select("_metadata.file_path", *cells)
 
 
 def scan_split_files(reader: Reader, paths: str | list[str], which: Column) -> DataFrame:

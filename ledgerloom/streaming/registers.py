@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.feed.cleaning import accepted_rows, clean_rows
-from ledgerloom.functions.periods import scope_of, statement_kind, to_closing_date
+from ledgerloom.functions.periods import LATE_AFTER_DAYS, scope_of, statement_kind, to_closing_date
 from ledgerloom.jobs import job
 from ledgerloom.schemas import ARRIVAL_ORDER
 from ledgerloom.sources.store import TableStore
@@ -16,9 +16,6 @@ from ledgerloom.sources.tables import read_filing_rows
 from ledgerloom.streaming.keyed_table import KeyedTable
 from ledgerloom.streaming.runner import replay
 
-# A row is late if it arrives more than this many days after its closing date.
-LATE_AFTER_DAYS = 120
-
 FILING = ("corp_name", "year", "report_kind", "scope")
 
 
