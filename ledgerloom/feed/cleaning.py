@@ -20,7 +20,7 @@ from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of
 from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LOAD_ORDER
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import new_store
 from ledgerloom.sources.tables import read_filing_rows
 
 REQUIRED = (
@@ -139,6 +139,6 @@ def quarantine_invalid_rows(
     """
     raw = read_filing_rows(spark, data_dir)
     parts = {"accepted": accepted_rows(raw), "rejects": rejected_rows(raw)}
-    change = TableStore(spark, target).begin()
+    change = new_store(spark, target).begin()
     side_by_side(spark, lambda name: change.replace(name, parts[name]), parts)
     return change.commit()["rejects"].select(*LOAD_ORDER, "source_file", "corp_name", "reasons")

@@ -21,7 +21,7 @@ WITH stripped AS (
            stripped.amount AS amount_text,
            nullif(regexp_extract(source_file, '(^|/)([0-9]{4})[^/]*$', 2), '') AS year
     FROM stripped
-), judged AS (
+), checked AS (
     SELECT *,
            concat_ws(',',
                CASE WHEN year IS NULL THEN 'year' END,
@@ -36,4 +36,4 @@ WITH stripped AS (
 SELECT *,
        CASE WHEN amount IS NULL THEN amount_text END AS amount_raw,
        reasons = '' AS is_accepted
-FROM judged
+FROM checked

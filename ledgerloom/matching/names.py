@@ -10,7 +10,7 @@ from ledgerloom.feed.cleaning import accepted_heads
 from ledgerloom.functions.text import lower_ascii, without_white_space
 from ledgerloom.jobs import job
 from ledgerloom.operators.components import with_component
-from ledgerloom.operators.keys import join_on, keyed_as, with_aggregates
+from ledgerloom.operators.keys import absent_from, join_on, keyed_as, present_in, with_aggregates
 from ledgerloom.operators.similarity import within_one_edit
 from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables, open_tables, read_filing_rows
@@ -69,10 +69,10 @@ def former_identities(raw: DataFrame, tables: Tables) -> DataFrame:
         F.col("code").alias("stock_code"), F.col("corporation").alias("owner")
     )
     companies = tables["corporation"]
+    named = keyed_as(companies, "corporation", corp_name="name")
+    reporting = present_in(named, tables["report"], ["corporation"])
     return (
-        keyed_as(companies, "corporation", corp_name="name")
-        .join(tables["report"].select("corporation").distinct(), "corporation", "left_semi")
-        .join(tables["stock_code"], "corporation", "left_anti")
+        absent_from(reporting, tables["stock_code"], ["corporation"])
         .join(filed.agg(F.sum("row_count").alias("row_count")), "corp_name")
         .join(owners, "stock_code")
         .join(keyed_as(companies, "owner", owner_name="name"), "owner")

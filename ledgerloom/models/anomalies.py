@@ -86,7 +86,7 @@ def _indicator_values(tables: Tables) -> DataFrame:
     amounts = items.groupBy("report", "currency").agg(
         *(first_amount(code == own).alias(name) for name, own in ACCOUNTS.items())
     )
-    reports = named_reports(tables).join(company_sectors(tables), "corporation", "left")
+    reports = named_reports(tables, company_sectors(tables))
     reports = reports.withColumn("scope", scope_of(F.col("statement_type")))
     indicators = _indicators()
     wide = amounts.join(reports, "report").withColumns(indicators)

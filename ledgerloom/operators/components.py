@@ -7,7 +7,7 @@ grows with the logarithm of the longest chain, and the number of edges never gro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keys import with_aggregates
+from ledgerloom.operators.keys import join_on, with_aggregates
 from ledgerloom.sources.parquet import materialize
 
 
@@ -22,7 +22,7 @@ def with_component(rows: DataFrame, name: str, node: str, links: DataFrame) -> D
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     roots = edges.select(F.col("high").alias(node), F.col("low").alias(name))
-    return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
+    return join_on(rows, roots, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
 def _from_both_ends(edges: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ def _pick(
 def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns that have the same names on both sides, and keep those of ``rows``.
 
-    Use this to join an aggregate back to its rows. A plain equi-join would reuse the aggregate's
-    partitioning, and adaptive execution can only split a hot key if both sides have a shuffle of
-    their own, as they do in a null-safe join.
+    Use this where a hot key is also grouped on, before or after the join. A plain equi-join would
+    share its partitioning with that aggregate, and adaptive execution only splits a hot key if the
+    join has shuffles of its own, as a null-safe join does.
     """
     renamed = {name: f"_other_{name}" for name in key}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]

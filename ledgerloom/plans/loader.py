@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from ledgerloom.feed.cleaning import accepted_rows, all_heads, rejected_rows
 from ledgerloom.functions.periods import year_of_file
 from ledgerloom.plans.normalize import STAGES, Batch
-from ledgerloom.plans.warehouse import LOAD_LOG, REJECTS, append_rows, delete_all_records
+from ledgerloom.plans.warehouse import (
+    LOAD_LOG,
+    REJECTS,
+    append_rows,
+    delete_all_records,
+    not_yet_loaded,
+)
 from ledgerloom.schemas import WAREHOUSE_TABLES
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.archive import Archive
@@ -47,8 +53,9 @@ class Load:
         self._change = store.begin()
         if reset:
             delete_all_records(self._change)
-        self._raw = self._not_yet_loaded(raw)
-        self._listed = None if files is None else self._not_yet_loaded(files.select("source_file"))
+        self._raw = not_yet_loaded(raw, self._change)
+        listed = raw.limit(0) if files is None else files
+        self._listed = not_yet_loaded(listed.select("source_file"), self._change)
         self._heads = materialize(all_heads(self._raw))
         rejected = F.when(F.col("is_accepted"), 0).otherwise(F.col("row_count"))
         head_count, self.rejected = self._heads.agg(
@@ -58,14 +65,12 @@ class Load:
 
     @property
     def has_new_files(self) -> bool:
-        return self._batch.head_count > 0 or not (self._listed is None or self._listed.isEmpty())
+        return self._batch.head_count > 0 or not self._listed.isEmpty()
 
     def file_summary(self) -> DataFrame:
         """Per new file: its year, its accepted and rejected records, and the first rejected."""
         accepted, rows = F.col("is_accepted"), F.col("row_count")
-        heads = self._heads
-        if self._listed is not None:
-            heads = heads.unionByName(self._listed, allowMissingColumns=True)
+        heads = self._heads.unionByName(self._listed, allowMissingColumns=True)
         summary = heads.groupBy("source_file").agg(
             year_of_file(F.col("source_file")).alias("year"),
             F.sum(rows).alias("records"),
@@ -120,12 +125,6 @@ class Load:
         }
         return ChainMap(self._change, absent)
 
-    def _not_yet_loaded(self, rows: DataFrame) -> DataFrame:
-        if LOAD_LOG not in self._change:
-            return rows
-        logged = self._change[LOAD_LOG].select("source_file")
-        return rows.join(logged, "source_file", "left_anti").select(*rows.columns)
-
 
 def load_rows(
     store: TableStore,

@@ -11,7 +11,7 @@ from ledgerloom.plans.loader import Load, LoadRefused, load_files, load_rows
 from ledgerloom.plans.warehouse import LOAD_LOG, reset, table_sizes, working_copy
 from ledgerloom.reports.contents import items_with_lineage, report_totals
 from ledgerloom.sources.archive import unpacked_archive
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TableStore, new_store
 from ledgerloom.sources.tables import read_filing_rows
 
 # Changes in equity, notes, and consolidated changes in equity: not part of the default load.
@@ -97,7 +97,7 @@ def resume_interrupted_load(
     The files before ``from_year`` are loaded. A load of the others is abandoned after it has
     written companies and reports but no items. The next load starts from what is stored.
     """
-    store = TableStore(spark, target)
+    store = new_store(spark, target)
     raw = read_filing_rows(spark, data_dir)
     first = load_rows(store, raw.where(year_of_file(F.col("source_file")) < from_year))
     Load(store, raw).write(["market", "sector", "report_type", "corporation", "report", LOAD_LOG])

@@ -7,6 +7,7 @@ from ledgerloom.feed.cleaning import accepted_heads
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import absent_from, first_per_key, union_all, with_lowest_id
 from ledgerloom.plans.normalize import normalize
+from ledgerloom.plans.warehouse import not_yet_loaded
 from ledgerloom.schemas import LOAD_ORDER
 from ledgerloom.sources.tables import open_tables, read_filing_rows
 
@@ -26,6 +27,7 @@ NAMED_ROWS = {
 def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that loading the new filings would add to each table, and give their ids."""
     tables = open_tables(spark, data_dir)
+    added = normalize(not_yet_loaded(tables["filing_rows"], tables), tables)
     gains = [
         rows.agg(
             F.lit(name).alias("table_name"),
@@ -33,7 +35,7 @@ def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
         )
-        for name, rows in normalize(tables["filing_rows"], tables).items()
+        for name, rows in added.items()
     ]
     return union_all(gains)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import union_all
+from ledgerloom.operators.keys import join_on, union_all
 from ledgerloom.schemas import LEGACY_TABLES, WAREHOUSE_TABLES
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.store import Change, Snapshot, TableStore
+from ledgerloom.sources.store import Change, Snapshot, TableStore, new_store
 from ledgerloom.sources.tables import Tables, open_tables
 
 # What a load keeps beside the seven tables: one row per loaded file, and the rows it set aside.
@@ -52,12 +52,19 @@ def import_tables(store: TableStore, tables: Tables, names: Iterable[str]) -> Sn
 def working_copy(
     spark: SparkSession, data_dir: str, target: str | None, names: Iterable[str] = WAREHOUSE_TABLES
 ) -> TableStore:
-    """A warehouse at ``target`` with copies of the named tables, for a job to change."""
-    store = TableStore(spark, target)
-    import_tables(store, open_tables(spark, data_dir), names)
+    """A warehouse at ``target`` with copies of the named tables and of any load log."""
+    source, store = open_tables(spark, data_dir), new_store(spark, target)
+    import_tables(store, source, [*names, LOAD_LOG] if LOAD_LOG in source else names)
     return store
 
 
+def not_yet_loaded(rows: DataFrame, stored: Tables) -> DataFrame:
+    """The rows whose ``source_file`` is not in the load log."""
+    if LOAD_LOG not in stored:
+        return rows
+    return join_on(rows, stored[LOAD_LOG], ["source_file"], "left_anti")
+
+
 def delete_all_records(change: Change) -> None:
     """Empty the seven tables, the load log and the rejects, keeping their schemas."""
     for name in (*WAREHOUSE_TABLES, LOAD_LOG, REJECTS):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import with_aggregates
+from ledgerloom.operators.keys import join_on, with_aggregates
 from ledgerloom.operators.numbering import number_within
 from ledgerloom.schemas import CELLS, HEADER_NAMES, LOAD_ORDER
 from ledgerloom.sources.archive import is_selected, top_folder
@@ -72,7 +72,7 @@ def copied_files(raw: DataFrame) -> DataFrame:
     suspects = materialize(alike.where(F.col("files") > 1).select("file_seq"))
 
     content = F.sha2(F.to_json(F.struct(*CELLS)), 256).alias("content")
-    rows = raw.join(suspects, "file_seq", "left_semi").select(*LOAD_ORDER, content)
+    rows = join_on(raw, suspects, ["file_seq"], "left_semi").select(*LOAD_ORDER, content)
     digests = number_within(rows, "position", "file_seq", "row_no").withColumn(
         "digest", F.sha2(F.concat_ws(":", "position", "content"), 256)
     )

@@ -31,7 +31,7 @@ def amounts_against_stored(raw: DataFrame, tables: Tables) -> DataFrame:
     matched = materialize(matched)
 
     is_coded = F.col("account_code") != PLACEHOLDER
-    items = tables["report_item"].where(is_coded).join(matched, "report", "left_semi")
+    items = join_on(tables["report_item"].where(is_coded), matched, ["report"], "left_semi")
     stored = (
         with_typed_amounts(items)
         .groupBy("report", "account_code")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import join_on, keyed_as, with_lowest_id
+from ledgerloom.operators.keys import absent_from, join_on, keyed_as, present_in, with_lowest_id
 from ledgerloom.sources.tables import Tables, open_tables
 
 # The headings of the sector listing for Korean readers: industry and company.
@@ -24,15 +24,14 @@ def unlisted_companies(tables: Tables) -> DataFrame:
     """The company rows that have reports but no ticker, and whether a namesake has one."""
     owners = tables["stock_code"].select("corporation")
     companies = keyed_as(tables["corporation"], "corporation", corp_name="name")
+    reports = keyed_as(tables["report"], "report", "corporation")
     listed_names = (
-        companies.dropna(subset="corp_name")
-        .join(owners, "corporation", "left_semi")
+        present_in(companies.dropna(subset="corp_name"), owners, ["corporation"])
         .select("corp_name", F.lit(True).alias("name_has_ticker"))
         .distinct()
     )
     volumes = (
-        keyed_as(tables["report"], "report", "corporation")
-        .join(owners, "corporation", "left_anti")
+        absent_from(reports, owners, ["corporation"])
         .join(tables["report_item"].groupBy("report").count(), "report", "left")
         .groupBy("corporation")
         .agg(F.count("*").alias("reports"), F.coalesce(F.sum("count"), F.lit(0)).alias("items"))
@@ -68,8 +67,6 @@ def listed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the companies that the statement history can show: those with a sector and a ticker."""
     tables = open_tables(spark, data_dir)
     tickers = tables["stock_code"].join(keyed_as(tables["market"], "market"), "market", "left_semi")
-    return (
-        keyed_as(tables["corporation"], "corporation", "sector", corp_name="name")
-        .join(keyed_as(tables["sector"], "sector"), "sector", "left_semi")
-        .join(tickers, "corporation", "left_semi")
-    )
+    companies = keyed_as(tables["corporation"], "corporation", "sector", corp_name="name")
+    with_sector = present_in(companies, keyed_as(tables["sector"], "sector"), ["sector"])
+    return present_in(with_sector, tickers, ["corporation"])

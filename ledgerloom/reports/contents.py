@@ -8,9 +8,14 @@ from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables, with_typed_amounts
 
 
-def named_reports(tables: Tables) -> DataFrame:
-    """The reports whose company and type exist, with ``corp_name`` and ``statement_type``."""
+def named_reports(tables: Tables, company_facts: DataFrame | None = None) -> DataFrame:
+    """The reports whose company and type exist, with ``corp_name`` and ``statement_type``.
+
+    ``company_facts`` has further columns by ``corporation``, which are null where it has no row.
+    """
     companies = keyed_as(tables["corporation"], "corporation", corp_name="name")
+    if company_facts is not None:
+        companies = companies.join(company_facts, "corporation", "left")
     types = keyed_as(tables["report_type"], "report_type", statement_type="name")
     reports = tables["report"].withColumnRenamed("id", "report").drop("description")
     return reports.join(companies, "corporation").join(types, "report_type")
@@ -26,7 +31,7 @@ def items_with_lineage(tables: Tables) -> DataFrame:
         .fillna(0, "tickers")
         .join(sectors, "sector")
     )
-    reports = materialize(named_reports(tables).join(companies, "corporation"))
+    reports = materialize(named_reports(tables, companies))
     items = with_typed_amounts(tables["report_item"]).drop("year")
     return items.join(reports, "report").select(
         F.col("id").alias("item_id"),

@@ -44,6 +44,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.store.root} has no table {name}")
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         if not table.folders:
@@ -189,6 +191,14 @@ class TableStore:
         return first_absent - 1, {name: _Table(**table) for name, table in manifest.items()}
 
 
+def new_store(spark: SparkSession, root: str | None = None) -> TableStore:
+    """A store that has never been written to, for a job whose result depends on that."""
+    store = TableStore(spark, root)
+    if store.snapshot().version:
+        raise FileExistsError(f"{store.root} already has tables")
+    return store
+
+
 def _swap(column: str, old: str, new: str) -> Column:
     return F.when(F.col(column) == old, new).otherwise(F.col(column))
 

@@ -22,11 +22,11 @@ _CHUNK_BITS = 13
 def name_on_disk(source_file: Column) -> Column:
     """The path with those characters percent-encoded that would keep Spark from reading it.
 
-    Spark skips names that start with ``_`` or ``.`` and cannot open names with a colon. Encoding
-    the dot also keeps a path with ``..`` inside the archive.
+    Spark skips names that start with ``_`` or ``.`` or end in ``._COPYING_``, and cannot open names
+    with a colon. Encoding the dot also keeps a path with ``..`` inside the archive.
     """
     name = F.regexp_replace(source_file, "%(?=25|2E|3A|5F)", "%25")
-    name = F.regexp_replace(name, r"(?<![^/])\.", "%2E")
+    name = F.regexp_replace(name, r"(?<![^/])\.|\.(?=_COPYING_)", "%2E")
     name = F.regexp_replace(name, r"(?<![^/])_", "%5F")
     return F.regexp_replace(name, ":", "%3A")
 

@@ -12,7 +12,7 @@ from ledgerloom.jobs import job
 from ledgerloom.operators.keys import join_on
 from ledgerloom.schemas import ARRIVAL_ORDER, STATEMENT
 from ledgerloom.sources.parquet import materialize
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TableStore, new_store
 from ledgerloom.sources.tables import in_years_of, read_filing_rows
 from ledgerloom.streaming.keyed_table import KeyedTable
 from ledgerloom.streaming.runner import replay, start_writing
@@ -60,7 +60,7 @@ def stream_latest_amounts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep the most recently received amount of every account of every statement."""
-    table = latest_amounts(TableStore(spark, target))
+    table = latest_amounts(new_store(spark, target))
     for stream in replay(read_filing_rows(spark, data_dir)):
         table.follow(coded_amounts(stream)).awaitTermination()
     return table.read().drop("received_at")
@@ -71,7 +71,7 @@ def stream_distinct_lines(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Pass each statement line on only once, although files are fetched twice and reissued."""
-    store = TableStore(spark, target)
+    store = new_store(spark, target)
     for stream in replay(read_filing_rows(spark, data_dir)):
         pass_lines_once(stream, store).awaitTermination()
     return store.snapshot()[DISTINCT_LINES]

@@ -11,7 +11,7 @@ from ledgerloom.feed.cleaning import accepted_rows, clean_rows
 from ledgerloom.functions.periods import LATE_AFTER_DAYS, scope_of, statement_kind, to_closing_date
 from ledgerloom.jobs import job
 from ledgerloom.schemas import ARRIVAL_ORDER
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import new_store
 from ledgerloom.sources.tables import read_filing_rows
 from ledgerloom.streaming.keyed_table import KeyedTable
 from ledgerloom.streaming.runner import replay
@@ -81,7 +81,7 @@ def intake_by_week(files: DataFrame) -> DataFrame:
 @job
 def stream_new_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep a register of tickers, with the company, market and day of each one's first arrival."""
-    register = KeyedTable(TableStore(spark, target), "ticker_register", ["stock_code"])
+    register = KeyedTable(new_store(spark, target), "ticker_register", ["stock_code"])
     for stream in replay(read_filing_rows(spark, data_dir)):
         register.follow(ticker_register(stream)).awaitTermination()
     return register.read()
@@ -92,7 +92,7 @@ def stream_filing_completeness(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Track when a company's balance sheet, income and cash-flow statements have all arrived."""
-    filings = KeyedTable(TableStore(spark, target), "filing_arrivals", FILING)
+    filings = KeyedTable(new_store(spark, target), "filing_arrivals", FILING)
     for stream in replay(read_filing_rows(spark, data_dir)):
         filings.follow(filing_arrivals(stream)).awaitTermination()
     return filings.read()
@@ -103,7 +103,7 @@ def stream_weekly_intake(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Monitor arrivals week by week: volume, rejected rows, missing amounts and late rows."""
-    intake = KeyedTable(TableStore(spark, target), "intake", ["week_start", "file_seq"])
+    intake = KeyedTable(new_store(spark, target), "intake", ["week_start", "file_seq"])
     for stream in replay(read_filing_rows(spark, data_dir)):
         intake.follow(intake_by_file(stream)).awaitTermination()
     return intake_by_week(intake.read())

@@ -64,6 +64,16 @@ def write_files(root: Path, files: dict[str, str | list[str]]) -> str:
     return str(root)
 
 
+def packed(files: dict[str, list[str]]) -> list[dict]:
+    """The lines of files as rows of a packed archive, out of order and numbered with gaps."""
+    rows = [
+        {"source_file": name, "line_no": number * 3000, "line_text": text}
+        for name, lines in files.items()
+        for number, text in enumerate(lines)
+    ]
+    return rows[::-1]
+
+
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
 

@@ -1,29 +1,52 @@
 """Every job whose result SQL can state returns exactly those columns, types and rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.jobs import all_jobs
 from ledgerloom.portable_sql import described_jobs, portable_sql
-from tests.support import differences, run_sql, sample_dir
+from tests.support import HEADER, differences, packed, record, run_sql, sample_dir, write_tables
 
 JOBS = all_jobs()
 
-# These run several loads each, and so are only tried on the harder of the two inputs.
-SLOW_MODULES = ("ledgerloom.plans.dimensions", "ledgerloom.plans.loads", "ledgerloom.streaming")
-QUICK_JOBS = [
-    name for name in described_jobs() if not JOBS[name].__module__.startswith(SLOW_MODULES)
-]
+
+def _run_selected(spark, request, test: str, data_dir: str) -> dict[str, Future]:
+    """Run the jobs of a test's selected cases, a few at a time since each leaves cores idle."""
+    cases = [item for item in request.session.items if item.originalname == test]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+            for name in (case.callspec.params["name"] for case in cases)
+        }
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, request, awkward_dir):
+    return _run_selected(spark, request, "test_on_awkward_tables", awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, request):
+    return _run_selected(spark, request, "test_on_sample_tables", sample_dir("sf0.001"))
 
 
 @pytest.mark.parametrize("name", described_jobs())
-def test_on_awkward_tables(spark, awkward_dir, name):
+def test_on_awkward_tables(awkward_results, awkward_dir, name):
     expected = run_sql(portable_sql(name), awkward_dir)
     assert expected.num_rows > 0
-    assert differences(JOBS[name](spark, awkward_dir).toArrow(), expected) == ""
+    assert differences(awkward_results[name].result(), expected) == ""
+
+
+@pytest.mark.parametrize("name", described_jobs())
+def test_on_sample_tables(sample_results, name):
+    expected = run_sql(portable_sql(name), sample_dir("sf0.001"))
+    assert differences(sample_results[name].result(), expected) == ""
 
 
-@pytest.mark.parametrize("name", [*QUICK_JOBS, "load_archive"])
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.001")
-    expected = run_sql(portable_sql(name), data_dir)
-    assert differences(JOBS[name](spark, data_dir).toArrow(), expected) == ""
+def test_a_strict_load_of_a_faultless_archive_stores_it(spark, tmp_path):
+    files = {"재무상태표/2024_a.txt": [HEADER, record(), record()], "재무상태표/b.txt": [HEADER]}
+    data_dir = write_tables(tmp_path, archive_lines=packed(files))
+    checked = JOBS["validate_before_load"](spark, data_dir).toArrow()
+    assert sorted(checked["items_stored"].to_pylist()) == [0, 2]
+    assert differences(checked, run_sql(portable_sql("validate_before_load"), data_dir)) == ""

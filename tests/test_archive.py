@@ -9,7 +9,7 @@ import pytest
 from ledgerloom.schemas import CELLS
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.unpack import stream_archive_to, unpack_archive
-from tests.support import HEADER, configured, frame, record, rows_of, write_files
+from tests.support import HEADER, configured, frame, packed, record, rows_of, write_files
 
 # With these, every file counts as large and is cut into splits of a few lines.
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
@@ -78,12 +78,7 @@ def test_absent_folders_are_empty_but_an_absent_root_is_an_error(spark, tmp_path
 
 
 def _packed(spark, files: dict[str, list[str]]):
-    rows = [
-        {"source_file": name, "line_no": number * 3000, "line_text": text}
-        for name, lines in files.items()
-        for number, text in enumerate(lines)
-    ]
-    return frame(spark, "archive_lines", rows[::-1])
+    return frame(spark, "archive_lines", packed(files))
 
 
 def _contents(root: Path) -> dict[str, str]:
@@ -105,3 +100,11 @@ def test_unpacking_stays_inside_the_root_and_keeps_names(spark, tmp_path):
     unpack_archive(_packed(spark, dict.fromkeys(names, ["x"])), str(root))
     assert list(tmp_path.iterdir()) == [root]
     assert rows_of(Archive(spark, str(root)).inventory(), "source_file") == [(n,) for n in names]
+
+
+def test_files_with_any_characters_in_their_names_are_read(spark, tmp_path):
+    marks = [*"#?*;'\"\\{}=&%~^`|\t\n\u3000", "\u1112\u1161", "%20", "%zz", "._COPYING_", " "]
+    names = sorted(f"재무상태표/{mark}x{mark}/2024{mark}.txt" for mark in marks)
+    unpack_archive(_packed(spark, dict.fromkeys(names, [HEADER, record()])), str(tmp_path))
+    rows = Archive(spark, str(tmp_path)).read()
+    assert rows_of(rows, "file_seq", "source_file") == list(enumerate(names, start=1))

@@ -2,6 +2,7 @@ import pytest
 
 from ledgerloom.cli import main
 from ledgerloom.jobs import all_jobs
+from ledgerloom.plans.preview import preview_load
 from tests.support import record, rows_of, write_files
 
 
@@ -18,6 +19,9 @@ def test_load_repair_and_query(spark, archive, tmp_path):
     assert main(["sql", warehouse, "SELECT id, amount FROM ReportItem", "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [(1, 1000)]
 
+    assert main(["stage", archive, warehouse]) == 0
+    assert rows_of(preview_load(spark, warehouse), "rows_inserted") == [(0,)] * 7
+
 
 def test_a_strict_load_reports_the_file_and_fails(archive, tmp_path, capsys):
     assert main(["load", archive, str(tmp_path / "warehouse"), "--strict"]) == 1

@@ -17,6 +17,7 @@ from ledgerloom.streaming.lines import (
     latest_amounts,
     pass_lines_once,
 )
+from ledgerloom.streaming.runner import start_writing
 from ledgerloom.streaming.watcher import watch_archive
 from tests.support import raw_frame, record, rows_of, write_files
 
@@ -124,3 +125,19 @@ def test_watched_files_are_stored_once(spark, store, tmp_path, crash_and_restart
     assert rows_of(stored["report_item"], "id", "amount") == [(n, n) for n in range(1, 12)]
     assert stored["report"].count() == 1
     assert rows_of(stored[REJECTS], "row_no", "reasons") == [(11, "market")]
+
+
+def test_batches_are_written_with_adaptive_execution_to_split_hot_keys(store, deliver):
+    settings = []
+
+    def note(batch) -> None:
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    start_writing(deliver({}), store, "probe", note).awaitTermination()
+    assert settings == ["true"]
+
+
+def test_a_table_is_not_replayed_into_twice(spark, store, awkward_dir):
+    store.begin().commit()
+    with pytest.raises(FileExistsError):
+        registers.stream_new_listings(spark, awkward_dir, str(store.root))
