@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import Job, all_jobs
@@ -18,7 +19,7 @@ from ledgerloom.session import session_builder
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.parquet import write_parquet
 from ledgerloom.sources.sqlite import read_sqlite
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import MissingTable, TableStore
 from ledgerloom.sources.tables import open_tables
 from ledgerloom.streaming.watcher import watch_archive
 
@@ -31,6 +32,15 @@ REPAIRS: dict[str, Callable[[TableStore], object]] = {
     "text-amounts": lambda store: migrate_items(store.snapshot(), store),
 }
 
+POSITIONAL_HELP = {
+    "archive": "the folder that holds the statement folders",
+    "warehouse": "the folder of the warehouse",
+    "data_dir": "a warehouse, or a folder of <table>.parquet",
+    "source": "a folder of <table>.parquet, or a database file",
+    "job": "a name that the jobs command lists",
+    "text": "a Spark SQL query",
+}
+
 
 class UsageError(ValueError):
     """The command line names a job or an option that does not exist, or gives a bad value."""
@@ -48,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         refusal.files.where("rejected > 0").show(truncate=False)
         print(f"load refused: {refusal}", file=sys.stderr)
         return 1
-    except (FileNotFoundError, FileExistsError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, MissingTable) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -173,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.removeprefix("_"), help=command.__doc__)
         own.set_defaults(command=command)
         for name in positional:
-            own.add_argument(name)
+            own.add_argument(name, help=POSITIONAL_HELP[name])
         return own
 
     add(_create, "warehouse")

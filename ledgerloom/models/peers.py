@@ -64,7 +64,8 @@ def likely_sectors(tables: Tables, year: int) -> DataFrame:
 def financial_peer_groups(tables: Tables, clusters: int = 8) -> DataFrame:
     """The k-means ``cluster`` of each company and year, by liquidity, debt, turnover and return."""
     points = materialize(asset_shares(tables, SHAPE_ACCOUNTS).dropna())
-    if points.isEmpty():
+    if len(points.select(*SHAPE_ACCOUNTS).distinct().take(2)) < 2:
+        # Spark's k-means fails unless there are two different points.
         return points.select("corporation", "year", F.lit(0).alias("cluster"))
     points = points.withColumn("features", array_to_vector(F.array(*SHAPE_ACCOUNTS)))
     means = KMeans(k=clusters, seed=SEED, maxIter=60, tol=1e-3, predictionCol="cluster")

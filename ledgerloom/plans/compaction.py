@@ -29,14 +29,17 @@ def merge_duplicates(store: TableStore) -> DataFrame:
     company_moves = _moves(before["corporation"].where(named), ["name", "sector"])
     reports = _repointed(before["report"], report_type=type_moves, corporation=company_moves)
     report_moves = _moves(reports, REPORT_KEY)
+    if all(moves.isEmpty() for moves in (type_moves, company_moves, report_moves)):
+        return report_moves
 
     compacted = {
         "report_type": before["report_type"].join(type_moves, "id", "left_anti"),
         "corporation": before["corporation"].join(company_moves, "id", "left_anti"),
         "report": reports.join(report_moves, "id", "left_anti"),
         "stock_code": _repointed(before["stock_code"], corporation=company_moves),
-        "report_item": _repointed(before["report_item"], report=report_moves),
     }
+    if not report_moves.isEmpty():
+        compacted["report_item"] = _repointed(before["report_item"], report=report_moves)
     side_by_side(store.spark, lambda name: change.replace(name, compacted[name]), compacted)
     if not dangling_references(change).subtract(dangling_references(before)).isEmpty():
         raise RepairFailed("merging duplicates would leave references dangling")

@@ -78,11 +78,16 @@ def load_increment(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 @job
-def reset_and_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Empty a copy of the warehouse, rebuild it from the packed archive, and count at each step."""
+def reset_and_reload(
+    spark: SparkSession, data_dir: str, target: str | None = None, delete_all_records: bool = True
+) -> DataFrame:
+    """Empty a copy of the warehouse, rebuild it from the packed archive, and count at each step.
+
+    Without ``delete_all_records`` nothing is deleted, and the archive goes on top.
+    """
     store = working_copy(spark, data_dir, target)
     before = store.snapshot()
-    emptied = reset(store)
+    emptied = reset(store) if delete_all_records else before
     loaded = load_files(store, unpacked_archive(spark, data_dir))
     sizes = table_sizes(before=before, after_reset=emptied, after_load=loaded)
     return sizes.select("table_name", "rows_before", "rows_after_reset", "rows_after_load")

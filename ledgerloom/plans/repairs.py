@@ -27,6 +27,8 @@ def update_where(
     """Set columns of a stored table in the rows that meet a condition, like SQL's ``UPDATE``."""
     change = store.begin()
     table = change[name]
+    if table.where(condition).isEmpty():
+        return store.snapshot()
     types = dict(table.dtypes)
     updated = {
         column: F.when(condition, value.cast(types[column])).otherwise(F.col(column))

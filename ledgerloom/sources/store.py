@@ -28,6 +28,13 @@ from ledgerloom.sources.paths import SharedPath, literal_path
 _EMPTY_PARTITION = "__EMPTY_TEXT__"
 
 
+class MissingTable(KeyError):
+    """A store has no table of the name asked for."""
+
+    def __str__(self) -> str:
+        return self.args[0]
+
+
 @dataclass(frozen=True)
 class _Table:
     schema: dict
@@ -45,7 +52,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"{self.store.root} has no table {name}")
+            raise MissingTable(f"{self.store.root} has no table {name}")
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         if not table.folders:

@@ -55,3 +55,11 @@ def test_every_job_is_listed(capsys):
     assert main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines[::2]] == list(all_jobs())
+
+
+def test_missing_input_is_reported_without_a_traceback(store, tmp_path, capsys):
+    assert main(["create", str(store.root)]) == 0
+    assert main(["run", "clean_filings", str(store.root)]) == 1
+    assert "has no table filing_rows" in capsys.readouterr().err
+    assert main(["run", "missing_amounts", str(tmp_path / "mistyped")]) == 1
+    assert "mistyped" in capsys.readouterr().err

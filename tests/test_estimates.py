@@ -5,10 +5,15 @@ from collections import defaultdict
 import pytest
 
 from ledgerloom.feed.cleaning import accepted_rows
-from ledgerloom.feed.profiles import PERCENTILES, approx_amount_quantiles, approx_column_cardinality
+from ledgerloom.feed.profiles import (
+    PERCENTILES,
+    approx_amount_quantiles,
+    approx_column_cardinality,
+    estimated_cardinalities,
+)
 from ledgerloom.schemas import CELLS
 from ledgerloom.sources.tables import read_filing_rows
-from tests.support import rows_of, sample_dir
+from tests.support import raw_frame, rows_of, sample_dir
 
 
 @pytest.fixture(params=["awkward", "sf0.01"])
@@ -30,6 +35,12 @@ def test_distinct_values_are_within_three_percent(spark, data_dir):
         assert distinct == pytest.approx(len(set(values[name, period])), rel=0.03)
 
 
+def test_a_column_without_values_is_estimated_as_zero(spark):
+    for raw in (raw_frame(spark), raw_frame(spark, {"amount": None})):
+        amounts = estimated_cardinalities(raw).where("column_name = 'amount'")
+        assert set(rows_of(amounts, "non_null_rows", "distinct_estimate")) == {(0, 0)}
+
+
 def test_percentiles_are_within_half_a_point_of_their_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in accepted_rows(read_filing_rows(spark, data_dir)).toArrow().to_pylist():

@@ -34,9 +34,10 @@ def _content(store) -> dict[str, list[tuple]]:
 def test_repairing_twice_equals_repairing_once(warehouse, repair):
     original = _content(warehouse)
     repair(warehouse)
-    repaired = _content(warehouse)
+    repaired, version = _content(warehouse), warehouse.snapshot().version
     repair(warehouse)
     assert _content(warehouse) == repaired != original
+    assert warehouse.snapshot().version == version
 
 
 def test_an_update_that_fails_midway_loses_no_rows(warehouse):

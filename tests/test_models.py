@@ -12,7 +12,13 @@ from ledgerloom.models.account_codes import predict_account_codes
 from ledgerloom.models.anomalies import anomalous_statements, unusual_reports
 from ledgerloom.models.features import asset_shares
 from ledgerloom.models.losses import loss_risks, predict_next_year_loss
-from ledgerloom.models.peers import SHAPE_ACCOUNTS, likely_sectors, peer_clusters, predict_sector
+from ledgerloom.models.peers import (
+    SHAPE_ACCOUNTS,
+    financial_peer_groups,
+    likely_sectors,
+    peer_clusters,
+    predict_sector,
+)
 from ledgerloom.models.revenue import forecast_annual_revenue, revenue_forecasts
 from ledgerloom.sources.tables import open_tables
 from tests.support import frame, rows_of, sample_dir
@@ -76,6 +82,28 @@ def test_clusters_are_tight_and_settled(spark, sample):
     assert ((shapes - means[clusters]) ** 2).sum() <= overall / 3
 
 
+def test_fewer_points_than_clusters_are_still_clustered(spark):
+    figures = {code.removeprefix("std_"): 1 for code in ("std_Assets", *SHAPE_ACCOUNTS)}
+    tables = _warehouse(spark, [(1, 2019, ANNUAL, figures)])
+    assert rows_of(financial_peer_groups(tables)) == [(1, "2019", 0)]
+
+
+def test_without_any_past_loss_the_risk_is_small_but_not_zero(spark):
+    reports = [(1, year, ANNUAL, {"Assets": 9, "NetIncome": 1}) for year in range(2010, 2019)]
+    assert rows_of(loss_risks(_warehouse(spark, reports), 2018)) == [(1, 0.1, None)]
+
+
+def test_companies_that_never_change_are_forecast_exactly(spark):
+    reports = [
+        (company, year, kind, {"Revenue": won})
+        for company in range(15)
+        for year in range(2016, 2020)
+        for kind, won in [(HALF, 50), (ANNUAL, 100)]
+    ]
+    forecasts = revenue_forecasts(_warehouse(spark, reports), 2019).collect()
+    assert [row.forecast for row in forecasts] == pytest.approx([100] * 15)
+
+
 def test_loss_makers_score_higher_and_the_outcome_is_not_used(sample):
     rows = rows_of(loss_risks(sample, 2018))
     losses, others = ([score for _, score, lost in rows if lost is side] for side in (True, False))
