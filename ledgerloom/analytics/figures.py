@@ -11,10 +11,10 @@ from ledgerloom.functions.periods import ANNUAL, is_year, quarter_no, scope_of
 from ledgerloom.functions.text import PLACEHOLDER
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import keyed_as
+from ledgerloom.schemas import HOME_CURRENCY
 from ledgerloom.sources.parquet import write_parquet
 from ledgerloom.sources.tables import Tables, open_tables, with_typed_amounts
 
-HOME_CURRENCY = "KRW"
 PERIOD = ("corporation", "year", "quarter_no", "scope")
 
 KEY_FIGURES = {

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.figures import HOME_CURRENCY
 from ledgerloom.feed.cleaning import accepted_heads, accepted_rows
 from ledgerloom.functions.periods import scope_of, to_closing_date
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import first_per_key, join_on
-from ledgerloom.schemas import ARRIVAL_ORDER, LOAD_ORDER, STATEMENT, VERSION
+from ledgerloom.schemas import ARRIVAL_ORDER, HOME_CURRENCY, LOAD_ORDER, STATEMENT, VERSION
 from ledgerloom.sources.parquet import materialize, write_parquet
 from ledgerloom.sources.tables import read_filing_rows
 

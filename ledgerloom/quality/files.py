@@ -22,9 +22,9 @@ def wide_lines(lines: DataFrame) -> DataFrame:
     """The lines of selected files that have more tabs than their header. Quoting is ignored."""
     selected = lines.where(is_selected(F.col("source_file")))
     counted = selected.withColumn("line_fields", _field_count(F.col("line_text")))
-    compared = with_aggregates(
-        counted, ["source_file"], header_fields=F.min_by("line_fields", "line_no")
-    )
+    header_fields = F.min_by("line_fields", "line_no").alias("header_fields")
+    headers = materialize(counted.groupBy("source_file").agg(header_fields))
+    compared = counted.join(headers, "source_file")
     return compared.where(F.col("line_fields") > F.col("header_fields")).select(
         "source_file", "line_no", "header_fields", "line_fields", "line_text"
     )

@@ -48,6 +48,9 @@ STATEMENT_FOLDERS = (
     "재무상태표-연결",
 )
 
+# Most statements are in won. Amounts in other currencies are stored, but never converted.
+HOME_CURRENCY = "KRW"
+
 LOAD_ORDER = ("file_seq", "row_no")
 ARRIVAL_ORDER = ("received_at", *LOAD_ORDER)
 

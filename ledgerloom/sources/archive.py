@@ -51,6 +51,9 @@ class Archive:
         self.whole_file_bytes = whole_file_bytes
         if not self.root.exists():
             raise FileNotFoundError(f"no archive at {self.root}")
+        if not self.root.takes_any_name:
+            # The JVM would not find the Korean folders, and the archive would pass for empty.
+            raise RuntimeError("start Spark in a UTF-8 locale, for example with LC_ALL=C.UTF-8")
 
     def source_file(self, file_path: Column) -> Column:
         """The path under the root for a file's URI, as Spark reports it in ``_metadata``."""

@@ -38,6 +38,12 @@ class SharedPath:
         """The absolute path without scheme and host."""
         return self._path.toUri().getPath()
 
+    @property
+    def takes_any_name(self) -> bool:
+        """False on a mounted file system if the JVM's locale cannot encode every file name."""
+        encoding = self._spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return not self.is_mounted or encoding.upper() == "UTF-8"
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

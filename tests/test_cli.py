@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from ledgerloom.cli import main
@@ -63,3 +65,8 @@ def test_missing_input_is_reported_without_a_traceback(store, tmp_path, capsys):
     assert "has no table filing_rows" in capsys.readouterr().err
     assert main(["run", "missing_amounts", str(tmp_path / "mistyped")]) == 1
     assert "mistyped" in capsys.readouterr().err
+
+
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
