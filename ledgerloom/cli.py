@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs import Job, all_jobs
 from ledgerloom.plans.compaction import merge_duplicates
 from ledgerloom.plans.loader import LoadRefused, load_files
-from ledgerloom.plans.repairs import clear_placeholder_amounts, delete_repeated_items, migrate_items
+from ledgerloom.plans.repairs import (
+    clear_placeholder_amounts,
+    delete_repeated_items,
+    merge_small_files,
+    migrate_items,
+)
 from ledgerloom.plans.warehouse import create_tables, import_tables, table_sizes
 from ledgerloom.reports.adhoc import warehouse_sql
 from ledgerloom.schemas import STATEMENT_FOLDERS, WAREHOUSE_TABLES
@@ -30,6 +35,7 @@ REPAIRS: dict[str, Callable[[TableStore], object]] = {
     "repeated-items": delete_repeated_items,
     "duplicate-keys": merge_duplicates,
     "text-amounts": lambda store: migrate_items(store.snapshot(), store),
+    "small-files": merge_small_files,
 }
 
 POSITIONAL_HELP = {

@@ -3,8 +3,6 @@
 An *outline* is the labelled lines of one file, ticker and statement type.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +15,28 @@ from ledgerloom.sources.tables import read_filing_rows
 
 PATH_SEPARATOR = " > "
 
+_ACCOUNT = ("account_code", "amount")
 
-def outline_lines(raw: DataFrame, carried: Sequence[str], own: Sequence[str] = ()) -> DataFrame:
-    """The accepted, labelled lines with their ``ancestors``, from the root to the parent.
 
-    Lines and ancestors have ``row_no`` and the cleaned ``carried`` columns. The lines also have
-    ``file_seq`` and their ``own`` columns.
-    """
+def outline_lines(raw: DataFrame, *columns: str) -> DataFrame:
+    """The accepted, labelled lines with their outline, their indent and some cleaned columns."""
     label = F.col("account_name")
     lines = accepted_rows(raw.where(has_text(label)).withColumn("indent", indent_of(label)))
     outline = F.concat_ws(":", F.length("stock_code"), "stock_code", "statement_type")
-    lines = lines.select(*LOAD_ORDER, outline.alias("outline"), "indent", *carried, *own)
-    return with_ancestors(lines, carried)
+    return lines.select(*LOAD_ORDER, outline.alias("outline"), "indent", *columns)
+
+
+def with_parent(lines: DataFrame, *carried: str) -> DataFrame:
+    """Add ``parent`` to outline lines: its ``row_no`` and ``carried`` columns; null for a root."""
+    traced = with_ancestors(lines, carried, parent_only=True)
+    return traced.withColumn("parent", F.get("ancestors", 0)).drop("ancestors")
 
 
 def line_hierarchy(raw: DataFrame) -> DataFrame:
     """Each line with its parent, its root, its depth and the labels on the way to it."""
     above = F.col("ancestors.row_no")
     labels = F.array_append("ancestors.account_name", F.col("account_name"))
-    return outline_lines(raw, ["account_name"]).select(
+    return with_ancestors(outline_lines(raw, "account_name"), ["account_name"]).select(
         *LOAD_ORDER,
         F.try_element_at(above, F.lit(-1)).alias("parent_row_no"),
         F.coalesce(F.get(above, 0), "row_no").alias("root_row_no"),
@@ -46,8 +47,7 @@ def line_hierarchy(raw: DataFrame) -> DataFrame:
 
 def totals_against_children(raw: DataFrame) -> DataFrame:
     """Each line that has an amount and children, with the sum of its direct children."""
-    parent = F.try_element_at("ancestors", F.lit(-1))
-    children = outline_lines(raw, ["account_code", "amount"]).withColumn("parent", parent)
+    children = with_parent(outline_lines(raw, *_ACCOUNT), *_ACCOUNT)
     totals = (
         children.where(F.col("parent.amount").isNotNull())
         .select("file_seq", "parent.*", F.col("amount").alias("child_amount"))
@@ -67,7 +67,7 @@ def derived_subtotals(raw: DataFrame) -> DataFrame:
     Filling level by level comes to the same as one step: a blank line is the sum of the lines at
     which every way down through blank lines ends, provided that all of those have an amount.
     """
-    lines = outline_lines(raw, ["account_code", "amount"])
+    lines = with_ancestors(outline_lines(raw, *_ACCOUNT), _ACCOUNT)
     nearest_first = F.reverse(F.slice("ancestors", 2, F.size("ancestors")))
     has_amount = F.transform(nearest_first, lambda ancestor: ancestor["amount"].isNotNull())
     blanks = F.array_position(F.array_append(has_amount, True), True) - 1

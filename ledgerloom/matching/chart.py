@@ -10,7 +10,7 @@ wording and similar size. So "other" under current assets stays apart from "othe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.feed.outlines import outline_lines
+from ledgerloom.feed.outlines import outline_lines, with_parent
 from ledgerloom.functions.accounts import is_shared_code, wording_of
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.periods import statement_kind
@@ -62,9 +62,8 @@ def chart_of_accounts(raw: DataFrame) -> DataFrame:
 def _usage(raw: DataFrame) -> DataFrame:
     """How often, and at what size, each account is filed with each label under each parent."""
     code = F.col("account_code")
-    lines = outline_lines(
-        raw, ["account_code", "account_name", "amount"], ["stock_code", "statement_type"]
-    ).withColumn("parent", F.try_element_at("ancestors", F.lit(-1)))
+    account = ("account_code", "account_name", "amount")
+    lines = with_parent(outline_lines(raw, "stock_code", "statement_type", *account), *account)
     size = F.log10(ratio(F.abs("amount"), F.abs("parent.amount")))
     parent_code = F.when(is_shared_code(F.col("parent.account_code")), F.col("parent.account_code"))
     counted = (

@@ -16,19 +16,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from ledgerloom.operators.keys import join_on, last_per_key, present_in
+from ledgerloom.operators.keys import join_on, last_per_key
 from ledgerloom.operators.numbering import BLOCK_ROWS, block_of
 from ledgerloom.sources.parquet import materialize
 
 # Executors get the NumPy helpers below by value, so they don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_OUTLINE = ("file_seq", "outline")
 
-def with_ancestors(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+
+def with_ancestors(
+    lines: DataFrame, carried: Sequence[str] = (), parent_only: bool = False
+) -> DataFrame:
     """Add ``ancestors``: their ``row_no`` and ``carried`` columns, from the root to the parent.
 
     The lines have ``file_seq`` and ``row_no``, which identify and order them, a text ``outline``
-    that tells the outlines of a file apart, and ``indent``. The last two are dropped.
+    that tells the outlines of a file apart, and ``indent``. The last two are dropped. With
+    ``parent_only``, the higher ancestors are left out.
     """
     kept = [name for name in lines.columns if name not in ("outline", "indent")]
     described = ["row_no", *carried]
@@ -36,31 +41,34 @@ def with_ancestors(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     schema = StructType([*lines.select(*kept).schema.toNullable(), ancestors])
 
     def trace(block: pa.Table) -> pa.Table:
-        return _trace_block(block, kept, described)
+        return _trace_block(block, kept, described, parent_only)
 
     placed = lines.withColumns({"block": block_of("row_no"), "is_context": F.lit(False)})
-    beyond_first_block = placed.where(~F.col("row_no").between(0, BLOCK_ROWS - 1))
-    if not beyond_first_block.isEmpty():
-        continued = present_in(placed, beyond_first_block, ["file_seq"])
-        placed = placed.unionByName(_context_lines(continued))
+    if not placed.where(~F.col("row_no").between(0, BLOCK_ROWS - 1)).isEmpty():
+        placed = placed.unionByName(_context_lines(_of_cut_outlines(placed)))
     return placed.groupBy("file_seq", "block").applyInArrow(trace, schema)
 
 
+def _of_cut_outlines(placed: DataFrame) -> DataFrame:
+    """The lines of the outlines that lie in several blocks: usually one at each block's end."""
+    outlines = placed.groupBy(*_OUTLINE).agg((F.min("block") < F.max("block")).alias("is_cut"))
+    return join_on(placed, materialize(outlines.where("is_cut")), _OUTLINE, "left_semi")
+
+
 def _context_lines(placed: DataFrame) -> DataFrame:
     """For each block of an outline, copies of the last earlier line of every indent.
 
     Any earlier line that is an ancestor in the block is the last of its indent, because a later
     line with that indent would have closed it. The windows see one row per block and indent.
     """
-    outline = ["file_seq", "outline"]
-    blocks = Window.partitionBy(*outline)
+    blocks = Window.partitionBy(*_OUTLINE)
     last_lines = (
-        last_per_key(placed, [*outline, "block", "indent"], ["row_no"])
+        last_per_key(placed, [*_OUTLINE, "block", "indent"], ["row_no"])
         .withColumn("step", F.dense_rank().over(blocks.orderBy("block")))
         .withColumn("steps", F.max("step").over(blocks))
     )
-    last_lines = materialize(last_lines.where(F.col("steps") > 1))
-    same_indent = Window.partitionBy(*outline, "indent").orderBy("step")
+    last_lines = materialize(last_lines)
+    same_indent = Window.partitionBy(*_OUTLINE, "indent").orderBy("step")
     copies = (
         last_lines.withColumn("until", F.coalesce(F.lead("step").over(same_indent), "steps"))
         .where(F.col("step") < F.col("until"))
@@ -68,18 +76,20 @@ def _context_lines(placed: DataFrame) -> DataFrame:
         .withColumn("is_context", F.lit(True))
         .drop("block")
     )
-    steps = last_lines.select(*outline, "step", "block").distinct()
-    return join_on(copies, steps, [*outline, "step"]).select(*placed.columns)
+    steps = last_lines.select(*_OUTLINE, "step", "block").distinct()
+    return join_on(copies, steps, [*_OUTLINE, "step"]).select(*placed.columns)
 
 
-def _trace_block(block: pa.Table, kept: list[str], described: list[str]) -> pa.Table:
+def _trace_block(
+    block: pa.Table, kept: list[str], described: list[str], parent_only: bool
+) -> pa.Table:
     outlines = block["outline"].combine_chunks().dictionary_encode().indices.to_numpy()
     order = np.lexsort((block["row_no"].to_numpy(), outlines))
     block = block.take(order)
     parents = _parents(outlines[order], block["indent"].to_numpy())
 
     own = np.flatnonzero(~block["is_context"].to_numpy())
-    offsets, members = _chains(parents, own)
+    offsets, members = _chains(parents, own, parent_only)
     descriptions = block.select(described).to_struct_array().combine_chunks()
     ancestors = pa.ListArray.from_arrays(offsets, descriptions.take(members))
     return block.select(kept).take(own).append_column("ancestors", ancestors)
@@ -95,7 +105,9 @@ def _parents(outlines: np.ndarray, indents: np.ndarray) -> np.ndarray:
     return np.where(outlines[parents] == outlines, parents, -1)
 
 
-def _chains(parents: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _chains(
+    parents: np.ndarray, lines: np.ndarray, parent_only: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """The ancestors of the given lines, root first, as list offsets and one flat index array."""
     generations = []
     depths = np.zeros(len(lines), dtype=np.int64)
@@ -104,6 +116,8 @@ def _chains(parents: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndar
         owners, reached = owners[alive], reached[alive]
         generations.append((owners, reached))
         depths[owners] += 1
+        if parent_only:
+            break
         reached = parents[reached]
 
     offsets = np.concatenate([[0], np.cumsum(depths)])

@@ -42,10 +42,11 @@ def within_one_edit(rows: DataFrame, text: str) -> DataFrame:
 def similar_wording(
     rows: DataFrame, text: str, threshold: float, within: str | None = None
 ) -> DataFrame:
-    """Every two rows whose sets of adjacent character pairs have a Jaccard ``threshold`` or more.
+    """Every two rows whose texts are at least ``threshold`` similar.
 
-    Returns the rows as structs ``a`` and ``b``, the lower first, and their ``similarity``. Texts of
-    under two characters match nothing. If given, both rows must agree in the column ``within``.
+    Returns the rows as structs ``a`` and ``b``, the lower first, and their ``similarity``: the
+    Jaccard index of their sets of adjacent character pairs. Texts of under two characters match
+    nothing. If given, both rows must agree in the column ``within``.
     """
     if not LOWEST_THRESHOLD <= threshold <= 1:
         raise ValueError(f"the threshold must be between {LOWEST_THRESHOLD} and 1")

@@ -25,6 +25,9 @@ from ledgerloom.sources.parquet import materialize, no_rows
 from ledgerloom.sources.store import Snapshot, TableStore
 from ledgerloom.sources.tables import Tables, has_text_amounts, with_text_amounts
 
+# Every load reads the key tables and the log, so they are rewritten after this many appends.
+MAX_KEY_TABLE_WRITES = 32
+
 
 class LoadRefused(ValueError):
     """A strict load met rows that it cannot accept. ``files`` has the counts for every file."""
@@ -93,6 +96,7 @@ class Load:
         side_by_side(self._raw.sparkSession, operator.call, steps)
 
     def commit(self) -> Snapshot:
+        """Publish everything that was written."""
         return self._change.commit()
 
     def _write_tables(self, names: Collection[str]) -> None:
@@ -104,11 +108,16 @@ class Load:
         rows = build(self._batch, self._tables)
         if name == "report_item" and has_text_amounts(self._tables[name]):
             rows = with_text_amounts(rows)
-        append_rows(self._change, name, rows)
+        self._append(name, rows)
 
     def _write_log(self, name: str, rows: DataFrame) -> None:
         load_id = F.lit(self._change.version + 1).cast("bigint")
-        self._change.append(name, rows.withColumn("load_id", load_id))
+        self._append(name, rows.withColumn("load_id", load_id))
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        append_rows(self._change, name, rows)
+        if name not in ("report_item", REJECTS):
+            self._change.consolidate(name, MAX_KEY_TABLE_WRITES)
 
     def _rejects(self) -> DataFrame:
         rows = rejected_rows(self._raw)

@@ -1,4 +1,4 @@
-"""Repairs of the stored line items. Each writes anew, checks its work and only then commits."""
+"""Repairs of stored tables. Each writes anew and commits last, so a failure loses nothing."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,7 @@ from ledgerloom.jobs import job
 from ledgerloom.operators.keys import join_on, keyed_as
 from ledgerloom.plans.warehouse import working_copy
 from ledgerloom.schemas import WAREHOUSE_TABLES
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.store import Snapshot, TableStore
 from ledgerloom.sources.tables import Tables, has_text_amounts, open_tables, with_typed_amounts
@@ -92,6 +93,13 @@ def migrate_items(source: Tables, store: TableStore) -> Snapshot:
     return change.commit()
 
 
+def merge_small_files(store: TableStore) -> Snapshot:
+    """Rewrite every table that is spread over several writes, as a long-running stream leaves."""
+    change = store.begin()
+    side_by_side(store.spark, change.consolidate, change)
+    return change.commit()
+
+
 def _check_row_count(written: DataFrame, expected: int) -> None:
     if (found := written.count()) != expected:
         raise RepairFailed(f"wrote {found} items instead of {expected}")

@@ -31,6 +31,7 @@ def statement_history(
         items = items.where(f"report IN ({ids})")
         headers = F.broadcast(headers.sparkSession.createDataFrame(few, headers.schema))
     else:
+        # Spark overestimates a join of six tables, and would take the items for the smaller side.
         headers = materialize(headers)
     # Most lines share a few dates. With the id in the sort key, one date can span many tasks.
     lines = items.join(headers, "report").orderBy("date", "id")

@@ -120,6 +120,12 @@ class Change(Snapshot):
         kept = [folder for folder in before if folder.partition("/")[2] not in written]
         self._tables[name] = replace(table, folders=kept + table.folders)
 
+    def consolidate(self, name: str, max_writes: int = 1) -> None:
+        """Rewrite a table that is spread over more than so many writes, and so slow to list."""
+        writes = {folder.partition("/")[0] for folder in self._tables[name].folders}
+        if len(writes) > max_writes:
+            self.replace(name, self[name])
+
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
         self._tables[name] = replace(self._tables[name], folders=[])

@@ -11,6 +11,7 @@ from ledgerloom.feed.cleaning import accepted_heads, accepted_rows
 from ledgerloom.operators import numbering
 from ledgerloom.plans.loader import LoadRefused, load_files, load_rows
 from ledgerloom.plans.normalize import Batch, new_stock_codes
+from ledgerloom.plans.repairs import merge_small_files
 from ledgerloom.plans.warehouse import LOAD_LOG, REJECTS, create_tables, import_tables, reset
 from ledgerloom.quality.constraints import dangling_references, rule_violations
 from ledgerloom.reports.amounts import missing_amounts
@@ -152,6 +153,19 @@ def test_a_load_in_parts_and_in_many_tasks_equals_one_load(spark, awkward_dir, s
     assert dangling_references(in_parts).isEmpty()
 
 
+def test_frequent_loads_do_not_scatter_the_tables(spark, store, monkeypatch):
+    monkeypatch.setattr("ledgerloom.plans.loader.MAX_KEY_TABLE_WRITES", 1)
+    for name in ("Alpha", "Beta"):
+        raw = raw_frame(spark, {"corp_name": name, "source_file": f"2021_{name}.txt"})
+        scattered = load_rows(store, raw)
+    assert rows_of(scattered["corporation"], "id", "name") == [(1, "Alpha"), (2, "Beta")]
+    assert [len(scattered.folders(name)) for name in ("report", "report_item")] == [1, 2]
+
+    merged = merge_small_files(store)
+    assert len(merged.folders("report_item")) == 1
+    assert _content(merged) == _content(scattered)
+
+
 def test_rejected_rows_are_kept_raw_with_every_reason(spark, store):
     raw = raw_frame(spark, {}, {"corp_name": " ", "sector_code": "x"}, {"source_file": "notes.txt"})
     stored = load_rows(store, raw)
