@@ -13,8 +13,6 @@ from ledgerloom.sources.tables import Tables
 # Shares of assets are clipped here, so that an amount in the wrong unit cannot dominate a model.
 MAX_SHARE = 2.0
 
-SEED = 7
-
 
 def asset_shares(tables: Tables, accounts: Sequence[str]) -> DataFrame:
     """Per company and year with positive assets: each account's annual figure over the assets.

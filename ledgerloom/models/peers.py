@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.analytics.sectors import company_sectors
 from ledgerloom.jobs import job
-from ledgerloom.models.features import SEED, asset_shares, feature_vector
+from ledgerloom.models.features import asset_shares, feature_vector
 from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables, open_tables
 
@@ -39,6 +39,9 @@ BUSINESS_ACCOUNTS = (
 
 SHAPE_ACCOUNTS = ("std_CurrentAssets", "std_Liabilities", "std_Revenue", "std_OperatingIncome")
 
+# An unlucky start spends centres on outliers, so k-means is tried this many times.
+CLUSTERING_STARTS = 3
+
 
 def likely_sectors(tables: Tables, year: int) -> DataFrame:
     """Each company's stored sector and the one that its figures for ``year`` suggest.
@@ -68,8 +71,10 @@ def financial_peer_groups(tables: Tables, clusters: int = 8) -> DataFrame:
         # Spark's k-means fails unless there are two different points.
         return points.select("corporation", "year", F.lit(0).alias("cluster"))
     points = points.withColumn("features", array_to_vector(F.array(*SHAPE_ACCOUNTS)))
-    means = KMeans(k=clusters, seed=SEED, maxIter=60, tol=1e-3, predictionCol="cluster")
-    return means.fit(points).transform(points).select("corporation", "year", "cluster")
+    means = KMeans(k=clusters, maxIter=60, tol=1e-3, predictionCol="cluster")
+    fits = [means.fit(points, {means.seed: seed}) for seed in range(CLUSTERING_STARTS)]
+    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return tightest.transform(points).select("corporation", "year", "cluster")
 
 
 @job
