@@ -16,6 +16,18 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 J = TypeVar("J", bound=Job)
 
+JOB_PACKAGES = (
+    "analytics",
+    "feed",
+    "matching",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "sources",
+    "streaming",
+)
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -26,8 +38,8 @@ def job(function: J) -> J:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the package, by name."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        if not module.name.endswith("__main__"):
-            importlib.import_module(module.name)
+    """Every job of the warehouse, by name."""
+    for package in JOB_PACKAGES:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)]):
+            importlib.import_module(f"{__package__}.{package}.{module.name}")
     return dict(sorted(_JOBS.items()))

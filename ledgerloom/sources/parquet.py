@@ -59,14 +59,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _SHORT_LIVED_FOLDER.reset(outer)
 
 
-def _current_folder(spark: SparkSession) -> str:
-    if folder := _SHORT_LIVED_FOLDER.get():
-        return folder
+def application_folder(spark: SparkSession) -> SharedPath:
+    """This application's own folder under ``spark.checkpoint.dir``, removed when it ends."""
     parent = _checkpoint_folder(spark)
     if parent not in _APPLICATION_FOLDERS:
         made = SharedPath(spark, parent).make_temporary_folder("ledgerloom")
         _APPLICATION_FOLDERS[parent] = str(made)
-    return _APPLICATION_FOLDERS[parent]
+    return SharedPath(spark, _APPLICATION_FOLDERS[parent])
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _SHORT_LIVED_FOLDER.get() or str(application_folder(spark))
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -76,5 +79,5 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
-    return context.getCheckpointDir()
+    # On a single machine every folder is shared.
+    return f"file:{tempfile.gettempdir()}"

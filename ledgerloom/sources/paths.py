@@ -38,6 +38,11 @@ class SharedPath:
         """The absolute path without scheme and host."""
         return self._path.toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The location as a URI, with special characters escaped."""
+        return self._path.toUri().toASCIIString()
+
     @property
     def takes_any_name(self) -> bool:
         """False on a mounted file system if the JVM's locale cannot encode every file name."""
@@ -89,11 +94,14 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
