@@ -1,24 +1,25 @@
 """From raw filing cells to typed values, and the rule for which rows can be loaded.
 
 A row is *accepted* if it has a business year and names its statement type, ticker, company, market
-and sector. Everything downstream works on accepted rows with their cleaned values.
+and sector, and no quote in it was left unclosed. Everything downstream works on accepted rows with
+their cleaned values.
 
 The expressions are built once per process: they take hundreds of calls to the JVM, and most jobs
 need them.
 """
 
 from functools import cache, reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import is_integer_code, to_amount, to_integer_code
-from ledgerloom.functions.periods import file_name_start, is_year, year_of_file
-from ledgerloom.functions.text import clean_text, has_text, strip, unwrap
+from ledgerloom.functions.numbers import to_amount, to_integer_code
+from ledgerloom.functions.periods import file_name_start, year_of_file
+from ledgerloom.functions.text import clean_text, strip, unwrap
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of
-from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LOAD_ORDER
+from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LOAD_ORDER, UNCLOSED_QUOTE
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.store import new_store
 from ledgerloom.sources.tables import read_filing_rows
@@ -56,17 +57,19 @@ def _accepted_values() -> dict[str, Column]:
 
 
 @cache
-def _presence_checks() -> dict[str, Column]:
-    """Whether a raw row has each required value. A filter on cleaned values would clean twice."""
-    code = F.col("sector_code")
-    return {name: has_text(F.col(name)) for name in REQUIRED} | {
-        "sector_code": code.isNotNull() & is_integer_code(strip(code)),
-        "year": is_year(file_name_start(F.col("source_file"))),
-    }
+def _lacking_values() -> dict[str, Column]:
+    return {name: _cleaned_values()[name].isNull() for name in REQUIRED}
+
+
+def _faults(raw: DataFrame) -> dict[str, Column]:
+    """Each reason to reject a raw row, with its test. This alone decides what is accepted."""
+    if UNCLOSED_QUOTE not in raw.columns:
+        return _lacking_values()
+    return _lacking_values() | {UNCLOSED_QUOTE: F.col(UNCLOSED_QUOTE).eqNullSafe(True)}
 
 
-def _is_accepted() -> Column:
-    return reduce(and_, _presence_checks().values())
+def _is_accepted(raw: DataFrame) -> Column:
+    return ~reduce(or_, _faults(raw).values())
 
 
 def _typed(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -83,19 +86,18 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
     ``amount_raw`` keeps an amount that is not a number. Columns other than cells pass through.
     """
-    is_complete = reduce(and_, (F.col(name).isNotNull() for name in REQUIRED))
-    return _typed(raw, _cleaned_values()).withColumn("is_accepted", is_complete)
+    return _typed(raw.withColumn("is_accepted", _is_accepted(raw)), _cleaned_values())
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
     """The rows that can be loaded, cleaned. Works on streams too."""
-    return _typed(raw.where(_is_accepted()), _accepted_values())
+    return _typed(raw.where(_is_accepted(raw)), _accepted_values())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The rows that cannot be loaded, uncleaned, with the values they lack as ``reasons``."""
-    lacking = [F.when(~present, name) for name, present in _presence_checks().items()]
-    return raw.where(~_is_accepted()).withColumn("reasons", F.concat_ws(",", *lacking))
+    """The rows that cannot be loaded, uncleaned, with their faults as ``reasons``."""
+    faults = [F.when(applies, name) for name, applies in _faults(raw).items()]
+    return raw.where(~_is_accepted(raw)).withColumn("reasons", F.concat_ws(",", *faults))
 
 
 def all_heads(raw: DataFrame) -> DataFrame:
@@ -111,13 +113,14 @@ def all_heads(raw: DataFrame) -> DataFrame:
 def accepted_heads(raw: DataFrame, *also_by: str) -> DataFrame:
     """The heads (see :func:`all_heads`) of the accepted rows, split by any further columns."""
     # Spark would move a plain filter below the aggregate, and check rows instead of heads.
-    accepted_count = F.col("row_count") * _is_accepted().cast("int")
+    accepted_count = F.col("row_count") * _is_accepted(raw).cast("int")
     return _typed(_raw_heads(raw, *also_by).where(accepted_count > 0), _accepted_values())
 
 
 def _raw_heads(raw: DataFrame, *also_by: str) -> DataFrame:
     block = block_of("row_no").alias("block")
-    return raw.groupBy("file_seq", block, "source_file", *HEAD_CELLS, *also_by).agg(
+    marks = [name for name in raw.columns if name == UNCLOSED_QUOTE]
+    return raw.groupBy("file_seq", block, "source_file", *HEAD_CELLS, *marks, *also_by).agg(
         F.min("row_no").alias("row_no"), F.count("*").alias("row_count")
     )
 

@@ -21,8 +21,9 @@ def to_amount(text: Column) -> Column:
     Anything else is null: ``(12)``, ``1d``, padded text, and numbers with over 32 whole digits.
     """
     digits = without_separators(text)
-    # The decimal cast refuses 0e50 and throws on 1e-999999999, although both are zero.
-    scientific = F.when(F.abs(digits.try_cast("double")) < 1e-9, "0").otherwise(digits)
+    # The decimal cast refuses 0e50, and throws on exponents as extreme as that of 1e-999999999.
+    size = F.abs(digits.try_cast("double"))
+    scientific = F.when(size < 1e-9, "0").when(size < 1e33, digits)
     number = F.when(text.rlike(_PLAIN), digits).when(text.rlike(_SCIENTIFIC), scientific)
     return number.try_cast(AMOUNT)
 

@@ -67,10 +67,8 @@ def clean_text(cell: Column) -> Column:
 
 
 def has_text(cell: Column) -> Column:
-    """Whether :func:`clean_text` would leave a value, without the cost of producing it."""
-    # Hangul sorts after all white space and missing-value words, so one comparison settles it.
-    surely = cell > max(*WHITE_SPACE, *MISSING_WORDS)
-    return cell.isNotNull() & (surely | (~is_blank(cell) & ~cell.isin(*MISSING_WORDS)))
+    """Whether :func:`clean_text` leaves a value."""
+    return clean_text(cell).isNotNull()
 
 
 def is_blank(text: Column) -> Column:

@@ -8,7 +8,7 @@ from ledgerloom.functions.text import matches_wildcards
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import keyed_as
 from ledgerloom.sources.parquet import materialize
-from ledgerloom.sources.tables import Tables, open_tables
+from ledgerloom.sources.tables import Tables, open_tables, with_text_amounts
 
 # The most report headers that are fetched ahead of the items, to narrow the scan of those.
 MAX_PREFETCHED_HEADERS = 10_000
@@ -21,10 +21,11 @@ def statement_history(
 
     ``type_pattern`` selects statement types with the wildcards ``%`` and ``_``. A line appears once
     for each ticker of its company, so sums over this result can count twice, and a company without
-    a ticker does not appear at all.
+    a ticker does not appear at all. Amounts are text, so that unreadable ones show as filed.
     """
     headers = _listed_reports(tables, corp_name, type_pattern)
-    items = tables["report_item"].select("id", "report", "account_code", "account_name", "amount")
+    items = with_text_amounts(tables["report_item"])
+    items = items.select("id", "report", "account_code", "account_name", "amount")
     if corp_name is not None and (few := _fetch_if_few(headers)) is not None:
         # One company is usually a tiny part of the warehouse, so its report ids prune the scan.
         ids = ", ".join(map(str, few["report"].unique().to_pylist())) or "NULL"
@@ -78,9 +79,8 @@ def _fetch_if_few(headers: DataFrame) -> pa.Table | None:
 
 def items_by_account(tables: Tables, pattern: str) -> DataFrame:
     """The items whose account code fits a wildcard pattern, with period and company if known."""
-    items = keyed_as(
-        tables["report_item"], "item_id", "account_code", "account_name", "amount", "report"
-    )
+    items = with_text_amounts(tables["report_item"])
+    items = keyed_as(items, "item_id", "account_code", "account_name", "amount", "report")
     reports = keyed_as(tables["report"], "report", "year", "quarter", "corporation")
     companies = keyed_as(tables["corporation"], "corporation", corp_name="name")
     return (

@@ -28,7 +28,7 @@ AMOUNTS = [
     *("1", "100", "100.0", "1e2", "-100", "0", "250", "1,000", "12,34", "100000", "0.0000005") * 2,
     *("9007199254740993", "1e40", "(12)", "1d", "１２", " 7 ", "5\n", "", "nan", "NaN", None, None),
 ]
-BLANKS = [None, "", " ", "\u3000", "N/A", "null", " N/A "]
+BLANKS = [None, "", " ", "\u3000", "\u3000\u3000", "\u3000 ", "N/A", "null", " N/A "]
 PADDING = ["", "", "", "", " ", "\u00a0", "\x1f\u3000"]
 INDENTS = ["", " ", " ", "  ", "\u3000\u3000", "\t  ", "     "]
 

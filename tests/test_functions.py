@@ -35,13 +35,17 @@ def test_missing_words_count_only_when_exact(check):
 
 def test_has_text_agrees_with_cleaning(check):
     check(text.has_text, {"a": True, " nan": True})
-    check(text.has_text, dict.fromkeys(["nan", "", "\x1c ", None], False))
+    check(text.has_text, dict.fromkeys(["nan", "", "\x1c ", "\u3000 ", None], False))
 
 
 def test_unwrapping_drops_both_ends_whatever_they_are(check):
     check(text.unwrap, {"[005930]": "005930", "005930": "0593", "😀1😀": "1", "ab": "", "x": ""})
 
 
+def test_numbers_that_are_too_large_are_null_whatever_their_exponent(check):
+    check(numbers.to_amount, dict.fromkeys(["1e32", "-1e33", "1e2147483647", "1e" + "9" * 30]))
+
+
 def test_numbers_are_exact_and_rounded_away_from_zero(check):
     values = {
         "1,234": "1234",
