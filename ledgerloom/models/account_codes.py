@@ -2,7 +2,8 @@
 
 A label and its statement type give a set of *clues*, from the whole wording down to single
 characters. The model is a table of the votes that each clue casts for each code, so training is an
-aggregate and scoring is a join, and neither is limited by the number of codes or labels.
+aggregate and scoring is a join. A clue only votes for the few codes that it says something about,
+so that join grows with the number of labels, but not with the number of codes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +26,20 @@ CLUE_WEIGHTS = {
     "pair in kind": 10**6,
     "pair": 10**5,
     "character in kind": 10**5,
-    "kind": 10**4,
-    "any label": 10**3,
 }
 
+# A clue is evidence for the codes that have at least this share of its items.
+MIN_SHARE = 1 / 16
+
 _LABEL = ["statement_type", "account_name"]
 
 
+def _fallback_clues() -> list[Column]:
+    """What is known of any label: its kind of statement and, failing that, nothing at all."""
+    kind = statement_kind(F.col("statement_type"))
+    return [F.xxhash64(F.lit("kind"), kind), F.xxhash64(F.lit("any label"))]
+
+
 def _with_clues(labels: DataFrame) -> DataFrame:
     wording, kind = F.col("wording"), F.col("kind")
 
@@ -42,15 +50,13 @@ def _with_clues(labels: DataFrame) -> DataFrame:
             texts, lambda text: F.struct(F.xxhash64(text, *salt).alias("clue"), weight)
         )
 
-    pairs, nothing = character_pairs(wording), F.array(F.lit(""))
+    pairs = character_pairs(wording)
     every_clue = F.concat(
         clues("wording in kind", F.array(wording), kind),
         clues("wording", F.array(wording)),
         clues("pair in kind", pairs, kind),
         clues("pair", pairs),
         clues("character in kind", F.array_distinct(F.split(wording, "")), kind),
-        clues("kind", nothing, kind),
-        clues("any label", nothing),
     )
     described = labels.withColumns(
         {
@@ -65,7 +71,8 @@ def train_code_model(tables: Tables) -> DataFrame:
     """Learn ``clue``, ``account_code`` and ``votes`` from the stored items with a shared code.
 
     A clue votes for a code by the square of that code's share of its items, so that clues which
-    point to one code outweigh those that occur everywhere.
+    point to one code outweigh those that occur everywhere. Rows without votes hold the commonest
+    code of each kind of statement, and of all, for labels that no clue fits.
     """
     types = keyed_as(tables["report_type"], "report_type", statement_type="name").dropna()
     reports = keyed_as(tables["report"], "report", "report_type")
@@ -73,13 +80,22 @@ def train_code_model(tables: Tables) -> DataFrame:
         is_shared_code(F.col("account_code")) & (F.col("account_name") != PLACEHOLDER)
     )
     typed = items.join(reports, "report").join(types, "report_type")
-    examples = typed.groupBy(*_LABEL, "account_code").count()
+    examples = materialize(typed.groupBy(*_LABEL, "account_code").count())
     support = _with_clues(examples).groupBy("clue", "weight", "account_code")
     support = materialize(support.agg(F.sum("count").alias("items")))
-    votes = F.ceil(F.col("weight") * F.pow(F.col("items") / F.col("total"), 2)).alias("votes")
-    return with_aggregates(support, ["clue"], total=F.sum("items")).select(
-        "clue", "account_code", votes
-    )
+    share = F.col("items") / F.col("total")
+    evidence = with_aggregates(support, ["clue"], total=F.sum("items")).where(share >= MIN_SHARE)
+    votes = F.ceil(F.col("weight") * F.pow(share, 2)).alias("votes")
+
+    general = examples.withColumn("clue", F.explode(F.array(*_fallback_clues())))
+    fallbacks = _winners(general.withColumnRenamed("count", "votes"), ["clue"])
+    model = evidence.select("clue", "account_code", votes)
+    return model.unionByName(fallbacks, allowMissingColumns=True)
+
+
+def ballots_for(labels: DataFrame, model: DataFrame) -> DataFrame:
+    """The votes that the clues of distinct labels cast: at most 1 / ``MIN_SHARE`` per clue."""
+    return join_on(_with_clues(labels), model.dropna(subset="votes"), ["clue"])
 
 
 def suggest_codes(labels: DataFrame, model: DataFrame) -> DataFrame:
@@ -87,10 +103,22 @@ def suggest_codes(labels: DataFrame, model: DataFrame) -> DataFrame:
 
     Every label gets a code, unless the model is empty. Ties go to the lowest code.
     """
-    ballots = join_on(_with_clues(labels.select(*_LABEL).distinct()), model, ["clue"], "left")
-    tallies = ballots.groupBy(*_LABEL, "account_code").agg(F.sum("votes").alias("votes"))
-    best_first = F.struct(-F.coalesce("votes", F.lit(0)), "account_code")
-    return tallies.groupBy(*_LABEL).agg(F.min(best_first)["account_code"].alias("predicted_code"))
+    labels = materialize(labels.select(*_LABEL).distinct())
+    voted = join_on(labels, _winners(ballots_for(labels, model), _LABEL), _LABEL, "left")
+    # There is one fallback for each of the few kinds of statement, and one for all.
+    fallbacks = model.where(F.isnull("votes")).collect()
+    otherwise = [
+        F.when(clue == row.clue, row.account_code)
+        for clue in _fallback_clues()
+        for row in fallbacks
+    ]
+    return voted.select(*_LABEL, F.coalesce("account_code", *otherwise).alias("predicted_code"))
+
+
+def _winners(ballots: DataFrame, key: list[str]) -> DataFrame:
+    tallies = ballots.groupBy(*key, "account_code").agg(F.sum("votes").alias("votes"))
+    best_first = F.struct(-F.col("votes"), "account_code")
+    return tallies.groupBy(*key).agg(F.min(best_first)["account_code"].alias("account_code"))
 
 
 @job

@@ -1,5 +1,7 @@
 """Reports ranked by how far their figures are from what is usual."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from ledgerloom.sources.tables import Tables, open_tables, with_typed_amounts
 
 ACCOUNTS = KEY_FIGURES | {"current_assets": "std_CurrentAssets", "closing_cash": "std_CashAtEnd"}
 
-# A history or a sector needs this many values before anything counts as unusual against it.
-MIN_VALUES = 4
+# The groups that set a norm, from the widest to the narrowest.
+NORM_GROUPS = {"all": [], "sector": ["sector_code"], "own": ["corporation", "scope"]}
 
 # The smallest spread assumed, so that a very steady company is not flagged for a tiny change.
 MIN_SPREAD = 0.05
@@ -48,19 +50,24 @@ def unusual_reports(tables: Tables) -> DataFrame:
     Each indicator is measured against the company's other reports (``own_z``) and against its
     sector (``sector_z``), in robust standard deviations from the median. A report's ``score`` is
     the root mean square of the two for its most unusual ``indicator``.
+
+    A few values say little about what is usual, so a norm from n values takes a share of 1 / n^2
+    from the next wider one. A report with nothing to be compared with has no score and comes last.
     """
-    values = materialize(_indicator_values(tables))
-    compared = values
-    for name, group in {"own": ["corporation", "scope"], "sector": ["sector_code"]}.items():
+    compared = values = materialize(_indicator_values(tables))
+    wider = None
+    for name, group in NORM_GROUPS.items():
         key = [*group, "currency", "indicator"]
-        norms = _norms(values.dropna(subset=group), key, name)
+        compared = join_on(compared, _norms(values, key, group, name), key, "left")
+        if wider:
+            compared = compared.withColumns(_leaning_on(name, wider))
         z = (F.col("value") - F.col(f"{name}_median")) / F.col(f"{name}_spread")
-        compared = join_on(compared, norms, key, "left").withColumn(f"{name}_z", z)
+        compared, wider = compared.withColumn(f"{name}_z", F.when(F.col("all_values") > 1, z)), name
 
-    own, sector = F.coalesce("own_z", "sector_z"), F.coalesce("sector_z", "own_z")
-    score = F.coalesce(F.sqrt((own * own + sector * sector) / 2), F.lit(0.0))
+    score = F.hypot("own_z", "sector_z") / math.sqrt(2)
     worst = last_per_key(compared.withColumn("score", score), ["report"], ["score", "indicator"])
-    ranked = number_rows(worst.withColumn("calm", -F.col("score")), "rank", ["calm", "report"])
+    calm = F.coalesce(-F.col("score"), F.lit(math.inf))
+    ranked = number_rows(worst.withColumn("calm", calm), "rank", ["calm", "report"])
     return ranked.select(
         "rank",
         "report",
@@ -94,16 +101,28 @@ def _indicator_values(tables: Tables) -> DataFrame:
     return values.dropna(subset="value")
 
 
-def _norms(values: DataFrame, key: list[str], name: str) -> DataFrame:
-    groups = values.groupBy(*key).agg(
+def _norms(values: DataFrame, key: list[str], known: list[str], name: str) -> DataFrame:
+    groups = (values.dropna(subset=known) if known else values).groupBy(*key)
+    groups = groups.agg(
         F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"),
-        F.count("*").alias("values"),
+        F.count("*").alias(f"{name}_values"),
     )
     low, median, high = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((high - low) / NORMAL_IQR, F.lit(MIN_SPREAD))
-    return groups.where(F.col("values") >= MIN_VALUES).select(
-        *key, median.alias(f"{name}_median"), spread.alias(f"{name}_spread")
-    )
+    norm = {f"{name}_median": median, f"{name}_spread": spread}
+    return groups.withColumns(norm).drop("quartiles")
+
+
+def _leaning_on(name: str, wider: str) -> dict[str, Column]:
+    share = 1 / F.pow(f"{name}_values", 2)
+
+    def blend(own: Column, other: Column) -> Column:
+        return F.coalesce(own + share * (other - own), other)
+
+    return {
+        f"{name}_{figure}": blend(F.col(f"{name}_{figure}"), F.col(f"{wider}_{figure}"))
+        for figure in ("median", "spread")
+    }
 
 
 @job

@@ -2,9 +2,8 @@
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.figures import figure_columns
@@ -21,30 +20,37 @@ UNIT_STEP = math.log(1000)
 
 # Logarithms of ratios are clipped here, so that a few odd reports cannot tilt the fit.
 MAX_LOG_RATIO = 1.0
-MIN_TRAINING_CASES = 20
+
+# Ridge penalties for the intercept and the two gaps: each weighs like 20 ordinary cases in which
+# the company's own seasonal pattern was exactly right.
+PENALTIES = (20.0, 0.05, 0.05)
 
 
 def revenue_forecasts(tables: Tables, year: int) -> DataFrame:
     """Revenue for ``year``, for each company and scope with its half year and the year before.
 
-    The starting point is twice the half year. A regression on earlier years corrects that for the
-    company's own seasonal pattern and for the pull of last year's revenue. Nothing after the half
-    year is used, except to show ``actual_revenue`` beside the forecast.
+    The starting point is twice the half year, with the company's own seasonal pattern. A ridge
+    regression on earlier years corrects that, the more so the more cases it has. Nothing after the
+    half year is used, except to show ``actual_revenue`` beside the forecast.
     """
     revenues = figure_columns(tables, revenue="std_Revenue")
     cases = materialize(_cases(revenues.withColumn("year", F.col("year").cast("int")), year))
-    signals = F.array(F.coalesce("usual_gap", F.lit(0.0)), "last_year_gap")
-    cases = cases.withColumn("features", array_to_vector(signals))
-
+    usual_gap = F.coalesce("usual_gap", F.lit(0.0))
     training = cases.where(F.col("year") < year).dropna(subset="gap")
+    signals = [F.lit(1.0), usual_gap, F.col("last_year_gap")]
+    correction = _ridge_fit(training, signals, F.col("gap") - usual_gap)
+    forecast = F.exp(F.col("half_pace") + usual_gap + correction).alias("forecast")
     current = cases.where(F.col("year") == year)
-    if training.count() < MIN_TRAINING_CASES:
-        scored = current.withColumn("prediction", F.coalesce("usual_gap", F.lit(0.0)))
-    else:
-        regression = LinearRegression(labelCol="gap", solver="normal", regParam=1e-3)
-        scored = regression.fit(training).transform(current)
-    forecast = F.exp(F.col("half_pace") + F.col("prediction")).alias("forecast")
-    return scored.select(*SERIES, "previous_revenue", "actual_revenue", forecast)
+    return current.select(*SERIES, "previous_revenue", "actual_revenue", forecast)
+
+
+def _ridge_fit(training: DataFrame, signals: list[Column], outcome: Column) -> Column:
+    """The weighted sum of the signals that best predicts the outcome; zero without any case."""
+    products = [F.sum(one * other) for one in signals for other in [*signals, outcome]]
+    sums = np.array([total or 0.0 for total in training.agg(*products).first()])
+    sums = sums.reshape(len(signals), -1)
+    weights = np.linalg.solve(sums[:, :-1] + np.diag(PENALTIES), sums[:, -1])
+    return sum(signal * weight for signal, weight in zip(signals, weights.tolist()))
 
 
 def _cases(revenues: DataFrame, last_year: int) -> DataFrame:

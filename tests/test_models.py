@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.feed.cleaning import accepted_rows
-from ledgerloom.models.account_codes import predict_account_codes
+from ledgerloom.models.account_codes import (
+    ballots_for,
+    predict_account_codes,
+    suggest_codes,
+    train_code_model,
+)
 from ledgerloom.models.anomalies import anomalous_statements, unusual_reports
 from ledgerloom.models.features import asset_shares
 from ledgerloom.models.losses import loss_risks, predict_next_year_loss
@@ -62,6 +67,17 @@ def test_sectors_are_predicted_far_better_than_by_guessing(sample):
     assert (right - commonest) / len(rows) >= 0.4
 
 
+def test_sectors_are_learnt_without_any_case_of_the_predicted_year(spark):
+    lean, indebted = {"Assets": 10, "Liabilities": 1}, {"Assets": 10, "Liabilities": 9}
+    reports = [(1, 2018, ANNUAL, lean), *((n, 2019, ANNUAL, indebted) for n in range(2, 9))]
+    companies = [{"id": n, "sector": min(n, 2)} for n in range(1, 9)]
+    tables = _warehouse(spark, reports) | {
+        "sector": frame(spark, "sector", [{"id": 1, "code": 11}, {"id": 2, "code": 22}]),
+        "corporation": frame(spark, "corporation", companies),
+    }
+    assert rows_of(likely_sectors(tables, 2019)) == [(n, 22, 11) for n in range(2, 9)]
+
+
 def test_a_single_known_sector_is_always_predicted(spark):
     tables = _warehouse(spark, [(1, year, ANNUAL, {"Assets": 5}) for year in (2018, 2019)])
     assert rows_of(likely_sectors(tables, 2019)) == [(1, 11, 11)]
@@ -127,6 +143,19 @@ def test_forecasts_beat_last_year_and_use_nothing_after_the_half_year(sample):
     assert [r[-1] for r in rows_of(blind)] == pytest.approx([r[-1] for r in rows_of(forecasts)])
 
 
+def test_every_further_case_moves_the_forecast_a_little(spark):
+    def forecast(cases: int) -> float:
+        past = [(2017, ANNUAL, 100), (2018, HALF, 50), (2018, ANNUAL, 120)]
+        figures = [(n, *report) for n in range(cases) for report in past]
+        figures += [(-1, 2018, ANNUAL, 100), (-1, 2019, HALF, 50)]
+        tables = _warehouse(spark, [(*key, {"Revenue": won}) for *key, won in figures])
+        return revenue_forecasts(tables, 2019).first().forecast
+
+    assert list(map(forecast, (0, 19, 20))) == pytest.approx(
+        [100, 100 * 1.2 ** (19 / 39), 100 * 1.2**0.5]
+    )
+
+
 def test_a_half_year_in_the_wrong_unit_does_not_inflate_the_forecast(spark):
     history = [(2018, HALF, 40), (2018, ANNUAL, 100), (2019, HALF, 44_000)]
     tables = _warehouse(spark, [(1, year, kind, {"Revenue": won}) for year, kind, won in history])
@@ -144,6 +173,29 @@ def test_account_codes_are_right_also_for_unseen_labels(spark, sample):
     assert statistics.mean(row.predicted_code == row.account_code for row in unseen) >= 0.9
 
 
+def test_labels_meet_few_of_many_codes_and_strange_ones_get_the_commonest(spark):
+    names = [f"계정{chr(0xAC00 + n % 50)}{chr(0xB000 + n // 50)}" for n in range(2000)]
+    items = [
+        {"id": at, "report": 0, "account_code": f"std_{n}", "account_name": names[n]}
+        for at, n in enumerate([*range(2000), 7])
+    ]
+    tables = _warehouse(spark, [(1, 2019, ANNUAL, {})])
+    model = train_code_model(tables | {"report_item": frame(spark, "report_item", items)})
+    rows = [*(("재무상태표", name) for name in names), ("unheard of", "zzz")]
+    labels = spark.createDataFrame(rows, ["statement_type", "account_name"])
+    assert ballots_for(labels, model).count() < 10 * len(names)
+    suggested = dict(suggest_codes(labels, model).drop("statement_type").collect())
+    assert suggested == {name: f"std_{n}" for n, name in enumerate(names)} | {"zzz": "std_7"}
+
+
+def test_a_first_report_is_held_to_its_sector_and_a_lone_one_is_not_scored(spark):
+    usual = [(n, year, ANNUAL, {"Assets": 1000 + n}) for n in range(1, 5) for year in (2018, 2019)]
+    newcomer = (9, 2019, ANNUAL, {"Assets": 1_000_000})
+    first = unusual_reports(_warehouse(spark, [newcomer, *usual])).orderBy("rank").first()
+    assert (first.report, first.own_z > 10) == (0, True)
+    assert rows_of(unusual_reports(_warehouse(spark, [newcomer])), "rank", "score") == [(1, None)]
+
+
 def test_every_label_gets_the_same_shared_code_each_time(spark, awkward_dir):
     first, second = (rows_of(predict_account_codes(spark, awkward_dir)) for _ in range(2))
     assert first == second
