@@ -17,6 +17,7 @@ from ledgerloom.plans.repairs import (
     merge_small_files,
     migrate_items,
 )
+from ledgerloom.plans.sync import synchronize
 from ledgerloom.plans.warehouse import create_tables, import_tables, table_sizes
 from ledgerloom.reports.adhoc import warehouse_sql
 from ledgerloom.schemas import STATEMENT_FOLDERS, WAREHOUSE_TABLES
@@ -41,7 +42,7 @@ REPAIRS: dict[str, Callable[[TableStore], object]] = {
 POSITIONAL_HELP = {
     "archive": "the folder that holds the statement folders",
     "warehouse": "the folder of the warehouse",
-    "data_dir": "a warehouse, or a folder of <table>.parquet",
+    "data_dir": "a warehouse, a folder of <table>.parquet or, for jobs on files, an archive",
     "source": "a folder of <table>.parquet, or a database file",
     "job": "a name that the jobs command lists",
     "text": "a Spark SQL query",
@@ -89,6 +90,12 @@ def _load(arguments: Arguments) -> None:
     _show_sizes(arguments)
 
 
+def _sync(arguments: Arguments) -> None:
+    """bring the warehouse in step with an archive whose files were edited, moved or withdrawn"""
+    files = synchronize(_store(arguments), _archive(arguments), strict=arguments.strict)
+    files.groupBy("change").sum("items_before", "items_after").orderBy("change").show()
+
+
 def _watch(arguments: Arguments) -> None:
     """load files as they arrive in an archive"""
     watch_archive(_archive(arguments), _store(arguments), arguments.every).awaitTermination()
@@ -196,13 +203,15 @@ def _parser() -> argparse.ArgumentParser:
     copy = add(_import, "source", "warehouse")
     copy.add_argument("--sqlite", action="store_true", help="the source is a database file")
     load = add(_load, "archive", "warehouse")
-    load.add_argument("--strict", action="store_true", help="load nothing if any row is rejected")
+    sync = add(_sync, "archive", "warehouse")
+    for loads in (load, sync):
+        loads.add_argument("--strict", action="store_true", help="refuse if any row is rejected")
     load.add_argument(
         "--delete-all-records", action="store_true", help="replace everything that is stored"
     )
     watch = add(_watch, "archive", "warehouse")
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    for reads_archive in (load, watch, add(_stage, "archive", "warehouse")):
+    for reads_archive in (load, sync, watch, add(_stage, "archive", "warehouse")):
         reads_archive.add_argument(
             "--folders", nargs="+", default=STATEMENT_FOLDERS, help="statement folders, in order"
         )

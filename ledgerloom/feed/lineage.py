@@ -7,8 +7,8 @@ from ledgerloom.feed.cleaning import all_heads
 from ledgerloom.functions.periods import to_closing_date, year_of_file
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of, number_from_offsets, with_total_before
-from ledgerloom.schemas import LOAD_ORDER
-from ledgerloom.sources.archive import top_folder, unpacked_archive
+from ledgerloom.schemas import LOAD_ORDER, UNCLOSED_QUOTE
+from ledgerloom.sources.archive import open_archive, top_folder
 from ledgerloom.sources.tables import read_filing_rows
 
 
@@ -16,7 +16,8 @@ def append_feed(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """All rows of two feeds, with the later one's files renumbered to load after the others."""
     last = earlier.agg(F.coalesce(F.max("file_seq"), F.lit(0))).scalar()
     first = later.agg(F.min("file_seq")).scalar()
-    return earlier.unionByName(later.withColumn("file_seq", F.col("file_seq") - first + last + 1))
+    later = later.withColumn("file_seq", F.col("file_seq") - first + last + 1)
+    return earlier.unionByName(later, allowMissingColumns=True)
 
 
 def with_load_position(rows: DataFrame) -> DataFrame:
@@ -28,10 +29,11 @@ def with_load_position(rows: DataFrame) -> DataFrame:
 
 @job
 def statement_folder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the files, bytes and records that a load takes from each folder of a packed archive."""
-    archive = unpacked_archive(spark, data_dir)
-    records = archive.read().groupBy("file_seq").count()
-    files = archive.files.join(records, "file_seq", "left").fillna(0, "count")
+    """Count the files, bytes and records that a load takes from each folder of an archive."""
+    archive = open_archive(spark, data_dir)
+    records = archive.reader().records("source_file").groupBy("source_file").count()
+    files = archive.in_load_order(archive.files).join(records, "source_file", "left")
+    files = files.fillna(0, "count")
     return files.groupBy(top_folder(F.col("source_file")).alias("folder")).agg(
         F.min("file_seq").alias("first_file_seq"),
         F.count("*").alias("files"),
@@ -42,9 +44,10 @@ def statement_folder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def combined_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the rows of the packed archive after the filing rows, as one feed for any other job."""
-    archived = unpacked_archive(spark, data_dir).read()
-    return append_feed(read_filing_rows(spark, data_dir), archived).drop("received_at")
+    """Put the rows of the archive after the filing rows, as one feed for any other job."""
+    archived = open_archive(spark, data_dir).read()
+    combined = append_feed(read_filing_rows(spark, data_dir), archived)
+    return combined.drop("received_at", UNCLOSED_QUOTE)
 
 
 @job

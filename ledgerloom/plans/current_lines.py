@@ -6,44 +6,69 @@ from pyspark.sql import functions as F
 from ledgerloom.feed.cleaning import accepted_rows
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import absent_from, join_on, present_in
+from ledgerloom.operators.numbering import number_rows
 from ledgerloom.schemas import LOAD_ORDER, STATEMENT, VERSION
-from ledgerloom.sources.parquet import materialize
-from ledgerloom.sources.store import Snapshot, TableStore
-from ledgerloom.sources.tables import in_years_of, read_filing_rows
+from ledgerloom.sources.parquet import materialize, short_lived_scratch
+from ledgerloom.sources.store import Change, Snapshot, TableStore
+from ledgerloom.sources.tables import read_filing_rows, years_of
 
 CURRENT_LINES = "current_lines"
 VERSIONS_SEEN = "statement_versions"
+FILES_SEEN = "delivered_files"
 
 
-def merge_delivery(store: TableStore, raw: DataFrame) -> Snapshot:
+def merge_delivery(store: TableStore, raw: DataFrame, lasting_numbers: bool = False) -> Snapshot:
     """Merge filing rows into the table of current lines, rewriting only the years they concern.
 
     Every version ever seen is remembered in a second table. So deliveries may come in any order,
     or twice, and the latest version of a statement still wins and ``versions`` stays right.
+
+    Each reading of an archive numbers its files anew, so a third table gives every ``source_file``
+    a ``file_seq`` for good. With ``lasting_numbers``, the delivered ones are such numbers already.
     """
     change = store.begin()
+    with short_lived_scratch(store.spark):
+        lines = _with_file_numbers(change, accepted_rows(raw), lasting_numbers)
+        _replace_versions(change, lines)
+        return change.commit()
+
+
+def _with_file_numbers(change: Change, rows: DataFrame, lasting_numbers: bool) -> DataFrame:
+    """The delivered lines. Unless they bring numbers, new files are counted on from known ones."""
     columns = [*LOAD_ORDER, *STATEMENT, "account_code", "amount", "received_at"]
-    lines = materialize(accepted_rows(raw).select(*columns))
-    delivered = lines.select(*STATEMENT, *VERSION).distinct()
-    candidates = lines.withColumn("versions", F.lit(None).cast("bigint"))
+    lines = materialize(rows.select("source_file", *columns))
+    files = lines.groupBy("source_file").agg(F.max("file_seq").alias("file_seq"))
+    known = change.get(FILES_SEEN, files.limit(0))
+    new = absent_from(files, known, ["source_file"])
+    if lasting_numbers:
+        change.append(FILES_SEEN, new)
+        return lines.select(*columns)
+    last = known.agg(F.coalesce(F.max("file_seq"), F.lit(0))).scalar()
+    new = number_rows(new, "number", ["file_seq", "source_file"])
+    change.append(FILES_SEEN, new.select("source_file", (F.col("number") + last).alias("file_seq")))
+    return join_on(lines.drop("file_seq"), change[FILES_SEEN], ["source_file"]).select(*columns)
+
 
-    unseen = delivered
+def _replace_versions(change: Change, lines: DataFrame) -> None:
+    delivered = materialize(lines.select(*STATEMENT, *VERSION).distinct())
+    candidates = lines.withColumn("versions", F.lit(None).cast("bigint"))
+    years, unseen = years_of(delivered), delivered
     if CURRENT_LINES in change:
-        unseen = absent_from(delivered, change[VERSIONS_SEEN], delivered.columns)
-        stored = in_years_of(change[CURRENT_LINES], lines)
-        candidates = candidates.unionByName(stored.join(lines, list(LOAD_ORDER), "left_anti"))
-    change.append(VERSIONS_SEEN, unseen)
+        unseen = absent_from(delivered, change.partitions(VERSIONS_SEEN, years), delivered.columns)
+        stored = absent_from(change.partitions(CURRENT_LINES, years), delivered, delivered.columns)
+        candidates = candidates.unionByName(stored)
+    change.append(VERSIONS_SEEN, unseen, "year")
 
     version = F.struct(*VERSION)
-    concerned = present_in(change[VERSIONS_SEEN], delivered, STATEMENT).groupBy(*STATEMENT)
+    seen = change.partitions(VERSIONS_SEEN, years)
+    concerned = present_in(seen, delivered, STATEMENT).groupBy(*STATEMENT)
     latest = concerned.agg(F.max(version).alias("latest"), F.count("*").alias("versions_now"))
     current = (
         join_on(candidates, latest, STATEMENT, "left")
         .where(F.col("latest").isNull() | (F.col("latest") == version))
-        .select(*columns, F.coalesce("versions_now", "versions").alias("versions"))
+        .select(*lines.columns, F.coalesce("versions_now", "versions").alias("versions"))
     )
     change.replace_partitions(CURRENT_LINES, current, "year")
-    return change.commit()
 
 
 @job
@@ -54,5 +79,6 @@ def upsert_latest_filings(
     store = TableStore(spark, target)
     raw = read_filing_rows(spark, data_dir)
     is_early = F.col("received_at") < F.lit(split_at).cast("timestamp_ntz")
-    merge_delivery(store, raw.where(is_early))
-    return merge_delivery(store, raw.where(~is_early))[CURRENT_LINES].drop("received_at")
+    merge_delivery(store, raw.where(is_early), lasting_numbers=True)
+    merged = merge_delivery(store, raw.where(~is_early), lasting_numbers=True)
+    return merged[CURRENT_LINES].drop("received_at")

@@ -17,7 +17,7 @@ def _extended(spark: SparkSession, data_dir: str, target: str | None, *names: st
     """Merge the filing rows into copies of the named tables; return the last, with ``is_new``."""
     store = working_copy(spark, data_dir, target, names)
     highest = store.snapshot()[names[-1]].agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    load = Load(store, read_filing_rows(spark, data_dir))
+    load = Load(store.begin(), read_filing_rows(spark, data_dir))
     load.write(names)
     return load.commit()[names[-1]].withColumn("is_new", F.col("id") > highest)
 

@@ -12,20 +12,29 @@ from ledgerloom.feed.cleaning import accepted_rows, all_heads, rejected_rows
 from ledgerloom.functions.periods import year_of_file
 from ledgerloom.plans.normalize import STAGES, Batch
 from ledgerloom.plans.warehouse import (
+    FACT_TABLES,
     LOAD_LOG,
     REJECTS,
     append_rows,
     delete_all_records,
+    logged_files,
     not_yet_loaded,
 )
 from ledgerloom.schemas import WAREHOUSE_TABLES
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.archive import Archive
-from ledgerloom.sources.parquet import materialize, no_rows
-from ledgerloom.sources.store import Snapshot, TableStore
+from ledgerloom.sources.parquet import (
+    lasting_path,
+    materialize,
+    no_rows,
+    short_lived_scratch,
+    write_parquet,
+)
+from ledgerloom.sources.store import Change, Snapshot, TableStore
 from ledgerloom.sources.tables import Tables, has_text_amounts, with_text_amounts
 
-# Every load reads the key tables and the log, so they are rewritten after this many appends.
+# Every load reads the key tables, the log and its years of reports, so each of those is merged
+# into one folder after this many appends.
 MAX_KEY_TABLE_WRITES = 32
 
 
@@ -33,7 +42,7 @@ class LoadRefused(ValueError):
     """A strict load met rows that it cannot accept. ``files`` has the counts for every file."""
 
     def __init__(self, rejected: int, files: DataFrame):
-        super().__init__(f"{rejected} rows lack a required value; nothing was written")
+        super().__init__(f"{rejected} rows are broken or incomplete; nothing was written")
         self.files = files
 
 
@@ -42,23 +51,14 @@ class Load:
 
     Starting a load skips the files in the load log and checks all other rows, without writing to
     the warehouse. The rows are read more than once, so they should come from a table. ``files``
-    lists the files of the batch, so that those without rows are logged too. With ``reset``, the
-    load replaces everything that is stored.
+    lists the files of the batch with their ``file_seq`` and ``digest``, for the log.
     """
 
-    def __init__(
-        self,
-        store: TableStore,
-        raw: DataFrame,
-        files: DataFrame | None = None,
-        reset: bool = False,
-    ):
-        self._change = store.begin()
-        if reset:
-            delete_all_records(self._change)
-        self._raw = not_yet_loaded(raw, self._change)
-        listed = raw.limit(0) if files is None else files
-        self._listed = not_yet_loaded(listed.select("source_file"), self._change)
+    def __init__(self, change: Change, raw: DataFrame, files: DataFrame | None = None):
+        self._change = change
+        self._raw = not_yet_loaded(raw, change)
+        listed = logged_files(change).limit(0) if files is None else files
+        self._listed = not_yet_loaded(listed.select("source_file", "file_seq", "digest"), change)
         self._heads = materialize(all_heads(self._raw))
         rejected = F.when(F.col("is_accepted"), 0).otherwise(F.col("row_count"))
         head_count, self.rejected = self._heads.agg(
@@ -70,8 +70,14 @@ class Load:
     def has_new_files(self) -> bool:
         return self._batch.head_count > 0 or not self._listed.isEmpty()
 
+    def refuse_rejects(self) -> None:
+        """Raise :class:`LoadRefused` if any row is rejected."""
+        if self.rejected:
+            files = write_parquet(self.file_summary(), lasting_path(self._raw.sparkSession))
+            raise LoadRefused(self.rejected, files)
+
     def file_summary(self) -> DataFrame:
-        """Per new file: its year, its accepted and rejected records, and the first rejected."""
+        """Per new file: what identifies it, its accepted and rejected records, the first reject."""
         accepted, rows = F.col("is_accepted"), F.col("row_count")
         heads = self._heads.unionByName(self._listed, allowMissingColumns=True)
         summary = heads.groupBy("source_file").agg(
@@ -80,6 +86,8 @@ class Load:
             F.sum(F.when(accepted, rows)).alias("accepted"),
             F.sum(F.when(~accepted, rows)).alias("rejected"),
             F.min(F.when(~accepted, F.col("row_no"))).alias("first_rejected_row"),
+            F.max("file_seq").alias("file_seq"),
+            F.max("digest").alias("digest"),
         )
         return summary.fillna(0, ["records", "accepted", "rejected"])
 
@@ -105,10 +113,18 @@ class Load:
             side_by_side(self._raw.sparkSession, lambda table: self._write_table(*table), wanted)
 
     def _write_table(self, name: str, build: Callable[[Batch, Tables], DataFrame]) -> None:
+        if name in FACT_TABLES:
+            self._batch.highest_ids[name] = self._change.highest_id(name)
         rows = build(self._batch, self._tables)
-        if name == "report_item" and has_text_amounts(self._tables[name]):
+        if name == "report_item" and self._stores_text_amounts():
             rows = with_text_amounts(rows)
         self._append(name, rows)
+        if name in FACT_TABLES:
+            self._change.highest_id(name)
+
+    def _stores_text_amounts(self) -> bool:
+        stored = self._change
+        return "report_item" in stored and has_text_amounts(stored.partitions("report_item", []))
 
     def _write_log(self, name: str, rows: DataFrame) -> None:
         load_id = F.lit(self._change.version + 1).cast("bigint")
@@ -135,33 +151,51 @@ class Load:
         return ChainMap(self._change, absent)
 
 
+def start_file_load(change: Change, archive: Archive, files: DataFrame | None = None) -> Load:
+    """Parse the archive's selected files, or the given ones, that are not loaded yet.
+
+    They are numbered on from the files in the log, so a ``file_seq`` never means two files.
+    """
+    new = not_yet_loaded(archive.files if files is None else files, change)
+    new = archive.in_load_order(materialize(archive.reader(new).digests()))
+    last = logged_files(change).agg(F.coalesce(F.max("file_seq"), F.lit(0))).first()[0]
+    new = new.withColumn("file_seq", F.col("file_seq") + last)
+    return Load(change, materialize(archive.read(new)), new)
+
+
 def load_rows(
-    store: TableStore,
-    raw: DataFrame,
-    *,
-    files: DataFrame | None = None,
-    strict: bool = False,
-    reset: bool = False,
+    store: TableStore, raw: DataFrame, *, strict: bool = False, reset: bool = False
 ) -> Snapshot:
     """Load raw filing rows on top of what is stored, and return the warehouse afterwards.
 
-    Files that were loaded before are skipped, so a rerun changes nothing. Rows that lack a required
-    value go to the ``rejects`` table; if ``strict``, they raise :class:`LoadRefused` before any
+    Files that were loaded before are skipped, so a rerun changes nothing. Rows that cannot be
+    accepted go to the ``rejects`` table; if ``strict``, they raise :class:`LoadRefused` before any
     write. With ``reset`` all stored records are deleted, but only if the load succeeds.
     """
-    load = Load(store, raw, files, reset)
-    if strict and load.rejected:
-        raise LoadRefused(load.rejected, load.file_summary())
-    stored = store.snapshot()
-    if LOAD_LOG in stored and not reset and not load.has_new_files:
-        return stored
-    load.write()
-    return load.commit()
+    return _run(store, lambda change: Load(change, raw), strict, reset)
 
 
 def load_files(
-    store: TableStore, archive: Archive, *, strict: bool = False, reset: bool = False
+    store: TableStore,
+    archive: Archive,
+    *,
+    files: DataFrame | None = None,
+    strict: bool = False,
+    reset: bool = False,
 ) -> Snapshot:
-    """Load the new files of an archive, as :func:`load_rows` does. Each is parsed once."""
-    rows = archive.read(skip=None if reset else store.snapshot().get(LOAD_LOG))
-    return load_rows(store, materialize(rows), files=archive.files, strict=strict, reset=reset)
+    """Load the new files of an archive, or those among ``files``, as :func:`load_rows` does."""
+    return _run(store, lambda change: start_file_load(change, archive, files), strict, reset)
+
+
+def _run(store: TableStore, start: Callable[[Change], Load], strict: bool, reset: bool) -> Snapshot:
+    change = store.begin()
+    if reset:
+        delete_all_records(change)
+    with short_lived_scratch(store.spark):
+        load = start(change)
+        if strict:
+            load.refuse_rejects()
+        if LOAD_LOG in change and not reset and not load.has_new_files:
+            return store.snapshot()
+        load.write()
+        return load.commit()

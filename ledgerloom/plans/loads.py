@@ -10,7 +10,8 @@ from ledgerloom.jobs import job
 from ledgerloom.plans.loader import Load, LoadRefused, load_files, load_rows
 from ledgerloom.plans.warehouse import LOAD_LOG, reset, table_sizes, working_copy
 from ledgerloom.reports.contents import items_with_lineage, report_totals
-from ledgerloom.sources.archive import unpacked_archive
+from ledgerloom.reports.statements import statement_history
+from ledgerloom.sources.archive import open_archive
 from ledgerloom.sources.store import TableStore, new_store
 from ledgerloom.sources.tables import read_filing_rows
 
@@ -20,11 +21,19 @@ EQUITY_FOLDERS = ("자본변동표", "주석", "자본변동표-연결")
 
 @job
 def load_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load a packed archive into a warehouse, and list each stored item with all it refers to."""
-    stored = load_files(TableStore(spark, target), unpacked_archive(spark, data_dir))
+    """Load an archive into a warehouse, and list each stored item with all it refers to."""
+    stored = load_files(TableStore(spark, target), open_archive(spark, data_dir))
     return items_with_lineage(stored)
 
 
+@job
+def load_and_show_statements(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load an archive, and show every listed company's lines by date from the written tables."""
+    return statement_history(load_files(TableStore(spark, target), open_archive(spark, data_dir)))
+
+
 @job
 def load_selected_statements(
     spark: SparkSession,
@@ -33,7 +42,7 @@ def load_selected_statements(
     folders: Sequence[str] = EQUITY_FOLDERS,
 ) -> DataFrame:
     """Load other statement folders than the usual eight, and total the items of each report."""
-    stored = load_files(TableStore(spark, target), unpacked_archive(spark, data_dir, folders))
+    stored = load_files(TableStore(spark, target), open_archive(spark, data_dir, folders))
     return report_totals(stored).drop("files")
 
 
@@ -41,14 +50,15 @@ def load_selected_statements(
 def validate_before_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load a packed archive only if every record is acceptable, and report on each file."""
-    archive = unpacked_archive(spark, data_dir)
+    """Load an archive only if every record is acceptable, and report on each file."""
+    archive = open_archive(spark, data_dir)
+    counts = ("source_file", "year", "records", "accepted", "rejected", "first_rejected_row")
     try:
         stored = load_files(TableStore(spark, target), archive, strict=True)
     except LoadRefused as refusal:
-        return refusal.files.withColumn("items_stored", F.lit(0).cast("bigint"))
+        return refusal.files.select(*counts, F.lit(0).cast("bigint").alias("items_stored"))
     items = stored["report_item"].groupBy("source_file").agg(F.count("*").alias("items_stored"))
-    files = stored[LOAD_LOG].drop("load_id")
+    files = stored[LOAD_LOG].select(*counts)
     return files.join(items, "source_file", "left").fillna(0, "items_stored")
 
 
@@ -81,14 +91,14 @@ def load_increment(spark: SparkSession, data_dir: str, target: str | None = None
 def reset_and_reload(
     spark: SparkSession, data_dir: str, target: str | None = None, delete_all_records: bool = True
 ) -> DataFrame:
-    """Empty a copy of the warehouse, rebuild it from the packed archive, and count at each step.
+    """Empty a copy of the warehouse, rebuild it from the archive, and count at each step.
 
     Without ``delete_all_records`` nothing is deleted, and the archive goes on top.
     """
     store = working_copy(spark, data_dir, target)
     before = store.snapshot()
     emptied = reset(store) if delete_all_records else before
-    loaded = load_files(store, unpacked_archive(spark, data_dir))
+    loaded = load_files(store, open_archive(spark, data_dir))
     sizes = table_sizes(before=before, after_reset=emptied, after_load=loaded)
     return sizes.select("table_name", "rows_before", "rows_after_reset", "rows_after_load")
 
@@ -105,7 +115,8 @@ def resume_interrupted_load(
     store = new_store(spark, target)
     raw = read_filing_rows(spark, data_dir)
     first = load_rows(store, raw.where(year_of_file(F.col("source_file")) < from_year))
-    Load(store, raw).write(["market", "sector", "report_type", "corporation", "report", LOAD_LOG])
+    abandoned = Load(store.begin(), raw)
+    abandoned.write(["market", "sector", "report_type", "corporation", "report", LOAD_LOG])
     stored = load_rows(store, raw)
 
     files = stored["report_item"].groupBy("source_file", "year")

@@ -7,10 +7,12 @@ Companies are identified in two ways. A ticker belongs to the company with its n
 A report belongs to the lowest company id with its name, whatever the sector.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.feed.cleaning import accepted_heads, accepted_rows
@@ -19,16 +21,48 @@ from ledgerloom.operators.numbering import number_from_offsets, number_rows, wit
 from ledgerloom.schemas import LOAD_ORDER, STATEMENT, WAREHOUSE_TABLES
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.parquet import materialize
-from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.tables import Tables, years_of
 
 
-@dataclass(frozen=True)
+@dataclass
 class Batch:
-    """Accepted filing rows and their heads. ``head_count`` bounds the size of every key table."""
+    """Accepted filing rows and their heads. ``head_count`` bounds the size of every key table.
+
+    ``highest_ids`` holds the highest stored id of those tables for which it is known already.
+    """
 
     rows: DataFrame
     heads: DataFrame
     head_count: int | None = None
+    highest_ids: dict[str, int] = field(default_factory=dict)
+    _statements: DataFrame | None = field(default=None, init=False)
+
+    @cached_property
+    def years(self) -> list[str]:
+        return years_of(self.heads)
+
+    def highest_id(self, name: str, stored: Tables) -> Column:
+        if name in self.highest_ids:
+            return F.lit(self.highest_ids[name]).cast("bigint")
+        return stored[name].agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+
+    def statements(self, stored: Tables) -> DataFrame:
+        """Each statement with its ``report`` and whether that ``is_new``, worked out once.
+
+        Only the reports of the batch's years are read. Companies and types must be stored.
+        """
+        if self._statements is None:
+            heads = self.heads.select(*STATEMENT, *LOAD_ORDER)
+            reports = {"report": stored["report"].where(F.col("year").isin(self.years))}
+            statements = first_per_key(heads, STATEMENT, LOAD_ORDER)
+            found = with_report_ids(statements, ChainMap(reports, stored))
+            found = _resolved(found, "corp_name", "corporation", "report_type")
+            # Nulls sort first, so the statements without a report are counted from 1.
+            counted = number_rows(found, "number", ["report", *LOAD_ORDER], self.head_count)
+            report = F.coalesce("report", F.col("number") + self.highest_id("report", stored))
+            counted = counted.withColumns({"is_new": F.isnull("report"), "report": report})
+            self._statements = materialize(counted)
+        return self._statements
 
 
 def with_report_ids(statements: DataFrame, stored: Tables) -> DataFrame:
@@ -92,11 +126,9 @@ def new_stock_codes(batch: Batch, stored: Tables) -> DataFrame:
 
 def new_reports(batch: Batch, stored: Tables) -> DataFrame:
     """One row per statement without a report. Its company and its type must be stored."""
-    statements = first_per_key(batch.heads.select(*STATEMENT, *LOAD_ORDER), STATEMENT, LOAD_ORDER)
-    added = with_report_ids(statements, stored).where(F.col("report").isNull())
-    added = _resolved(added, "corp_name", "corporation", "report_type")
-    added = added.withColumnsRenamed({"report_kind": "quarter", "period_end": "date"})
-    return _with_ids("report", added, batch, stored)
+    added = batch.statements(stored).where("is_new").withColumn("description", F.lit(""))
+    names = {"report": "id", "report_kind": "quarter", "period_end": "date"}
+    return added.withColumnsRenamed(names).select(*WAREHOUSE_TABLES["report"].names)
 
 
 def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
@@ -105,15 +137,14 @@ def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
     Ids are counted within blocks of each file, from offsets that the heads provide. That last
     shuffle also leaves the items in id order for writing.
     """
-    statements = batch.heads.select(*STATEMENT).distinct()
-    reports = with_report_ids(statements, stored).select(*STATEMENT, "report")
+    reports = batch.statements(stored).select(*STATEMENT, "report")
     items = _resolved(join_on(batch.rows, reports, STATEMENT, "left"), "source_file", "report")
 
     block = ["file_seq", "block"]
     sizes = batch.heads.groupBy(*block).agg(F.sum("row_count").alias("row_count"))
     offsets = with_total_before(sizes, "offset", F.col("row_count"), block, batch.head_count)
     numbered = number_from_offsets(items, "id", "file_seq", "row_no", offsets)
-    return _after_stored_ids("report_item", numbered, stored)
+    return _after_stored_ids("report_item", numbered, batch, stored)
 
 
 # The tables of one stage depend only on those of earlier stages.
@@ -146,11 +177,12 @@ def _new_keys(candidates: DataFrame, table: DataFrame, key: Sequence[str]) -> Da
 
 
 def _with_ids(name: str, rows: DataFrame, batch: Batch, stored: Tables) -> DataFrame:
-    return _after_stored_ids(name, number_rows(rows, "id", LOAD_ORDER, batch.head_count), stored)
+    numbered = number_rows(rows, "id", LOAD_ORDER, batch.head_count)
+    return _after_stored_ids(name, numbered, batch, stored)
 
 
-def _after_stored_ids(name: str, numbered: DataFrame, stored: Tables) -> DataFrame:
-    highest = stored[name].agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+def _after_stored_ids(name: str, numbered: DataFrame, batch: Batch, stored: Tables) -> DataFrame:
+    highest = batch.highest_id(name, stored)
     rows = numbered.withColumns({"id": F.col("id") + highest, "description": F.lit("")})
     return rows.select(*WAREHOUSE_TABLES[name].names)
 

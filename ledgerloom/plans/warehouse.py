@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import join_on, union_all
-from ledgerloom.schemas import LEGACY_TABLES, WAREHOUSE_TABLES
+from ledgerloom.schemas import INTEGER, LEGACY_TABLES, TEXT, WAREHOUSE_TABLES, schema_of
 from ledgerloom.session import side_by_side
+from ledgerloom.sources.parquet import no_rows
 from ledgerloom.sources.store import Change, Snapshot, TableStore, new_store
 from ledgerloom.sources.tables import Tables, open_tables
 
@@ -16,10 +17,15 @@ from ledgerloom.sources.tables import Tables, open_tables
 LOAD_LOG = "load_log"
 REJECTS = "rejects"
 
+# The tables that grow with every load, and that a load must therefore never read whole.
+FACT_TABLES = ("report", "report_item")
+
+_LOGGED_FILE = schema_of(source_file=TEXT, file_seq=INTEGER, digest=TEXT)
+
 
 def _partitioning(name: str, columns: Collection[str]) -> str | None:
-    """Line items get one folder per year, unless they are in the older layout, which has none."""
-    return "year" if name == "report_item" and "year" in columns else None
+    """Reports and line items get one folder per year. Items in the older layout have no year."""
+    return "year" if name in FACT_TABLES and "year" in columns else None
 
 
 def append_rows(change: Change, name: str, rows: DataFrame) -> None:
@@ -65,6 +71,13 @@ def not_yet_loaded(rows: DataFrame, stored: Tables) -> DataFrame:
     return join_on(rows, stored[LOAD_LOG], ["source_file"], "left_anti")
 
 
+def logged_files(stored: Snapshot) -> DataFrame:
+    """Each loaded ``source_file`` with its ``file_seq`` and, if read from a file, ``digest``."""
+    if LOAD_LOG not in stored:
+        return no_rows(stored.store.spark, _LOGGED_FILE)
+    return stored[LOAD_LOG].to(_LOGGED_FILE)
+
+
 def delete_all_records(change: Change) -> None:
     """Empty the seven tables, the load log and the rejects, keeping their schemas."""
     for name in (*WAREHOUSE_TABLES, LOAD_LOG, REJECTS):

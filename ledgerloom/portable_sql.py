@@ -23,18 +23,23 @@ def described_jobs() -> list[str]:
 
 def portable_sql(job_name: str) -> str:
     """One self-contained query over views named like the input tables."""
+    return with_definitions(_files()[job_name].read_text(encoding="utf-8"))
+
+
+def with_definitions(query: str) -> str:
+    """The query, preceded by all shared definitions that it uses."""
     definitions: dict[str, str] = {}
 
-    def read(name: str) -> str:
-        text = _files()[name].read_text(encoding="utf-8")
+    def define_for(text: str) -> str:
         if uses := re.match(r"-- uses: (.+)", text):
             for used in uses[1].split(", "):
                 source, _, alias = used.partition(" as ")
                 if (alias or source) not in definitions:
-                    definitions[alias or source] = read(f"_{source}")
+                    definition = _files()[f"_{source}"].read_text(encoding="utf-8")
+                    definitions[alias or source] = define_for(definition)
         return text
 
-    query = read(job_name)
+    define_for(query)
     if not definitions:
         return query
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())

@@ -3,15 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.periods import year_of_file
+from ledgerloom.functions.text import is_blank
 from ledgerloom.jobs import job
 from ledgerloom.operators.keys import join_on, with_aggregates
 from ledgerloom.operators.numbering import number_within
-from ledgerloom.schemas import CELLS, HEADER_NAMES, LOAD_ORDER
-from ledgerloom.sources.archive import is_selected, top_folder
+from ledgerloom.schemas import CELLS, HEADER_NAMES, LOAD_ORDER, UNCLOSED_QUOTE
+from ledgerloom.session import side_by_side
+from ledgerloom.sources.archive import (
+    BYTE_ORDER_MARK,
+    Archive,
+    header_text,
+    is_selected,
+    open_archive,
+    read_archive_lines,
+    top_folder,
+)
 from ledgerloom.sources.parquet import materialize, write_parquet
-from ledgerloom.sources.tables import open_tables, read_filing_rows
+from ledgerloom.sources.store import Snapshot, TableStore
+from ledgerloom.sources.tables import read_filing_rows
 
-BYTE_ORDER_MARK = "\ufeff"
+CHECKED_FILES, HEADER_LAYOUTS, WIDE_LINES = "checked_files", "header_layouts", "wide_lines"
 
 
 def _field_count(line: Column) -> Column:
@@ -19,9 +31,8 @@ def _field_count(line: Column) -> Column:
 
 
 def wide_lines(lines: DataFrame) -> DataFrame:
-    """The lines of selected files that have more tabs than their header. Quoting is ignored."""
-    selected = lines.where(is_selected(F.col("source_file")))
-    counted = selected.withColumn("line_fields", _field_count(F.col("line_text")))
+    """The lines that have more tabs than their file's header. Quoting is ignored."""
+    counted = lines.withColumn("line_fields", _field_count(F.col("line_text")))
     header_fields = F.min_by("line_fields", "line_no").alias("header_fields")
     headers = materialize(counted.groupBy("source_file").agg(header_fields))
     compared = counted.join(headers, "source_file")
@@ -33,11 +44,10 @@ def wide_lines(lines: DataFrame) -> DataFrame:
 def headers_in_use(lines: DataFrame) -> DataFrame:
     """Per statement folder and header text: its width, its unusual names and its files."""
     name, first_line = F.col("source_file"), F.col("first_line")
-    files = lines.where(is_selected(name)).groupBy("source_file")
-    headers = files.agg(F.min_by("line_text", "line_no").alias("first_line"))
+    headers = lines.groupBy("source_file").agg(F.min_by("line_text", "line_no").alias("first_line"))
     layouts = headers.groupBy(
         top_folder(name).alias("folder"),
-        F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}|\r\z", "").alias("header"),
+        header_text(first_line).alias("header"),
     ).agg(
         F.count("*").alias("files"),
         F.count_if(first_line.startswith(BYTE_ORDER_MARK)).alias("bom_files"),
@@ -59,6 +69,54 @@ def headers_in_use(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_archive(archive: Archive, store: TableStore) -> Snapshot:
+    """Check an archive's files, without changing them, and store the findings as three tables.
+
+    Those are the :func:`wide_lines`, the :func:`headers_in_use` and the :func:`file_problems`.
+    """
+    change, selected = store.begin(), archive.reader()
+    found = {
+        WIDE_LINES: lambda: wide_lines(selected.lines()),
+        HEADER_LAYOUTS: lambda: headers_in_use(selected.headers().withColumn("line_no", F.lit(1))),
+    }
+    side_by_side(store.spark, lambda name: change.replace(name, found[name]()), found)
+    change.replace(CHECKED_FILES, file_problems(archive, change[WIDE_LINES]))
+    return change.commit()
+
+
+def file_problems(archive: Archive, wide: DataFrame) -> DataFrame:
+    """Every file with its ``lines``, its ``wide_lines`` and why a load would skip or misread it."""
+    name, line, is_header = F.col("source_file"), F.col("line_text"), F.col("line_no") == 1
+    usual_start = "".join(f"{heading}\t" for heading in HEADER_NAMES.values())
+    is_usual = F.concat(header_text(line), F.lit("\t")).startswith(usual_start)
+    contents = archive.reader(archive.all_files).lines().groupBy(name)
+    contents = contents.agg(
+        F.count("*").alias("lines"),
+        F.count_if(is_header & is_usual).alias("usual_headers"),
+        F.count_if(~is_header & ~is_blank(line)).alias("filled_lines"),
+    )
+    unclosed = archive.reader().records("source_file").where(UNCLOSED_QUOTE)
+    files = archive.all_files.join(contents, "source_file", "left")
+    for label, rows in {"wide_lines": wide, "unclosed": unclosed}.items():
+        files = files.join(rows.groupBy(name).agg(F.count("*").alias(label)), "source_file", "left")
+
+    problems = {
+        "no_year": year_of_file(name).isNull(),
+        "odd_header": F.col("usual_headers") == 0,
+        "wide_lines": F.col("wide_lines") > 0,
+        "no_data": F.col("filled_lines") == 0,
+        UNCLOSED_QUOTE: F.col("unclosed") > 0,
+    }
+    listed = F.concat_ws(",", *(F.when(applies, problem) for problem, applies in problems.items()))
+    selected = is_selected(name, archive.folders)
+    return files.fillna(0).select(
+        "source_file",
+        "lines",
+        F.when(selected, F.col("wide_lines")).alias("wide_lines"),
+        F.when(selected, F.nullif(listed, F.lit(""))).otherwise("not_selected").alias("problems"),
+    )
+
+
 def copied_files(raw: DataFrame) -> DataFrame:
     """The files whose raw rows equal, in order, those of a file with a lower ``file_seq``.
 
@@ -89,14 +147,22 @@ def copied_files(raw: DataFrame) -> DataFrame:
 
 @job
 def bad_line_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the lines of a packed archive that are wider than their header to a rejects table."""
-    return write_parquet(wide_lines(open_tables(spark, data_dir)["archive_lines"]), target)
+    """Write the lines of an archive that are wider than their header to a rejects table."""
+    return write_parquet(wide_lines(read_archive_lines(spark, data_dir)), target)
 
 
 @job
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the header layouts in each statement folder, since a load trusts column positions."""
-    return headers_in_use(open_tables(spark, data_dir)["archive_lines"])
+    return headers_in_use(read_archive_lines(spark, data_dir))
+
+
+@job
+def check_archive_folder(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Name every file of an archive that a load would leave out or might misread, and why."""
+    return check_archive(open_archive(spark, data_dir), TableStore(spark, target))[CHECKED_FILES]
 
 
 @job

@@ -51,6 +51,9 @@ STATEMENT_FOLDERS = (
 # Most statements are in won. Amounts in other currencies are stored, but never converted.
 HOME_CURRENCY = "KRW"
 
+# Filing rows that were read from files have this further column, true if the record is broken.
+UNCLOSED_QUOTE = "unclosed_quote"
+
 LOAD_ORDER = ("file_seq", "row_no")
 ARRIVAL_ORDER = ("received_at", *LOAD_ORDER)
 
@@ -67,8 +70,6 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-RECORD = schema_of(**dict.fromkeys(CELLS, TEXT))
-
 INPUT_TABLES = {
     "archive_lines": schema_of(source_file=TEXT, line_no=INTEGER, line_text=TEXT),
     "filing_rows": schema_of(

@@ -5,7 +5,7 @@ decides every "first one wins" rule and every id, so it never depends on how fil
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.periods import year_of_file
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import number_rows
-from ledgerloom.schemas import CELLS, INPUT_TABLES, STATEMENT_FOLDERS
-from ledgerloom.sources import records
-from ledgerloom.sources.parquet import materialize, scratch_path
-from ledgerloom.sources.paths import SharedPath, literal_path
+from ledgerloom.schemas import CELLS, INPUT_TABLES, STATEMENT_FOLDERS, UNCLOSED_QUOTE
+from ledgerloom.sources import chunks
+from ledgerloom.sources.parquet import lasting_path, scratch_path, write_parquet
+from ledgerloom.sources.paths import SharedPath
+from ledgerloom.sources.records import CHUNK_BYTES, FileReader
 from ledgerloom.sources.tables import open_tables
 from ledgerloom.sources.unpack import name_in_archive, unpack_archive
 
-# Up to this many new files are picked out of an archive by name, and more by their age.
-MAX_NAMED_FILES = 2_000
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def top_folder(source_file: Column) -> Column:
@@ -35,38 +35,62 @@ def is_selected(source_file: Column, folders: Sequence[str] = STATEMENT_FOLDERS)
     return in_folder & source_file.endswith(".txt")
 
 
+def header_text(first_line: Column) -> Column:
+    """A file's first line without a byte-order mark or a final carriage return."""
+    return F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}|\r\z", "")
+
+
+def with_cells(records: DataFrame) -> DataFrame:
+    """Add the first 13 ``fields`` as cells. Those that are empty or absent are null."""
+    cells = (f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(CELLS))
+    return records.selectExpr("*", *cells)
+
+
 class Archive:
-    """The filing files in the given statement folders under a root. Absent folders are empty."""
+    """The filing files in the given statement folders under a root. Absent folders are empty.
+
+    Files keep their names exactly, whatever those start with or contain. ``unpacked`` is for a root
+    that ``unpack_archive`` wrote. ``chunk_bytes`` is how much of a file is read at once.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         folders: Sequence[str] = STATEMENT_FOLDERS,
-        whole_file_bytes: int = records.WHOLE_FILE_BYTES,
+        chunk_bytes: int = CHUNK_BYTES,
+        unpacked: bool = False,
     ):
         self.spark = spark
         self.root = SharedPath(spark, root)
+        self.uri = self.root.arrow_uri
         self.folders = list(dict.fromkeys(folders))
-        self.whole_file_bytes = whole_file_bytes
+        self._chunk_bytes = chunk_bytes
+        self._source_file = name_in_archive(F.col("path")) if unpacked else F.col("path")
         if not self.root.exists():
             raise FileNotFoundError(f"no archive at {self.root}")
-        if not self.root.takes_any_name:
-            # The JVM would not find the Korean folders, and the archive would pass for empty.
-            raise RuntimeError("start Spark in a UTF-8 locale, for example with LC_ALL=C.UTF-8")
 
-    def source_file(self, file_path: Column) -> Column:
-        """The path under the root for a file's URI, as Spark reports it in ``_metadata``."""
-        encoded = F.regexp_replace(file_path, r"\A[^:/]+:(?://[^/]*)?", "")
-        absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return name_in_archive(F.substr(absolute, F.lit(len(self.root.bare.rstrip("/")) + 2)))
+    @cached_property
+    def all_files(self) -> DataFrame:
+        """Every file under the root, selected or not, fixed when first asked for."""
+        listing = self._listing(["", *chunks.top_folders(self.uri)])
+        return self._fixed(listing.withColumn("source_file", self._source_file))
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The selected files, fixed when first asked for."""
+        return self._fixed(self.selected(self._listing(self.folders)))
+
+    def selected(self, listing: DataFrame) -> DataFrame:
+        """Those of the listed files that a load takes, with their ``source_file``."""
+        named = listing.withColumn("source_file", self._source_file)
+        return named.where(is_selected(F.col("source_file"), self.folders))
 
     def inventory(self) -> DataFrame:
         """Every file under the root, with its ``load_position`` if a load takes it."""
         name = F.col("source_file")
-        listing = self._listing([literal_path(self.root)], recursiveFileLookup="true")
         selected = is_selected(name, self.folders)
-        return self.in_load_order(materialize(listing)).select(
+        return self.in_load_order(self.all_files).select(
             "source_file",
             top_folder(name).alias("folder"),
             selected.alias("is_selected"),
@@ -75,81 +99,76 @@ class Archive:
             F.when(selected, F.col("file_seq")).alias("load_position"),
         )
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """The selected files in load order, fixed when first asked for."""
-        return self.in_load_order(materialize(self._listing(self._paths, **records.FILING_FILES)))
-
     def in_load_order(self, files: DataFrame) -> DataFrame:
-        """Add ``source_file`` and ``file_seq`` to distinct file paths. Selected ones come first."""
+        """Number a stored table of files from 1 as ``file_seq``. Selected ones come first."""
         name = F.col("source_file")
-        named = files.withColumn("source_file", self.source_file(F.col("file_path")))
         order = {
             "_skipped": ~is_selected(name, self.folders),
             "_folder": F.array_position(F.lit(self.folders), top_folder(name)),
         }
-        ranked = named.withColumns(order)
+        ranked = files.withColumns(order)
         return number_rows(ranked, "file_seq", [*order, "source_file"], files.count()).drop(*order)
 
-    def read(self, skip: DataFrame | None = None) -> DataFrame:
-        """The records of the selected files as raw filing rows.
+    def reader(self, files: DataFrame | None = None) -> FileReader:
+        """A reader of some of the archive's files, by default the selected ones."""
+        return FileReader(self.uri, self.files if files is None else files, self._chunk_bytes)
 
-        ``received_at`` is the time when the file was last modified. The files that ``skip`` lists
-        in its column ``source_file`` are left out.
+    def read(self, numbered_files: DataFrame | None = None) -> DataFrame:
+        """The records of the selected files, or of the given ones, as raw filing rows.
+
+        ``received_at`` is the time when the file was last modified. ``unclosed_quote`` marks a
+        record whose quoted field never ends, which no load accepts.
         """
-        files, is_wanted = self.files, F.lit(True)
-        if skip is not None:
-            files = materialize(files.join(skip, "source_file", "left_anti"))
-            is_wanted = _file_filter(files)
-        is_large = records.is_larger_than(self.whole_file_bytes)
-        whole = records.scan_whole_files(self.spark.read, self._paths, is_wanted & ~is_large)
-        rows = records.records_of_whole_files(records.in_scan_order(whole))
-        if not files.where(F.col("size_bytes") > self.whole_file_bytes).isEmpty():
-            lines = records.scan_split_files(self.spark.read, self._paths, is_wanted & is_large)
-            rows = rows.unionByName(records.records_of_split_files(records.in_scan_order(lines)))
+        files = self.in_load_order(self.files) if numbered_files is None else numbered_files
+        records = self.reader(files).records("file_seq", "source_file", "modified_ms")
         received_at = F.timestamp_millis("modified_ms").cast("timestamp_ntz")
-        rows = rows.join(files, "file_path").withColumn("received_at", received_at)
-        return rows.select(*INPUT_TABLES["filing_rows"].names)
-
-    @cached_property
-    def _paths(self) -> list[str]:
-        folders = (self.root / name for name in self.folders)
-        return [literal_path(folder) for folder in folders if folder.exists()]
-
-    def _listing(self, paths: list[str], **options: str) -> DataFrame:
-        files = self.spark.read.format("binaryFile").options(**options).load(paths)
-        return files.select(
-            "_metadata.file_path",
-            F.col("length").alias("size_bytes"),
-            F.unix_millis("modificationTime").alias("modified_ms"),
-        )
+        rows = with_cells(records).withColumn("received_at", received_at)
+        return rows.select(*INPUT_TABLES["filing_rows"].names, UNCLOSED_QUOTE)
 
+    def _fixed(self, files: DataFrame) -> DataFrame:
+        """A stored copy that outlives the load which first asks for it."""
+        return write_parquet(files, lasting_path(self.spark))
 
-def _file_filter(files: DataFrame) -> Column:
-    """A condition that these files meet, and by which Spark can pass over others unopened."""
-    paths = [row.file_path for row in files.select("file_path").take(MAX_NAMED_FILES + 1)]
-    if len(paths) <= MAX_NAMED_FILES:
-        return F.col("_metadata.file_path").isin(paths)
-    oldest = files.agg(F.min("modified_ms")).first()[0]
-    return F.unix_millis("_metadata.file_modification_time") >= oldest
+    def _listing(self, folders: list[str]) -> DataFrame:
+        numbers = self.spark.range(len(folders), numPartitions=max(len(folders), 1))
+        named = numbers.select(F.get(F.lit(folders), F.col("id").cast("int")).alias("folder"))
+        return named.mapInArrow(partial(chunks.list_folders, self.uri), chunks.LISTING)
 
 
-def unpacked_archive(
-    spark: SparkSession, data_dir: str, folders: Sequence[str] = STATEMENT_FOLDERS
+def open_archive(
+    spark: SparkSession, location: str, folders: Sequence[str] = STATEMENT_FOLDERS
 ) -> Archive:
-    """The archive that is packed in the table ``archive_lines``, restored to scratch space."""
-    root = scratch_path(spark)
-    unpack_archive(open_tables(spark, data_dir)["archive_lines"], root)
-    return Archive(spark, root, folders)
+    """The archive with this root or, if the table ``archive_lines`` is there, the one it packs.
+
+    A packed archive is restored to scratch space.
+    """
+    tables = open_tables(spark, location)
+    if "archive_lines" in tables:
+        root = scratch_path(spark)
+        unpack_archive(tables["archive_lines"], root)
+        return Archive(spark, root, folders, unpacked=True)
+    archive = Archive(spark, location, folders)
+    if not set(folders) & set(chunks.top_folders(archive.uri)):
+        raise FileNotFoundError(f"{location} has neither statement folders nor archive_lines")
+    return archive
+
+
+def read_archive_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The physical lines of the selected files of an archive, be it a folder or packed."""
+    tables = open_tables(spark, location)
+    if "archive_lines" in tables:
+        return tables["archive_lines"].where(is_selected(F.col("source_file")))
+    return open_archive(spark, location).reader().lines()
 
 
 @job
 def discover_filing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files of a packed archive: which a load takes, for what year and in what order."""
-    return unpacked_archive(spark, data_dir).inventory()
+    """List the files of an archive: which a load takes, for what year and in what order."""
+    return open_archive(spark, data_dir).inventory()
 
 
 @job
 def scan_filing_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the selected files of a packed archive by position into 13 raw cells with lineage."""
-    return unpacked_archive(spark, data_dir).read().select("source_file", "row_no", *CELLS)
+    """Read the selected files of an archive by position into 13 raw cells with lineage."""
+    records = open_archive(spark, data_dir).reader().records("source_file")
+    return with_cells(records).select("source_file", "row_no", *CELLS)

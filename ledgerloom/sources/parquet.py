@@ -48,6 +48,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession) -> str:
+    """Like :func:`scratch_path`, but not freed with any block of :func:`short_lived_scratch`."""
+    return f"{application_folder(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block uses when it ends, so that streams can run for ever."""

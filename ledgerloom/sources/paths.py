@@ -44,10 +44,9 @@ class SharedPath:
         return self._path.toUri().toASCIIString()
 
     @property
-    def takes_any_name(self) -> bool:
-        """False on a mounted file system if the JVM's locale cannot encode every file name."""
-        encoding = self._spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-        return not self.is_mounted or encoding.upper() == "UTF-8"
+    def arrow_uri(self) -> str:
+        """The URI by which Arrow, inside a task, reaches the same place."""
+        return re.sub(r"\As3a:", "s3:", self.uri)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -59,6 +58,12 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return [self / name for name in sorted(names) if name.startswith(prefix)]
 
+    def last_match(self, pattern: str) -> "SharedPath | None":
+        """Of the paths below this folder that fit a glob pattern, the last by name."""
+        glob = self._spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self)}/{pattern}")
+        found = self._system.globStatus(glob)
+        return SharedPath(self._spark, found[-1].getPath().toString()) if found else None
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

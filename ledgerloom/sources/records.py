@@ -1,205 +1,111 @@
-"""Parsing tab-separated filing files into numbered records.
+"""Reading listed files as numbered lines or as numbered tab-separated records.
 
-A quoted field may hold line feeds, so Spark's CSV reader has to give each file to a single task.
-That is the fastest way for ordinary files. A file above ``WHOLE_FILE_BYTES`` is instead read as
-lines, in as many splits as its size calls for, and the lines are joined back into records here.
+Files are tables with ``path``, ``size_bytes`` and ``source_file``. They are dealt to the tasks in
+chunks (see ``chunks``). All but a file's last chunk are first summarised, which tells each chunk
+its state and its first number. Lines and records are then numbered where they are read, unshuffled.
 """
 
-from collections.abc import Sequence
-from functools import cache, reduce
-from operator import and_
+import math
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-
-from ledgerloom.functions.text import is_blank
-from ledgerloom.operators.numbering import number_within, total_before
-from ledgerloom.schemas import CELLS, HEADER_NAMES, INTEGER, RECORD, TEXT, schema_of
-from ledgerloom.sources.parquet import materialize
-
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
-
-FILING_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.txt"}
-_DIALECT = {"sep": "\t", "escape": '"', "mode": "PERMISSIVE", "maxColumns": "100000"}
-
-# A line ends inside a quoted field if complete fields are followed by one that opens and runs on.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_COMPLETE_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^\t]*+\t'
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_COMPLETE_FIELD})*+"{_QUOTED_TEXT}\z'
-
-Reader = DataFrameReader | DataStreamReader
-
-
-def is_larger_than(size: int) -> Column:
-    """A condition on the size in bytes of a scanned file."""
-    return F.col("_metadata.file_size") > size
-
-
-def scan_whole_files(reader: Reader, paths: str | list[str], which: Column) -> DataFrame:
-    """``file_path`` and the 13 cells of the records in the files that meet a condition."""
-    # Left to itself, the parser takes a file's first line end for all, and some files mix them.
-    csv = reader.format("csv").options(header=True, multiLine=True, lineSep="\n")
-    # Fields are taken by position. With these names, Spark only warns about unusual headers.
-    csv = csv.schema(schema_of(**dict.fromkeys(HEADER_NAMES.values(), TEXT)))
-    cells = [F.col(header).alias(name) for name, header in HEADER_NAMES.items()]
-    records = csv.options(**FILING_FILES, **_DIALECT).load(paths)
-    return records.where(which).select("_metadata.file_path", *cells)
-
-
-def scan_split_files(reader: Reader, paths: str | list[str], which: Column) -> DataFrame:
-    """``file_path``, ``split`` and ``line`` for the lines in the files that meet a condition."""
-    lines = reader.format("text").options(**FILING_FILES, lineSep="\n").load(paths)
-    return lines.where(which).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
-
-
-def in_scan_order(scanned: DataFrame) -> DataFrame:
-    """Add ``place``, which rises through each file or split. Apply it straight to a scan."""
-    return scanned.withColumn("place", F.monotonically_increasing_id())
-
-
-def records_of_whole_files(scanned: DataFrame) -> DataFrame:
-    """Number the records from :func:`scan_whole_files`, whose size limit bounds the window."""
-    in_file = Window.partitionBy("file_path").orderBy("place")
-    row_no = F.row_number().over(in_file).cast(INTEGER).alias("row_no")
-    return _filled_records(scanned).select("file_path", row_no, *CELLS)
-
-
-def records_of_split_files(lines: DataFrame) -> DataFrame:
-    """Assemble, parse and number the records in the lines from :func:`scan_split_files`."""
-    cells = F.from_csv("text", RECORD.toDDL(), _DIALECT).alias("cells")
-    parsed = _record_texts(lines).select("file_path", "line_no", cells)
-    records = materialize(_filled_records(parsed.select("file_path", "line_no", "cells.*")))
-    numbered = number_within(records, "row_no", "file_path", "line_no")
-    return numbered.select("file_path", "row_no", *CELLS)
-
-
-@cache
-def _cells_without_line_end() -> dict[str, Column]:
-    def trimmed(cell: Column) -> Column:
-        shortened = F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))
-        return F.when(cell.endswith("\r"), shortened).otherwise(cell)
-
-    return {name: trimmed(F.col(name)) for name in CELLS}
-
-
-@cache
-def _is_blank_record() -> Column:
-    return reduce(and_, (is_blank(F.col(name)) for name in CELLS))
-
-
-def _filled_records(records: DataFrame) -> DataFrame:
-    return records.where(~_is_blank_record()).withColumns(_cells_without_line_end())
-
-
-def _record_texts(lines: DataFrame) -> DataFrame:
-    """``file_path``, first ``line_no`` and ``text`` of every record after the header."""
-    placed = _lines_by_record(lines)
-    single = placed.where(~F.col("is_part")).select(
-        "file_path", "header_line", "line_no", F.col("line").alias("text")
-    )
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = (
-        placed.where("is_part")
-        .groupBy("file_path", "header_line", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(parts["line"], "\n").alias("text"))
-        .drop("record_no")
-    )
-    return single.unionByName(joined).where(F.col("line_no") > F.col("header_line"))
-
-
-def _lines_by_record(lines: DataFrame) -> DataFrame:
-    """Each line with its number in the file, its record, and whether it is only part of that.
-
-    A split cannot tell whether it starts inside a quoted field, so it follows both cases. A
-    summary with one row per split then settles which case holds for each.
-    """
-    line = F.col("line")
-    in_split = (["file_path", "split"], ["place"])
-    steps = lines.withColumns(
-        {
-            "if_outside": (line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)).cast("int"),
-            "if_inside": F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).cast("int"),
-        }
-    )
-    traced = _chain_quote_states(steps, *in_split).withColumns(
-        {
-            "index": total_before(F.lit(1), *in_split),
-            "records_if_outside": total_before(1 - F.col("if_outside"), *in_split),
-            "records_if_inside": total_before(1 - F.col("if_inside"), *in_split),
-            "continues_if_outside": _state_before("if_outside", 0, *in_split),
-            "continues_if_inside": _state_before("if_inside", 1, *in_split),
-        }
-    )
-    traced = materialize(traced)
-    record_no = F.col("records_before") + _actual("records_")
-    # A quote that never closes would otherwise pull the rest of the file into one record.
-    is_part = (_actual("") + _actual("continues_") > 0) & (record_no < F.col("file_records"))
-    return traced.join(_split_summaries(traced), ["file_path", "split"]).select(
-        "file_path",
-        "header_line",
-        "line",
-        (F.col("lines_before") + F.col("index")).alias("line_no"),
-        record_no.alias("record_no"),
-        is_part.alias("is_part"),
-    )
-
-
-def _split_summaries(traced: DataFrame) -> DataFrame:
-    """For each split: whether it starts inside quotes, and how much of the file precedes it."""
-    splits = traced.groupBy("file_path", "split").agg(
-        F.max_by("if_outside", "index").alias("if_outside"),
-        F.max_by("if_inside", "index").alias("if_inside"),
-        F.sum(1 - F.col("if_outside")).alias("records_if_outside"),
-        F.sum(1 - F.col("if_inside")).alias("records_if_inside"),
-        F.count("*").alias("lines"),
-        F.min(F.when(F.col("line") != "", F.col("index"))).alias("first_filled"),
-    )
-    in_file = (["file_path"], ["split"])
-    whole_file = Window.partitionBy("file_path")
-    splits = _chain_quote_states(splits, *in_file).withColumns(
-        {
-            "starts_inside": _state_before("if_outside", 0, *in_file) == 1,
-            "lines_before": total_before("lines", *in_file),
-        }
-    )
-    return splits.select(
-        "file_path",
-        "split",
-        "starts_inside",
-        "lines_before",
-        total_before(_actual("records_"), *in_file).alias("records_before"),
-        F.sum(_actual("records_")).over(whole_file).alias("file_records"),
-        F.min(F.col("lines_before") + F.col("first_filled")).over(whole_file).alias("header_line"),
-    )
-
-
-def _chain_quote_states(steps: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Turn the effect of each piece of text on the quoting into that of all pieces up to it.
-
-    ``if_outside`` and ``if_inside`` are 1 where the piece ends inside quotes, given how it starts.
-    A piece keeps the state, flips it or forces it, so what counts is the last forced state and the
-    number of flips since.
-    """
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    outside, inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
-    counted = steps.withColumn("flips", F.count_if(outside > inside).over(so_far))
-    forced = F.last(F.when(outside == inside, outside + flips), ignorenulls=True).over(so_far)
-    states = {
-        "if_outside": (F.coalesce(forced, F.lit(0)) + flips) % 2,
-        "if_inside": (F.coalesce(forced, F.lit(1)) + flips) % 2,
-    }
-    return counted.withColumns(states).drop("flips")
-
-
-def _state_before(state: str, start: int, group: Sequence[str], order: Sequence[str]) -> Column:
-    return F.lag(state, 1, start).over(Window.partitionBy(*group).orderBy(*order))
-
-
-def _actual(prefix: str) -> Column:
-    inside, outside = F.col(f"{prefix}if_inside"), F.col(f"{prefix}if_outside")
-    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledgerloom.sources import chunks
+
+CHUNK_BYTES = 32 << 20
+
+# Stored digests depend on this size, so it must never change.
+_DIGEST_BYTES = 32 << 20
+
+_FIELD = rf'\G((?:"{chunks.QUOTED_TEXT}"|"(?s:.*)(?=\t))?[^\t]*+)\t'
+_QUOTED_FIELD = rf'(?s)\A"({chunks.QUOTED_TEXT})"?(.*)'
+
+
+def fields_of(record: Column) -> Column:
+    """All fields of a record's text, without their enclosing quotes or a final carriage return."""
+
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    quoted = F.transform(F.regexp_extract_all(F.concat(text, F.lit("\t")), F.lit(_FIELD)), unquoted)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(text, "\t"))
+
+
+class FileReader:
+    """Reads ``files`` under a root. The table is used several times, so it should be stored."""
+
+    def __init__(self, root_uri: str, files: DataFrame, chunk_bytes: int = CHUNK_BYTES):
+        self._root_uri = root_uri
+        self._files = files
+        self._chunk_bytes = chunk_bytes
+        total = files.agg(F.sum("size_bytes")).first()[0] or 0
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(min(cores, 1 + (total >> 20)), math.ceil(total / (4 * CHUNK_BYTES)))
+
+    def digests(self) -> DataFrame:
+        """The files, each with a ``digest`` of its bytes."""
+        columns = self._files.columns
+        halves = self._read(self._chunks(_DIGEST_BYTES), chunks.digest_of, "high long, low long")
+        digest = F.format_string("%016x%016x", F.bit_xor("high"), F.bit_xor("low"))
+        return halves.groupBy(*columns).agg(digest.alias("digest"))
+
+    def headers(self) -> DataFrame:
+        """The files that have a line, with the first as ``line_text``."""
+        firsts = self._files.withColumns({"start": F.lit(0), "end": F.lit(1), "before": F.lit(0)})
+        return self._read(firsts, chunks.lines_of, "line_text string")
+
+    def lines(self) -> DataFrame:
+        """``source_file``, ``line_no`` from 1 and ``line_text`` of every physical line."""
+        placed = self._placed(chunks.line_count_of)
+        return self._read(placed, chunks.lines_of, "line_no long, line_text string", "source_file")
+
+    def records(self, *kept: str) -> DataFrame:
+        """Each record's ``row_no``, ``fields``, ``unclosed_quote`` and ``kept`` file columns."""
+        placed = self._placed(chunks.record_counts_of)
+        found = "row_no long, text string, unclosed_quote boolean"
+        records = self._read(placed, chunks.records_of, found, *kept)
+        return records.withColumn("fields", fields_of(F.col("text"))).drop("text")
+
+    def _chunks(self, size: int) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(size))
+        cut = self._files.withColumn("start", F.explode(starts))
+        return cut.withColumn("end", F.col("start") + size)
+
+    def _placed(self, summarise: Callable) -> DataFrame:
+        """Every chunk, with its ``state`` and the number of lines or records ``before`` it.
+
+        What is gathered per file is one small entry for each of its chunks.
+        """
+        cut = self._chunks(self._chunk_bytes)
+        firsts = cut.where("start = 0").withColumns({"state": F.lit(0), "before": F.lit(0)})
+        outcomes = "end long, outcomes array<struct<state: int, count: long>>"
+        summaries = self._read(cut.where("end < size_bytes"), summarise, outcomes)
+        steps = F.sort_array(F.collect_list(F.struct("end", "outcomes")))
+
+        def place(start: Column, state: Column, before: Column) -> Column:
+            fields = F.struct(start, state, before)
+            return F.array(fields).cast("array<struct<start: long, state: int, before: long>>")
+
+        def follow(places: Column, step: Column) -> Column:
+            last = F.element_at(places, -1)
+            outcome = step["outcomes"][last["state"]]
+            after = place(step["end"], outcome["state"], last["before"] + outcome["count"])
+            return F.concat(places, after)
+
+        places = F.aggregate(steps, place(F.lit(0), F.lit(0), F.lit(0)), follow).alias("places")
+        later = summaries.groupBy(*self._files.columns).agg(places)
+        later = later.select(*self._files.columns, F.inline("places")).where("start > 0")
+        return firsts.unionByName(later.withColumn("end", F.col("start") + self._chunk_bytes))
+
+    def _read(self, cut: DataFrame, read: Callable, found: str, *kept: str) -> DataFrame:
+        given = [self._files.schema[name] for name in kept or self._files.columns]
+        schema = StructType(given + StructType.fromDDL(found).fields).toNullable()
+        task = partial(chunks.read_chunks, self._root_uri, read, to_arrow_schema(schema))
+        return cut.repartition(self._tasks, "path", "start").mapInArrow(task, schema)

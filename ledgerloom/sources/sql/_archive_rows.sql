@@ -1,35 +1,8 @@
--- uses: archive_files
+-- uses: archive_records
 -- The records of the selected files, in the shape of the filing rows.
-WITH fields AS (
-    SELECT file_seq, source_file,
-           regexp_extract_all(
-               regexp_replace(content, '^\x{feff}', ''),
-               '(?:"(?:[^"]|"")*")?[^\t\n]*[\t\n]') AS texts
-    FROM archive_files
-    WHERE is_selected
-), listed AS (
-    SELECT file_seq, source_file, unnest(texts) AS text, generate_subscripts(texts, 1) AS field_no
-    FROM fields
-), placed AS (
-    SELECT file_seq, source_file, field_no,
-           regexp_replace(text, '(\t|\r?\n)$', '') AS field,
-           count(*) FILTER (ends_with(text, chr(10))) OVER (
-               PARTITION BY file_seq ORDER BY field_no
-               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS record_no
-    FROM listed
-), records AS (
-    SELECT file_seq, source_file, record_no,
-           list(nullif(if(field ^@ '"', replace(field[2:-2], '""', '"'), field), '')
-                ORDER BY field_no)[1:13] AS cell
-    FROM placed
-    WHERE record_no > 0
-    GROUP BY file_seq, source_file, record_no
-)
-SELECT file_seq, row_number() OVER (PARTITION BY file_seq ORDER BY record_no) AS row_no,
-       source_file, NULL::TIMESTAMP AS received_at,
+SELECT file_seq, row_no, source_file, NULL::TIMESTAMP AS received_at,
        cell[1] AS statement_type, cell[2] AS stock_code, cell[3] AS corp_name, cell[4] AS market,
        cell[5] AS sector_code, cell[6] AS sector_name, cell[7] AS fiscal_month,
        cell[8] AS period_end, cell[9] AS report_kind, cell[10] AS currency,
        cell[11] AS account_code, cell[12] AS account_name, cell[13] AS amount
-FROM records
-WHERE regexp_matches(array_to_string(cell, ''), '[^\pZ\t-\r\x1c-\x1f\x85]')
+FROM archive_records

@@ -8,14 +8,15 @@ and a small manifest, written last, lists the folders that make up each table::
 
 Readers follow the latest manifest, so they never see the output of a job that stopped midway. No
 file is overwritten or deleted, which lets a job replace a table that it is still reading. A store
-has one writer at a time.
+has one writer at a time. Only the latest manifest is needed, so older ones may be pruned.
 """
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from ledgerloom.sources.paths import SharedPath, literal_path
 # Spark files the empty string in the same partition as null. This stand-in keeps them apart.
 _EMPTY_PARTITION = "__EMPTY_TEXT__"
 
+Edit = Callable[[DataFrame], DataFrame]
+
 
 class MissingTable(KeyError):
     """A store has no table of the name asked for."""
@@ -35,11 +38,19 @@ class MissingTable(KeyError):
         return self.args[0]
 
 
+class LostManifest(FileNotFoundError):
+    """A store has tables that were committed, but no manifest that says what they consist of."""
+
+
 @dataclass(frozen=True)
 class _Table:
+    """``highest_id`` is known for the first ``measured`` of the folders."""
+
     schema: dict
     partition_by: str | None
     folders: list[str]
+    highest_id: int | None = None
+    measured: int = 0
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -53,19 +64,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise MissingTable(f"{self.store.root} has no table {name}")
-        table = self._tables[name]
-        schema = StructType.fromJson(table.schema)
-        if not table.folders:
-            return no_rows(self.store.spark, schema)
-        rows = (
-            self.store.spark.read.schema(schema)
-            .option("basePath", f"{self.store.root}/{name}")
-            .parquet(*map(literal_path, self.folders(name)))
-            .select(*schema.names)
-        )
-        if column := table.partition_by:
-            rows = rows.withColumn(column, _swap(column, _EMPTY_PARTITION, ""))
-        return rows
+        return self._read(name, self._tables[name].folders)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -80,6 +79,33 @@ class Snapshot(Mapping[str, DataFrame]):
         """The folders that hold the table's rows."""
         return [f"{self.store.root}/{name}/{folder}" for folder in self._tables[name].folders]
 
+    def partitions(self, name: str, values: Collection[str]) -> DataFrame:
+        """The rows of some partitions, without listing the others; all rows if there are none.
+
+        The values must be plain enough to be folder names as they are.
+        """
+        return self._read(name, self._folders_of(name, values))
+
+    def _folders_of(self, name: str, values: Collection[str]) -> list[str]:
+        table = self._tables[name]
+        wanted = {"", *(f"{table.partition_by}={value}" for value in values)}
+        return [folder for folder in table.folders if _partition_of(folder) in wanted]
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        table, base = self._tables[name], f"{self.store.root}/{name}"
+        schema = StructType.fromJson(table.schema)
+        if not folders:
+            return no_rows(self.store.spark, schema)
+        rows = (
+            self.store.spark.read.schema(schema)
+            .option("basePath", base)
+            .parquet(*(literal_path(f"{base}/{folder}") for folder in folders))
+            .select(*schema.names)
+        )
+        if column := table.partition_by:
+            rows = rows.withColumn(column, _swap(column, _EMPTY_PARTITION, ""))
+        return rows
+
 
 class Change(Snapshot):
     """Writes that only this object can see until :meth:`commit`."""
@@ -102,7 +128,7 @@ class Change(Snapshot):
         table = self._tables[name]
         schema = _widened(StructType.fromJson(table.schema), rows.schema)
         folders = table.folders + self._write(name, rows, table.partition_by)
-        self._tables[name] = _Table(schema.jsonValue(), table.partition_by, folders)
+        self._tables[name] = replace(table, schema=schema.jsonValue(), folders=folders)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make the rows the table's whole content. It keeps its partitioning unless given one."""
@@ -116,19 +142,36 @@ class Change(Snapshot):
         before = self._tables[name].folders if name in self else []
         self.replace(name, rows, partition_by)
         table = self._tables[name]
-        written = {folder.partition("/")[2] for folder in table.folders}
-        kept = [folder for folder in before if folder.partition("/")[2] not in written]
+        written = set(map(_partition_of, table.folders))
+        kept = [folder for folder in before if _partition_of(folder) not in written]
         self._tables[name] = replace(table, folders=kept + table.folders)
 
-    def consolidate(self, name: str, max_writes: int = 1) -> None:
-        """Rewrite a table that is spread over more than so many writes, and so slow to list."""
-        writes = {folder.partition("/")[0] for folder in self._tables[name].folders}
-        if len(writes) > max_writes:
-            self.replace(name, self[name])
+    def rewrite(self, name: str, edit: Edit, values: Collection[str]) -> None:
+        """Replace some :meth:`partitions` by what ``edit`` makes of them, if the table exists."""
+        if name in self:
+            self._rewrite(name, self._folders_of(name, values), edit)
+
+    def consolidate(self, name: str, max_writes: int = 1, edit: Edit = lambda rows: rows) -> None:
+        """Rewrite only those partitions that are spread over more than so many writes."""
+        folders = self._tables[name].folders
+        writes = Counter(map(_partition_of, folders))
+        self._rewrite(name, [f for f in folders if writes[_partition_of(f)] > max_writes], edit)
+
+    def highest_id(self, name: str) -> int:
+        """The table's highest ``id``, or 0. It is recorded, so each folder is only read once."""
+        if name not in self:
+            return 0
+        table = self._tables[name]
+        if unmeasured := table.folders[table.measured :]:
+            highest = F.greatest(F.max("id"), F.lit(table.highest_id))
+            found = self._read(name, unmeasured).agg(highest).first()[0]
+            self._tables[name] = replace(table, highest_id=found, measured=len(table.folders))
+        return self._tables[name].highest_id or 0
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
-        self._tables[name] = replace(self._tables[name], folders=[])
+        table = self._tables[name]
+        self._tables[name] = _Table(table.schema, table.partition_by, [])
 
     def commit(self) -> Snapshot:
         """Publish all writes at once. Fails if another writer has committed in the meantime."""
@@ -136,7 +179,16 @@ class Change(Snapshot):
         self.store.manifest(self.version + 1).publish_text(json.dumps(manifest))
         return Snapshot(self.store, self.version + 1, self._tables)
 
+    def _rewrite(self, name: str, folders: list[str], edit: Edit) -> None:
+        if folders:
+            table, replaced = self._tables[name], set(folders)
+            kept = [folder for folder in table.folders if folder not in replaced]
+            written = self._write(name, edit(self._read(name, folders)), table.partition_by)
+            self._tables[name] = _Table(table.schema, table.partition_by, kept + written)
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        if not self.version:
+            self.store.mark_as_new()
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         location = f"{self.store.root}/{name}/{folder}"
         if not partition_by:
@@ -154,10 +206,17 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root or scratch_path(spark))
+        self._marking = Lock()
 
     def manifest(self, version: int) -> SharedPath:
         return self.root / f"_manifests/{version:010d}.json"
 
+    def mark_as_new(self) -> None:
+        """Write the empty manifest of version 0, so that data without any manifest is an error."""
+        with self._marking:
+            if not self.manifest(0).exists():
+                self.manifest(0).publish_text("{}")
+
     def snapshot(self) -> Snapshot:
         """The tables as last committed. A store that was never written is at version 0."""
         return Snapshot(self, *self._latest())
@@ -191,17 +250,13 @@ class TableStore:
         return [folder for folder in unused if folder not in used]
 
     def _latest(self) -> tuple[int, dict[str, _Table]]:
-        # Versions count from 1 without gaps, so a few probes find the last, however many there are.
-        beyond = 1
-        while self.manifest(beyond).exists():
-            beyond *= 2
-        first_absent = bisect_left(
-            range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self.manifest(n).exists()
-        )
-        if first_absent == 1:
-            return 0, {}
-        manifest = json.loads(self.manifest(first_absent - 1).read_text())
-        return first_absent - 1, {name: _Table(**table) for name, table in manifest.items()}
+        if latest := self.root.last_match("_manifests/*.json"):
+            manifest = json.loads(latest.read_text())
+            tables = {name: _Table(**table) for name, table in manifest.items()}
+            return int(latest.name.removesuffix(".json")), tables
+        if self.root.last_match("[a-z]*/write=v*"):
+            raise LostManifest(f"{self.root} has table data, but its manifests are gone")
+        return 0, {}
 
 
 def new_store(spark: SparkSession, root: str | None = None) -> TableStore:
@@ -212,6 +267,10 @@ def new_store(spark: SparkSession, root: str | None = None) -> TableStore:
     return store
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _swap(column: str, old: str, new: str) -> Column:
     return F.when(F.col(column) == old, new).otherwise(F.col(column))
 

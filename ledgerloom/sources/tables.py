@@ -51,11 +51,9 @@ def read_filing_rows(spark: SparkSession, location: str) -> DataFrame:
     return open_tables(spark, location)["filing_rows"]
 
 
-def in_years_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those partitions of a table by year that accepted filing rows concern."""
-    # A year has four digits, which bounds this list.
-    years = [row.year for row in rows.select("year").distinct().collect()]
-    return stored.where(F.col("year").isin(years))
+def years_of(rows: DataFrame) -> list[str]:
+    """The business years of some rows. A year has four digits, which bounds this list."""
+    return [row.year for row in rows.select("year").dropna().distinct().collect()]
 
 
 def has_text_amounts(items: DataFrame) -> bool:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,22 +21,17 @@ _CHUNK_BITS = 13
 
 
 def name_on_disk(source_file: Column) -> Column:
-    """The path with those characters percent-encoded that would keep Spark from reading it.
+    """The path as it is, but for parts that no file can have as its name: empty, ``.``, ``..``.
 
-    Spark skips names that start with ``_`` or ``.`` or end in ``._COPYING_``, and cannot open names
-    with a colon. Encoding the dot also keeps a path with ``..`` inside the archive.
+    Those get a ``~``, which also keeps the path inside the archive. So that no two paths become
+    one, a part that already looks like that gets one more.
     """
-    name = F.regexp_replace(source_file, "%(?=25|2E|3A|5F)", "%25")
-    name = F.regexp_replace(name, r"(?<![^/])\.|\.(?=_COPYING_)", "%2E")
-    name = F.regexp_replace(name, r"(?<![^/])_", "%5F")
-    return F.regexp_replace(name, ":", "%3A")
+    return F.regexp_replace(source_file, r"(?<![^/])(\.{0,2}~*)(?![^/])", "$1~")
 
 
 def name_in_archive(path: Column) -> Column:
     """The inverse of :func:`name_on_disk`."""
-    for code, char in {"%2E": ".", "%5F": "_", "%3A": ":", "%25": "%"}.items():
-        path = F.replace(path, F.lit(code), F.lit(char))
-    return path
+    return F.regexp_replace(path, r"(?<![^/])(\.{0,2}~*)~(?![^/])", "$1")
 
 
 def unpack_archive(lines: DataFrame, root: str) -> None:
@@ -51,7 +47,7 @@ def unpack_archive(lines: DataFrame, root: str) -> None:
         placed = _chunks(lines).join(_chunk_offsets(lines), ["source_file", "chunk"])
         placed.foreachPartition(partial(_write_at_offsets, folder.bare))
     else:
-        stream_archive_to(lines, str(folder))
+        stream_archive_to(lines, folder.arrow_uri)
 
 
 def stream_archive_to(lines: DataFrame, uri: str) -> None:
@@ -92,9 +88,7 @@ def _write_at_offsets(root: str, chunks: Iterator[Row]) -> None:
 
 
 def _write_streams(uri: str, chunks: Iterator[Row]) -> None:
-    from pyarrow.fs import FileSystem
-
-    system, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    system, root = FileSystem.from_uri(uri)
     for name, parts in groupby(chunks, key=lambda chunk: chunk.path):
         path = f"{root}/{name}"
         system.create_dir(os.path.dirname(path))

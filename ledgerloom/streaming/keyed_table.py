@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.keys import last_per_key
-from ledgerloom.sources.store import Snapshot, TableStore
+from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming.runner import start_writing
 
+PART = "part"
+
 _WRITTEN_IN = "written_in"
 
 
@@ -20,7 +22,8 @@ class KeyedTable:
 
     Ties, which is all rows if there is no ``order``, go to the row written last. An upsert only
     appends, so it costs as much as the batch however large the table is. Readers pick the current
-    rows, and after ``max_writes`` upserts the superseded ones are compacted away.
+    rows. ``part`` is an expression over the key by which a large table is partitioned. A partition
+    is compacted, on its own, once ``max_writes`` upserts have touched it.
     """
 
     store: TableStore
@@ -28,10 +31,11 @@ class KeyedTable:
     key: Sequence[str]
     order: Sequence[str] = ()
     max_writes: int = 32
+    part: Column | None = None
 
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start upserting a stream of rows. The table can be read from this moment on."""
-        self.store.create_if_absent(self.name, _stamped(changes, 0).schema)
+        self.store.create_if_absent(self.name, self._stamped(changes, 0).schema, self._partition_by)
         return start_writing(changes, self.store, self.name, self.upsert, every)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -39,18 +43,26 @@ class KeyedTable:
         change = self.store.begin()
         if self.order:
             rows = last_per_key(rows, self.key, self.order)
-        change.append(self.name, _stamped(rows, change.version + 1))
-        if len(change.folders(self.name)) > self.max_writes:
-            change.replace(self.name, self._current(change))
+        change.append(self.name, self._stamped(rows, change.version + 1), self._partition_by)
+        change.consolidate(self.name, self.max_writes, self._current)
         change.commit()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self.store.snapshot()).drop(_WRITTEN_IN)
+        return self._current(self.store.snapshot()[self.name]).drop(_WRITTEN_IN, PART)
+
+    @property
+    def _partition_by(self) -> str | None:
+        return None if self.part is None else PART
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, [*self.order, _WRITTEN_IN])
 
-    def _current(self, tables: Snapshot) -> DataFrame:
-        return last_per_key(tables[self.name], self.key, [*self.order, _WRITTEN_IN])
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        rows = rows.withColumn(_WRITTEN_IN, F.lit(version).cast("bigint"))
+        return rows if self.part is None else in_parts(rows, self.part)
 
 
-def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn(_WRITTEN_IN, F.lit(version).cast("bigint"))
+def in_parts(rows: DataFrame, part: Column) -> DataFrame:
+    """Add the column ``PART``, and gather each part in few tasks, so that it gets few files."""
+    return rows.withColumn(PART, part).hint("rebalance", PART)

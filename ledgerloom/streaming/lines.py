@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,14 +12,22 @@ from ledgerloom.jobs import job
 from ledgerloom.operators.keys import join_on
 from ledgerloom.schemas import ARRIVAL_ORDER, STATEMENT
 from ledgerloom.sources.parquet import materialize
-from ledgerloom.sources.store import TableStore, new_store
-from ledgerloom.sources.tables import in_years_of, read_filing_rows
-from ledgerloom.streaming.keyed_table import KeyedTable
+from ledgerloom.sources.store import Snapshot, TableStore, new_store
+from ledgerloom.sources.tables import read_filing_rows
+from ledgerloom.streaming.keyed_table import PART, KeyedTable, in_parts
 from ledgerloom.streaming.runner import replay, start_writing
 
 DISTINCT_LINES = "distinct_lines"
 LINE = (*STATEMENT, "currency", "account_code", "account_name", "amount")
 
+PARTS_PER_YEAR = 8
+
+
+def statement_part() -> Column:
+    """The partition of a line. A file has one year and report kind, so it touches very few."""
+    bucket = F.pmod(F.xxhash64("statement_type", "report_kind"), F.lit(PARTS_PER_YEAR))
+    return F.concat_ws("-", "year", bucket)
+
 
 def coded_amounts(raw: DataFrame) -> DataFrame:
     """The accepted rows that have an account code, with their statement and their arrival."""
@@ -29,29 +37,42 @@ def coded_amounts(raw: DataFrame) -> DataFrame:
 
 def latest_amounts(store: TableStore) -> KeyedTable:
     """The table of :func:`coded_amounts` in which the row received last wins, however late."""
-    return KeyedTable(store, "latest_amounts", [*STATEMENT, "account_code"], ARRIVAL_ORDER)
+    key = [*STATEMENT, "account_code"]
+    return KeyedTable(store, "latest_amounts", key, ARRIVAL_ORDER, part=statement_part())
 
 
 def append_new_lines(store: TableStore, lines: DataFrame) -> None:
     """Append those lines that are not stored yet, once each. A repeated batch adds nothing.
 
-    Only the batch's years are read. Their lines are first cut down to those that occur in the
-    batch, so that they need no shuffle while batches are small enough for Spark to broadcast.
+    The stored lines are first cut down to those that occur in the batch, so that they need no
+    shuffle while batches are small enough for Spark to broadcast.
     """
     change = store.begin()
     fresh = lines.distinct()
     if change.folders(DISTINCT_LINES):
         fresh = materialize(fresh)
-        seen = join_on(in_years_of(change[DISTINCT_LINES], fresh), fresh, LINE, "left_semi")
+        seen = join_on(lines_like(change, fresh), fresh, LINE, "left_semi")
         fresh = join_on(fresh, seen, LINE, "left_anti")
-    change.append(DISTINCT_LINES, fresh)
+    change.append(DISTINCT_LINES, in_parts(fresh, statement_part()))
     change.commit()
 
 
+def lines_like(stored: Snapshot, batch: DataFrame) -> DataFrame:
+    """The stored lines that could equal one of a batch, by partition, closing date and type."""
+    narrowing = ("period_end", "statement_type")
+    ranges = (F.struct(F.min(name), F.max(name)) for name in narrowing)
+    # A year has four digits, which bounds the list of parts.
+    parts, *ranges = batch.agg(F.collect_set(statement_part()), *ranges).first()
+    lines = stored.partitions(DISTINCT_LINES, parts)
+    for name, (lowest, highest) in zip(narrowing, ranges):
+        lines = lines.where(F.isnull(name) | F.col(name).between(lowest, highest))
+    return lines
+
+
 def pass_lines_once(raw: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Start appending each distinct line of a stream of filing rows to ``distinct_lines``."""
     lines = accepted_rows(raw).select(*LINE)
-    store.create_if_absent(DISTINCT_LINES, lines.schema, partition_by="year")
+    store.create_if_absent(DISTINCT_LINES, in_parts(lines, statement_part()).schema, PART)
     return start_writing(lines, store, DISTINCT_LINES, partial(append_new_lines, store), every)
 
 
@@ -74,4 +95,4 @@ def stream_distinct_lines(
     store = new_store(spark, target)
     for stream in replay(read_filing_rows(spark, data_dir)):
         pass_lines_once(stream, store).awaitTermination()
-    return store.snapshot()[DISTINCT_LINES]
+    return store.snapshot()[DISTINCT_LINES].drop(PART)

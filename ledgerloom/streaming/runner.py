@@ -2,15 +2,19 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources.parquet import scratch_path, short_lived_scratch
 from ledgerloom.sources.paths import SharedPath, literal_path
 from ledgerloom.sources.store import TableStore
 
 DELIVERIES = 3
+MAX_BATCH_BYTES = 64 << 30
+
+_FOREVER = "1000000d"
 
 
 def start_writing(
@@ -41,6 +45,18 @@ def start_writing(
     )
 
 
+def arriving_rows(
+    spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The stream of the Parquet files that appear under a folder, in batches of bounded size.
+
+    Moving or copying a file often keeps its date, so no file is ever too old to be read.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = reader.options(maxFileAge=_FOREVER, maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(literal_path(inbox))
+
+
 def delivery_of(file: str, deliveries: int) -> Column:
     """Which delivery brings a file. The order has nothing to do with dates or load order."""
     return F.pmod(F.xxhash64(file), F.lit(deliveries))
@@ -56,8 +72,7 @@ def replay(raw: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     parts = raw.withColumn("delivery", delivery_of("file_seq", deliveries))
     parts.write.partitionBy("delivery").parquet(str(staged))
     inbox.make_folder()
-    reader = spark.readStream.schema(raw.schema).option("recursiveFileLookup", True)
-    stream = reader.parquet(literal_path(inbox))
+    stream = arriving_rows(spark, str(inbox), raw.schema)
     for number in range(deliveries):
         part = staged / f"delivery={number}"
         if part.exists():

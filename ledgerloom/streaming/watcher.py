@@ -1,57 +1,52 @@
 """Loading filing files into the warehouse as they arrive."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.jobs import job
-from ledgerloom.plans.loader import load_rows
-from ledgerloom.plans.warehouse import create_tables
+from ledgerloom.plans.loader import load_files
+from ledgerloom.plans.warehouse import create_tables, not_yet_loaded
 from ledgerloom.reports.contents import report_totals
-from ledgerloom.schemas import INPUT_TABLES
-from ledgerloom.sources import records
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.parquet import materialize, scratch_path
-from ledgerloom.sources.paths import SharedPath, literal_path
+from ledgerloom.sources.paths import SharedPath
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import open_tables
 from ledgerloom.sources.unpack import unpack_archive
+from ledgerloom.streaming.listings import ArchiveListings
 from ledgerloom.streaming.runner import delivery_of, start_writing
 
+MAX_FILES_PER_LOAD = 10_000
+
 
-def watch_archive(archive: Archive, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Start loading the files that appear in an archive's statement folders.
+def watch_archive(
+    archive: Archive,
+    store: TableStore,
+    every: str | None = None,
+    max_files: int = MAX_FILES_PER_LOAD,
+) -> StreamingQuery:
+    """Start loading the files that appear in an archive's statement folders, however old they are.
 
-    A file must appear whole: write it under a name that starts with a dot, then rename it. If a
-    batch is replayed after a failure, the load log keeps its files from being stored twice.
+    A file must appear whole: write it under a name that does not end in ``.txt``, then rename it. A
+    backlog is committed in loads of ``max_files``. If a batch is replayed after a failure, the load
+    log keeps its files from being stored twice.
     """
-    spark, is_large = archive.spark, records.is_larger_than(archive.whole_file_bytes)
-    # A pattern rather than a list of paths, so that folders which appear later are watched too.
-    folders = ",".join(literal_path(name).replace(",", r"\,") for name in archive.folders)
-    pattern = f"{literal_path(archive.root)}/{{{folders}}}"
-    arrivals = records.scan_whole_files(spark.readStream, pattern, ~is_large).unionByName(
-        records.scan_split_files(spark.readStream, pattern, is_large), allowMissingColumns=True
-    )
-    create_tables(store)
-    return start_writing(
-        arrivals.withColumn("received_at", F.localtimestamp()),
-        store,
-        "archive",
-        lambda batch: load_rows(store, _filing_rows(archive, batch)),
-        every,
-    )
 
+    def load(listing: DataFrame) -> None:
+        new = not_yet_loaded(archive.selected(listing), store.snapshot())
+        files = materialize(archive.in_load_order(materialize(new)))
+        for first in range(1, files.count() + 1, max_files):
+            part = files.where(F.col("file_seq").between(first, first + max_files - 1))
+            load_files(store, archive, files=part)
 
-def _filing_rows(archive: Archive, batch: DataFrame) -> DataFrame:
-    """Numbered filing rows from one batch of small files' records and large files' lines."""
-    scanned = materialize(records.in_scan_order(batch))
-    is_line = F.col("split").isNotNull()
-    rows = records.records_of_whole_files(scanned.where(~is_line))
-    lines = scanned.where(is_line).select("file_path", "split", "place", "line")
-    if not lines.isEmpty():
-        rows = rows.unionByName(records.records_of_split_files(lines))
-    files = archive.in_load_order(scanned.select("file_path", "received_at").distinct())
-    return materialize(rows.join(files, "file_path").select(*INPUT_TABLES["filing_rows"].names))
+    archive.spark.dataSource.register(ArchiveListings)
+    reader = archive.spark.readStream.format(ArchiveListings.name())
+    listings = reader.options(root=archive.uri, folders=json.dumps(archive.folders)).load()
+    create_tables(store)
+    return start_writing(listings, store, "archive-listings", load, every)
 
 
 @job
@@ -65,5 +60,5 @@ def stream_load_archive(
     store = TableStore(spark, target)
     for number in range(deliveries):
         unpack_archive(lines.where(delivery_of("source_file", deliveries) == number), str(watched))
-        watch_archive(Archive(spark, str(watched)), store).awaitTermination()
+        watch_archive(Archive(spark, str(watched), unpacked=True), store).awaitTermination()
     return report_totals(store.snapshot()).drop("report_id")

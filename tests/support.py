@@ -4,8 +4,9 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -42,6 +43,8 @@ USUAL_ROW = {
 
 def sample_dir(size: str) -> str:
     """The folder with the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
@@ -101,6 +104,13 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_nulls_first)
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

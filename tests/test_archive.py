@@ -1,18 +1,22 @@
 import csv
 import io
-import os
 import random
 from pathlib import Path
 
 import pytest
 
+from ledgerloom.feed.prior_periods import prior_period_amounts
+from ledgerloom.plans.loader import LoadRefused, load_files
+from ledgerloom.plans.warehouse import LOAD_LOG, REJECTS
+from ledgerloom.quality.files import bad_line_report, check_archive_folder, header_layouts
 from ledgerloom.schemas import CELLS
-from ledgerloom.sources.archive import Archive
+from ledgerloom.sources.archive import Archive, discover_filing_files
+from ledgerloom.sources.records import CHUNK_BYTES
 from ledgerloom.sources.unpack import stream_archive_to, unpack_archive
-from tests.support import HEADER, configured, frame, packed, record, rows_of, write_files
+from tests.support import HEADER, frame, packed, plan_of, record, rows_of, write_files, write_tables
 
-# With these, every file counts as large and is cut into splits of a few lines.
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+# Whole files, chunks of a few lines, and chunks far shorter than a line.
+in_chunks_of_any_size = pytest.mark.parametrize("chunk_bytes", [CHUNK_BYTES, 700, 23])
 
 
 def _corrupt_looking_file(rng: random.Random) -> str:
@@ -36,20 +40,35 @@ def _parsed_by_python(content: str) -> list[tuple]:
     return [(n, *(cell or None for cell in fields)) for n, fields in enumerate(filled, start=1)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
-def test_both_ways_of_reading_agree_with_a_csv_parser(spark, tmp_path, whole_file_bytes):
+@in_chunks_of_any_size
+def test_records_agree_with_a_csv_parser(spark, tmp_path, chunk_bytes):
     files = {f"재무상태표/2024_{n}.txt": _corrupt_looking_file(random.Random(n)) for n in range(3)}
-    archive = Archive(spark, write_files(tmp_path, files), whole_file_bytes=whole_file_bytes)
-    with configured(spark, TINY_SPLITS):
-        found = rows_of(archive.read(), "source_file", "row_no", *CELLS)
+    archive = Archive(spark, write_files(tmp_path, files), chunk_bytes=chunk_bytes)
+    found = rows_of(archive.read(), "source_file", "row_no", *CELLS)
     assert found == [(name, *row) for name in files for row in _parsed_by_python(files[name])]
+    assert rows_of(archive.reader().lines()) == [
+        (name, *line) for name in files for line in enumerate(files[name].split("\n")[:-1], 1)
+    ]
 
 
-def test_an_unclosed_quote_does_not_swallow_a_large_file(spark, tmp_path):
-    records = [record(), record(account_name='"never closed'), *[record(amount="7")] * 50]
-    root = write_files(tmp_path, {"재무상태표/2024.txt": records})
-    with configured(spark, TINY_SPLITS):
-        assert Archive(spark, root, whole_file_bytes=0).read().where("amount = '7'").count() == 50
+@in_chunks_of_any_size
+def test_an_unclosed_quote_costs_one_record_and_is_reported(spark, store, tmp_path, chunk_bytes):
+    names = ['"two\nlines"', '"never closed', "x", '""', "y"]
+    records = [record(account_name=name, amount=str(n)) for n, name in enumerate(names, start=1)]
+    root = write_files(tmp_path / "archive", {"재무상태표/2024.txt": records})
+    archive = Archive(spark, root, chunk_bytes=chunk_bytes)
+    with pytest.raises(LoadRefused):
+        load_files(store, archive, strict=True)
+    stored = load_files(store, archive)
+    assert rows_of(stored["report_item"], "row_no", "amount") == [(1, 1), (3, 3), (4, 4), (5, 5)]
+    assert rows_of(stored[REJECTS], "row_no", "reasons") == [(2, "unclosed_quote")]
+    assert rows_of(stored[LOAD_LOG], "records", "rejected") == [(5, 1)]
+
+
+def test_records_are_numbered_without_a_shuffle(spark, tmp_path):
+    root = write_files(tmp_path, {"재무상태표/2024.txt": [record()]})
+    above_the_reader = plan_of(Archive(spark, root).read()).partition("MapInArrow")[0]
+    assert "Exchange" not in above_the_reader
 
 
 def test_files_load_by_folder_and_then_by_path(spark, tmp_path):
@@ -60,15 +79,16 @@ def test_files_load_by_folder_and_then_by_path(spark, tmp_path):
     assert rows_of(rows, "file_seq", "source_file") == list(enumerate(in_order, start=1))
 
 
-@pytest.mark.parametrize("max_named_files", [10, 0], ids=["by name", "by age"])
-def test_skipped_files_are_not_even_opened(spark, tmp_path, monkeypatch, max_named_files):
-    monkeypatch.setattr("ledgerloom.sources.archive.MAX_NAMED_FILES", max_named_files)
+def test_loaded_files_are_not_even_opened(spark, store, tmp_path):
     old, new = "재무상태표/2020.txt", "재무상태표/2021 [a]+%.txt"
-    # The old file has more columns than the parser takes, so opening it would fail the read.
-    root = write_files(tmp_path, {old: ["x\t" * 200_000], new: [record()]})
-    os.utime(tmp_path / old, (0, 0))
-    rows = Archive(spark, root).read(skip=spark.createDataFrame([(old,)], ["source_file"]))
-    assert rows_of(rows, "file_seq", "source_file") == [(2, new)]
+    root = write_files(tmp_path / "archive", {old: [record()]})
+    load_files(store, Archive(spark, root))
+    archive = Archive(spark, write_files(Path(root), {new: [record()]}))
+    assert archive.files.count() == 2
+    # The old file is listed but gone, so opening it would fail the load.
+    Path(root, old).unlink()
+    stored = load_files(store, archive)
+    assert rows_of(stored["report_item"], "file_seq", "source_file") == [(1, old), (2, new)]
 
 
 def test_absent_folders_are_empty_but_an_absent_root_is_an_error(spark, tmp_path):
@@ -95,16 +115,60 @@ def test_unpacking_restores_every_byte_also_when_repeated(spark, tmp_path, write
 
 
 def test_unpacking_stays_inside_the_root_and_keeps_names(spark, tmp_path):
-    names = ["../escape.txt", "_hidden/.x.txt", "a:b.txt", "c%5F%25.txt"]
+    possible = ["_hidden/.x.txt", "a:b.txt", "c%5F%25.txt"]
+    names = ["../escape.txt", "..~/escape.txt", "/./x//y", *possible]
     root = tmp_path / "root"
     unpack_archive(_packed(spark, dict.fromkeys(names, ["x"])), str(root))
     assert list(tmp_path.iterdir()) == [root]
-    assert rows_of(Archive(spark, str(root)).inventory(), "source_file") == [(n,) for n in names]
+    assert all((root / name).exists() for name in possible)
+    listed = Archive(spark, str(root), unpacked=True).inventory()
+    assert rows_of(listed, "source_file") == [(n,) for n in names]
 
 
 def test_files_with_any_characters_in_their_names_are_read(spark, tmp_path):
-    marks = [*"#?*;'\"\\{}=&%~^`|\t\n\u3000", "\u1112\u1161", "%20", "%zz", "._COPYING_", " "]
-    names = sorted(f"재무상태표/{mark}x{mark}/2024{mark}.txt" for mark in marks)
-    unpack_archive(_packed(spark, dict.fromkeys(names, [HEADER, record()])), str(tmp_path))
-    rows = Archive(spark, str(tmp_path)).read()
+    marks = [*"_.:#?*;'\"\\{}=&%~^`|\t\n\u3000", "\u1112\u1161"]
+    marks += ["%20", "%25", "%zz", "._COPYING_", " "]
+    names = sorted(f"재무상태표/{mark}x{mark}/{mark}2024{mark}.txt" for mark in marks)
+    rows = Archive(spark, write_files(tmp_path, dict.fromkeys(names, [record()]))).read()
     assert rows_of(rows, "file_seq", "source_file") == list(enumerate(names, start=1))
+
+
+FLAWED_FILES = {
+    "재무상태표/_old/2024_fine.txt": ["\ufeff" + HEADER + "\r", record()],
+    "재무상태표/2024_wide.txt": [HEADER + "\t전기\t N/A\tN/A", record() + '\t"1,5"\t(2)\t3\t4'],
+    "재무상태표/.hidden%25.txt": ["other\tnames", record(amount='"open')],
+    "손익계산서/2024_blank.txt": [HEADER, " \t"],
+    "notes.md": ["a", "b"],
+}
+
+
+@pytest.mark.parametrize("job", [bad_line_report, header_layouts, discover_filing_files])
+def test_file_checks_agree_for_a_folder_and_its_packed_form(spark, tmp_path, job):
+    lines = [
+        {"source_file": name, "line_no": number, "line_text": text}
+        for name, texts in FLAWED_FILES.items()
+        for number, text in enumerate(texts, start=1)
+    ]
+    from_packed = rows_of(job(spark, write_tables(tmp_path / "packed", archive_lines=lines)))
+    contents = {name: "\n".join([*texts, ""]) for name, texts in FLAWED_FILES.items()}
+    assert rows_of(job(spark, write_files(tmp_path / "real", contents))) == from_packed != []
+
+
+def test_a_real_folder_is_checked_and_its_further_columns_are_read(spark, tmp_path):
+    contents = {name: "\n".join(texts) for name, texts in FLAWED_FILES.items()}
+    root = write_files(tmp_path, contents | {"현금흐름표/2024_void.txt": ""})
+    before = _contents(tmp_path)
+    assert rows_of(check_archive_folder(spark, root)) == [
+        ("notes.md", 2, None, "not_selected"),
+        ("손익계산서/2024_blank.txt", 2, 0, "no_data"),
+        ("재무상태표/.hidden%25.txt", 2, 1, "no_year,odd_header,wide_lines,unclosed_quote"),
+        ("재무상태표/2024_wide.txt", 2, 1, "wide_lines"),
+        ("재무상태표/_old/2024_fine.txt", 2, 0, None),
+        ("현금흐름표/2024_void.txt", 0, 0, "odd_header,no_data"),
+    ]
+    further = prior_period_amounts(spark, root)
+    assert rows_of(further, "field_no", "heading", "current_amount", "amount", "amount_raw") == [
+        (14, "전기", 1000, 15, None),
+        (15, "N/A", 1000, None, "(2)"),
+    ]
+    assert _contents(tmp_path) == before

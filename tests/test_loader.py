@@ -1,5 +1,6 @@
 """A small archive whose outcome was worked out by hand, and what must hold for any load."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.figures import key_figures
-from ledgerloom.feed.cleaning import accepted_heads, accepted_rows
+from ledgerloom.feed.cleaning import accepted_heads, accepted_rows, clean_rows
+from ledgerloom.functions.text import WHITE_SPACE
 from ledgerloom.operators import numbering
 from ledgerloom.plans.loader import LoadRefused, load_files, load_rows
 from ledgerloom.plans.normalize import Batch, new_stock_codes
@@ -16,9 +18,11 @@ from ledgerloom.plans.warehouse import LOAD_LOG, REJECTS, create_tables, import_
 from ledgerloom.quality.constraints import dangling_references, rule_violations
 from ledgerloom.reports.amounts import missing_amounts
 from ledgerloom.reports.companies import sector_listing
-from ledgerloom.reports.statements import statement_history
-from ledgerloom.schemas import WAREHOUSE_TABLES
+from ledgerloom.reports.statements import items_by_account, statement_history
+from ledgerloom.schemas import CELLS, WAREHOUSE_TABLES
 from ledgerloom.sources.archive import Archive
+from ledgerloom.sources.parquet import application_folder
+from ledgerloom.sources.paths import literal_path
 from ledgerloom.sources.store import Change, TableStore
 from ledgerloom.sources.tables import read_filing_rows
 from tests.support import HEADER, configured, raw_frame, record, rows_of, write_files
@@ -114,10 +118,10 @@ def test_every_selected_file_is_logged(loaded):
 @pytest.mark.parametrize(
     ("company", "amounts"),
     [
-        ("가람전자", [1000, -400, None, 600]),
-        ("Alpha", [50]),
+        ("가람전자", ["1000", "-400", None, "600"]),
+        ("Alpha", ["50"]),
         ("Alpha Holdings", []),
-        ("Beta", [70, 70, 40, 40]),
+        ("Beta", ["70", "70", "40", "40"]),
     ],
 )
 def test_history_shows_each_line_once_per_ticker(loaded, company, amounts):
@@ -231,3 +235,49 @@ def test_existing_tables_are_never_recreated_or_imported_over(store, loaded):
     with pytest.raises(FileExistsError):
         import_tables(store, loaded, ["market"])
     assert store.snapshot()["market"].count() == 2
+
+
+def test_any_pair_of_white_space_characters_is_a_blank_in_every_cell(spark, store):
+    blanks = list(map("".join, product(WHITE_SPACE, repeat=2)))
+    raw = raw_frame(spark, *({cell: blank} for cell in CELLS for blank in blanks))
+    nulls = clean_rows(raw).agg(*(F.count_if(F.isnull(cell)) for cell in CELLS)).first()
+    assert set(nulls) == {len(blanks)}
+
+    stored = load_rows(store, raw)
+    accepted = clean_rows(raw).where("is_accepted").count()
+    assert (accepted, stored[REJECTS].count()) == (7 * len(blanks), 6 * len(blanks))
+    assert rows_of(stored["report_item"], "id") == [(n,) for n in range(1, accepted + 1)]
+
+
+def test_unreadable_amounts_stay_visible_in_the_reports(spark, store):
+    filed = {"(12)": "(12)", "1,200.50": "1200.5", "1e2147483647": "1e2147483647", "-0.0": "0"}
+    stored = load_rows(store, raw_frame(spark, *({"amount": text} for text in filed)))
+    for shown in (statement_history(stored), items_by_account(stored, "std%").orderBy("item_id")):
+        assert [row.amount for row in shown.collect()] == list(filed.values())
+
+
+def test_a_file_keeps_its_number_when_an_earlier_name_arrives(spark, store, tmp_path):
+    for name in ("2021_b", "2021_a"):
+        root = write_files(tmp_path / "archive", {f"재무상태표/{name}.txt": [record()]})
+        stored = load_files(store, Archive(spark, root))
+    numbers = [(1, "재무상태표/2021_b.txt"), (2, "재무상태표/2021_a.txt")]
+    assert rows_of(stored["report_item"], "file_seq", "source_file") == numbers
+    assert rows_of(stored[LOAD_LOG], "file_seq", "source_file") == numbers
+
+
+def test_a_load_reads_no_stored_item_and_only_the_reports_of_its_years(spark, store):
+    years = [{"source_file": f"{year}.txt", "file_seq": year} for year in (2020, 2021)]
+    stored = load_rows(store, raw_frame(spark, *years))
+    # Corrupted on purpose, so that reading any of these files would fail the next load.
+    for folder in [*stored.folders("report_item"), stored.folders("report")[0]]:
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            file.write_bytes(b"not Parquet")
+    raw = raw_frame(spark, {}, {"corp_name": "Beta"})
+    added = load_rows(store, raw).folders("report_item")[-1]
+    assert rows_of(spark.read.parquet(literal_path(added)), "id", "report") == [(3, 2), (4, 3)]
+
+
+def test_a_load_frees_its_scratch_space(spark, store):
+    before = set(map(str, application_folder(spark).children()))
+    load_rows(store, raw_frame(spark, {}))
+    assert set(map(str, application_folder(spark).children())) == before

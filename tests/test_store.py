@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.parquet import materialize, scratch_path, short_lived_scratch, write_parquet
 from ledgerloom.sources.paths import SharedPath
+from ledgerloom.sources.store import LostManifest
 from tests.support import rows_of
 
 
@@ -73,6 +74,29 @@ def test_the_latest_of_many_versions_is_found(store):
         assert store.begin().commit().version == store.snapshot().version == version
 
 
+def test_old_manifests_can_be_pruned_but_losing_all_is_an_error(spark, store):
+    for _ in range(2):
+        change = store.begin()
+        change.append("numbers", spark.range(1))
+        change.commit()
+    *older, latest = sorted(Path(store.root.bare).glob("_manifests/*.json"))
+    for manifest in older:
+        manifest.unlink()
+    assert (store.snapshot()["numbers"].count(), store.unused_folders()) == (2, [])
+    latest.unlink()
+    with pytest.raises(LostManifest):
+        store.unused_folders()
+
+
+def test_the_highest_id_follows_appends_and_replacements(spark, store):
+    change = store.begin()
+    assert change.highest_id("numbers") == 0
+    writes = [(change.append, 9, 8), (change.append, 3, 8), (change.replace, 5, 4)]
+    for write, end, highest in writes:
+        write("numbers", spark.range(end))
+        assert change.highest_id("numbers") == highest
+
+
 def test_unused_folders_are_the_replaced_and_the_abandoned(spark, store):
     change = store.begin()
     change.append("lines", _years(spark, ("2020", 1), ("2021", 2)), "year")
@@ -102,8 +126,7 @@ def test_a_plain_table_is_never_overwritten(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     scratch = Path(SharedPath(spark, scratch_path(spark)).bare).parent
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert scratch.parent == Path(SharedPath(spark, shared).bare)
+    assert scratch.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(scratch.name in file for file in materialize(spark.range(3)).inputFiles())
 
 

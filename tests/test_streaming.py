@@ -1,11 +1,14 @@
 """What the streams have stored between deliveries, and after a batch is replayed."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from ledgerloom.plans.warehouse import REJECTS
+from ledgerloom.feed.cleaning import accepted_rows
+from ledgerloom.plans.warehouse import LOAD_LOG, REJECTS
 from ledgerloom.schemas import INPUT_TABLES
 from ledgerloom.sources.archive import Archive
 from ledgerloom.sources.store import Change
@@ -15,9 +18,10 @@ from ledgerloom.streaming.lines import (
     DISTINCT_LINES,
     coded_amounts,
     latest_amounts,
+    lines_like,
     pass_lines_once,
 )
-from ledgerloom.streaming.runner import start_writing
+from ledgerloom.streaming.runner import arriving_rows, start_writing
 from ledgerloom.streaming.watcher import watch_archive
 from tests.support import raw_frame, record, rows_of, write_files
 
@@ -29,7 +33,7 @@ def deliver(spark, tmp_path):
 
     def add(*changes: dict):
         raw_frame(spark, *changes).coalesce(1).write.mode("append").parquet(inbox)
-        return spark.readStream.schema(INPUT_TABLES["filing_rows"]).parquet(inbox)
+        return arriving_rows(spark, inbox, INPUT_TABLES["filing_rows"])
 
     return add
 
@@ -113,7 +117,7 @@ def test_watched_files_are_stored_once(spark, store, tmp_path, crash_and_restart
     root = tmp_path / "in [coming]"
 
     def start():
-        return watch_archive(Archive(spark, str(root), whole_file_bytes=600), store)
+        return watch_archive(Archive(spark, str(root), chunk_bytes=600), store)
 
     write_files(root, {"재무상태표/2021_a.txt": [record(amount="1")], "주석/2021.txt": [record()]})
     start().awaitTermination()
@@ -127,6 +131,43 @@ def test_watched_files_are_stored_once(spark, store, tmp_path, crash_and_restart
     assert rows_of(stored[REJECTS], "row_no", "reasons") == [(11, "market")]
 
 
+def test_the_watcher_loads_old_and_hidden_files_in_bounded_loads(spark, store, tmp_path):
+    root = tmp_path / "archive"
+    write_files(root, {"재무상태표/2021.txt": []})
+    watch_archive(Archive(spark, str(root)), store).awaitTermination()
+    names = ["재무상태표/2019.txt", "재무상태표/_old/2021_x.txt"]
+    write_files(root, dict.fromkeys(names, [record()]))
+    os.utime(root / names[0], (0, 0))
+    watch_archive(Archive(spark, str(root)), store, max_files=1).awaitTermination()
+    assert rows_of(store.snapshot()["report_item"], "source_file") == [(name,) for name in names]
+    assert len(set(rows_of(store.snapshot()[LOAD_LOG], "load_id"))) == 3
+
+
+def test_a_delivered_file_is_never_too_old(store, deliver, tmp_path):
+    pass_lines_once(deliver({}), store).awaitTermination()
+    earlier = set(tmp_path.glob("inbox/*"))
+    stream = deliver({"amount": "2"})
+    for file in set(tmp_path.glob("inbox/*")) - earlier:
+        os.utime(file, (0, 0))
+    pass_lines_once(stream, store).awaitTermination()
+    assert store.snapshot()[DISTINCT_LINES].count() == 2
+
+
+def test_an_upsert_leaves_the_other_partitions_alone(spark, store):
+    table = KeyedTable(store, "counters", ["id"], max_writes=1, part=F.col("id").cast("string"))
+    table.upsert(spark.range(2).selectExpr("id", "0 AS value"))
+    untouched = store.snapshot().folders("counters")[1]
+    table.upsert(spark.range(1).selectExpr("id", "1 AS value"))
+    assert rows_of(store.snapshot()["counters"], "id", "value") == [(0, 1), (1, 0)]
+    assert untouched in store.snapshot().folders("counters")
+
+
+def test_new_lines_are_only_compared_with_their_period_and_type(spark, store, deliver):
+    others = [{"source_file": "2020.txt"}, {"period_end": "2021-06-30"}, {"statement_type": "x"}]
+    pass_lines_once(deliver({}, *others), store).awaitTermination()
+    assert lines_like(store.snapshot(), accepted_rows(raw_frame(spark, {}))).count() == 1
+
+
 def test_batches_are_written_with_adaptive_execution_to_split_hot_keys(store, deliver):
     settings = []
 
