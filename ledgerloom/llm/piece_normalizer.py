@@ -15,8 +15,8 @@ from ledgerloom.llm.ragged import bytes_of, offsets_of, ranges
 SPACE = ord(" ")
 SPACE_MARK = "▁"
 
-# UTF-8 never uses this byte, so it can close each text of a batch.
-END = 0xFF
+# UTF-8 never uses these bytes. One closes each text of a batch; one stands for what a rule deleted.
+END, _GAP = 0xFF, 0xFE
 
 # Field numbers in a model file, which is a protocol buffer: the normaliser, then those inside it.
 _NORMALIZER = 3
@@ -52,6 +52,9 @@ class AlignedTexts:
         """Whether each byte comes after this one. A text's first byte comes after ``END``."""
         return np.roll(self.content == byte, 1)
 
+    def without(self, dropped: np.ndarray) -> "AlignedTexts":
+        return AlignedTexts(self.content[~dropped], self.origins[~dropped])
+
     def replace(
         self,
         starts: np.ndarray,
@@ -80,15 +83,17 @@ class CharacterMap:
         self._ends_rule = (units >> 8 & 1).astype(bool)
         self._children = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
         self._values = units & 0x7FFFFFFF
-        self._pool = np.frombuffer(compiled, np.uint8, offset=4 + size)
-        self._pool_ends = np.flatnonzero(self._pool == 0)
+        self._pool = np.frombuffer(compiled[4 + size :].replace(b"\0", bytes([_GAP])), np.uint8)
+        self._pool_ends = np.flatnonzero(self._pool == _GAP)
 
     def apply(self, texts: AlignedTexts) -> AlignedTexts:
+        """Rewrite the texts. Each rule that only deletes leaves a gap byte."""
         lengths, values = self._longest_rules(texts.content)
         starts = np.flatnonzero(lengths)
         starts = starts[_reached_from_the_left(starts, starts + lengths[starts])]
         values = values[starts]
-        new_lengths = self._pool_ends[np.searchsorted(self._pool_ends, values)] - values
+        ends = self._pool_ends[np.searchsorted(self._pool_ends, values)]
+        new_lengths = np.maximum(ends - values, 1)
         new = self._pool[ranges(values, new_lengths)]
         return texts.replace(starts, lengths[starts], new, new_lengths)
 
@@ -124,12 +129,16 @@ class Normalizer:
         if self._character_map:
             texts = self._character_map.apply(texts)
         if self._squeeze_spaces:
-            kept = (texts.content != SPACE) | ~(texts.following(SPACE) | texts.following(END))
-            texts = AlignedTexts(texts.content[kept], texts.origins[kept])
+            texts = _squeezed(texts, at_start=True)
         if self._add_prefix:
             firsts = np.flatnonzero(texts.following(END) & (texts.content != END))
             origins = np.insert(texts.origins, firsts, texts.origins[firsts])
             texts = AlignedTexts(np.insert(texts.content, firsts, SPACE), origins)
+        # Gaps stay until here: a text starts at its first character even if that is deleted.
+        if self._character_map:
+            texts = texts.without(texts.content == _GAP)
+            if self._squeeze_spaces:
+                texts = _squeezed(texts, at_start=not self._add_prefix)
         texts = _marks_as_spaces(texts)
         return _without_final_spaces(texts) if self._squeeze_spaces else texts
 
@@ -149,6 +158,11 @@ def _reached_from_the_left(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return applies
 
 
+def _squeezed(texts: AlignedTexts, at_start: bool) -> AlignedTexts:
+    needless = texts.following(SPACE) | (texts.following(END) & at_start)
+    return texts.without((texts.content == SPACE) & needless)
+
+
 def _marks_as_spaces(texts: AlignedTexts) -> AlignedTexts:
     first, *others = mark = SPACE_MARK.encode()
     starts = np.flatnonzero(texts.content == first)

@@ -106,7 +106,7 @@ def write_token_files(
     texts = texts.withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     shared = spark.sparkContext.broadcast(encoder)
-    write = partial(_write_shards, _shard_folder(folder), shared, end_id, layout, shard_ids)
+    write = partial(_write_shards, (folder / "ids").arrow_uri, shared, end_id, layout, shard_ids)
     placed = write_parquet(tasks.map_batches(ordered, write, _DOCUMENTS), folder / "documents")
     shards = placed.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     write_parquet(with_total_before(shards, "start", F.col("size"), ["shard"]), folder / "shards")
@@ -123,16 +123,11 @@ def read_token_files(spark: SparkSession, location: str, packed: bool = False) -
     placed = placed.repartition("shard").join(shards, "shard")
     return tasks.map_batches(
         placed.sortWithinPartitions("shard", "first"),
-        partial(_read_shards, _shard_folder(folder), packed),
+        partial(_read_shards, (folder / "ids").arrow_uri, packed),
         f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}",
     )
 
 
-def _shard_folder(folder: SharedPath) -> str:
-    """The URI by which Arrow, inside a task, reaches the shards."""
-    return (folder / "ids").uri.replace("s3a://", "s3://", 1)
-
-
 def _encode_words(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.ListArray:
     spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
     ids, lengths = [], []
