@@ -60,7 +60,8 @@ def _judged(documents: DataFrame, carried: Column, rules: QualityRules) -> DataF
         documents.select(
             carried.alias("carried"),
             F.struct("lang", "source").alias("cohort"),
-            salt("doc_id", F.octet_length("text")),
+            F.xxhash64("text").alias("content"),
+            salt("doc_id", F.xxhash64("text")),
             text_statistics(F.coalesce("text", F.lit(""))).alias("counts"),
         )
     )

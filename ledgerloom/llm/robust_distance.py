@@ -24,6 +24,10 @@ from ledgerloom.llm.groups import join_salted, salts_in_use
 from ledgerloom.sources.parquet import materialize
 
 SUPPORT = 0.75
+
+# The first step only takes the inner half, so that outliers near a rough start stay outside.
+FIRST_SUPPORT = 0.5
+
 PRIOR_POINTS = 40
 MAX_STEPS = 12
 
@@ -52,20 +56,22 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 def with_robust_distance(rows: DataFrame, least_spreads: Mapping[str, float]) -> DataFrame:
     """Add ``squared_distance``, from the bulk of the row's ``cohort``.
 
-    ``rows`` is read several times. It has a ``cohort`` that is not null, a ``salt``, and the
-    feature columns that ``least_spreads`` names. A row with a null feature takes no part and gets
-    null. Equal points of a cohort count once, so that many copies cannot pull the estimate to
-    themselves.
+    ``rows`` is read several times. It has a ``cohort`` that is not null, a ``salt``, a ``content``
+    hash and the feature columns that ``least_spreads`` names. A row with a null feature takes no
+    part and gets null. Equal rows of a cohort count once, so that many copies cannot pull the
+    estimate to themselves.
     """
     space = _Space(least_spreads)
-    points = rows.dropna(subset=space.features).groupBy("cohort", *space.features)
-    points = materialize(points.agg(F.min("salt").alias("salt")))
+    points = rows.dropna(subset=space.features).groupBy("cohort", "content", *space.features)
+    # The one cohort of all rows is stored, as Spark would turn a join on a constant into a loop.
+    points = points.agg(F.min("salt").alias("salt"), F.lit(0).alias("all_rows"))
+    points = materialize(points.drop("content"))
     # Rounding bounds the number of values that an exact median has to count.
     medians = points.agg(*(F.median(F.round(name, 2)) for name in space.features)).first()
-    if None in medians:
+    if medians[0] is None:
         return rows.withColumn("squared_distance", F.lit(None).cast("double"))
 
-    pooled = points.withColumn("cohort", F.lit(0))
+    pooled = points.withColumn("cohort", F.col("all_rows"))
     overall = space.fit(pooled, _cohorts(pooled), space.moments_of(medians), prior_points=0)
     overall = overall.select(*space.moments).first().asDict()
     estimates = space.fit(points, _cohorts(rows), overall, PRIOR_POINTS)
@@ -113,15 +119,19 @@ class _Space:
             f" AS {name}"
             for name, value in prior.items()
         ]
-        for _ in range(MAX_STEPS):
+        for support in [FIRST_SUPPORT] + [SUPPORT] * MAX_STEPS:
             before = estimates.select("cohort", "salts", F.col("log_det").alias("before"))
-            sums = before.join(self._inner_sums(points, estimates, prior_points), "cohort", "left")
-            estimates = materialize(self._inverted(sums.selectExpr(*before.columns, *blended)))
-            if estimates.agg(F.expr("max(abs(log_det - before))")).first()[0] <= TOLERANCE:
+            inner = self._inner_sums(points, estimates, support, prior_points)
+            moments = before.join(inner, "cohort", "left").selectExpr(*before.columns, *blended)
+            estimates = materialize(self._inverted(moments))
+            moved = estimates.agg(F.expr("max(abs(log_det - before))"))
+            if support == SUPPORT and moved.first()[0] <= TOLERANCE:
                 break
         return estimates
 
-    def _inner_sums(self, points: DataFrame, estimates: DataFrame, prior_points: int) -> DataFrame:
+    def _inner_sums(
+        self, points: DataFrame, estimates: DataFrame, support: float, prior_points: int
+    ) -> DataFrame:
         """Count and sum the closest points that fill, after the imaginary ones, the support."""
         ring = F.expr(f"floor({_RINGS_PER_E_FOLD} * ln(greatest({self.distance}, 1e-3)))")
         rings = join_salted(points, estimates, ["cohort"]).groupBy("cohort", ring.alias("ring"))
@@ -129,7 +139,7 @@ class _Space:
         rings = rings.agg(F.count("*").alias("n"), *sums)
         inside = F.expr(
             f"{prior_points} + sum(n) OVER (PARTITION BY cohort ORDER BY ring) - n"
-            f" < {SUPPORT} * ({prior_points} + sum(n) OVER (PARTITION BY cohort))"
+            f" < {support} * ({prior_points} + sum(n) OVER (PARTITION BY cohort))"
         )
         inner = rings.withColumn("inside", inside).where("inside").groupBy("cohort")
         return inner.agg(*(F.expr(f"sum({name}) AS {name}") for name in ["n", *self.moments]))
