@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.parquet import application_folder
+from ledgerloom.sources.parquet import lasting_path
+from ledgerloom.sources.paths import SharedPath
 
 # Texts are handled in slices of about this size, which bounds the memory of a Python worker.
 SLICE_BYTES = 4 << 20
@@ -28,21 +30,25 @@ Columns = dict[str, object]
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 _SUPPLIED_CONTEXTS: WeakSet = WeakSet()
+_SUPPLYING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library's code to the executors once, so that it need not be installed there."""
-    if spark.sparkContext in _SUPPLIED_CONTEXTS:
-        return
-    package, content = Path(__file__).parents[1], BytesIO()
+    with _SUPPLYING:
+        if spark.sparkContext not in _SUPPLIED_CONTEXTS:
+            target = SharedPath(spark, f"{lasting_path(spark)}.zip")
+            target.publish_bytes(_zipped(Path(__file__).parents[1]))
+            spark.sparkContext.addPyFile(target.uri)
+            _SUPPLIED_CONTEXTS.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
+    content = BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as bundle:
         for module in package.rglob("*.py"):
             bundle.write(module, module.relative_to(package.parent))
-    folder = application_folder(spark)
-    target = folder / f"{folder.name}.zip"
-    target.publish_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri)
-    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
