@@ -1,11 +1,13 @@
 """A quality classifier: logistic regression on hashed word n-grams.
 
 Each word is seen twice: as it is spelled, and as its shape, in which a run of capitals, of other
-letters or of digits is one character. Shapes carry what is learnt over to words never seen.
+letters or of digits is one character, and which tells whether it repeats the word before. Shapes
+carry what is learnt over to words never seen. A text's start is one more token, so brevity shows.
 """
 
 import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,11 +70,14 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 def word_features(texts: pa.Array) -> SparseRows:
     words = Words.of_texts(texts)
     shapes = _shapes(words.distinct).dictionary_encode()
-    views = hashes_of(words.distinct), ~hashes_of(shapes.dictionary)[shapes.indices.to_numpy()]
-    found = (
-        ngram_hashes(view[words.codes], words.offsets, n) for view in views for n in NGRAM_LENGTHS
-    )
-    return SparseRows.of_hashes(found, len(texts))
+    shaped = ~hashes_of(shapes.dictionary)[shapes.indices.to_numpy()][words.codes]
+    filled = np.flatnonzero(np.diff(words.offsets))
+    is_new = opens_run(words.codes)
+    is_new[words.offsets[filled]] = True
+    views = hashes_of(words.distinct)[words.codes], shaped + is_new
+    ngrams = (ngram_hashes(view, words.offsets, n) for view in views for n in NGRAM_LENGTHS)
+    starts = filled, np.zeros(len(filled), np.uint64)
+    return SparseRows.of_hashes(chain([starts], ngrams), len(texts))
 
 
 def _shapes(words: pa.BinaryArray) -> pa.BinaryArray:
