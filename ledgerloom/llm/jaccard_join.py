@@ -27,7 +27,7 @@ from ledgerloom.llm import tasks
 from ledgerloom.llm.groups import SALTS, in_groups_having, join_salted, most_frequent, salt
 from ledgerloom.llm.ragged import as_binary, as_lists, ranges, row_numbers, runs, sort_rows
 from ledgerloom.llm.shingles import KEY_BITS, ShingleSets
-from ledgerloom.llm.signature_tree import connect
+from ledgerloom.llm.signature_tree import connect, similar_sets
 from ledgerloom.operators.components import with_component
 from ledgerloom.sources.parquet import materialize
 
@@ -71,15 +71,8 @@ def similar_groups(documents: DataFrame, rules: JaccardRules = JaccardRules()) -
     same id are one document, which has the links of all its texts. A row without an id links with
     nothing and has no component. Shingles are compared by 64-bit hashes.
     """
-    texts = documents.select("doc_id", tasks.text_or_empty())
-    census = materialize(tasks.map_batches(texts, partial(_take_census, rules), _CENSUS))
-    texts = texts.where(F.col("doc_id").isNotNull())
-    filled = census.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    members = materialize(_neighbourhoods(texts, filled, rules))
-    wanted = texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct()
-    sets = materialize(tasks.map_batches(wanted, partial(_sets, rules), "doc_id long, set binary"))
-
-    links = _links(_overlapping_blocks(members, rules), sets, rules).union(_copies(filled))
+    census, members, sets = _prepared(documents, rules)
+    links = _links(_overlapping_blocks(members, rules), sets, rules).union(_copies(census))
     grouped = with_component(census.select("doc_id", "n_shingles"), "label", "doc_id", links)
     split = members.where(F.col("total_load") > rules.block_shingles)
     if not split.isEmpty():
@@ -89,6 +82,26 @@ def similar_groups(documents: DataFrame, rules: JaccardRules = JaccardRules()) -
     return grouped.toDF("doc_id", "n_shingles", "component_id")
 
 
+def similar_pairs(documents: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
+    """The links themselves: ``doc_id``, a lower ``other_id`` and their ``similarity``.
+
+    Of documents with equal sets, the lowest id stands for all, and each other one is only paired
+    with it. Odd rows count as in ``similar_groups``. Prefer that function for large groups of near
+    copies, whose number of links is quadratic.
+    """
+
+    def pair_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        tokens, ids = _cell_content(batches)
+        found = np.fromiter(similar_sets(tokens, ids, rules.threshold), "i8, i8, f8")
+        lower, higher = np.sort([ids[found["f0"]], ids[found["f1"]]], axis=0)
+        yield {"doc_id": higher, "other_id": lower, "similarity": found["f2"]}
+
+    census, members, sets = _prepared(documents, rules)
+    cells = _unsettled_cells(members.withColumn("label", F.col("doc_id")), rules)
+    pairs = _map_cells(cells, sets, pair_cell, "doc_id long, other_id long, similarity double")
+    return pairs.union(_copies(census).withColumn("similarity", F.lit(1.0))).distinct()
+
+
 def without_near_duplicates(
     documents: DataFrame, rules: JaccardRules = JaccardRules()
 ) -> DataFrame:
@@ -104,17 +117,32 @@ def without_near_duplicates(
     return kept.select("row.*").union(rows.where(F.isnull("doc_id")).select("row.*"))
 
 
+def _prepared(documents: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The census, the members of all neighbourhoods, and those members' sets."""
+    texts = documents.select("doc_id", tasks.text_or_empty())
+    census = materialize(tasks.map_batches(texts, partial(_take_census, rules), _CENSUS))
+    texts = texts.dropna(subset="doc_id")
+    members = materialize(_neighbourhoods(texts, _linkable(census), rules))
+    wanted = texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct()
+    sets = tasks.map_batches(wanted, partial(_sets, rules), "doc_id long, set binary")
+    return census, members, materialize(sets)
+
+
+def _linkable(census: DataFrame) -> DataFrame:
+    return census.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+
+
 def _copies(census: DataFrame) -> DataFrame:
-    """A link from each document to the first one with the same set."""
+    """A link from each copy to the first document with the same set."""
     copied = in_groups_having(
-        census.select("doc_id", "fingerprint"),
+        _linkable(census).select("doc_id", "fingerprint"),
         ["fingerprint"],
         "doc_id",
         F.col("copies") > 1,
         copies=F.count("*"),
         original=F.min("doc_id"),
     )
-    return copied.select("doc_id", "original")
+    return copied.select("doc_id", "original").where("doc_id <> original")
 
 
 def _neighbourhoods(texts: DataFrame, census: DataFrame, rules: JaccardRules) -> DataFrame:
@@ -161,7 +189,8 @@ def _overlapping_blocks(members: DataFrame, rules: JaccardRules) -> DataFrame:
 def _unsettled_cells(members: DataFrame, rules: JaccardRules) -> DataFrame:
     """Cells in which all pairs of a neighbourhood meet, but for those in its main component.
 
-    The first ``open`` of the ``blocks`` hold the other sets; each makes a cell with every block.
+    The first ``open`` of the ``blocks`` hold the other sets; each makes a cell with every other
+    block.
     """
     components = members.groupBy("leader", "label").agg(F.sum("load").alias("load"))
     plans = components.groupBy("leader").agg(
@@ -176,6 +205,7 @@ def _unsettled_cells(members: DataFrame, rules: JaccardRules) -> DataFrame:
     own = F.when(is_settled, F.col("open") + _block_among(F.col("settled"), 2))
     own = own.otherwise(_block_among(F.col("open"), 2))
     partners = F.sequence(F.lit(0), F.when(is_settled, F.col("open")).otherwise(blocks) - 1)
+    partners = F.array_remove(partners, own)
     cells = F.transform(partners, lambda to: F.least(own, to) * blocks + F.greatest(own, to))
     return members.select("leader", "doc_id", "label", cells.alias("cells"))
 
@@ -184,15 +214,25 @@ def _links(members: DataFrame, sets: DataFrame, rules: JaccardRules) -> DataFram
     """Links between the ``label`` values that the signature trees of the ``cells`` connect."""
 
     def connect_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        cell = pa.Table.from_batches(batches)
-        labels = cell["label"].to_numpy()
-        tokens = [np.frombuffer(packed, np.uint64) for packed in cell["set"].to_pylist()]
+        tokens, labels = _cell_content(batches)
         lowest = connect(tokens, labels, rules.threshold)
         yield {"label": labels[lowest < labels], "lowest": lowest[lowest < labels]}
 
+    return _map_cells(members, sets, connect_cell, "label long, lowest long")
+
+
+def _map_cells(
+    members: DataFrame, sets: DataFrame, function: tasks.BatchFunction, schema: str
+) -> DataFrame:
     placed = members.join(sets, "doc_id")
     placed = placed.select("leader", F.explode("cells").alias("cell"), "label", "set")
-    return tasks.map_groups(placed, ["leader", "cell"], connect_cell, "label long, lowest long")
+    return tasks.map_groups(placed, ["leader", "cell"], function, schema)
+
+
+def _cell_content(batches: Iterator[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
+    cell = pa.Table.from_batches(batches)
+    sets = [np.frombuffer(packed, np.uint64) for packed in cell["set"].to_pylist()]
+    return sets, cell["label"].to_numpy()
 
 
 class _CommonKeys:

@@ -7,7 +7,7 @@ already. The second rule lets a block of near copies finish in about one compari
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -46,15 +46,31 @@ def connect(sets: Sequence[np.ndarray], labels: np.ndarray, similarity: Fraction
 
     Sets are arrays of distinct tokens, none empty. Those with equal labels count as connected.
     """
+    labels = labels.copy()
+    for one, other, _ in similar_sets(sets, labels, similarity):
+        low, high = sorted((labels[one], labels[other]))
+        labels[labels == high] = low
+    return labels
+
+
+def similar_sets(
+    sets: Sequence[np.ndarray], labels: np.ndarray, similarity: Fraction
+) -> Iterator[tuple[int, int, float]]:
+    """The places of each two similar sets with different labels, and their similarity.
+
+    The caller may merge labels between two results, which prunes the rest of the traversal.
+    """
     leaves, first_shared = _leaves(sets)
     _, label_numbers, label_sizes = np.unique(labels, return_inverse=True, return_counts=True)
     order = np.lexsort((leaves.smallest, first_shared, label_sizes[label_numbers]))
     levels = [_Nodes(*(part[order] for part in leaves))]
     while len(levels[-1].bitmaps) > 1:
         levels.append(levels[-1].parents())
-    result = np.empty_like(labels)
-    result[order] = _traverse(levels, [sets[place] for place in order], labels[order], similarity)
-    return result
+    for one, other in _traverse(levels, order, labels, similarity):
+        if labels[one] != labels[other]:
+            overlap, sizes = _overlap(sets[one], sets[other]), len(sets[one]) + len(sets[other])
+            if _reaches(overlap, sizes, similarity):
+                yield one, other, overlap / (sizes - overlap)
 
 
 def _leaves(sets: Sequence[np.ndarray]) -> tuple[_Nodes, np.ndarray]:
@@ -77,27 +93,23 @@ def _leaves(sets: Sequence[np.ndarray]) -> tuple[_Nodes, np.ndarray]:
 
 
 def _traverse(
-    levels: list[_Nodes], sets: list[np.ndarray], labels: np.ndarray, similarity: Fraction
-) -> np.ndarray:
-    """Go depth first, so that the links found early prune the pairs that come later."""
+    levels: list[_Nodes], order: np.ndarray, labels: np.ndarray, similarity: Fraction
+) -> Iterator[list[int]]:
+    """The pairs of sets that no bound rules out, depth first so that early links prune more."""
     at_once = int(np.clip(_BITMAP_BYTES_AT_ONCE // levels[0].bitmaps[0].nbytes, 1, _PAIRS_AT_ONCE))
     waiting = [(len(levels) - 1, np.zeros((2, 1), int))]
     while waiting:
         height, pairs = waiting.pop()
-        firsts = np.arange(0, len(sets), FAN**height)
-        lowest, highest = np.minimum.reduceat(labels, firsts), np.maximum.reduceat(labels, firsts)
+        below, firsts = labels[order], np.arange(0, len(order), FAN**height)
+        lowest, highest = np.minimum.reduceat(below, firsts), np.maximum.reduceat(below, firsts)
         pairs = pairs[:, lowest[pairs].min(axis=0) < highest[pairs].max(axis=0)]
         pairs = pairs[:, levels[height].may_link(*pairs, similarity)]
         if height:
             pairs = _child_pairs(pairs, len(levels[height - 1].bitmaps))
             starts = reversed(range(0, pairs.shape[1], at_once))
             waiting += [(height - 1, pairs[:, start : start + at_once]) for start in starts]
-            continue
-        for one, other in pairs.T.tolist():
-            if labels[one] != labels[other] and _are_similar(sets[one], sets[other], similarity):
-                low, high = sorted((labels[one], labels[other]))
-                labels[labels == high] = low
-    return labels
+        else:
+            yield from order[pairs].T.tolist()
 
 
 def _child_pairs(pairs: np.ndarray, children: int) -> np.ndarray:
@@ -105,9 +117,8 @@ def _child_pairs(pairs: np.ndarray, children: int) -> np.ndarray:
     return below[:, (below[0] <= below[1]) & (below[1] < children)]
 
 
-def _are_similar(one: np.ndarray, other: np.ndarray, similarity: Fraction) -> bool:
-    overlap = len(np.intersect1d(one, other, assume_unique=True))
-    return _reaches(overlap, len(one) + len(other), similarity)
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    return len(np.intersect1d(one, other, assume_unique=True))
 
 
 def _reaches(overlap: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> np.ndarray:

@@ -7,7 +7,12 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import signature_tree
-from ledgerloom.llm.jaccard_join import JaccardRules, similar_groups, without_near_duplicates
+from ledgerloom.llm.jaccard_join import (
+    JaccardRules,
+    similar_groups,
+    similar_pairs,
+    without_near_duplicates,
+)
 from ledgerloom.llm.queries import near_duplicate_groups
 from ledgerloom.llm.shingles import ShingleSets
 from ledgerloom.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
@@ -79,7 +84,7 @@ def test_the_tree_loses_no_link_however_narrow_its_bitmaps(monkeypatch, bits_per
 
 def test_the_tree_compares_near_copies_once_each_and_strangers_never(monkeypatch):
     compared = []
-    monkeypatch.setattr(signature_tree, "_are_similar", lambda *pair: not compared.append(pair))
+    monkeypatch.setattr(signature_tree, "_overlap", lambda *pair: compared.append(pair) or 100)
     sets = [np.append(np.arange(100) + 100 * (n % 2), 1000 + n) for n in range(2000)]
     labels = signature_tree.connect(sets, np.arange(2000), Fraction(9, 10))
     assert labels.tolist() == [0, 1] * 1000
@@ -102,6 +107,17 @@ def test_groups_equal_brute_force(spark, rules):
     assert rows_of(similar_groups(corpus(spark, texts), rules)) == expected
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    texts, rules = [*_drifting_texts(3, 150), *ODD_TEXTS], JaccardRules(block_shingles=1000)
+    sets = [_shingles(text, rules.words) for text in texts]
+    expected = [
+        (high, low, len(sets[low] & sets[high]) / len(sets[low] | sets[high]))
+        for low, high in _links(sets, rules.threshold)
+        if sets.index(sets[low]) == low and sets.index(sets[high]) in (low, high)
+    ]
+    assert rows_of(similar_pairs(corpus(spark, texts), rules)) == sorted(expected)
+
+
 def test_the_threshold_itself_links_and_very_long_texts_count_whole(spark):
     def numbers(first: int, end: int) -> str:
         return " ".join(map(str, range(first, end)))
