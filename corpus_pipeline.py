@@ -13,7 +13,7 @@ from ledgerloom.llm.mixing import damped_weights, mix_sources
 from ledgerloom.llm.pieces import encode_pieces
 from ledgerloom.llm.quality_rules import keep_good_documents
 from ledgerloom.llm.queries import PIECE_MODEL, read_table, tokenizer_path
-from ledgerloom.sources.parquet import materialize
+from ledgerloom.sources.parquet import lasting_path, short_lived_scratch, write_parquet
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to shared scratch space."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with short_lived_scratch(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), lasting_path(spark))
     return docs
