@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
-from ledgerloom.llm.groups import SALTS, in_groups_having, join_salted, most_frequent, salt
+from ledgerloom.llm.groups import (
+    SALTS,
+    in_groups_having,
+    join_salted,
+    most_frequent,
+    salt,
+    split_by_presence,
+)
 from ledgerloom.llm.ragged import as_binary, as_lists, ranges, row_numbers, runs, sort_rows
 from ledgerloom.llm.shingles import KEY_BITS, ShingleSets
 from ledgerloom.llm.signature_tree import connect, similar_sets
@@ -109,12 +116,15 @@ def without_near_duplicates(
 
     Of several rows with that id, one with the lowest text stays. Rows without an id all stay.
     """
-    groups = similar_groups(documents, rules)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    ids = similar_groups(documents, rules).dropna(subset="doc_id").groupBy("doc_id", "component_id")
+    first = F.col("doc_id") == F.col("component_id")
+    surplus = materialize(ids.count().where(~first | (F.col("count") > 1)))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
+    alone, others = split_by_presence(rows.dropna(subset="doc_id"), surplus, ["doc_id"])
+    others = others.join(surplus.where(~first), "doc_id", "left_anti")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = rows.join(firsts, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
-    return kept.select("row.*").union(rows.where(F.isnull("doc_id")).select("row.*"))
+    others = others.withColumn("place", place).where("place = 1").drop("place")
+    return alone.union(others).union(rows.where(F.isnull("doc_id"))).select("row.*")
 
 
 def _prepared(documents: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -123,7 +133,8 @@ def _prepared(documents: DataFrame, rules: JaccardRules) -> tuple[DataFrame, Dat
     census = materialize(tasks.map_batches(texts, partial(_take_census, rules), _CENSUS))
     texts = texts.dropna(subset="doc_id")
     members = materialize(_neighbourhoods(texts, _linkable(census), rules))
-    wanted = texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct()
+    _, wanted = split_by_presence(texts, members, ["doc_id"])
+    wanted = wanted.join(members.select("doc_id"), "doc_id", "left_semi").distinct()
     sets = tasks.map_batches(wanted, partial(_sets, rules), "doc_id long, set binary")
     return census, members, materialize(sets)
 

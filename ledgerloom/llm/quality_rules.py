@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.groups import salt
+from ledgerloom.llm.groups import salt, split_by_presence
 from ledgerloom.llm.robust_distance import chi_square_quantile, with_robust_distance
 from ledgerloom.llm.text_statistics import text_statistics
+from ledgerloom.operators.keys import absent_from
 from ledgerloom.sources.parquet import materialize
 
 # Each feature's formula and least spread. Logs and square roots make the features roughly normal.
@@ -44,27 +45,29 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     text that is null or has no word fails outright. A null ``lang`` or ``source`` is one more
     value. Equal texts of one language and source get the same verdict.
     """
-    judged = _judged(documents, F.col("doc_id"), rules)
     distance = F.sqrt(F.abs("squared_distance")).alias("distance")
-    doc_id = F.col("carried").alias("doc_id")
-    return judged.select(doc_id, "counts.*", "base_failed", "kept", distance)
+    return _judged(documents, rules).select("doc_id", "counts.*", "base_failed", "kept", distance)
 
 
 def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return _judged(documents, F.struct("*"), rules).where("kept").select("carried.*")
-
-
-def _judged(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
-    counted = materialize(
-        documents.select(
-            carried.alias("carried"),
-            F.struct("lang", "source").alias("cohort"),
-            F.xxhash64("text").alias("content"),
-            salt("doc_id", F.xxhash64("text")),
-            text_statistics(F.coalesce("text", F.lit(""))).alias("counts"),
-        )
-    )
+    rows = documents.select(*_identity(), F.struct("*").alias("row"))
+    key = rows.drop("row").columns
+    rejected = materialize(_judged(documents, rules).where(~F.col("kept")).select(*key))
+    good, doubtful = split_by_presence(rows, rejected, key)
+    return good.union(absent_from(doubtful, rejected, key)).select("row.*")
+
+
+def _identity() -> list[Column]:
+    """What tells rows apart. Rows that agree in all of it get the same verdict."""
+    cohort = F.struct("lang", "source").alias("cohort")
+    return [F.col("doc_id"), cohort, F.xxhash64("text").alias("content")]
+
+
+def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    counts = text_statistics(F.coalesce("text", F.lit(""))).alias("counts")
+    counted = materialize(documents.select(*_identity(), counts))
+    counted = counted.select("*", salt("doc_id", "content"))
     words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     failed = (words < max(rules.min_words, 1)) | (100 * repeated > rules.max_repeat_percent * words)
     features = {name: F.when(~failed, F.expr(formula)) for name, (formula, _) in FEATURES.items()}

@@ -3,7 +3,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
-from ledgerloom.llm.groups import in_groups_having, most_frequent
+from ledgerloom.llm.groups import in_groups_having, most_frequent, split_by_presence
 from ledgerloom.llm.words import WordCache, Words
 from tests.llm.support import ODD_TEXTS, words_of
 from tests.support import configured, rows_of
@@ -53,3 +53,10 @@ def test_a_hot_group_is_spread_over_the_tasks(spark):
         loads = rows_of(large.groupBy(F.spark_partition_id(), "size").count(), "size", "count")
     assert sum(count for _, count in loads) == 3900
     assert all(size == 3900 and count < 1000 for size, count in loads)
+
+
+def test_a_crowded_presence_filter_still_suspects_every_listed_key(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.groups.FILTER_WORDS", 16)
+    absent, suspects = map(rows_of, split_by_presence(spark.range(2000), spark.range(100), ["id"]))
+    assert sorted(absent + suspects) == rows_of(spark.range(2000))
+    assert min(absent) >= (100,) and 100 < len(suspects) < 200
