@@ -120,7 +120,8 @@ def read_token_files(spark: SparkSession, location: str, packed: bool = False) -
     folder = SharedPath(spark, location)
     shards = read_parquet(spark, folder / "shards", StructType.fromDDL(_SHARDS))
     placed = read_parquet(spark, folder / "documents", StructType.fromDDL(_DOCUMENTS))
-    placed = placed.repartition("shard").join(shards, "shard")
+    # The work lies in the files, so the size of this table must not decide the number of tasks.
+    placed = placed.repartition(max(1, shards.count()), "shard").join(shards, "shard")
     return tasks.map_batches(
         placed.sortWithinPartitions("shard", "first"),
         partial(_read_shards, (folder / "ids").arrow_uri, packed),
