@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
 from ledgerloom.llm.ragged import as_binary, row_sums, runs
-from ledgerloom.sources.parquet import materialize
 
 FEATURE_BITS = 20
 SHARD_EXAMPLES = 4096
@@ -76,16 +75,24 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 3
 
-    def fit(self, examples: DataFrame) -> np.ndarray:
-        """The weights for rows of ``EXAMPLES``, whatever their order; all zero if there is none."""
-        examples = materialize(examples.withColumn("lot", F.xxhash64(*examples.columns)))
-        shards = max(1, math.ceil(examples.count() / SHARD_EXAMPLES))
-        examples = examples.withColumn("shard", F.pmod("lot", F.lit(shards)))
+    def fit(self, examples: DataFrame, count: int) -> np.ndarray:
+        """The weights for about ``count`` rows of ``EXAMPLES``, in any order; zero without any.
+
+        The examples are shuffled once and cached. A lost executor's shards are dealt again.
+        """
+        shards = max(1, math.ceil(count / SHARD_EXAMPLES))
+        examples = examples.withColumn("lot", F.xxhash64(*examples.columns))
+        examples = examples.repartitionById(shards, F.pmod("lot", F.lit(shards)).cast("int"))
         state = np.zeros(2 * (_INTERCEPT + 1), np.float32)
-        for _ in range(self.epochs):
-            train = partial(self._train_shard, examples.sparkSession.sparkContext.broadcast(state))
-            pieces = tasks.map_groups(examples, ["shard"], train, tasks.ARRAY_PIECES)
-            state = tasks.weighted_mean(pieces, state)
+        examples.persist()
+        try:
+            for _ in range(self.epochs):
+                start = examples.sparkSession.sparkContext.broadcast(state)
+                train = partial(self._train_shard, start)
+                pieces = tasks.map_batches(examples, train, tasks.ARRAY_PIECES)
+                state = tasks.weighted_mean(pieces, state)
+        finally:
+            examples.unpersist()
         return self._weights(*np.split(state, 2))
 
     def _weights(self, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -96,7 +103,10 @@ class Ftrl:
     def _train_shard(
         self, start: Broadcast, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tasks.Columns]:
-        shard = pa.Table.from_batches(batches).sort_by("lot").to_pylist()
+        shard = [example for batch in batches for example in batch.to_pylist()]
+        if not shard:
+            return
+        shard.sort(key=lambda example: example["lot"])
         state = start.value.copy()
         sums, squares = np.split(state, 2)
         for example in shard * math.ceil(SHARD_EXAMPLES / len(shard)):

@@ -18,6 +18,7 @@ from ledgerloom.llm import tasks
 from ledgerloom.llm.logistic import EXAMPLES, Ftrl, SparseRows
 from ledgerloom.llm.ragged import as_binary, bytes_of, offsets_of, opens_run
 from ledgerloom.llm.words import Words, hashes_of, ngram_hashes
+from ledgerloom.sources.parquet import materialize
 
 NGRAM_LENGTHS = (1, 2)
 
@@ -41,14 +42,14 @@ def train_quality_classifier(
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.min("label").cast("int").alias("label"))
     labels = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = materialize(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = documents.select("doc_id", tasks.text_or_empty()).join(F.broadcast(sample), "doc_id")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for batch in tasks.text_slices(batches, _SLICE_BYTES):
             yield word_features(batch["text"]).as_examples(batch["label"])
 
-    return training.fit(tasks.map_batches(texts, examples, EXAMPLES))
+    return training.fit(tasks.map_batches(texts, examples, EXAMPLES), sample.count())
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -53,7 +53,8 @@ def train_url_classifier(
         for batch, features in _with_features(batches):
             yield features.as_examples(batch["label"])
 
-    return training.fit(tasks.map_batches(sample.select(label, *_parts()), examples, EXAMPLES))
+    urls = sample.select(label, *_parts())
+    return training.fit(tasks.map_batches(urls, examples, EXAMPLES), sample.count())
 
 
 def judge_urls(
