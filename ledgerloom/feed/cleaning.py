@@ -14,9 +14,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import to_amount, to_integer_code
-from ledgerloom.functions.periods import file_name_start, year_of_file
-from ledgerloom.functions.text import clean_text, strip, unwrap
+from ledgerloom.functions.numbers import is_integer_code, to_amount, to_integer_code
+from ledgerloom.functions.periods import file_name_start, is_year, year_of_file
+from ledgerloom.functions.text import clean_text, has_text, strip, unwrap
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of
 from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LOAD_ORDER, UNCLOSED_QUOTE
@@ -58,7 +58,11 @@ def _accepted_values() -> dict[str, Column]:
 
 @cache
 def _lacking_values() -> dict[str, Column]:
-    return {name: _cleaned_values()[name].isNull() for name in REQUIRED}
+    code = F.col("sector_code")
+    return {name: ~has_text(F.col(name)) for name in REQUIRED} | {
+        "sector_code": code.isNull() | ~is_integer_code(strip(code)),
+        "year": ~is_year(file_name_start(F.col("source_file"))),
+    }
 
 
 def _faults(raw: DataFrame) -> dict[str, Column]:
@@ -86,7 +90,10 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
     ``amount_raw`` keeps an amount that is not a number. Columns other than cells pass through.
     """
-    return _typed(raw.withColumn("is_accepted", _is_accepted(raw)), _cleaned_values())
+    # Fused into one method, all this would be too long for the JVM to compile. Spark fuses no
+    # projection that holds a lambda, and generates a method for every few columns instead.
+    is_accepted = F.forall(F.array(_is_accepted(raw)), lambda verdict: verdict)
+    return _typed(raw.withColumn("is_accepted", is_accepted), _cleaned_values())
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:

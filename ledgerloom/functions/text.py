@@ -67,8 +67,8 @@ def clean_text(cell: Column) -> Column:
 
 
 def has_text(cell: Column) -> Column:
-    """Whether :func:`clean_text` leaves a value."""
-    return clean_text(cell).isNotNull()
+    """Whether :func:`clean_text` would leave a value, in less generated code than that takes."""
+    return ~is_blank(cell) & ~cell.isin(*MISSING_WORDS)
 
 
 def is_blank(text: Column) -> Column:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from ledgerloom.functions.periods import REPORT_KINDS
 from ledgerloom.schemas import CELLS
-from tests.support import HEADER
+from tests.support import HEADER, filings
 
 # Decomposed Hangul, full-width letters and a character beyond 16 bits test the order of text.
 COMPANIES = ["솔뫼별찬지주", "Alpha", "alpha", "Alp ha", "Alphas", "한", "\u1112\u1161\u11ab", "Ａ", "😀"]
@@ -28,7 +28,8 @@ AMOUNTS = [
     *("1", "100", "100.0", "1e2", "-100", "0", "250", "1,000", "12,34", "100000", "0.0000005") * 2,
     *("9007199254740993", "1e40", "(12)", "1d", "１２", " 7 ", "5\n", "", "nan", "NaN", None, None),
 ]
-BLANKS = [None, "", " ", "\u3000", "\u3000\u3000", "\u3000 ", "N/A", "null", " N/A "]
+BLANKS = [None, "", " ", "\u3000", "N/A", "null", " N/A "]
+WIDE_BLANKS = ["\u3000\u3000", "\u3000 ", "\u00a0\u3000"]
 PADDING = ["", "", "", "", " ", "\u00a0", "\x1f\u3000"]
 INDENTS = ["", " ", " ", "  ", "\u3000\u3000", "\t  ", "     "]
 
@@ -55,6 +56,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {"filing_rows": _filing_rows(rng), "archive_lines": _archive_lines(rng)} | _stored(rng)
     for rows in tables.values():
         rng.shuffle(rows)
+    tables["filing_rows"] += filings(*({cell: blank} for cell in CELLS for blank in WIDE_BLANKS))
     return tables
 
 
