@@ -60,11 +60,14 @@ class Load:
         listed = logged_files(change).limit(0) if files is None else files
         self._listed = not_yet_loaded(listed.select("source_file", "file_seq", "digest"), change)
         self._heads = materialize(all_heads(self._raw))
-        rejected = F.when(F.col("is_accepted"), 0).otherwise(F.col("row_count"))
-        head_count, self.rejected = self._heads.agg(
-            F.count("*"), F.coalesce(F.sum(rejected), F.lit(0))
+        accepted = F.col("is_accepted")
+        head_count, self.rejected, years = self._heads.agg(
+            F.count("*"),
+            F.coalesce(F.sum(F.when(~accepted, F.col("row_count"))), F.lit(0)),
+            F.collect_set(F.when(accepted, F.col("year"))),
         ).first()
-        self._batch = Batch(accepted_rows(self._raw), self._heads.where("is_accepted"), head_count)
+        rows, heads = accepted_rows(self._raw), self._heads.where(accepted)
+        self._batch = Batch(rows, heads, head_count, years)
 
     @property
     def has_new_files(self) -> bool:
@@ -108,18 +111,23 @@ class Load:
         return self._change.commit()
 
     def _write_tables(self, names: Collection[str]) -> None:
+        steps = [partial(self._note_highest_id, name) for name in FACT_TABLES]
         for stage in STAGES:
-            wanted = [(name, build) for name, build in stage.items() if name in names]
-            side_by_side(self._raw.sparkSession, lambda table: self._write_table(*table), wanted)
+            wanted = (name for name in stage if name in names)
+            steps += [partial(self._write_table, name, stage[name]) for name in wanted]
+            side_by_side(self._raw.sparkSession, operator.call, steps)
+            steps = []
+
+    def _note_highest_id(self, name: str) -> None:
+        self._batch.highest_ids[name] = self._change.highest_id(name)
 
     def _write_table(self, name: str, build: Callable[[Batch, Tables], DataFrame]) -> None:
-        if name in FACT_TABLES:
-            self._batch.highest_ids[name] = self._change.highest_id(name)
         rows = build(self._batch, self._tables)
         if name == "report_item" and self._stores_text_amounts():
             rows = with_text_amounts(rows)
         self._append(name, rows)
         if name in FACT_TABLES:
+            # Recorded now, from the new rows alone, so that the next load reads none of them.
             self._change.highest_id(name)
 
     def _stores_text_amounts(self) -> bool:

@@ -10,7 +10,7 @@ A report belongs to the lowest company id with its name, whatever the sector.
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +28,16 @@ from ledgerloom.sources.tables import Tables, years_of
 class Batch:
     """Accepted filing rows and their heads. ``head_count`` bounds the size of every key table.
 
-    ``highest_ids`` holds the highest stored id of those tables for which it is known already.
+    The batch's ``years`` and the ``highest_ids`` of stored tables are looked up unless given.
     """
 
     rows: DataFrame
     heads: DataFrame
     head_count: int | None = None
+    years: list[str] | None = None
     highest_ids: dict[str, int] = field(default_factory=dict)
     _statements: DataFrame | None = field(default=None, init=False)
-
-    @cached_property
-    def years(self) -> list[str]:
-        return years_of(self.heads)
+    _resolving: Lock = field(default_factory=Lock, init=False)
 
     def highest_id(self, name: str, stored: Tables) -> Column:
         if name in self.highest_ids:
@@ -51,19 +49,22 @@ class Batch:
 
         Only the reports of the batch's years are read. Companies and types must be stored.
         """
-        if self._statements is None:
-            heads = self.heads.select(*STATEMENT, *LOAD_ORDER)
-            reports = {"report": stored["report"].where(F.col("year").isin(self.years))}
-            statements = first_per_key(heads, STATEMENT, LOAD_ORDER)
-            found = with_report_ids(statements, ChainMap(reports, stored))
-            found = _resolved(found, "corp_name", "corporation", "report_type")
-            # Nulls sort first, so the statements without a report are counted from 1.
-            counted = number_rows(found, "number", ["report", *LOAD_ORDER], self.head_count)
-            report = F.coalesce("report", F.col("number") + self.highest_id("report", stored))
-            counted = counted.withColumns({"is_new": F.isnull("report"), "report": report})
-            self._statements = materialize(counted)
+        with self._resolving:
+            if self._statements is None:
+                self._statements = materialize(self._resolve_statements(stored))
         return self._statements
 
+    def _resolve_statements(self, stored: Tables) -> DataFrame:
+        years = years_of(self.heads) if self.years is None else self.years
+        reports = {"report": stored["report"].where(F.col("year").isin(years))}
+        heads = first_per_key(self.heads.select(*STATEMENT, *LOAD_ORDER), STATEMENT, LOAD_ORDER)
+        found = with_report_ids(heads, ChainMap(reports, stored))
+        found = _resolved(found, "corp_name", "corporation", "report_type")
+        # Nulls sort first, so the statements without a report are counted from 1.
+        counted = number_rows(found, "number", ["report", *LOAD_ORDER], self.head_count)
+        report = F.coalesce("report", F.col("number") + self.highest_id("report", stored))
+        return counted.withColumns({"is_new": F.isnull("report"), "report": report})
+
 
 def with_report_ids(statements: DataFrame, stored: Tables) -> DataFrame:
     """Add each statement's stored ``corporation``, ``report_type`` and ``report``, or nulls."""
@@ -132,7 +133,7 @@ def new_reports(batch: Batch, stored: Tables) -> DataFrame:
 
 
 def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
-    """One row per filing row, repeats included. The batch's reports must be stored.
+    """One row per filing row, repeats included. Companies and types must be stored.
 
     Ids are counted within blocks of each file, from offsets that the heads provide. That last
     shuffle also leaves the items in id order for writing.
@@ -151,8 +152,7 @@ def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
 STAGES = (
     {"market": new_markets, "sector": new_sectors, "report_type": new_report_types},
     {"corporation": new_corporations},
-    {"stock_code": new_stock_codes, "report": new_reports},
-    {"report_item": new_report_items},
+    {"stock_code": new_stock_codes, "report": new_reports, "report_item": new_report_items},
 )
 
 
@@ -169,7 +169,7 @@ def normalize(raw: DataFrame, stored: Tables) -> dict[str, DataFrame]:
 
     for stage in STAGES[:-1]:
         side_by_side(raw.sparkSession, lambda table: extend(*table), stage.items())
-    return added | {"report_item": new_report_items(batch, extended)}
+    return added | {name: build(batch, extended) for name, build in STAGES[-1].items()}
 
 
 def _new_keys(candidates: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -71,7 +71,9 @@ class FileReader:
         placed = self._placed(chunks.record_counts_of)
         found = "row_no long, text string, unclosed_quote boolean"
         records = self._read(placed, chunks.records_of, found, *kept)
-        return records.withColumn("fields", fields_of(F.col("text"))).drop("text")
+        # Behind a generator, a later filter cannot make Spark split a record again for each cell.
+        fields = F.explode(F.array(fields_of(F.col("text"))))
+        return records.withColumn("fields", fields).drop("text")
 
     def _chunks(self, size: int) -> DataFrame:
         starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(size))
