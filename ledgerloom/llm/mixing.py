@@ -44,15 +44,15 @@ def mixing_schedule(
     to multiples of its inverse. Rows whose source has no weight are not selected and have no place.
     Repeated rows and null ids each get a place; the order depends only on ids, texts and the seed.
     """
-    placed = _placed(documents, weights, block_rows, epochs, seed)
-    return placed.select("row.doc_id", "row.source", *placed.drop("row").columns)
+    placed = _placed(documents, ["doc_id", "source"], weights, block_rows, epochs, seed)
+    return placed.select("row.*", *placed.drop("row").columns)
 
 
 def mix_sources(
     documents: DataFrame, weights: Weights, block_rows: int = 4, epochs: int = 1, seed: int = 0
 ) -> DataFrame:
     """The rows that ``mixing_schedule`` selects, with all their columns, in its order."""
-    placed = _placed(documents, weights, block_rows, epochs, seed)
+    placed = _placed(documents, ["*"], weights, block_rows, epochs, seed)
     return placed.where("selected").orderBy("position").select("row.*")
 
 
@@ -101,8 +101,14 @@ def _sizes(documents: DataFrame) -> dict[str | None, int]:
 
 
 def _placed(
-    documents: DataFrame, weights: Weights, block_rows: int, epochs: int, seed: int
+    documents: DataFrame,
+    carried: Sequence[str],
+    weights: Weights,
+    block_rows: int,
+    epochs: int,
+    seed: int,
 ) -> DataFrame:
+    """The schedule, with the ``carried`` columns in the struct ``row``."""
     if block_rows < 1 or epochs < 1:
         raise ValueError("block_rows and epochs must be at least 1")
     sizes = _sizes(documents)
@@ -131,7 +137,8 @@ def _placed(
         [slot for own in slots for slot in own],
     )
     lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
-    rows = join_on(documents.select(F.struct("*").alias("row"), "source", lot), sources, ["source"])
+    rows = documents.select(F.struct(*carried).alias("row"), "source", lot)
+    rows = join_on(rows, sources, ["source"])
     rows = _ranked(rows).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     rows = rows.withColumn("block", F.expr(f"epoch * blocks + rank DIV {block_rows}"))
     rows = rows.withColumn("turn", F.expr("block % share")).join(turns, ["number", "turn"], "left")
