@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
 from ledgerloom.llm.bloom import seen_twice
-from ledgerloom.llm.groups import in_groups_having
+from ledgerloom.llm.groups import in_groups_having, split_by_presence
 from ledgerloom.llm.ragged import as_lists, offsets_of, ranges, row_numbers, runs
 from ledgerloom.llm.words import Words, hashes_of
 from ledgerloom.operators.keys import join_on
@@ -68,8 +68,9 @@ def without_shared_lines(documents: DataFrame, rules: LineRules = LineRules()) -
 def _edited(documents: DataFrame, rules: LineRules) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias(_ROW[1]))
     text = F.coalesce("row.text", F.lit(""))
-    dropped = _dropped_lines(rows.select(*_ROW, text.alias("text")), rules)
-    rows = join_on(rows, dropped, _ROW, "left")
+    dropped = materialize(_dropped_lines(rows.select(*_ROW, text.alias("text")), rules))
+    untouched, touched = split_by_presence(rows, dropped, _ROW)
+    rows = join_on(touched, dropped, _ROW, "left").unionByName(untouched, allowMissingColumns=True)
 
     lines = F.split(text, "\n")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
