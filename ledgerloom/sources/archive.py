@@ -18,7 +18,7 @@ from ledgerloom.sources import chunks
 from ledgerloom.sources.parquet import lasting_path, scratch_path, write_parquet
 from ledgerloom.sources.paths import SharedPath
 from ledgerloom.sources.records import CHUNK_BYTES, FileReader
-from ledgerloom.sources.tables import open_tables
+from ledgerloom.sources.tables import TableFolder
 from ledgerloom.sources.unpack import name_in_archive, unpack_archive
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -142,7 +142,7 @@ def open_archive(
 
     A packed archive is restored to scratch space.
     """
-    tables = open_tables(spark, location)
+    tables = TableFolder(spark, location)
     if "archive_lines" in tables:
         root = scratch_path(spark)
         unpack_archive(tables["archive_lines"], root)
@@ -155,7 +155,7 @@ def open_archive(
 
 def read_archive_lines(spark: SparkSession, location: str) -> DataFrame:
     """The physical lines of the selected files of an archive, be it a folder or packed."""
-    tables = open_tables(spark, location)
+    tables = TableFolder(spark, location)
     if "archive_lines" in tables:
         return tables["archive_lines"].where(is_selected(F.col("source_file")))
     return open_archive(spark, location).reader().lines()

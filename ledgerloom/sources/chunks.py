@@ -85,6 +85,20 @@ def read_chunks(
             yield pa.RecordBatch.from_pydict(given | found, schema)
 
 
+def next_chunks(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the ``outcomes`` of each file's chunks in order, to tell each next one where it is."""
+    path = None
+    for batch in batches:
+        placed = []
+        for row in batch.to_pylist():
+            if row["path"] != path:
+                path, state, before = row["path"], OUTSIDE_QUOTES, 0
+            outcome = row["outcomes"][state]
+            state, before = outcome["state"], before + outcome["count"]
+            placed.append(row | {"start": row["end"], "state": state, "before": before})
+        yield pa.RecordBatch.from_pylist(placed, schema)
+
+
 def digest_of(chunk: "Chunk", row: dict) -> dict:
     """A digest of the chunk's place and bytes, in two halves that a file's chunks XOR together."""
     digest = hashlib.sha256(b"%d:" % row["start"])

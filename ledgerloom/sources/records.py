@@ -81,30 +81,15 @@ class FileReader:
         return cut.withColumn("end", F.col("start") + size)
 
     def _placed(self, summarise: Callable) -> DataFrame:
-        """Every chunk, with its ``state`` and the number of lines or records ``before`` it.
-
-        What is gathered per file is one small entry for each of its chunks.
-        """
-        cut = self._chunks(self._chunk_bytes)
-        firsts = cut.where("start = 0").withColumns({"state": F.lit(0), "before": F.lit(0)})
+        """Every chunk, with its ``state`` and the number of lines or records ``before`` it."""
+        cut, zero = self._chunks(self._chunk_bytes), F.lit(0).cast("bigint")
+        firsts = self._files.withColumns({"start": zero, "state": zero, "before": zero})
         outcomes = "end long, outcomes array<struct<state: int, count: long>>"
         summaries = self._read(cut.where("end < size_bytes"), summarise, outcomes)
-        steps = F.sort_array(F.collect_list(F.struct("end", "outcomes")))
-
-        def place(start: Column, state: Column, before: Column) -> Column:
-            fields = F.struct(start, state, before)
-            return F.array(fields).cast("array<struct<start: long, state: int, before: long>>")
-
-        def follow(places: Column, step: Column) -> Column:
-            last = F.element_at(places, -1)
-            outcome = step["outcomes"][last["state"]]
-            after = place(step["end"], outcome["state"], last["before"] + outcome["count"])
-            return F.concat(places, after)
-
-        places = F.aggregate(steps, place(F.lit(0), F.lit(0), F.lit(0)), follow).alias("places")
-        later = summaries.groupBy(*self._files.columns).agg(places)
-        later = later.select(*self._files.columns, F.inline("places")).where("start > 0")
-        return firsts.unionByName(later.withColumn("end", F.col("start") + self._chunk_bytes))
+        summaries = summaries.repartition("path").sortWithinPartitions("path", "end")
+        schema = firsts.schema.toNullable()
+        later = summaries.mapInArrow(partial(chunks.next_chunks, to_arrow_schema(schema)), schema)
+        return firsts.union(later).withColumn("end", F.col("start") + self._chunk_bytes)
 
     def _read(self, cut: DataFrame, read: Callable, found: str, *kept: str) -> DataFrame:
         given = [self._files.schema[name] for name in kept or self._files.columns]
