@@ -19,7 +19,7 @@ from ledgerloom.functions.periods import file_name_start, is_year, year_of_file
 from ledgerloom.functions.text import clean_text, has_text, strip, unwrap
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of
-from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LOAD_ORDER, UNCLOSED_QUOTE
+from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LINE_CELLS, LOAD_ORDER, UNCLOSED_QUOTE
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.store import new_store
 from ledgerloom.sources.tables import read_filing_rows
@@ -79,7 +79,7 @@ def _is_accepted(raw: DataFrame) -> Column:
 def _typed(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
     wanted = [*raw.columns, "year"]
     rows = raw.withColumns({name: value for name, value in values.items() if name in wanted})
-    if "amount" not in wanted:
+    if "amount" not in wanted or "amount" not in values:
         return rows
     rows = rows.withColumns({"amount": to_amount(F.col("amount")), "amount_raw": F.col("amount")})
     return rows.withColumn("amount_raw", F.when(F.col("amount").isNull(), F.col("amount_raw")))
@@ -101,6 +101,17 @@ def accepted_rows(raw: DataFrame) -> DataFrame:
     return _typed(raw.where(_is_accepted(raw)), _accepted_values())
 
 
+def accepted_with_raw_lines(raw: DataFrame) -> DataFrame:
+    """Like :func:`accepted_rows`, but the line cells are left for :func:`clean_lines`."""
+    heads = {name: value for name, value in _accepted_values().items() if name not in LINE_CELLS}
+    return _typed(raw.where(_is_accepted(raw)), heads)
+
+
+def clean_lines(rows: DataFrame) -> DataFrame:
+    """Clean the currency, the account and the amount of rows that still have them as filed."""
+    return _typed(rows, {name: _cleaned_values()[name] for name in LINE_CELLS})
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, uncleaned, with their faults as ``reasons``."""
     faults = [F.when(applies, name) for name, applies in _faults(raw).items()]
@@ -114,7 +125,8 @@ def all_heads(raw: DataFrame) -> DataFrame:
     first. Work on companies, tickers and statements starts from heads, because they are many times
     fewer than rows and are formed before anything is cleaned or shuffled.
     """
-    return clean_rows(_raw_heads(raw))
+    heads = _raw_heads(raw)
+    return _typed(heads.withColumn("is_accepted", _is_accepted(heads)), _cleaned_values())
 
 
 def accepted_heads(raw: DataFrame, *also_by: str) -> DataFrame:

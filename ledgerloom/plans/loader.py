@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.feed.cleaning import accepted_rows, all_heads, rejected_rows
+from ledgerloom.feed.cleaning import accepted_with_raw_lines, all_heads, rejected_rows
 from ledgerloom.functions.periods import year_of_file
 from ledgerloom.plans.normalize import STAGES, Batch
 from ledgerloom.plans.warehouse import (
@@ -66,7 +66,7 @@ class Load:
             F.coalesce(F.sum(F.when(~accepted, F.col("row_count"))), F.lit(0)),
             F.collect_set(F.when(accepted, F.col("year"))),
         ).first()
-        rows, heads = accepted_rows(self._raw), self._heads.where(accepted)
+        rows, heads = accepted_with_raw_lines(self._raw), self._heads.where(accepted)
         self._batch = Batch(rows, heads, head_count, years)
 
     @property

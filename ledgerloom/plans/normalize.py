@@ -15,7 +15,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.feed.cleaning import accepted_heads, accepted_rows
+from ledgerloom.feed.cleaning import accepted_heads, accepted_with_raw_lines, clean_lines
 from ledgerloom.operators.keys import absent_from, first_per_key, join_on, with_lowest_id
 from ledgerloom.operators.numbering import number_from_offsets, number_rows, with_total_before
 from ledgerloom.schemas import LOAD_ORDER, STATEMENT, WAREHOUSE_TABLES
@@ -28,7 +28,8 @@ from ledgerloom.sources.tables import Tables, years_of
 class Batch:
     """Accepted filing rows and their heads. ``head_count`` bounds the size of every key table.
 
-    The batch's ``years`` and the ``highest_ids`` of stored tables are looked up unless given.
+    The rows still have their line cells as filed. The batch's ``years`` and the ``highest_ids`` of
+    stored tables are looked up unless given.
     """
 
     rows: DataFrame
@@ -136,7 +137,7 @@ def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
     """One row per filing row, repeats included. Companies and types must be stored.
 
     Ids are counted within blocks of each file, from offsets that the heads provide. That last
-    shuffle also leaves the items in id order for writing.
+    shuffle also leaves the items in id order for writing, and evenly spread for parsing amounts.
     """
     reports = batch.statements(stored).select(*STATEMENT, "report")
     items = _resolved(join_on(batch.rows, reports, STATEMENT, "left"), "source_file", "report")
@@ -145,7 +146,7 @@ def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
     sizes = batch.heads.groupBy(*block).agg(F.sum("row_count").alias("row_count"))
     offsets = with_total_before(sizes, "offset", F.col("row_count"), block, batch.head_count)
     numbered = number_from_offsets(items, "id", "file_seq", "row_no", offsets)
-    return _after_stored_ids("report_item", numbered, batch, stored)
+    return _after_stored_ids("report_item", clean_lines(numbered), batch, stored)
 
 
 # The tables of one stage depend only on those of earlier stages.
@@ -159,7 +160,7 @@ STAGES = (
 def normalize(raw: DataFrame, stored: Tables) -> dict[str, DataFrame]:
     """The rows that raw filings would add to each of the seven tables. Nothing is stored."""
     heads = materialize(accepted_heads(raw))
-    batch = Batch(accepted_rows(raw), heads, heads.count())
+    batch = Batch(accepted_with_raw_lines(raw), heads, heads.count())
     extended = {name: stored[name] for name in WAREHOUSE_TABLES}
     added = {}
 

@@ -33,7 +33,7 @@ HEADER_NAMES = {
 CELLS = tuple(HEADER_NAMES)
 
 # The first nine cells describe the statement and repeat on each of its lines.
-HEAD_CELLS = CELLS[:9]
+HEAD_CELLS, LINE_CELLS = CELLS[:9], CELLS[9:]
 
 # The archive folders that a load takes by default, in load order: comprehensive income, cash flow,
 # income and balance sheet, each followed by its consolidated twin.

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerloom.analytics.figures import key_figures
-from ledgerloom.feed.cleaning import accepted_heads, accepted_rows, clean_rows
+from ledgerloom.feed.cleaning import accepted_heads, accepted_with_raw_lines, clean_rows
 from ledgerloom.functions.text import WHITE_SPACE
 from ledgerloom.operators import numbering
 from ledgerloom.plans.loader import LoadRefused, load_files, load_rows
@@ -223,7 +223,8 @@ def test_records_are_deleted_only_on_request_and_only_if_the_load_succeeds(spark
 def test_an_unresolved_reference_fails_instead_of_storing_null(spark, store):
     create_tables(store)
     raw = raw_frame(spark, {})
-    tickers = new_stock_codes(Batch(accepted_rows(raw), accepted_heads(raw), 1), store.snapshot())
+    batch = Batch(accepted_with_raw_lines(raw), accepted_heads(raw), 1)
+    tickers = new_stock_codes(batch, store.snapshot())
     with pytest.raises(SparkRuntimeException, match="cannot resolve the market of 000100"):
         tickers.collect()
 
