@@ -41,6 +41,9 @@ from ledgerloom.sources.parquet import materialize
 # A key is reported as common by each batch in which this many sets have it.
 COMMON_FROM = 3
 
+# One in this many members of a large neighbourhood also joins a second block.
+BRIDGE_EVERY = 4
+
 _CENSUS = (
     "doc_id long, n_shingles long, fingerprint binary, leads array<struct<key: long, count: long>>"
 )
@@ -191,9 +194,10 @@ def _block_among(blocks: Column, draw: int) -> Column:
 
 
 def _overlapping_blocks(members: DataFrame, rules: JaccardRules) -> DataFrame:
-    """Deal each member into two blocks, so that near copies connect across all blocks."""
+    """Deal the members into blocks, and some into two, so that near copies connect across all."""
     blocks = _blocks_for(F.col("total_load"), rules)
-    cells = F.array_distinct(F.array(_block_among(blocks, 0), _block_among(blocks, 1)))
+    bridge = F.when(_block_among(F.lit(BRIDGE_EVERY), 3) == 0, _block_among(blocks, 1))
+    cells = F.array_distinct(F.array_compact(F.array(_block_among(blocks, 0), bridge)))
     return members.select("leader", "doc_id", F.col("doc_id").alias("label"), cells.alias("cells"))
 
 
