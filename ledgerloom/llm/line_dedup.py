@@ -4,10 +4,14 @@ Texts are split at line feeds. A line's key is the line without ASCII white spac
 with A-Z lower-cased; lines with an empty key always stay. Bloom filters first clear the great
 majority of keys, which only one document has. Only the other lines are shuffled, as the SHA-256 of
 their key, to count their documents exactly and to find their first occurrence.
+
+The confirmed keys are usually few enough to broadcast, and then no text is shuffled. Otherwise the
+documents that lose a line are joined to the numbers of those lines.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
 from ledgerloom.llm.bloom import seen_twice
-from ledgerloom.llm.groups import in_groups_having, split_by_presence
+from ledgerloom.llm.groups import join_salted, salt, salts_in_use, split_by_presence
 from ledgerloom.llm.ragged import as_lists, offsets_of, ranges, row_numbers, runs
 from ledgerloom.llm.words import Words, hashes_of
 from ledgerloom.operators.keys import join_on
@@ -36,12 +40,14 @@ class LineRules:
     """Keys that ``min_documents`` rows have lose their lines.
 
     With ``keep_first``, the first of them in the document with the lowest id stays. The filter that
-    is broadcast takes at most ``max_filter_bytes``; a smaller one only means a larger shuffle.
+    is broadcast takes at most ``max_filter_bytes``; at most ``max_broadcast_keys`` follow it.
+    Lower bounds only mean larger shuffles.
     """
 
     min_documents: int = 10
     keep_first: bool = False
     max_filter_bytes: int = 128 << 20
+    max_broadcast_keys: int = 1 << 19
 
     def __post_init__(self):
         if self.min_documents < 2:
@@ -68,9 +74,7 @@ def without_shared_lines(documents: DataFrame, rules: LineRules = LineRules()) -
 def _edited(documents: DataFrame, rules: LineRules) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias(_ROW[1]))
     text = F.coalesce("row.text", F.lit(""))
-    dropped = materialize(_dropped_lines(rows.select(*_ROW, text.alias("text")), rules))
-    untouched, touched = split_by_presence(rows, dropped, _ROW)
-    rows = join_on(touched, dropped, _ROW, "left").unionByName(untouched, allowMissingColumns=True)
+    rows = _with_dropped_lines(rows.withColumn("text", text), rules)
 
     lines = F.split(text, "\n")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
@@ -89,24 +93,47 @@ def _edited(documents: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
-def _dropped_lines(texts: DataFrame, rules: LineRules) -> DataFrame:
-    """The numbers of the ``dropped`` lines, for each row that loses any."""
+def _with_dropped_lines(rows: DataFrame, rules: LineRules) -> DataFrame:
+    """Add ``dropped``: the numbers of the lines that the row loses, or null."""
+    context, texts = rows.sparkSession.sparkContext, rows.select(*_ROW, "text")
     expected = texts.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
     twice = seen_twice(texts.select("text"), _key_hashes, expected, rules.max_filter_bytes)
-    find = partial(_suspects, texts.sparkSession.sparkContext.broadcast(twice))
-    suspects = materialize(tasks.map_batches(texts, find, _SUSPECTS))
-    shared = in_groups_having(
-        suspects.withColumn("holder", F.struct(*_ROW)),
-        ["key"],
-        "holder",
-        F.col("holders") >= rules.min_documents,
-        holders=F.count("*"),
-        first=F.min("holder"),
+    twice = context.broadcast(twice)
+    suspects = materialize(tasks.map_batches(texts, partial(_suspects, twice), _SUSPECTS))
+    suspects = suspects.select("*", salt(*_ROW))
+    keys = suspects.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min(F.struct(*_ROW)).alias("first"), salts_in_use()
     )
-    spared = (F.col("holder") == F.col("first")) & F.lit(rules.keep_first)
+    keeper = F.when(F.lit(rules.keep_first), F.col("first")).alias("keeper")
+    shared = keys.where(F.col("holders") >= rules.min_documents).select("key", keeper, "salts")
+    shared = materialize(shared)
+    if shared.count() > rules.max_broadcast_keys:
+        return _dropped_by_join(rows, join_salted(suspects, shared, ["key"]))
+    keepers = {bytes(key): row and tuple(row) for key, row in shared.drop("salts").collect()}
+    return rows.withColumn("dropped", _dropped_by_lookup(twice, context.broadcast(keepers)))
+
+
+def _dropped_by_join(rows: DataFrame, confirmed: DataFrame) -> DataFrame:
+    spared = F.struct(*_ROW).eqNullSafe(F.col("keeper"))
     lines = F.slice("lines", spared.cast("int") + 1, F.size("lines"))
-    lines = shared.select(*_ROW, F.explode(lines).alias("line"))
-    return lines.groupBy(*_ROW).agg(F.collect_set("line").alias("dropped"))
+    lines = confirmed.select(*_ROW, F.explode(lines).alias("line"))
+    dropped = materialize(lines.groupBy(*_ROW).agg(F.collect_set("line").alias("dropped")))
+    untouched, touched = split_by_presence(rows, dropped, _ROW)
+    return join_on(touched, dropped, _ROW, "left").unionByName(untouched, allowMissingColumns=True)
+
+
+def _dropped_by_lookup(twice: Broadcast, keepers: Broadcast) -> Column:
+    @F.arrow_udf("array<int>")
+    def dropped(doc_id: pa.Array, text_hash: pa.Array, text: pa.Array) -> pa.Array:
+        places, lost = np.arange(len(text)), defaultdict(list)
+        batch = pa.record_batch([places, doc_id, text_hash, text], ["place", *_ROW, "text"])
+        for found in _suspects(twice, [batch]):
+            for place, *row, key, lines in zip(*pa.table(found).to_pydict().values()):
+                if key in keepers.value:
+                    lost[place] += lines[1:] if keepers.value[key] == tuple(row) else lines
+        return pa.array(map(lost.get, places), pa.list_(pa.int32()))
+
+    return dropped(*_ROW, "text")
 
 
 class _Holdings:
@@ -131,13 +158,15 @@ def _key_hashes(batch: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
-def _suspects(twice: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _suspects(twice: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    """For each text's suspected keys: the text's other columns, the ``key`` and its ``lines``."""
     for batch in tasks.text_slices(batches):
         held = _Holdings(batch["text"])
         picked = np.flatnonzero(twice.value.may_hold(hashes_of(held.keys)))
         lengths = held.lengths[picked]
         lines = held.lines[ranges(held.starts[picked], lengths)]
-        yield {name: batch[name].take(held.rows[picked]) for name in _ROW} | {
+        holders = batch.drop_columns("text").take(held.rows[picked])
+        yield dict(zip(holders.column_names, holders.columns)) | {
             "key": [hashlib.sha256(key).digest() for key in held.keys.take(picked).to_pylist()],
             "lines": as_lists(lines, offsets_of(lengths)),
         }

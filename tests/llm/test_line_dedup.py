@@ -43,8 +43,12 @@ def test_the_filter_holds_all_repeats_and_few_others(spark, max_bytes, false_sha
 
 @pytest.mark.parametrize(
     "rules",
-    [LineRules(), LineRules(2, keep_first=True), LineRules(3, max_filter_bytes=1)],
-    ids=["usual", "keep first", "saturated filter"],
+    [
+        LineRules(),
+        LineRules(2, keep_first=True),
+        LineRules(3, max_filter_bytes=1, max_broadcast_keys=0),
+    ],
+    ids=["usual", "keep first", "nothing fits a broadcast"],
 )
 def test_removal_equals_brute_force(spark, rules):
     rng = random.Random(0)
@@ -59,10 +63,11 @@ def test_removal_equals_brute_force(spark, rules):
     assert rows_of(edited) == _brute_force(texts, rules)
 
 
-def test_edited_rows_keep_their_columns_and_emptied_ones_go(spark):
+@pytest.mark.parametrize("keys", [0, 9], ids=["joined", "looked up"])
+def test_edited_rows_keep_their_columns_and_emptied_ones_go(spark, keys):
     given = [(3, "own\nad"), (3, "ad\nother"), (4, "ad\n "), (5, None), *[(None, "x\nad\nad")] * 2]
     documents = with_clashing_columns(corpus(spark, [{"doc_id": n, "text": t} for n, t in given]))
-    edited = without_shared_lines(documents, LineRules(5, keep_first=True))
+    edited = without_shared_lines(documents, LineRules(5, keep_first=True, max_broadcast_keys=keys))
     assert edited.columns == documents.columns
     assert rows_of(edited, "doc_id", "text") == [
         *[(None, "x\nad")] * 2,
