@@ -37,11 +37,10 @@ _SUSPECTS = "doc_id long, text_hash long, key binary, lines array<int>"
 
 @dataclass(frozen=True)
 class LineRules:
-    """Keys that ``min_documents`` rows have lose their lines.
+    """A key that occurs in ``min_documents`` rows or more loses its lines.
 
-    With ``keep_first``, the first of them in the document with the lowest id stays. The filter that
-    is broadcast takes at most ``max_filter_bytes``; at most ``max_broadcast_keys`` follow it.
-    Lower bounds only mean larger shuffles.
+    With ``keep_first``, the first of them in the document with the lowest id stays. The last two
+    settings bound what is broadcast; lower ones only mean larger shuffles.
     """
 
     min_documents: int = 10

@@ -59,7 +59,7 @@ def _drifting_texts(seed: int, count: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("threshold", map(Fraction, ["1/3", "4/5", "9/10", "1"]))
+@pytest.mark.parametrize("threshold", list(map(Fraction, ["1/3", "4/5", "9/10", "1"])))
 def test_similar_sets_share_one_of_their_first_keys(threshold):
     texts = _drifting_texts(0, 300)
     lists = ShingleSets.of_texts(pa.array(texts), 2).keys(threshold)
