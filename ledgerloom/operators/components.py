@@ -1,13 +1,15 @@
 """Connected components, by the two-phase star algorithm.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
-grows with the logarithm of the longest chain, and the number of edges never grows.
+grows with the logarithm of the longest chain, and the number of edges never grows. The edges of a
+hub are salted, so no task gets all of them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keys import join_on, with_aggregates
+from ledgerloom.operators.keys import join_on
+from ledgerloom.operators.salting import in_groups_having
 from ledgerloom.sources.parquet import materialize
 
 
@@ -37,15 +39,20 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("degree") > 1) & (F.col("lowest") < F.col("node"))).isEmpty()
 
 
+def _with_lowest(edges: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """Add ``lowest``: the lowest ``neighbour`` on any edge with the same ``node``."""
+    return in_groups_having(edges, [node], neighbour, F.lit(True), lowest=F.min(neighbour))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
-    around = with_aggregates(_from_both_ends(edges), ["node"], lowest=F.min("neighbour"))
+    around = _with_lowest(_from_both_ends(edges), "node", "neighbour")
     higher = around.where(F.col("neighbour") > F.col("node"))
     return higher.select(F.col("neighbour").alias("high"), F.least("lowest", "node").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    around = with_aggregates(edges, ["high"], lowest=F.min("low"))
+    around = _with_lowest(edges, "high", "low")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return around.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
