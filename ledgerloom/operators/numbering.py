@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +70,33 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which counts the rows of a Parquet table from 0 in the order of its files.
+
+    A sorted table is read back in any order; this recovers its order without shuffling it. Rows
+    that don't come from files are stored first, and a filter on the table leaves gaps. One count
+    per file is collected and broadcast, which is less than Spark's own listing of the table holds.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        rows = materialize(rows)
+        origin = rows.metadataColumn("_metadata")
+    placed = rows.select(F.struct("*"), origin["file_path"], origin["row_index"])
+    placed = placed.toDF("row", "file", "index")
+    sizes = sorted(placed.groupBy("file").agg(F.max("index") + 1).collect())
+    starts = [0, *accumulate(size for _, size in sizes)]
+    files = pa.table(
+        {
+            "file": pa.array([file for file, _ in sizes], pa.string()),
+            "start": pa.array(starts[:-1], pa.int64()),
+        }
+    )
+    placed = placed.join(F.broadcast(rows.sparkSession.createDataFrame(files)), "file")
+    numbered = F.col("row").withField(name, F.col("start") + F.col("index"))
+    return placed.select(numbered.alias("row")).select("row.*")
+
+
 def number_from_offsets(
     rows: DataFrame, name: str, group: str, position: str, offsets: DataFrame
 ) -> DataFrame:
