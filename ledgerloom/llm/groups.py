@@ -1,45 +1,15 @@
-"""Working with groups of which one may hold a large share of all rows."""
+"""Summaries of bounded size, of which keys are present and which are the most frequent."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 256
-
 # The most 64-bit words in the filter of ``split_by_presence``: enough for some ten million keys.
 FILTER_WORDS = 1 << 20
 
 
-def salt(*spread_by: str | Column) -> Column:
-    """The column ``salt``, which spreads the rows of a group over up to ``SALTS`` tasks."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int").alias("salt")
-
-
-def salts_in_use() -> Column:
-    """The aggregate ``salts``. A small group uses few, so only large ones are copied often."""
-    return F.collect_set("salt").alias("salts")
-
-
-def join_salted(
-    rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that have a ``salt`` to the one row of their group, which lists its ``salts``."""
-    copies = groups.withColumn("salt", F.explode("salts")).drop("salts")
-    return rows.join(copies, [*key, "salt"], how)
-
-
-def in_groups_having(
-    rows: DataFrame, key: Sequence[str], spread_by: str, having: Column, /, **aggregates: Column
-) -> DataFrame:
-    """The rows of the groups whose ``aggregates`` meet a condition, with those aggregates added."""
-    rows = rows.select("*", salt(spread_by))
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    groups = rows.groupBy(*key).agg(*named, salts_in_use()).where(having)
-    return join_salted(rows, groups, key).drop("salt")
-
-
 def split_by_presence(
     rows: DataFrame, listed: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

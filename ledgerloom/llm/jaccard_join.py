@@ -24,18 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
-from ledgerloom.llm.groups import (
-    SALTS,
-    in_groups_having,
-    join_salted,
-    most_frequent,
-    salt,
-    split_by_presence,
-)
+from ledgerloom.llm.groups import most_frequent, split_by_presence
 from ledgerloom.llm.ragged import as_binary, as_lists, ranges, row_numbers, runs, sort_rows
 from ledgerloom.llm.shingles import KEY_BITS, ShingleSets
 from ledgerloom.llm.signature_tree import connect, similar_sets
 from ledgerloom.operators.components import with_component
+from ledgerloom.operators.salting import SALTS, in_groups_having, join_salted, salt
 from ledgerloom.sources.parquet import materialize
 
 # A key is reported as common by each batch in which this many sets have it.

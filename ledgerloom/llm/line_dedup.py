@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
 from ledgerloom.llm.bloom import seen_twice
-from ledgerloom.llm.groups import join_salted, salt, salts_in_use, split_by_presence
+from ledgerloom.llm.groups import split_by_presence
 from ledgerloom.llm.ragged import as_lists, offsets_of, ranges, row_numbers, runs
 from ledgerloom.llm.words import Words, hashes_of
 from ledgerloom.operators.keys import join_on
+from ledgerloom.operators.salting import join_salted, salt, salts_in_use
 from ledgerloom.sources.parquet import materialize
 
 # What tells rows apart. Rows that agree in both lose the same lines.

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.groups import salt, split_by_presence
+from ledgerloom.llm.groups import split_by_presence
 from ledgerloom.llm.robust_distance import chi_square_quantile, with_robust_distance
 from ledgerloom.llm.text_statistics import text_statistics
 from ledgerloom.operators.keys import absent_from
+from ledgerloom.operators.salting import salt
 from ledgerloom.sources.parquet import materialize
 
 # Each feature's formula and least spread. Logs and square roots make the features roughly normal.

@@ -20,7 +20,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.groups import join_salted, salts_in_use
+from ledgerloom.operators.salting import join_salted, salts_in_use
 from ledgerloom.sources.parquet import materialize
 
 SUPPORT = 0.75

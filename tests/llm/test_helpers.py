@@ -3,8 +3,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import tasks
-from ledgerloom.llm.groups import in_groups_having, most_frequent, split_by_presence
+from ledgerloom.llm.groups import most_frequent, split_by_presence
 from ledgerloom.llm.words import WordCache, Words
+from ledgerloom.operators.salting import in_groups_having
 from tests.llm.support import ODD_TEXTS, words_of
 from tests.support import configured, rows_of
 

@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import robust_distance
-from ledgerloom.llm.groups import salt
 from ledgerloom.llm.quality_rules import judge_quality, keep_good_documents
 from ledgerloom.llm.queries import quality_verdicts
 from ledgerloom.llm.robust_distance import chi_square_cdf, chi_square_quantile
+from ledgerloom.operators.salting import salt
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_rows, with_clashing_columns, words_of
 from tests.support import rows_of, sample_dir
 
