@@ -1,33 +1,31 @@
 """Interleave the sources of a corpus so that every stretch of it has the target weights.
 
-See Baruah et al., "Proportionate Progress: A Notion of Fairness in Resource Allocation" (1996).
-Each source's documents are shuffled and cut into blocks. With a weight of w, block j (from 0) is
-released at slot floor(j / w) and due before slot ceil((j + 1) / w), and each slot takes the
-released block with the earliest deadline. After t slots, every source has had w * t blocks to
-within less than one.
-
-With whole-number shares, the order repeats after as many slots as their sum. So one such period is
-worked out from the weights alone, and Spark places every document by arithmetic and a lookup.
+Each source's documents are shuffled and cut into blocks, and ``pfair`` gives each block its slot,
+so that no source is ever a whole block ahead of its weight or behind it. Places are worked out on
+ids and hashes; texts only move to meet their place and to be put in order.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import tasks
+from ledgerloom.llm.pfair import Shares, pfair_slots
 from ledgerloom.operators.keys import join_on
 from ledgerloom.operators.numbering import total_before
+from ledgerloom.sources.parquet import materialize
 
-# These bound what is collected and broadcast: a row per source, and a row per slot of one period.
+# This bounds all that is collected and broadcast, which is a row per source.
 MAX_SOURCES = 1 << 16
-MAX_PERIOD = 1 << 18
 
 Weights = Mapping[str | None, float]
 
+_SOURCES = "source string, number long, size long, blocks long, weight double"
+
 
 def mixing_schedule(
     documents: DataFrame, weights: Weights, block_rows: int = 4, epochs: int = 1, seed: int = 0
@@ -36,24 +34,31 @@ def mixing_schedule(
 
     That is its source's ``weight``, its ``block`` there, the block's ``release``, ``deadline`` and
     ``slot``, and the row's ``position``, by which the mix is ordered. The mix ends at the first
-    slot whose source has used all its ``epochs``; ``selected`` marks the rows before that. A
-    source's last block of an epoch may be short, which leaves a gap in the positions.
+    slot whose source has used all its ``epochs``. ``selected`` marks the rows before that, and the
+    others have no window, slot or position. A source's last block of an epoch may be short, which
+    leaves a gap in the positions.
 
-    Weights are shares of documents, in any unit; None stands for the null source. Sources without
-    documents are ignored. Weights whose ratios need a period beyond ``MAX_PERIOD`` are rounded down
-    to multiples of its inverse. Rows whose source has no weight are not selected and have no place.
+    Weights are shares of documents, in any unit, and are never rounded; None stands for the null
+    source. Sources without documents are ignored, and those without a weight are not selected.
     Repeated rows and null ids each get a place; the order depends only on ids, texts and the seed.
     """
-    placed = _placed(documents, ["doc_id", "source"], weights, block_rows, epochs, seed)
-    return placed.select("row.*", *placed.drop("row").columns)
+    placed = _placed(documents, F.struct("doc_id", "source"), weights, block_rows, epochs, seed)
+    return placed.select("identity.*", *placed.drop("identity").columns)
 
 
 def mix_sources(
     documents: DataFrame, weights: Weights, block_rows: int = 4, epochs: int = 1, seed: int = 0
 ) -> DataFrame:
     """The rows that ``mixing_schedule`` selects, with all their columns, in its order."""
-    placed = _placed(documents, ["*"], weights, block_rows, epochs, seed)
-    return placed.where("selected").orderBy("position").select("row.*")
+    row = F.struct("*")
+    # As JSON, columns of any type can be hashed.
+    content = F.xxhash64("text", F.to_json(row.dropFields("text")))
+    identity = F.struct("doc_id", content.alias("content"))
+    placed = _placed(documents, identity, weights, block_rows, epochs, seed)
+    places = materialize(placed.where("selected").select("identity", "position"))
+    rows = documents.select(identity.alias("identity"), row.alias("row"))
+    rows = rows.dropDuplicates(["identity"]).join(places, "identity")
+    return rows.orderBy("position").select("row.*")
 
 
 def damped_weights(documents: DataFrame, block_rows: int = 4, exponent: float = 0.5) -> Weights:
@@ -67,32 +72,15 @@ def damped_weights(documents: DataFrame, block_rows: int = 4, exponent: float =
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the weights' ratios, rounded down if they get too large."""
+    """The smallest whole numbers in the weights' ratios."""
     if not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("weights must be finite and not negative")
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
-    period = min(MAX_PERIOD, math.lcm(*((weight / total).denominator for weight in exact)))
+    period = math.lcm(*((weight / total).denominator for weight in exact))
     return [int(weight / total * period) for weight in exact]
 
 
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, its slots among the first ``sum(shares)``. Ties go to the earlier source."""
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    unreleased = [(0, source) for source, share in enumerate(shares) if share]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
 def _sizes(documents: DataFrame) -> dict[str | None, int]:
     sizes = documents.groupBy("source").count().orderBy("source").limit(MAX_SOURCES + 1).collect()
     if len(sizes) > MAX_SOURCES:
@@ -102,59 +90,56 @@ def _sizes(documents: DataFrame) -> dict[str | None, int]:
 
 def _placed(
     documents: DataFrame,
-    carried: Sequence[str],
+    identity: Column,
     weights: Weights,
     block_rows: int,
     epochs: int,
     seed: int,
 ) -> DataFrame:
-    """The schedule, with the ``carried`` columns in the struct ``row``."""
+    """The schedule, with each row's ``identity``, a struct that includes its ``doc_id``."""
     if block_rows < 1 or epochs < 1:
         raise ValueError("block_rows and epochs must be at least 1")
-    sizes = _sizes(documents)
+    spark, sizes = documents.sparkSession, _sizes(documents)
     shares = whole_shares([weights.get(name, 0) for name in sizes])
-    slots, period = pfair_period(shares), sum(shares)
-    blocks = [math.ceil(rows / block_rows) for rows in sizes.values()]
-    lacking = [(*divmod(n * epochs, len(own)), own) for n, own in zip(blocks, slots) if own]
-    end = min((periods * period + own[turn] for periods, turn, own in lacking), default=0)
-
-    def table(schema: str, *columns: Sequence) -> DataFrame:
-        given = pa.table(list(columns), [field.split()[0] for field in schema.split(",")])
-        return F.broadcast(documents.sparkSession.createDataFrame(given, schema))
-
-    sources = table(
-        "source string, number long, size long, blocks long, share long",
-        list(sizes),
-        range(len(sizes)),
-        list(sizes.values()),
-        blocks,
-        [share or None for share in shares],
-    )
-    turns = table(
-        "number long, turn long, offset long",
-        [number for number, own in enumerate(slots) for _ in own],
-        [turn for own in slots for turn in range(len(own))],
-        [slot for own in slots for slot in own],
-    )
+    blocks, total = [math.ceil(rows / block_rows) for rows in sizes.values()], sum(shares)
+    fractions = [share / total if share else None for share in shares]
+    columns = [list(sizes), range(len(sizes)), list(sizes.values()), blocks, fractions]
+    sources = pa.table(columns, schema=tasks.arrow_schema(_SOURCES))
+    sources = F.broadcast(spark.createDataFrame(sources, _SOURCES))
+    slots = _slots_until_exhausted(sources, Shares(shares), blocks, epochs)
+
     lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
-    rows = documents.select(F.struct(*carried).alias("row"), "source", lot)
-    rows = join_on(rows, sources, ["source"])
-    rows = _ranked(rows).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    rows = materialize(documents.select(identity.alias("identity"), "source", lot))
+    rows = _ranked(join_on(rows, sources, ["source"]))
+    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     rows = rows.withColumn("block", F.expr(f"epoch * blocks + rank DIV {block_rows}"))
-    rows = rows.withColumn("turn", F.expr("block % share")).join(turns, ["number", "turn"], "left")
-    return rows.withColumn("slot", F.expr(f"block DIV share * {period} + offset")).selectExpr(
-        "row",
+    return rows.join(slots, ["number", "block"], "left").selectExpr(
+        "identity",
         "epoch",
-        f"share / {max(period, 1)} AS weight",
+        "weight",
         "block",
-        f"block * {period} DIV share AS release",
-        f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+        "release",
+        "deadline",
         "slot",
         f"slot * {block_rows} + rank % {block_rows} AS position",
-        f"coalesce(slot < {end}, false) AS selected",
+        "slot IS NOT NULL AS selected",
     )
 
 
+def _slots_until_exhausted(
+    sources: DataFrame, shares: Shares, blocks: Sequence[int], epochs: int
+) -> DataFrame:
+    """The slots before the first that asks a source for a block that it lacks.
+
+    That block's deadline bounds the search, to about as many slots as all sources have blocks.
+    """
+    lacking = [shares.block(number, epochs * blocks[number]) for number in shares.numbers]
+    horizon = min((block.deadline for block in lacking), default=0)
+    slots = materialize(pfair_slots(sources.sparkSession, shares, horizon))
+    unfilled = slots.join(sources, "number").where(F.col("block") >= epochs * F.col("blocks"))
+    return slots.where(F.col("slot") < (unfilled.agg(F.min("slot")).first()[0] or 0))
+
+
 def _ranked(rows: DataFrame) -> DataFrame:
     """Add ``rank``: the row's place, from 0, in a random order of its source.
 
@@ -165,5 +150,5 @@ def _ranked(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("pile", F.pmod("lot", F.ceil(F.sqrt("size"))))
     piles = rows.groupBy(*pile).count()
     piles = piles.select(*pile, total_before("count", ["number"], ["pile"]).alias("before"))
-    place = F.row_number().over(Window.partitionBy(*pile).orderBy("lot", "row.doc_id"))
+    place = F.row_number().over(Window.partitionBy(*pile).orderBy("lot", "identity"))
     return rows.join(piles, pile).withColumn("rank", F.col("before") + place - 1)

@@ -1,17 +1,13 @@
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.llm.mixing import (
-    MAX_PERIOD,
-    damped_weights,
-    mix_sources,
-    mixing_schedule,
-    pfair_period,
-    whole_shares,
-)
+from ledgerloom.llm.mixing import damped_weights, mix_sources, mixing_schedule, whole_shares
+from ledgerloom.llm.pfair import Shares, pfair_slots
 from tests.llm.support import ODD_TEXTS, corpus, with_clashing_columns
 from tests.support import rows_of
 
@@ -29,19 +25,49 @@ def _largest_lag(order: list, weights: dict) -> Fraction:
     return lag
 
 
+def _slot_by_slot(shares: list[int], slots: int) -> list[int]:
+    """Earliest deadline first, in one run from the start."""
+    weights = {n: Fraction(share, sum(shares)) for n, share in enumerate(shares) if share}
+    had, order = Counter(), []
+    for slot in range(slots):
+        released = [n for n in weights if math.floor(had[n] / weights[n]) <= slot]
+        order.append(min(released, key=lambda n: math.ceil((had[n] + 1) / weights[n])))
+        had[order[-1]] += 1
+    return order
+
+
+def _in_stretches(spark, shares: list[int], slots: int, stretch: int) -> list[int]:
+    filled = pfair_slots(spark, Shares(shares), slots, stretch)
+    return [number for _, number in rows_of(filled, "slot", "number")]
+
+
 @pytest.mark.parametrize("seed", range(20))
-def test_no_source_is_ever_a_whole_block_off(seed):
+def test_no_source_is_ever_a_whole_block_off(spark, seed):
     rng = random.Random(seed)
     shares = [rng.choice([0, 1, 1, 2, 7, 50]) for _ in range(rng.randint(1, 12))]
-    taken = {slot: source for source, own in enumerate(pfair_period(shares)) for slot in own}
-    order = [taken[slot] for slot in range(sum(shares))]
-    assert _largest_lag(order * 2, dict(enumerate(shares))) < 1
+    order = _in_stretches(spark, shares, 2 * sum(shares), stretch=seed + 1)
+    assert order == _slot_by_slot(shares, 2 * sum(shares))
+    assert _largest_lag(order, dict(enumerate(shares))) < 1
+
+
+def test_blocks_wait_across_many_stretches_under_weights_that_never_repeat(spark):
+    shares = whole_shares([1 / 3, math.pi / 10, 0.21, 0.0173, 0.004, 0.0007, 1e-9, 1e-30])
+    order = _in_stretches(spark, shares, 4000, stretch=23)
+    assert order == _slot_by_slot(shares, 4000)
+    assert _largest_lag(order, dict(enumerate(shares))) < 1
+
+
+def test_a_source_of_one_block_in_a_million_gets_its_slot(spark):
+    shares = [700_001, 299_998, 1]
+    filled = pfair_slots(spark, Shares(shares), sum(shares))
+    in_time = filled.where("release <= slot AND slot < deadline")
+    assert rows_of(in_time.groupBy("number").count()) == list(enumerate(shares))
 
 
 def test_weights_become_the_smallest_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_shares([]) == []
-    assert whole_shares([10**9, 10**9, 1]) == [MAX_PERIOD // 2 - 1] * 2 + [0]
+    assert whole_shares([10**9, 10**9, 1]) == [10**9, 10**9, 1]
     with pytest.raises(ValueError):
         whole_shares([1, -1])
 
@@ -51,7 +77,8 @@ def test_blocks_meet_their_windows_and_the_mix_ends_with_the_first_source(spark)
     documents = corpus(spark, _sources({"web": 400, "books": 90, None: 100, "unwanted": 5}))
     rows = mixing_schedule(documents, weights | {"absent": 9}, block_rows=3).collect()
     assert sorted(row.doc_id for row in rows) == list(range(595))
-    assert all((row.slot is None) == (row.source == "unwanted") for row in rows)
+    assert all((row.weight is None) == (row.source == "unwanted") for row in rows)
+    assert all((row.slot is not None) == (row.position is not None) == row.selected for row in rows)
 
     mix = sorted((row for row in rows if row.selected), key=lambda row: row.position)
     assert [row.position for row in mix] == list(range(303))
@@ -91,6 +118,12 @@ def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
     assert rows_of(mixed) == rows_of(documents)
 
 
+def test_rows_that_differ_only_in_another_column_both_stay(spark):
+    documents = corpus(spark, [{"doc_id": 1, "text": "same", "lang": n} for n in ("de", "en")])
+    mixed = mix_sources(documents.withColumn("tags", F.create_map("lang", "text")), {"web": 1})
+    assert rows_of(mixed, "lang") == [("de",), ("en",)]
+
+
 def test_nothing_is_selected_without_rows_or_weights(spark):
     empty = corpus(spark, [])
     assert mixing_schedule(empty, damped_weights(empty)).isEmpty()
