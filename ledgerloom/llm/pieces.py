@@ -4,7 +4,7 @@ Normalisation is done here, because it records where each byte came from. The li
 distinct word into pieces, and the pieces' places are projected back through that record.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
@@ -65,8 +65,10 @@ class PieceModel:
         return [self._processor.decode(row) if row else "" for row in rows]
 
 
-def encode_pieces(documents: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
-    """One row per input row: ``doc_id``, ``ids`` and ``bounds``. Nothing is shuffled.
+def encode_pieces(
+    documents: DataFrame, model_file: str, decode: bool = False, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """One row per input row: its integer ``keys``, ``ids`` and ``bounds``. Nothing is shuffled.
 
     The ids are those of the SentencePiece library, without begin or end ids. Piece i stands for the
     UTF-8 bytes from ``bounds[i]`` up to ``bounds[i + 1]`` of the original text. Where one character
@@ -79,10 +81,10 @@ def encode_pieces(documents: DataFrame, model_file: str, decode: bool = False) -
         for batch in tasks.text_slices(batches):
             ids, bounds = model.value.encode(batch["text"])
             decoded = {"decoded": model.value.decode(ids)} if decode else {}
-            yield {"doc_id": batch["doc_id"], "ids": ids, "bounds": bounds} | decoded
+            yield {key: batch[key] for key in keys} | {"ids": ids, "bounds": bounds} | decoded
 
-    texts = documents.select("doc_id", F.make_valid_utf8(tasks.text_or_empty()).alias("text"))
-    schema = "doc_id long, ids array<int>, bounds array<int>"
+    texts = documents.select(*keys, F.make_valid_utf8(tasks.text_or_empty()).alias("text"))
+    schema = "".join(f"`{key}` long, " for key in keys) + "ids array<int>, bounds array<int>"
     return tasks.map_batches(texts, encode, f"{schema}, decoded string" if decode else schema)
 
 
