@@ -13,6 +13,7 @@ from ledgerloom.llm.mixing import damped_weights, mix_sources
 from ledgerloom.llm.pieces import encode_pieces
 from ledgerloom.llm.quality_rules import keep_good_documents
 from ledgerloom.llm.queries import PIECE_MODEL, read_table, tokenizer_path
+from ledgerloom.operators.numbering import number_as_stored
 from ledgerloom.sources.parquet import lasting_path, short_lived_scratch, write_parquet
 
 
@@ -41,8 +42,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, their spans in the text, and what they decode to."""
-    return encode_pieces(docs, tokenizer_path(PIECE_MODEL), decode=True)
+    """Each document's SentencePiece ids, their spans in the text, and what they decode to.
+
+    ``position`` counts the documents from 0 as they are stored, which is the order of the mix.
+    """
+    ordered, model = number_as_stored(docs, "position"), tokenizer_path(PIECE_MODEL)
+    return encode_pieces(ordered, model, decode=True, keys=["doc_id", "position"])
 
 
 STAGES = [
