@@ -34,6 +34,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert all(row.n_chars == len(row.text) for row in after["source_mixing"].collect())
     assert rows_of(after["sentencepiece"], "doc_id", "decoded") == expected
 
+    mix = corpus_pipeline.mix_to_target_weights(spark, after["near_duplicates"], "unused")
+    order = [row.doc_id for row in mix.collect()]
+    assert rows_of(after["sentencepiece"], "position", "doc_id") == list(enumerate(order))
+
 
 @pytest.mark.parametrize("ids", [[], [None, 4, 4]], ids=["empty", "null and repeated ids"])
 def test_the_whole_pipeline_runs_on_a_folder(spark, tmp_path, ids):
