@@ -53,11 +53,13 @@ def mix_sources(
     row = F.struct("*")
     # As JSON, columns of any type can be hashed.
     content = F.xxhash64("text", F.to_json(row.dropFields("text")))
-    identity = F.struct("doc_id", content.alias("content"))
+    identity = F.struct(F.xxhash64("doc_id").alias("id"), content.alias("content"))
     placed = _placed(documents, identity, weights, block_rows, epochs, seed)
-    places = materialize(placed.where("selected").select("identity", "position"))
+    places = materialize(placed.where("selected").select("identity.*", "position"))
     rows = documents.select(identity.alias("identity"), row.alias("row"))
-    rows = rows.dropDuplicates(["identity"]).join(places, "identity")
+    # On plain columns without nulls, unlike on a struct, these two steps share one shuffle.
+    key = ["id", "content"]
+    rows = rows.select("identity.*", "row").dropDuplicates(key).join(places, key)
     return rows.orderBy("position").select("row.*")
 
 
@@ -96,7 +98,7 @@ def _placed(
     epochs: int,
     seed: int,
 ) -> DataFrame:
-    """The schedule, with each row's ``identity``, a struct that includes its ``doc_id``."""
+    """The schedule, with each row's ``identity``, a struct that also settles ties."""
     if block_rows < 1 or epochs < 1:
         raise ValueError("block_rows and epochs must be at least 1")
     spark, sizes = documents.sparkSession, _sizes(documents)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.mixing import damped_weights, mix_sources, mixing_schedule, whole_shares
 from ledgerloom.llm.pfair import Shares, pfair_slots
+from ledgerloom.sources.parquet import materialize
 from tests.llm.support import ODD_TEXTS, corpus, with_clashing_columns
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 
 def _sources(sizes: dict) -> list[dict]:
@@ -124,6 +125,14 @@ def test_rows_that_differ_only_in_another_column_both_stay(spark):
     assert rows_of(mixed, "lang") == [("de",), ("en",)]
 
 
+def test_texts_are_shuffled_once_to_meet_their_places_and_once_to_be_sorted(spark, capsys):
+    documents = materialize(corpus(spark, ["a", "b"]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mix_sources(documents, {"web": 1}).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange hash"), plan.count("Exchange range")) == (2, 1)
+
+
 def test_nothing_is_selected_without_rows_or_weights(spark):
     empty = corpus(spark, [])
     assert mixing_schedule(empty, damped_weights(empty)).isEmpty()
