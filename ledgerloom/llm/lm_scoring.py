@@ -22,6 +22,7 @@ from ledgerloom.llm.groups import most_frequent
 from ledgerloom.llm.log_bilinear import SYMBOLS, LogBilinear, contexts_of, initial_state
 from ledgerloom.llm.ragged import as_lists, offsets_of, row_sums
 from ledgerloom.llm.words import Words
+from ledgerloom.operators.salting import join_salted, salt, salts_in_use
 from ledgerloom.sources.parquet import materialize
 
 ENDING_BYTES = 3
@@ -29,6 +30,9 @@ ENDINGS = 2047
 OWN_SYMBOL_FROM_COUNT = 32
 HEAD_WORD_BYTES = 64
 
+# A word beyond the head is hot in each slice of scored text that has it this often.
+HOT_FROM = 16
+
 # Each document is learnt from in one phase; these are the phases' shares in sixteenths. Tasks
 # average their models after each, and the short first one gives them a common direction.
 PHASES = (2, 14)
@@ -101,7 +105,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     of the add-one unigram model, as a yardstick. A null or empty text is just the end token.
     """
     scored = materialize(_score_with_head(documents, model))
-    rare = scored.select("row", F.explode("rare_words").alias("word")).join(model.counts, "word")
+    rare = _counts_beyond_head(scored, model.counts)
     rare = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
     )
@@ -116,6 +120,18 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _counts_beyond_head(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``row`` and training ``count`` of each known token that is not in the head.
+
+    Such a word can still fill the scored texts, if it is long or they are unlike the training
+    texts. Where it is hot its tokens are salted, so the plain join gets few from any slice.
+    """
+    rare = scored.select("row", F.explode("rare_words").alias("word")).join(counts, "word")
+    hot = scored.select("row", F.explode("hot_words").alias("word"), salt("row"))
+    hot_counts = hot.groupBy("word").agg(salts_in_use()).join(counts, "word")
+    return rare.unionByName(join_salted(hot, hot_counts, ["word"]).drop("salt"))
+
+
 def _tokens(batch: pa.RecordBatch) -> Words:
     return Words.of_texts(pc.ascii_lower(batch["text"])).ended()
 
@@ -181,21 +197,30 @@ def _score_with_head(documents: DataFrame, model: LanguageModel) -> DataFrame:
             counts = head.value.look_up(tokens.distinct)
             symbols = head.value.symbols(tokens.distinct)[tokens.codes]
             logs = network.log_probabilities(contexts_of(symbols, tokens.offsets), symbols)
-            rare = np.flatnonzero((counts == 0)[tokens.codes])
-            rare_offsets = np.searchsorted(rare, tokens.offsets)
+            is_hot = np.bincount(tokens.codes, minlength=len(counts)) >= HOT_FROM
+            rare, hot = (_tokens_among(tokens, (counts == 0) & kind) for kind in (~is_hot, is_hot))
+            beyond_head = rare.value_lengths().to_numpy() + hot.value_lengths().to_numpy()
             yield {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(tokens.offsets),
                 "symbol_logs": row_sums(logs / np.log(10) - log_masses[symbols], tokens.offsets),
-                "head_known": np.diff(tokens.offsets - rare_offsets),
+                "head_known": np.diff(tokens.offsets) - beyond_head,
                 "head_logs": row_sums(np.log10(counts + 1)[tokens.codes], tokens.offsets),
-                "rare_words": as_lists(tokens.distinct.take(tokens.codes[rare]), rare_offsets),
+                "rare_words": rare,
+                "hot_words": hot,
             }
 
     scored = tasks.map_batches(
         documents.select("doc_id", tasks.text_or_empty()),
         score,
         "doc_id long, n_tokens long, symbol_logs double, head_known long, head_logs double,"
-        "rare_words array<binary>",
+        "rare_words array<binary>, hot_words array<binary>",
     )
     return scored.withColumn("row", F.monotonically_increasing_id())
+
+
+def _tokens_among(tokens: Words, wanted: np.ndarray) -> pa.ListArray:
+    """For each text, the tokens whose distinct word is ``wanted``."""
+    places = np.flatnonzero(wanted[tokens.codes])
+    words = tokens.distinct.take(tokens.codes[places])
+    return as_lists(words, np.searchsorted(places, tokens.offsets))

@@ -5,7 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerloom.llm.lm_scoring import score_documents, train_language_model
+from ledgerloom.llm.lm_scoring import (
+    HEAD_WORD_BYTES,
+    HOT_FROM,
+    score_documents,
+    train_language_model,
+)
 from ledgerloom.llm.log_bilinear import SYMBOLS, LogBilinear, contexts_of, initial_state
 from ledgerloom.llm.queries import language_model_scores
 from tests.llm.support import (
@@ -64,6 +69,17 @@ def test_counts_are_exact_however_few_words_are_broadcast(spark, head_words):
     assert all(-math.inf < row[4] < 0 for row in rows)
 
 
+def test_words_beyond_the_head_are_counted_exactly_where_they_are_hot(spark):
+    too_long = "x" * (HEAD_WORD_BYTES + 1)
+    training = [f"often often often seldom {too_long} {too_long}"]
+    hot = [f"{too_long} seldom unseen often " * HOT_FROM + f"word{n}" for n in range(300)]
+    calm = [{"doc_id": len(hot), "text": f"{too_long} seldom unseen"}]
+    model = train_language_model(corpus(spark, training), head_words=1)
+    scores = score_documents(corpus(spark, hot).union(corpus(spark, calm)), model)
+    expected = _by_counting(training, [*hot, calm[0]["text"]])
+    assert [row[1:4] for row in rows_of(scores)] == expected
+
+
 def test_repeated_rows_and_null_ids_are_each_scored(spark):
     documents = corpus(spark, [{"doc_id": n, "text": "rare words"} for n in (1, 1, None)])
     rows = rows_of(score_documents(documents, train_language_model(documents, head_words=0)))
