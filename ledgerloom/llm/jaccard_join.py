@@ -77,12 +77,17 @@ def similar_groups(documents: DataFrame, rules: JaccardRules = JaccardRules()) -
     """
     census, members, sets = _prepared(documents, rules)
     links = _links(_overlapping_blocks(members, rules), sets, rules).union(_copies(census))
-    grouped = with_component(census.select("doc_id", "n_shingles"), "label", "doc_id", links)
+    sizes = census.select("doc_id", "n_shingles")
+    grouped = with_component(sizes, "label", "doc_id", links)
     split = members.where(F.col("total_load") > rules.block_shingles)
     if not split.isEmpty():
-        split = split.join(grouped.select("doc_id", "label").distinct(), "doc_id")
-        links = _links(_unsettled_cells(materialize(split), rules), sets, rules)
-        grouped = with_component(grouped, "root", "label", links).drop("label")
+        labels = grouped.select("doc_id", "label")
+        split = materialize(split.join(labels.distinct(), "doc_id"))
+        links = materialize(_links(_unsettled_cells(split, rules), sets, rules))
+        if not links.isEmpty():
+            # Documents are relabelled by their ids, as a join on the label would gather a group.
+            links = links.union(labels.where("doc_id <> label"))
+            grouped = with_component(sizes, "label", "doc_id", links)
     return grouped.toDF("doc_id", "n_shingles", "component_id")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import signature_tree
+from ledgerloom.llm import jaccard_join, signature_tree
 from ledgerloom.llm.jaccard_join import (
     JaccardRules,
     similar_groups,
@@ -107,6 +107,15 @@ def test_groups_equal_brute_force(spark, rules):
     assert rows_of(similar_groups(corpus(spark, texts), rules)) == expected
 
 
+def test_near_copies_in_blocks_that_nothing_bridges_end_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BRIDGE_EVERY", 1 << 40)
+    body = prose(random.Random(4), 100)
+    texts = [f"{body} {n // 2}" for n in range(80)]
+    rows = [*texts, {"doc_id": None, "text": texts[0]}]
+    groups = similar_groups(corpus(spark, rows), JaccardRules(block_shingles=500))
+    assert rows_of(groups, "doc_id", "component_id") == [(None, None), *((n, 0) for n in range(80))]
+
+
 def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
     texts, rules = [*_drifting_texts(3, 150), *ODD_TEXTS], JaccardRules(block_shingles=1000)
     sets = [_shingles(text, rules.words) for text in texts]
