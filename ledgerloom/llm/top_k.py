@@ -18,6 +18,9 @@ from ledgerloom.llm import tasks
 
 DIMENSION_BLOCK = 16
 
+# A block of vectors holds about this many components, however wide the vectors are.
+BLOCK_COMPONENTS = 1 << 21
+
 _QUERIES_AT_ONCE = 128
 _WIDEST_TILE = 2048
 
@@ -38,8 +41,8 @@ def top_k_by_inner_product(
     candidates: DataFrame,
     k: int,
     skip_own: bool = True,
-    query_block: int = 8192,
-    candidate_block: int = 8192,
+    query_block: int | None = None,
+    candidate_block: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -49,17 +52,19 @@ def top_k_by_inner_product(
     id is null, if its vector is not complete, or if its squared length exceeds 2^62, where scores
     could overflow. Repeated candidates each take a rank; queries with one id share one ranking.
 
-    Both sides are dealt into blocks of about the given numbers of rows, and each pair of blocks is
-    one unit of work, so that neither side is ever broadcast or held whole.
+    Both sides are dealt into blocks, and each pair of blocks is one unit of work, so that neither
+    side is ever broadcast or held whole. Blocks have about the given numbers of rows at most, and
+    by default as many as ``BLOCK_COMPONENTS`` allows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    rows = max(1, math.ceil(queries.count() / query_block))
-    columns = max(1, math.ceil(candidates.count() / candidate_block))
-    queries = _dealt(_usable(queries, number).distinct(), ("row", rows), ("column", columns))
-    candidates = _dealt(_usable(candidates, number), ("column", columns), ("row", rows))
+    queries, candidates = _usable(queries, number), _usable(candidates, number)
+    rows, columns = grid_shape(queries, candidates, query_block, candidate_block)
+    queries = dealt(queries, 1, ("row", rows), ("column", columns))
+    # Copies of a row tie, so those after the first k could only take ranks beyond k.
+    candidates = dealt(candidates, k, ("column", columns), ("row", rows))
 
     tasks.ship_library(queries.sparkSession)
     cells = queries.groupBy("row", "column").cogroup(candidates.groupBy("row", "column"))
@@ -81,9 +86,41 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     )
 
 
-def _dealt(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Put each vector in one block along its own axis of the grid, and in all along the other."""
-    vectors = vectors.withColumn(own[0], F.pmod(F.hash("vec_id"), F.lit(own[1])))
+def grid_shape(
+    queries: DataFrame,
+    candidates: DataFrame,
+    query_block: int | None = None,
+    candidate_block: int | None = None,
+) -> tuple[int, int]:
+    """The numbers of query blocks and of candidate blocks.
+
+    Each side is shuffled once for every block of the other, so blocks are as large as a task can
+    hold. Candidates are only cut finer to give every core a pair of blocks.
+    """
+    sides = queries.withColumn("asks", F.lit(True)).unionByName(
+        candidates.withColumn("asks", F.lit(False))
+    )
+    widest = F.greatest(F.max(F.size("embedding")), F.lit(DIMENSION_BLOCK))
+    asked, offered, width = sides.agg(F.count_if("asks"), F.count_if(~sides.asks), widest).first()
+    fitting = max(1, BLOCK_COMPONENTS // width)
+    rows = max(1, math.ceil(asked / (query_block or fitting)))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    return rows, max(math.ceil(offered / (candidate_block or fitting)), math.ceil(cores / rows))
+
+
+def dealt(
+    vectors: DataFrame, copies: int, own: tuple[str, int], other: tuple[str, int]
+) -> DataFrame:
+    """Put each vector in one block along its own axis of the grid, and in all along the other.
+
+    Equal rows are counted first and go on as at most so many ``copies``, and the block depends on
+    the vector as well as on its id. So no repeated row, id or vector can overfill a block.
+    """
+    counted = vectors.groupBy("vec_id", "embedding").count()
+    ids = F.array_repeat("vec_id", F.least("count", F.lit(copies)).cast("int"))
+    block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own[1])).cast("int")
+    vectors = counted.withColumn(own[0], block)
+    vectors = vectors.select(F.explode(ids).alias("vec_id"), "embedding", own[0])
     return vectors.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from ledgerloom.llm.queries import nearest_vectors
 from ledgerloom.llm.statements import NEAREST_VECTORS_SQL
-from ledgerloom.llm.top_k import top_k_by_inner_product
+from ledgerloom.llm.top_k import BLOCK_COMPONENTS, dealt, grid_shape, top_k_by_inner_product
 from tests.llm.support import run_sql, with_clashing_columns
 from tests.support import differences, rows_of, sample_dir
 
@@ -49,6 +49,30 @@ def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     assert rows_of(top_k_by_inner_product(queries, vectors, 1, skip_own=False)) == [(0, 1, 0, 5.0)]
 
 
+def test_a_much_repeated_candidate_fills_the_ranks_it_earns(spark):
+    rows = [(1, [9]), *[(2, [5])] * 500, *((3, [n]) for n in range(-200, 7))]
+    queries = [(0, [1]), (2, [1]), (4, [-1])]
+    found = top_k_by_inner_product(_vectors(spark, queries), _vectors(spark, rows), 5)
+    assert rows_of(found) == _brute_force(queries, rows, 5)
+
+
+def test_no_repeated_row_id_or_vector_overfills_a_block(spark):
+    rows = [row for n in range(1000) for row in [(0, [0]), (1, [n]), (n + 2, [1])]]
+    blocks = dealt(_vectors(spark, rows), 5, ("column", 10), ("row", 1)).groupBy("column").count()
+    sizes = [size for _, size in rows_of(blocks)]
+    assert sum(sizes) == 2005 and max(sizes) < 260
+
+
+def test_wider_vectors_get_more_blocks(spark):
+    def shape(width: int) -> tuple[int, int]:
+        vector = f"array_repeat(1L, if(id = 0, {width}, 1)) AS embedding"
+        vectors = spark.range(10_000).selectExpr("id AS vec_id", vector)
+        return grid_shape(vectors.where("vec_id < 100"), vectors)
+
+    assert shape(64) == (1, spark.sparkContext.defaultParallelism)
+    assert shape(BLOCK_COMPONENTS // 10) == (10, 1000)
+
+
 def test_an_empty_side_gives_nothing(spark):
     some, none = _vectors(spark, [(0, [1])]), _vectors(spark, [])
     assert top_k_by_inner_product(some, none, 5).isEmpty()
