@@ -157,6 +157,11 @@ def _looks_real(scores: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-    """``table[rows] += vectors``, counting repeated rows. numpy is only quick at it when flat."""
-    cells = rows.reshape(-1, 1).astype(np.intp) * WIDTH + np.arange(WIDTH)
-    np.add.at(table.reshape(-1), cells.ravel(), vectors.ravel())
+    """``table[rows] += vectors``, counting repeated rows.
+
+    numpy is only quick at it when flat, and pays by the element. Seen as one complex number, two
+    floats are added at the cost of one, with the same result.
+    """
+    pairs = np.ascontiguousarray(vectors, np.float32).view(np.complex64)
+    cells = rows.reshape(-1, 1).astype(np.intp) * (WIDTH // 2) + np.arange(WIDTH // 2)
+    np.add.at(table.reshape(-1).view(np.complex64), cells.ravel(), pairs.ravel())

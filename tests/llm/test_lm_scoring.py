@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerloom.llm import log_bilinear
 from ledgerloom.llm.lm_scoring import (
     HEAD_WORD_BYTES,
     HOT_FROM,
@@ -41,6 +42,10 @@ def _by_counting(training: list, texts: list) -> list[tuple]:
     ]
 
 
+def _add_rows_plainly(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    np.add.at(table, rows.ravel(), vectors.reshape(rows.size, -1))
+
+
 def test_the_network_learns_a_cycle_and_stays_normalised():
     cycle = np.array([0, 1, 200, 3, 201, 5000])
     symbols = np.tile(cycle, 5000)
@@ -54,6 +59,20 @@ def test_the_network_learns_a_cycle_and_stays_normalised():
     assert np.exp(everything).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_training_gives_the_same_weights_as_with_a_plain_scatter_add(monkeypatch):
+    symbols = np.random.default_rng(0).zipf(1.2, 5000) % SYMBOLS
+    contexts = contexts_of(symbols, np.array([0, len(symbols)]))
+
+    def trained() -> np.ndarray:
+        network = LogBilinear(initial_state(0), np.bincount(symbols, minlength=SYMBOLS))
+        network.train(contexts, symbols, np.random.default_rng(0))
+        return network.state
+
+    paired = trained()
+    monkeypatch.setattr(log_bilinear, "_add_rows", _add_rows_plainly)
+    assert np.array_equal(paired, trained())
+
+
 def test_contexts_do_not_reach_into_the_text_before():
     contexts = contexts_of(np.array([7, 8, 9]), np.array([0, 2, 3]))
     assert contexts[:, :2].tolist() == [[SYMBOLS, SYMBOLS], [7, SYMBOLS], [SYMBOLS, SYMBOLS]]
