@@ -25,13 +25,19 @@ LEARNING_RATE = 0.08
 
 # Decisions of one kind share a draw of noise in bundles, which turns their scores into products.
 _BUNDLE = 32
-_SCORED_AT_ONCE = 1024
+
+# Work is done in portions whose arrays stay in the processor's cache.
+_BUNDLES_AT_ONCE = 128
+_SCORED_AT_ONCE = 512
 
 # Inputs: the symbols, then the start of a text. Outputs: the symbols, then the classes.
 _START = SYMBOLS
 _SHAPES = [(SYMBOLS + 1, WIDTH), (CONTEXT * WIDTH, WIDTH), (SYMBOLS + FAN, WIDTH), (SYMBOLS + FAN,)]
 _BOUNDS = offsets_of([np.prod(shape) for shape in _SHAPES])
 
+# For each row of a table of vectors, the places of its pairs of floats.
+_PAIR_PLACES = np.arange((SYMBOLS + FAN) * WIDTH // 2).reshape(SYMBOLS + FAN, -1)
+
 
 def initial_state(seed: int) -> np.ndarray:
     """One vector: the weights, their squared gradients so far, and the number of decisions seen."""
@@ -72,14 +78,14 @@ class LogBilinear:
         priors = (self._biases.reshape(-1, FAN) + np.log(self._shares)).astype(np.float32)
         result = np.empty(len(symbols))
         for own, (start, end) in enumerate(pairwise(offsets_of(np.bincount(classes)))):
+            vectors, logs = outputs[[FAN, own]], priors[[FAN, own]]
             for first in range(start, end, _SCORED_AT_ONCE):
                 rows = order[first : min(first + _SCORED_AT_ONCE, end)]
                 prediction = self._embedded(contexts[rows]) @ self._positions
-                scores = outputs[[FAN, own]] @ prediction.T
-                scores += priors[[FAN, own], :, None]
-                scores -= scores.max(axis=1, keepdims=True)
-                chosen = scores[0, own] + scores[1, members[rows], np.arange(len(rows))]
-                result[rows] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1)).sum(axis=0)
+                wanted = vectors[0, own] + vectors[1].take(members[rows], axis=0)
+                chosen = np.einsum("tw,tw->t", prediction, wanted)
+                chosen += logs[0, own] + logs[1, members[rows]]
+                result[rows] = chosen - _log_normalisers(vectors, logs, prediction).sum(axis=0)
         return result
 
     def train(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
@@ -88,33 +94,40 @@ class LogBilinear:
         bundles = random.permutation(_bundled(targets // FAN, random))
         noise = self._draw_noise(targets[bundles[:, 0]] // FAN, random)
         weights, squares = np.split(self.state[:-1], 2)
+        gradient, scale = np.empty((2, len(weights)), np.float32)
+        contexts = np.tile(contexts.astype(np.min_scalar_type(_START)), (2, 1))
+        examples = contexts.take(bundles, axis=0), targets[bundles], noise, bundles >= 0
         first = 0
         while first < len(bundles):
-            step = slice(first, first + int(np.clip(self.state[-1] / (64 * _BUNDLE), 32, 1024)))
-            picked = bundles[step]
-            gradient = self._gradient(
-                contexts.take(picked.ravel() % len(symbols), axis=0),
-                targets[picked],
-                noise[step],
-                picked >= 0,
-            )
-            squares += gradient * gradient
-            weights += LEARNING_RATE * gradient / np.sqrt(squares + 1)
-            self.state[-1] += picked.size
-            first = step.stop
+            end = min(first + int(np.clip(self.state[-1] / (64 * _BUNDLE), 32, 1024)), len(bundles))
+            gradient.fill(0)
+            for start in range(first, end, _BUNDLES_AT_ONCE):
+                portion = slice(start, min(start + _BUNDLES_AT_ONCE, end))
+                self._add_gradient(gradient, *(part[portion] for part in examples))
+            squares += np.square(gradient, out=scale)
+            gradient *= LEARNING_RATE
+            gradient /= np.sqrt(np.add(squares, 1, out=scale), out=scale)
+            weights += gradient
+            self.state[-1] += (end - first) * _BUNDLE
+            first = end
 
     def _embedded(self, contexts: np.ndarray) -> np.ndarray:
-        return self._inputs.take(contexts, axis=0).reshape(len(contexts), CONTEXT * WIDTH)
+        return self._inputs.take(contexts, axis=0).reshape(-1, CONTEXT * WIDTH)
 
     def _draw_noise(self, decisions: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """``NOISE_SAMPLES`` outputs of each decision, drawn by their frequencies."""
         draws = decisions[:, None] + random.random((len(decisions), NOISE_SAMPLES))
         return np.searchsorted(np.cumsum(self._shares)[:-1], draws)
 
-    def _gradient(
-        self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, real: np.ndarray
-    ) -> np.ndarray:
-        """The gradient of the log-likelihood of telling bundles of targets from their noise."""
+    def _add_gradient(
+        self,
+        gradient: np.ndarray,
+        contexts: np.ndarray,
+        targets: np.ndarray,
+        noise: np.ndarray,
+        real: np.ndarray,
+    ) -> None:
+        """Add the gradient of the log-likelihood of telling bundles of targets from their noise."""
         embedded = self._embedded(contexts)
         prediction = (embedded @ self._positions).reshape(*targets.shape, WIDTH)
         wanted, unwanted = self._outputs.take(targets, axis=0), self._outputs.take(noise, axis=0)
@@ -124,15 +137,26 @@ class LogBilinear:
         push = -_looks_real(noise_scores) * real[:, None, :]
         by_prediction = (pull[:, :, None] * wanted + push.mT @ unwanted).reshape(-1, WIDTH)
 
-        gradient = np.zeros(_BOUNDS[-1], np.float32)
         inputs, positions, outputs, biases = _tables(gradient)
         _add_rows(inputs, contexts, by_prediction @ self._positions.T)
-        positions[:] = embedded.T @ by_prediction
+        positions += embedded.T @ by_prediction
         _add_rows(outputs, targets, pull[:, :, None] * prediction)
         _add_rows(outputs, noise, push @ prediction)
         np.add.at(biases, targets.ravel(), pull.ravel())
         np.add.at(biases, noise.ravel(), push.sum(axis=2).ravel())
-        return gradient
+
+
+def _log_normalisers(outputs: np.ndarray, priors: np.ndarray, prediction: np.ndarray) -> np.ndarray:
+    """For each decision and prediction, the log of the sum of exp(score + prior) over the outputs.
+
+    That is one more matrix product, unless the scores are too extreme for plain floats.
+    """
+    scores = outputs @ prediction.T
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = (np.exp(priors)[:, None] @ np.exp(scores, out=scores))[:, 0]
+    if np.isfinite(sums).all() and sums.min() > 1e-20:
+        return np.log(sums)
+    return np.logaddexp.reduce(outputs @ prediction.T + priors[:, :, None], axis=1)
 
 
 def _tables(vector: np.ndarray) -> list[np.ndarray]:
@@ -163,5 +187,5 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
     floats are added at the cost of one, with the same result.
     """
     pairs = np.ascontiguousarray(vectors, np.float32).view(np.complex64)
-    cells = rows.reshape(-1, 1).astype(np.intp) * (WIDTH // 2) + np.arange(WIDTH // 2)
+    cells = _PAIR_PLACES.take(rows.ravel(), axis=0)
     np.add.at(table.reshape(-1).view(np.complex64), cells.ravel(), pairs.ravel())

@@ -73,6 +73,14 @@ def test_training_gives_the_same_weights_as_with_a_plain_scatter_add(monkeypatch
     assert np.array_equal(paired, trained())
 
 
+@pytest.mark.parametrize("spread", [0.3, 3])
+def test_probabilities_add_up_to_one_even_where_scores_overflow(spread):
+    state = np.random.default_rng(0).normal(0, spread, len(initial_state(0))).astype(np.float32)
+    network = LogBilinear(state, np.arange(SYMBOLS))
+    logs = network.log_probabilities(np.tile([1, 2, 3], (SYMBOLS, 1)), np.arange(SYMBOLS))
+    assert np.isfinite(logs).all() and np.exp(logs).sum() == pytest.approx(1, rel=1e-3)
+
+
 def test_contexts_do_not_reach_into_the_text_before():
     contexts = contexts_of(np.array([7, 8, 9]), np.array([0, 2, 3]))
     assert contexts[:, :2].tolist() == [[SYMBOLS, SYMBOLS], [7, SYMBOLS], [SYMBOLS, SYMBOLS]]
