@@ -23,7 +23,8 @@ SYMBOLS = FAN * FAN
 NOISE_SAMPLES = 8
 LEARNING_RATE = 0.08
 
-# Decisions of one kind share a draw of noise in bundles, which turns their scores into products.
+# Symbols of one class share a draw of noise in bundles, which turns their scores into products.
+# Both decisions for a symbol use one prediction, so its context is only worked through once.
 _BUNDLE = 32
 
 # Work is done in portions whose arrays stay in the processor's cache.
@@ -90,16 +91,17 @@ class LogBilinear:
 
     def train(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
         """Learn from every symbol once, by AdaGrad. Steps cover more as the model matures."""
-        targets = np.concatenate([symbols, SYMBOLS + symbols // FAN])
-        bundles = random.permutation(_bundled(targets // FAN, random))
-        noise = self._draw_noise(targets[bundles[:, 0]] // FAN, random)
+        bundles = random.permutation(_bundled(symbols // FAN, random))
+        classes = symbols[bundles[:, 0]] // FAN
+        noise = (self._draw_noise(kind, random) for kind in (classes, np.full_like(classes, FAN)))
+        shared = np.column_stack([SYMBOLS + classes, *noise])
         weights, squares = np.split(self.state[:-1], 2)
         gradient, scale = np.empty((2, len(weights)), np.float32)
-        contexts = np.tile(contexts.astype(np.min_scalar_type(_START)), (2, 1))
-        examples = contexts.take(bundles, axis=0), targets[bundles], noise, bundles >= 0
+        contexts = contexts.astype(np.min_scalar_type(_START))
+        examples = contexts.take(bundles, axis=0), symbols[bundles], shared, bundles >= 0
         first = 0
         while first < len(bundles):
-            end = min(first + int(np.clip(self.state[-1] / (64 * _BUNDLE), 32, 1024)), len(bundles))
+            end = min(first + int(np.clip(self.state[-1] / (128 * _BUNDLE), 16, 512)), len(bundles))
             gradient.fill(0)
             for start in range(first, end, _BUNDLES_AT_ONCE):
                 portion = slice(start, min(start + _BUNDLES_AT_ONCE, end))
@@ -108,7 +110,7 @@ class LogBilinear:
             gradient *= LEARNING_RATE
             gradient /= np.sqrt(np.add(squares, 1, out=scale), out=scale)
             weights += gradient
-            self.state[-1] += (end - first) * _BUNDLE
+            self.state[-1] += 2 * (end - first) * _BUNDLE
             first = end
 
     def _embedded(self, contexts: np.ndarray) -> np.ndarray:
@@ -124,26 +126,30 @@ class LogBilinear:
         gradient: np.ndarray,
         contexts: np.ndarray,
         targets: np.ndarray,
-        noise: np.ndarray,
+        shared: np.ndarray,
         real: np.ndarray,
     ) -> None:
-        """Add the gradient of the log-likelihood of telling bundles of targets from their noise."""
+        """Add the gradient of the log-likelihood of telling bundles of targets from their noise.
+
+        A bundle's ``shared`` outputs are its class, then the noise for both decisions.
+        """
         embedded = self._embedded(contexts)
         prediction = (embedded @ self._positions).reshape(*targets.shape, WIDTH)
-        wanted, unwanted = self._outputs.take(targets, axis=0), self._outputs.take(noise, axis=0)
+        wanted, common = self._outputs.take(targets, axis=0), self._outputs.take(shared, axis=0)
         target_scores = np.einsum("btw,btw->bt", prediction, wanted) + self._biases[targets]
-        noise_scores = unwanted @ prediction.mT + self._biases[noise][:, :, None]
+        shared_scores = common @ prediction.mT + self._biases[shared][:, :, None]
         pull = (1 - _looks_real(target_scores)) * real
-        push = -_looks_real(noise_scores) * real[:, None, :]
-        by_prediction = (pull[:, :, None] * wanted + push.mT @ unwanted).reshape(-1, WIDTH)
+        push = -_looks_real(shared_scores) * real[:, None, :]
+        push[:, 0] += real
+        by_prediction = (pull[:, :, None] * wanted + push.mT @ common).reshape(-1, WIDTH)
 
         inputs, positions, outputs, biases = _tables(gradient)
         _add_rows(inputs, contexts, by_prediction @ self._positions.T)
         positions += embedded.T @ by_prediction
         _add_rows(outputs, targets, pull[:, :, None] * prediction)
-        _add_rows(outputs, noise, push @ prediction)
+        _add_rows(outputs, shared, push @ prediction)
         np.add.at(biases, targets.ravel(), pull.ravel())
-        np.add.at(biases, noise.ravel(), push.sum(axis=2).ravel())
+        np.add.at(biases, shared.ravel(), push.sum(axis=2).ravel())
 
 
 def _log_normalisers(outputs: np.ndarray, priors: np.ndarray, prediction: np.ndarray) -> np.ndarray:
