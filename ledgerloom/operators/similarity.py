@@ -17,6 +17,14 @@ TILE_SIDE = 512
 # Below this, very short texts can be similar without having three character pairs in common.
 LOWEST_THRESHOLD = 0.7
 
+# From this size on, a set holds so much of the vocabulary that none of its tokens is rare.
+LARGE_SET = 128
+
+# Large sets that are similar share at least this many signatures. Others hardly ever do.
+_LEAST_SHARED = 4
+_SIZE_STEP = 1.25
+_CODE_BITS = 3
+
 
 def within_one_edit(rows: DataFrame, text: str) -> DataFrame:
     """Every two rows whose texts differ by at most one inserted, deleted or replaced character.
@@ -56,7 +64,10 @@ def similar_wording(
         (F.col(f"row.{within}") if within else F.lit("")).alias("realm"),
         character_pairs(F.col(f"row.{text}")).alias("tokens"),
     )
-    pairs = _rows_of(sharing_a_signature(_overlap_signatures(sets, threshold)), members)
+    sets = materialize(sets)
+    small = sharing_a_signature(_overlap_signatures(sets, threshold))
+    large = sharing_a_signature(_covering_signatures(sets, threshold), at_least=_LEAST_SHARED)
+    pairs = _rows_of(small.union(large), members)
     if within:
         pairs = pairs.where(F.col(f"a.{within}").eqNullSafe(F.col(f"b.{within}")))
     one, other = (character_pairs(F.col(f"{side}.{text}")) for side in "ab")
@@ -70,7 +81,8 @@ def _overlap_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     A similar set lacks at most ``slack`` of a set's tokens. So with tokens ordered by rarity, the
     first ``2c + 1`` that two similar sets share lie among the first ``slack + 2c + 1`` of either.
     Dealt into ``c`` classes, three of those land in one class. The smaller set of a pair chooses
-    ``c``, and has less slack, so its few signatures are the anchors.
+    ``c``, and has less slack, so its few signatures are the anchors. Pairs of two large sets are
+    left to :func:`_covering_signatures`.
     """
     size, classes, rank = F.col("size"), F.col("classes"), F.col("rank")
     slack = F.floor(size * (1 - threshold) + 1e-9)
@@ -80,9 +92,8 @@ def _overlap_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     def is_in_prefix(allowed: Column) -> Column:
         return (F.col("unshared") <= allowed) & (rank <= allowed + 2 * classes + 1)
 
-    tokens = sets.select(
-        "member", "realm", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
-    )
+    tokens = sets.withColumn("size", F.size("tokens")).where(size - slack < LARGE_SET)
+    tokens = tokens.select("member", "realm", "size", F.explode("tokens").alias("token"))
     own = Window.partitionBy("member")
     ranked = with_aggregates(tokens, ["token"], frequency=F.count("*")).withColumns(
         {
@@ -90,7 +101,7 @@ def _overlap_signatures(sets: DataFrame, threshold: float) -> DataFrame:
             "unshared": F.count_if(F.col("frequency") == 1).over(own),
         }
     )
-    is_anchor = is_in_prefix(slack_as_smaller) & (classes == _classes_for(size))
+    is_anchor = is_in_prefix(slack_as_smaller) & (classes == _classes_for(size)) & (size < LARGE_SET)
     dealt = (
         ranked.withColumn("classes", F.explode(class_counts))
         .where(is_in_prefix(slack) & (F.col("frequency") > 1))
@@ -117,8 +128,56 @@ def _classes_for(size: Column) -> Column:
     return F.when(size < 32, 1).otherwise(F.pow(2, F.floor(F.log2(size / 6))).cast("int"))
 
 
-def sharing_a_signature(signatures: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Each two members with a ``signature`` in common that ``is_anchor`` for at least one of them.
+def _covering_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """Signatures of the large sets, each made of all that a set has in a sample of the vocabulary.
+
+    Tokens are dealt into so many parts that similar sets differ by at most two tokens in at least
+    ``_LEAST_SHARED`` of them. Every token has a code of three bits, and each of a part's seven
+    masks samples the tokens that have an odd number of bits in common with it. Some mask leaves out
+    any two tokens, and there the sets agree (Pagh, "CoveringLSH", 2016). The size of the smaller
+    set chooses the number of parts, so its signatures are the anchors.
+    """
+    size, level, parts = F.size("tokens"), F.col("level"), F.col("parts")
+
+    def level_of(count: Column) -> Column:
+        return F.floor(F.log(_SIZE_STEP, F.greatest(count, F.lit(LARGE_SET))))
+
+    def entry(part: Column, hashed: Column) -> Column:
+        return F.struct(part.alias("part"), hashed.cast("long").alias("hashed"))
+
+    levels = F.sequence(level_of(F.floor(size * threshold)), level_of(size))
+    differing = F.ceil(F.pow(_SIZE_STEP, level + 1) * (1 - threshold) / threshold)
+    cut = sets.where(size >= LARGE_SET).withColumn("level", F.explode(levels))
+    cut = cut.withColumns(
+        {
+            "parts": F.floor(differing / _CODE_BITS) + _LEAST_SHARED,
+            "is_anchor": level == level_of(size),
+        }
+    )
+    hashes = F.transform("tokens", lambda token: F.xxhash64(token))
+    held = F.transform(hashes, lambda hashed: entry(F.pmod(hashed, parts), hashed))
+    # Sets also agree where both have nothing, so every part needs an entry.
+    blanks = F.transform(F.sequence(F.lit(0), parts - 1), lambda part: entry(part, F.lit(0)))
+    owner = ("member", "realm", "level", "is_anchor")
+    entries = cut.select(*owner, F.inline(F.concat(held, blanks)))
+
+    masks = range(1, 1 << _CODE_BITS)
+    coded = entries.withColumn("code", F.pmod(F.xxhash64("hashed"), F.lit(len(masks))) + 1)
+
+    def signature(mask: int) -> Column:
+        sampled = F.bit_count(F.col("code").bitwiseAND(mask)) % 2 * F.col("hashed")
+        return F.xxhash64("realm", "level", "part", F.lit(mask), F.bit_xor(sampled))
+
+    signed = coded.groupBy(*owner, "part").agg(F.array(*map(signature, masks)).alias("signatures"))
+    return signed.select("member", F.explode("signatures").alias("signature"), "is_anchor")
+
+
+def sharing_a_signature(
+    signatures: DataFrame, tile_side: int = TILE_SIDE, at_least: int = 1
+) -> DataFrame:
+    """Each two members with ``at_least`` so many signatures in common.
+
+    A ``signature`` only counts if it ``is_anchor`` for at least one of the two.
 
     Every pair is returned once, as ``one`` and ``other``. The holders of a popular signature are
     split into groups, and every two groups meet under a join key of their own, so that no task has
@@ -136,6 +195,7 @@ def sharing_a_signature(signatures: DataFrame, tile_side: int = TILE_SIDE) -> Da
         return rows.select(
             "signature",
             F.col("member").alias(member),
+            F.col("is_anchor").alias(f"{member}_anchors"),
             F.pmod(F.xxhash64("member"), own_groups).alias(f"{own}_group"),
             F.explode(F.sequence(F.lit(0), met_groups - 1)).alias(f"{met}_group"),
         )
@@ -144,9 +204,12 @@ def sharing_a_signature(signatures: DataFrame, tile_side: int = TILE_SIDE) -> Da
     holders = tiled(shared, "holder", own="holders", met="anchors")
     # A broadcast would leave the work in whichever task happens to hold a popular signature.
     met = holders.join(anchors.hint("merge"), ["signature", "anchors_group", "holders_group"])
+    # Two anchors meet both ways round, and each meets itself.
+    met = met.where(~F.col("holder_anchors") | (F.col("anchor") < F.col("holder")))
     sides = ("anchor", "holder")
     pairs = met.select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other"))
-    return pairs.where(F.col("one") != F.col("other")).distinct()
+    counted = pairs.where(F.col("one") != F.col("other")).groupBy("one", "other").count()
+    return counted.where(F.col("count") >= at_least).drop("count")
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
