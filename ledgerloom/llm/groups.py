@@ -6,25 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit words in the filter of ``split_by_presence``: enough for some ten million keys.
-FILTER_WORDS = 1 << 20
+from ledgerloom.operators import presence
+from ledgerloom.operators.presence import FILTER_WORDS
 
 
 def split_by_presence(
     rows: DataFrame, listed: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is surely not listed, and those whose key may be. Neither is shuffled.
-
-    Only the latter need an exact join, which spares most texts a shuffle when few keys are listed.
-    The test is a broadcast Bloom filter of bounded size; more keys only make it less selective.
-    """
-    hashed = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})").alias("word")
-    bits = F.expr(" | ".join(f"(1L << int({hashed} >> {shift} & 63))" for shift in (40, 46, 52)))
-    words = listed.groupBy(word).agg(F.bit_or(bits).alias("bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
-    suspect = F.coalesce("bits", F.lit(0)).bitwiseAND(bits) == bits
-    return probed.where(~suspect).select(*rows.columns), probed.where(suspect).select(*rows.columns)
+    """The rows whose key is surely not listed, and those whose key may be. Neither is shuffled."""
+    return presence.split_by_presence(rows, listed, key, FILTER_WORDS)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:

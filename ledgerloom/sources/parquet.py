@@ -2,15 +2,24 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.paths import SharedPath, literal_path
 
+# A task that meets more partitions than this sorts the rest of its rows by partition.
+MAX_OPEN_FILES = 16
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_UNSORTED_WRITES: Counter[SparkSession] = Counter()
+_CONFIGURING = Lock()
+
 _APPLICATION_FOLDERS: dict[str, str] = {}
 _SHORT_LIVED_FOLDER: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
@@ -30,6 +39,38 @@ def write_parquet(rows: DataFrame, location: str | None = None) -> DataFrame:
     return read_parquet(rows.sparkSession, location, rows.schema)
 
 
+def write_partitioned(rows: DataFrame, location: str, partition_by: str) -> None:
+    """Write a new table with a folder for each value of a column.
+
+    Each task keeps a file open per value. By default it would first sort all its rows, which takes
+    many times their stored size in memory or spills them.
+    """
+    with _several_open_files(rows.sparkSession):
+        rows.write.partitionBy(partition_by).parquet(location)
+
+
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Spark only takes this as a session setting. It lasts until the last running write ends.
+
+    A value that the user has set is left alone.
+    """
+    with _CONFIGURING:
+        is_ours = spark in _UNSORTED_WRITES or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _UNSORTED_WRITES[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _CONFIGURING:
+                _UNSORTED_WRITES[spark] -= 1
+                if not _UNSORTED_WRITES[spark]:
+                    del _UNSORTED_WRITES[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, safe from the loss of executors.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.parquet import no_rows, scratch_path
+from ledgerloom.sources.parquet import no_rows, scratch_path, write_partitioned
 from ledgerloom.sources.paths import SharedPath, literal_path
 
 # Spark files the empty string in the same partition as null. This stand-in keeps them apart.
@@ -195,7 +195,7 @@ class Change(Snapshot):
             rows.write.parquet(location)
             return [folder]
         marked = rows.withColumn(partition_by, _swap(partition_by, "", _EMPTY_PARTITION))
-        marked.write.partitionBy(partition_by).parquet(location)
+        write_partitioned(marked, location, partition_by)
         written = SharedPath(self.store.spark, location).children(f"{partition_by}=")
         return [f"{folder}/{part.name}" for part in written]
 

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.feed.cleaning import accepted_rows
 from ledgerloom.functions.text import has_text
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import join_on
+from ledgerloom.operators.dealing import TASK, deal_by_part
+from ledgerloom.operators.presence import split_by_presence
 from ledgerloom.schemas import ARRIVAL_ORDER, STATEMENT
 from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.store import Snapshot, TableStore, new_store
 from ledgerloom.sources.tables import read_filing_rows
-from ledgerloom.streaming.keyed_table import PART, KeyedTable, in_parts
+from ledgerloom.streaming.keyed_table import PART, KeyedTable
 from ledgerloom.streaming.runner import replay, start_writing
 
 DISTINCT_LINES = "distinct_lines"
@@ -44,16 +45,18 @@ def latest_amounts(store: TableStore) -> KeyedTable:
 def append_new_lines(store: TableStore, lines: DataFrame) -> None:
     """Append those lines that are not stored yet, once each. A repeated batch adds nothing.
 
-    The stored lines are first cut down to those that occur in the batch, so that they need no
-    shuffle while batches are small enough for Spark to broadcast.
+    The batch is shuffled once. Of the stored lines, only those of its statements go with it, and
+    the few others that a filter of bounded size lets through.
     """
     change = store.begin()
-    fresh = lines.distinct()
+    batch = materialize(lines)
+    compared = batch.withColumns({PART: statement_part(), "is_stored": F.lit(False)})
     if change.folders(DISTINCT_LINES):
-        fresh = materialize(fresh)
-        seen = join_on(lines_like(change, fresh), fresh, LINE, "left_semi")
-        fresh = join_on(fresh, seen, LINE, "left_anti")
-    change.append(DISTINCT_LINES, in_parts(fresh, statement_part()))
+        _, related = split_by_presence(lines_like(change, batch), batch, STATEMENT)
+        compared = compared.unionByName(related.withColumn("is_stored", F.lit(True)))
+    copies = deal_by_part(compared, PART, LINE).groupBy(*LINE, PART, TASK)
+    fresh = copies.agg(F.max("is_stored").alias("is_stored")).where(~F.col("is_stored"))
+    change.append(DISTINCT_LINES, fresh.select(*LINE, PART))
     change.commit()
 
 
@@ -72,7 +75,7 @@ def lines_like(stored: Snapshot, batch: DataFrame) -> DataFrame:
 def pass_lines_once(raw: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Start appending each distinct line of a stream of filing rows to ``distinct_lines``."""
     lines = accepted_rows(raw).select(*LINE)
-    store.create_if_absent(DISTINCT_LINES, in_parts(lines, statement_part()).schema, PART)
+    store.create_if_absent(DISTINCT_LINES, lines.withColumn(PART, statement_part()).schema, PART)
     return start_writing(lines, store, DISTINCT_LINES, partial(append_new_lines, store), every)
 
 

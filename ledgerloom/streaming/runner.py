@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.parquet import scratch_path, short_lived_scratch
+from ledgerloom.sources.parquet import scratch_path, short_lived_scratch, write_partitioned
 from ledgerloom.sources.paths import SharedPath, literal_path
 from ledgerloom.sources.store import TableStore
 
@@ -70,7 +70,7 @@ def replay(raw: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     spark = raw.sparkSession
     staged, inbox = (SharedPath(spark, scratch_path(spark)) for _ in range(2))
     parts = raw.withColumn("delivery", delivery_of("file_seq", deliveries))
-    parts.write.partitionBy("delivery").parquet(str(staged))
+    write_partitioned(parts, str(staged), "delivery")
     inbox.make_folder()
     stream = arriving_rows(spark, str(inbox), raw.schema)
     for number in range(deliveries):
