@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.operators.dealing import TASK, deal_by_part
 from ledgerloom.operators.keys import last_per_key
+from ledgerloom.sources.parquet import materialize, short_lived_scratch
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming.runner import start_writing
 
@@ -41,9 +43,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. Doing it twice in a row gives the same table as doing it once."""
         change = self.store.begin()
-        if self.order:
-            rows = last_per_key(rows, self.key, self.order)
-        change.append(self.name, self._stamped(rows, change.version + 1), self._partition_by)
+        rows = self._stamped(rows, change.version + 1)
+        with short_lived_scratch(self.store.spark):
+            if self.part is not None:
+                rows = self._current(materialize(rows))
+            elif self.order:
+                rows = self._current(rows)
+            change.append(self.name, rows, self._partition_by)
         change.consolidate(self.name, self.max_writes, self._current)
         change.commit()
 
@@ -56,13 +62,12 @@ class KeyedTable:
         return None if self.part is None else PART
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.key, [*self.order, _WRITTEN_IN])
+        order = [*self.order, _WRITTEN_IN]
+        if self.part is None:
+            return last_per_key(rows, self.key, order)
+        dealt = deal_by_part(rows, PART, self.key)
+        return last_per_key(dealt, [*self.key, TASK], order).drop(TASK)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         rows = rows.withColumn(_WRITTEN_IN, F.lit(version).cast("bigint"))
-        return rows if self.part is None else in_parts(rows, self.part)
-
-
-def in_parts(rows: DataFrame, part: Column) -> DataFrame:
-    """Add the column ``PART``, and gather each part in few tasks, so that it gets few files."""
-    return rows.withColumn(PART, part).hint("rebalance", PART)
+        return rows if self.part is None else rows.withColumn(PART, self.part)
