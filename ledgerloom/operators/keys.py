@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a lookup table that are sent to every task, and that one task holds as its share.
+BROADCAST_ROWS = 1 << 15
+HASHED_ROWS = 1 << 20
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by ``order``.
@@ -42,6 +46,18 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def as_lookup(table: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of ``at_most`` so many rows as the side of a join that tasks keep in memory.
+
+    The larger side then streams past it, instead of being sorted. No key may be frequent in the
+    table. One that is too large for the session's shuffle partitions is left to a join that spills.
+    """
+    if at_most <= BROADCAST_ROWS:
+        return F.broadcast(table)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if at_most <= partitions * HASHED_ROWS else table
+
+
 def with_aggregates(rows: DataFrame, key: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this puts no group into one task."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import PLACEHOLDER, without_placeholder
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import join_on, keyed_as
+from ledgerloom.operators.keys import as_lookup, join_on, keyed_as
 from ledgerloom.plans.warehouse import working_copy
 from ledgerloom.schemas import WAREHOUSE_TABLES
 from ledgerloom.session import side_by_side
@@ -78,7 +78,8 @@ def typed_items(tables: Tables) -> DataFrame:
     """Line items in the current layout: exact amounts, true nulls, and their report's year."""
     items = with_typed_amounts(tables["report_item"]).drop("year")
     items = items.withColumns({name: without_placeholder(F.col(name)) for name in _LINE_TEXTS})
-    dated = items.join(keyed_as(tables["report"], "report", "year"), "report", "left")
+    years = keyed_as(tables["report"], "report", "year")
+    dated = items.join(as_lookup(years, years.count()), "report", "left")
     return dated.to(WAREHOUSE_TABLES["report_item"])
 
 
