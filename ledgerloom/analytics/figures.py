@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.periods import ANNUAL, is_year, quarter_no, scope_of
 from ledgerloom.functions.text import PLACEHOLDER
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import keyed_as
+from ledgerloom.operators.dealing import task_count
+from ledgerloom.operators.keys import as_lookup, keyed_as
 from ledgerloom.schemas import HOME_CURRENCY
 from ledgerloom.sources.parquet import write_parquet
 from ledgerloom.sources.tables import Tables, open_tables, with_typed_amounts
@@ -51,7 +52,18 @@ def figure_lines(tables: Tables) -> DataFrame:
     )
     lines = with_typed_amounts(items).select("id", "report", "account_code", "amount")
     periods = keyed_as(reports, "report", "corporation", "year", "quarter_no", "report_type")
-    return lines.join(periods, "report").join(scopes, "report_type")
+    periods = periods.join(scopes, "report_type")
+    return lines.join(as_lookup(periods, tables["report"].count()), "report")
+
+
+def lines_by_account(tables: Tables) -> DataFrame:
+    """The :func:`figure_lines` in tasks of bounded size, with each account of a company in one.
+
+    Groups and windows within such an account need no further shuffle.
+    """
+    items = tables["report_item"]
+    tasks = task_count(items.sparkSession, items.count())
+    return figure_lines(tables).repartition(tasks, "corporation", "account_code")
 
 
 def figures(tables: Tables) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.figures import figure_columns, figure_lines, first_amount
+from ledgerloom.analytics.figures import figure_columns, first_amount, lines_by_account
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.functions.periods import ANNUAL, statement_kind
 from ledgerloom.jobs import job
@@ -47,7 +47,7 @@ def group_against_parent(tables: Tables) -> DataFrame:
     """The figures that exist in both scopes, side by side."""
     scope = F.col("scope")
     group, parent = F.col("consolidated_amount"), F.col("separate_amount")
-    accounts = figure_lines(tables).groupBy("corporation", "year", "quarter_no", "account_code")
+    accounts = lines_by_account(tables).groupBy("corporation", "year", "quarter_no", "account_code")
     both = accounts.agg(
         first_amount(scope == "consolidated").alias("consolidated_amount"),
         first_amount(scope == "separate").alias("separate_amount"),
