@@ -68,7 +68,7 @@ def lines_by_account(tables: Tables) -> DataFrame:
 
 def figures(tables: Tables) -> DataFrame:
     """One row per figure. Filters on the period or the account reach the table scans."""
-    accounts = figure_lines(tables).groupBy(*PERIOD, "account_code")
+    accounts = lines_by_account(tables).groupBy(*PERIOD, "account_code")
     return accounts.agg(first_amount().alias("amount")).where(F.col("amount").isNotNull())
 
 
