@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.feed.cleaning import accepted_heads, accepted_rows
 from ledgerloom.functions.periods import scope_of, to_closing_date
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import first_per_key, join_on
+from ledgerloom.operators.keys import as_lookup, first_per_key, join_on
 from ledgerloom.schemas import ARRIVAL_ORDER, HOME_CURRENCY, LOAD_ORDER, STATEMENT, VERSION
 from ledgerloom.sources.parquet import materialize, write_parquet
 from ledgerloom.sources.tables import read_filing_rows
@@ -33,7 +33,8 @@ def listing_spans(raw: DataFrame) -> DataFrame:
 
 def restatements(raw: DataFrame) -> DataFrame:
     """The accounts whose amount differs between two successive versions of a statement."""
-    lines = join_on(accepted_rows(raw), materialize(_comparisons(raw)), [*STATEMENT, *VERSION])
+    sides = materialize(_comparisons(raw))
+    lines = join_on(accepted_rows(raw), as_lookup(sides, sides.count()), [*STATEMENT, *VERSION])
 
     def value(side: Column) -> Column:
         counts = side & F.col("amount").isNotNull() & F.col("account_code").isNotNull()
