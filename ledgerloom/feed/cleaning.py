@@ -19,6 +19,7 @@ from ledgerloom.functions.periods import file_name_start, is_year, year_of_file
 from ledgerloom.functions.text import clean_text, has_text, strip, unwrap
 from ledgerloom.jobs import job
 from ledgerloom.operators.numbering import block_of
+from ledgerloom.operators.presence import split_by_presence
 from ledgerloom.schemas import CELLS, HEAD_CELLS, INTEGER, LINE_CELLS, LOAD_ORDER, UNCLOSED_QUOTE
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.store import new_store
@@ -34,6 +35,8 @@ REQUIRED = (
     "sector_name",
 )
 
+HEAD_HASH = "_head_hash"
+
 
 @cache
 def _cleaned_values() -> dict[str, Column]:
@@ -114,8 +117,29 @@ def clean_lines(rows: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, uncleaned, with their faults as ``reasons``."""
+    return _with_reasons(raw.where(~_is_accepted(raw)))
+
+
+def rows_of_rejected_heads(raw: DataFrame, heads: DataFrame) -> DataFrame:
+    """The :func:`rejected_rows`, given :func:`all_heads`, which spare most rows the check."""
+    rejected = heads.where(~F.col("is_accepted"))
+    _, doubtful = split_by_presence(with_head_hash(raw), rejected, [HEAD_HASH])
+    # Behind a generator, Spark cannot move the check ahead of the filter that spares it.
+    checked = doubtful.withColumn("_accepted", F.explode(F.array(_is_accepted(raw))))
+    return _with_reasons(checked.where(~F.col("_accepted")).drop("_accepted", HEAD_HASH))
+
+
+def _with_reasons(raw: DataFrame) -> DataFrame:
     faults = [F.when(applies, name) for name, applies in _faults(raw).items()]
-    return raw.where(~_is_accepted(raw)).withColumn("reasons", F.concat_ws(",", *faults))
+    return raw.withColumn("reasons", F.concat_ws(",", *faults))
+
+
+def with_head_hash(raw: DataFrame) -> DataFrame:
+    """Add ``HEAD_HASH``, by which a row finds its head without being checked or cleaned."""
+    # A hash passes over nulls. An empty cell means the same, and keeps the others in their places.
+    cells = (F.coalesce(name, F.lit("")) for name in ("source_file", *HEAD_CELLS))
+    marks = [name for name in raw.columns if name == UNCLOSED_QUOTE]
+    return raw.withColumn(HEAD_HASH, F.xxhash64(*cells, *marks))
 
 
 def all_heads(raw: DataFrame) -> DataFrame:
@@ -139,9 +163,10 @@ def accepted_heads(raw: DataFrame, *also_by: str) -> DataFrame:
 def _raw_heads(raw: DataFrame, *also_by: str) -> DataFrame:
     block = block_of("row_no").alias("block")
     marks = [name for name in raw.columns if name == UNCLOSED_QUOTE]
-    return raw.groupBy("file_seq", block, "source_file", *HEAD_CELLS, *marks, *also_by).agg(
+    heads = raw.groupBy("file_seq", block, "source_file", *HEAD_CELLS, *marks, *also_by).agg(
         F.min("row_no").alias("row_no"), F.count("*").alias("row_count")
     )
+    return with_head_hash(heads)
 
 
 @job

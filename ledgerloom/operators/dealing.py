@@ -30,6 +30,25 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(2, math.ceil(rows / ROWS_PER_TASK), min(cores, 1 + rows // _LEAST_ROWS))
 
 
+def deal(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """Deal the rows to so many tasks by a key, which goes to the same task in any table."""
+    return _dealt(rows, F.pmod(F.xxhash64(*key), F.lit(tasks)), tasks)
+
+
+def join_dealt(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_on``, for two tables dealt alike by some of the key's columns.
+
+    Neither is shuffled again or sorted: each task keeps its share of ``lookup`` in memory.
+    """
+    renamed = {name: f"_other_{name}" for name in (TASK, *key)}
+    condition = [F.col(TASK) == F.col(renamed[TASK])]
+    condition += [F.col(name).eqNullSafe(F.col(renamed[name])) for name in key]
+    lookup = lookup.withColumnsRenamed(renamed).hint("shuffle_hash")
+    return rows.join(lookup, condition, how).drop(*renamed.values())
+
+
 def deal_by_part(rows: DataFrame, part: str, key: Sequence[str]) -> DataFrame:
     """Deal the rows evenly, each ``part`` to few tasks and each ``key`` of a part to one.
 

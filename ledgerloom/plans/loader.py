@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.feed.cleaning import accepted_with_raw_lines, all_heads, rejected_rows
+from ledgerloom.feed.cleaning import all_heads, rows_of_rejected_heads
 from ledgerloom.functions.periods import year_of_file
 from ledgerloom.plans.normalize import STAGES, Batch
 from ledgerloom.plans.warehouse import (
@@ -61,13 +61,14 @@ class Load:
         self._listed = not_yet_loaded(listed.select("source_file", "file_seq", "digest"), change)
         self._heads = materialize(all_heads(self._raw))
         accepted = F.col("is_accepted")
-        head_count, self.rejected, years = self._heads.agg(
+        head_count, row_count, self.rejected, years = self._heads.agg(
             F.count("*"),
+            F.sum(F.when(accepted, F.col("row_count"))),
             F.coalesce(F.sum(F.when(~accepted, F.col("row_count"))), F.lit(0)),
             F.collect_set(F.when(accepted, F.col("year"))),
         ).first()
-        rows, heads = accepted_with_raw_lines(self._raw), self._heads.where(accepted)
-        self._batch = Batch(rows, heads, head_count, years)
+        heads = self._heads.where(accepted)
+        self._batch = Batch(self._raw, heads, head_count, years, row_count=row_count)
 
     @property
     def has_new_files(self) -> bool:
@@ -144,7 +145,7 @@ class Load:
             self._change.consolidate(name, MAX_KEY_TABLE_WRITES)
 
     def _rejects(self) -> DataFrame:
-        rows = rejected_rows(self._raw)
+        rows = rows_of_rejected_heads(self._raw, self._heads)
         return rows if self.rejected else rows.limit(0)
 
     @cached_property

@@ -12,13 +12,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.feed.cleaning import accepted_heads, accepted_with_raw_lines, clean_lines
+from ledgerloom.feed.cleaning import HEAD_HASH, accepted_heads, clean_lines, with_head_hash
+from ledgerloom.operators.dealing import TASK, deal, join_dealt, task_count
 from ledgerloom.operators.keys import absent_from, first_per_key, join_on, with_lowest_id
-from ledgerloom.operators.numbering import number_from_offsets, number_rows, with_total_before
-from ledgerloom.schemas import LOAD_ORDER, STATEMENT, WAREHOUSE_TABLES
+from ledgerloom.operators.numbering import block_of, number_rows, with_total_before
+from ledgerloom.schemas import LINE_CELLS, LOAD_ORDER, STATEMENT, WAREHOUSE_TABLES
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.parquet import materialize
 from ledgerloom.sources.tables import Tables, years_of
@@ -26,10 +27,10 @@ from ledgerloom.sources.tables import Tables, years_of
 
 @dataclass
 class Batch:
-    """Accepted filing rows and their heads. ``head_count`` bounds the size of every key table.
+    """Raw filing rows and their accepted heads. ``head_count`` bounds the size of every key table.
 
-    The rows still have their line cells as filed. The batch's ``years`` and the ``highest_ids`` of
-    stored tables are looked up unless given.
+    The batch's ``years``, its accepted ``row_count`` and the ``highest_ids`` of stored tables are
+    looked up unless given.
     """
 
     rows: DataFrame
@@ -37,6 +38,7 @@ class Batch:
     head_count: int | None = None
     years: list[str] | None = None
     highest_ids: dict[str, int] = field(default_factory=dict)
+    row_count: int | None = None
     _statements: DataFrame | None = field(default=None, init=False)
     _resolving: Lock = field(default_factory=Lock, init=False)
 
@@ -134,18 +136,31 @@ def new_reports(batch: Batch, stored: Tables) -> DataFrame:
 
 
 def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
-    """One row per filing row, repeats included. Companies and types must be stored.
+    """One row per accepted filing row, repeats included. Companies and types must be stored.
 
-    Ids are counted within blocks of each file, from offsets that the heads provide. That last
-    shuffle also leaves the items in id order for writing, and evenly spread for parsing amounts.
+    The heads tell each block of a file which rows are accepted, their reports and the offset of
+    their ids. So only the line cells are shuffled, once and by block, to tasks of bounded size that
+    leave them in id order for writing.
     """
-    reports = batch.statements(stored).select(*STATEMENT, "report")
-    items = _resolved(join_on(batch.rows, reports, STATEMENT, "left"), "source_file", "report")
-
-    block = ["file_seq", "block"]
-    sizes = batch.heads.groupBy(*block).agg(F.sum("row_count").alias("row_count"))
-    offsets = with_total_before(sizes, "offset", F.col("row_count"), block, batch.head_count)
-    numbered = number_from_offsets(items, "id", "file_seq", "row_no", offsets)
+    block, size = ["file_seq", "block"], F.col("row_count")
+    sizes = batch.heads.groupBy(*block).agg(F.sum(size).alias("row_count"))
+    offsets = with_total_before(sizes, "offset", size, block, batch.head_count).dropna()
+    statements = batch.statements(stored).select(*STATEMENT, "report")
+    heads = join_on(batch.heads, statements, STATEMENT, "left")
+    heads = heads.select(*block, HEAD_HASH, "source_file", "year", "report")
+    lines = with_head_hash(batch.rows).withColumn("block", block_of("row_no"))
+    lines = lines.select(*block, HEAD_HASH, "row_no", *LINE_CELLS)
+
+    row_count = batch.row_count or sizes.agg(F.sum(size)).first()[0] or 0
+    tasks = task_count(lines.sparkSession, row_count)
+    lines, heads, offsets = (deal(table, block, tasks) for table in (lines, heads, offsets))
+    items = join_dealt(join_dealt(lines, heads.distinct(), [*block, HEAD_HASH]), offsets, block)
+    place = F.row_number().over(Window.partitionBy(*block, TASK).orderBy("row_no"))
+    placed = _resolved(items, "source_file", "report").withColumn("id", place)
+    # Unlike heads with one hash would give their block more items than it has accepted rows.
+    clash = F.raise_error(F.format_string("cannot tell the heads of %s apart", "source_file"))
+    item_id = F.when(F.col("id") <= size, F.col("offset") + F.col("id")).otherwise(clash)
+    numbered = placed.withColumn("id", item_id)
     return _after_stored_ids("report_item", clean_lines(numbered), batch, stored)
 
 
@@ -160,7 +175,7 @@ STAGES = (
 def normalize(raw: DataFrame, stored: Tables) -> dict[str, DataFrame]:
     """The rows that raw filings would add to each of the seven tables. Nothing is stored."""
     heads = materialize(accepted_heads(raw))
-    batch = Batch(accepted_with_raw_lines(raw), heads, heads.count())
+    batch = Batch(raw, heads, heads.count())
     extended = {name: stored[name] for name in WAREHOUSE_TABLES}
     added = {}
 
