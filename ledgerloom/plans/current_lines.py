@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.feed.cleaning import accepted_rows
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import absent_from, join_on, present_in
+from ledgerloom.operators.keys import absent_from, as_lookup, join_on
 from ledgerloom.operators.numbering import number_rows
 from ledgerloom.schemas import LOAD_ORDER, STATEMENT, VERSION
 from ledgerloom.sources.parquet import materialize, short_lived_scratch
@@ -51,26 +51,41 @@ def _with_file_numbers(change: Change, rows: DataFrame, lasting_numbers: bool) -
 
 def _replace_versions(change: Change, lines: DataFrame) -> None:
     delivered = materialize(lines.select(*STATEMENT, *VERSION).distinct())
-    candidates = lines.withColumn("versions", F.lit(None).cast("bigint"))
+    candidates = lines.withColumns(
+        {"versions": F.lit(None).cast("bigint"), "is_delivered": F.lit(True)}
+    )
     years, unseen = years_of(delivered), delivered
     if CURRENT_LINES in change:
         unseen = absent_from(delivered, change.partitions(VERSIONS_SEEN, years), delivered.columns)
-        stored = absent_from(change.partitions(CURRENT_LINES, years), delivered, delivered.columns)
+        stored = change.partitions(CURRENT_LINES, years).withColumn("is_delivered", F.lit(False))
         candidates = candidates.unionByName(stored)
     change.append(VERSIONS_SEEN, unseen, "year")
 
-    version = F.struct(*VERSION)
-    seen = change.partitions(VERSIONS_SEEN, years)
-    concerned = present_in(seen, delivered, STATEMENT).groupBy(*STATEMENT)
-    latest = concerned.agg(F.max(version).alias("latest"), F.count("*").alias("versions_now"))
+    latest = materialize(_latest_versions(change.partitions(VERSIONS_SEEN, years), delivered))
+    # A version that is delivered again replaces its own stored lines.
+    wins = (F.col("latest") == F.struct(*VERSION)) & (F.col("is_delivered") == F.col("is_renewed"))
     current = (
-        join_on(candidates, latest, STATEMENT, "left")
-        .where(F.col("latest").isNull() | (F.col("latest") == version))
+        join_on(candidates, as_lookup(latest, latest.count()), STATEMENT, "left")
+        .where(F.col("latest").isNull() | wins)
         .select(*lines.columns, F.coalesce("versions_now", "versions").alias("versions"))
     )
     change.replace_partitions(CURRENT_LINES, current, "year")
 
 
+def _latest_versions(seen: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per delivered statement: its versions now, the latest, and whether the delivery has that."""
+    version = F.struct(*VERSION)
+    both = seen.select(*STATEMENT, version.alias("seen")).unionByName(
+        delivered.select(*STATEMENT, version.alias("delivered")), allowMissingColumns=True
+    )
+    statements = both.groupBy(*STATEMENT).agg(
+        F.max("seen").alias("latest"),
+        F.count("seen").alias("versions_now"),
+        (F.max("delivered") == F.max("seen")).alias("is_renewed"),
+    )
+    return statements.dropna(subset="is_renewed")
+
+
 @job
 def upsert_latest_filings(
     spark: SparkSession, data_dir: str, target: str | None = None, split_at: str = "2023-01-01"
