@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import job
-from ledgerloom.operators.keys import join_on, union_all
+from ledgerloom.operators.keys import as_lookup, join_on, union_all
 from ledgerloom.schemas import INTEGER, LEGACY_TABLES, TEXT, WAREHOUSE_TABLES, schema_of
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.parquet import no_rows
@@ -20,6 +20,9 @@ REJECTS = "rejects"
 # The tables that grow with every load, and that a load must therefore never read whole.
 FACT_TABLES = ("report", "report_item")
 
+# Up to this many names of loaded files go to every task, so that skipping them shuffles no rows.
+MAX_BROADCAST_FILES = 1 << 18
+
 _LOGGED_FILE = schema_of(source_file=TEXT, file_seq=INTEGER, digest=TEXT)
 
 
@@ -68,7 +71,10 @@ def not_yet_loaded(rows: DataFrame, stored: Tables) -> DataFrame:
     """The rows whose ``source_file`` is not in the load log."""
     if LOAD_LOG not in stored:
         return rows
-    return join_on(rows, stored[LOAD_LOG], ["source_file"], "left_anti")
+    names = stored[LOAD_LOG].select("source_file")
+    count = names.count()
+    names = F.broadcast(names) if count <= MAX_BROADCAST_FILES else as_lookup(names, count)
+    return join_on(rows, names, ["source_file"], "left_anti")
 
 
 def logged_files(stored: Snapshot) -> DataFrame:
