@@ -133,7 +133,8 @@ def _dropped_by_lookup(twice: Broadcast, keepers: Broadcast) -> Column:
                     lost[place] += lines[1:] if keepers.value[key] == tuple(row) else lines
         return pa.array(map(lost.get, places), pa.list_(pa.int32()))
 
-    return dropped(*_ROW, "text")
+    # Otherwise Spark copies the call into a later filter, and each task needs two Python workers.
+    return dropped.asNondeterministic()(*_ROW, "text")
 
 
 class _Holdings:

@@ -28,6 +28,9 @@ from ledgerloom.llm.piece_normalizer import (
 from ledgerloom.llm.ragged import as_binary, as_lists, offsets_of
 from ledgerloom.llm.words import WordCache, Words
 
+# Normalisation keeps several numbers for every byte of a slice.
+_SLICE_BYTES = 2 << 20
+
 
 class PieceModel:
     """A model with byte fallback whose pieces stay within words. Each worker builds it once."""
@@ -78,7 +81,7 @@ def encode_pieces(
     model = _shared_model(documents.sparkSession, model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for batch in tasks.text_slices(batches):
+        for batch in tasks.text_slices(batches, _SLICE_BYTES):
             ids, bounds = model.value.encode(batch["text"])
             decoded = {"decoded": model.value.decode(ids)} if decode else {}
             yield {key: batch[key] for key in keys} | {"ids": ids, "bounds": bounds} | decoded

@@ -57,7 +57,16 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """Give ``function`` the batches of each partition. It yields columns by name."""
-    return rows.mapInArrow(_task(rows.sparkSession, function, schema), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # Arrow keeps the memory that it has freed, also while the worker idles between tasks.
+        pool = pa.default_memory_pool()
+        for columns in function(batches):
+            yield columns
+            pool.release_unused()
+        pool.release_unused()
+
+    return rows.mapInArrow(_task(rows.sparkSession, run, schema), schema)
 
 
 def map_groups(
