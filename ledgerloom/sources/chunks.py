@@ -83,6 +83,8 @@ def read_chunks(
             same_row = np.full(len(next(iter(found.values()))), number)
             given = {name: batch[name].take(same_row) for name in schema.names if name not in found}
             yield pa.RecordBatch.from_pydict(given | found, schema)
+    # The worker outlives the task, and would keep the memory that Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def next_chunks(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

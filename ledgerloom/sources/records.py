@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.sources import chunks
 
-CHUNK_BYTES = 32 << 20
+# Cutting a chunk into records takes a Python worker about ten times this much memory.
+CHUNK_BYTES = 4 << 20
+
+_TASK_BYTES = 128 << 20
 
 # Stored digests depend on this size, so it must never change.
 _DIGEST_BYTES = 32 << 20
@@ -47,7 +50,7 @@ class FileReader:
         self._chunk_bytes = chunk_bytes
         total = files.agg(F.sum("size_bytes")).first()[0] or 0
         cores = files.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(min(cores, 1 + (total >> 20)), math.ceil(total / (4 * CHUNK_BYTES)))
+        self._tasks = max(min(cores, 1 + (total >> 20)), math.ceil(total / _TASK_BYTES))
 
     def digests(self) -> DataFrame:
         """The files, each with a ``digest`` of its bytes."""
