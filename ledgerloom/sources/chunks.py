@@ -40,6 +40,7 @@ _BLANK_FIELD = f'(?:"[{WHITE_SPACE}]*")?[{_PADDING}]*'
 _BLANK_RECORD = rf"\A(?:(?:{_BLANK_FIELD}\t){{13}}|(?:{_BLANK_FIELD}\t)*{_BLANK_FIELD}\z)"
 
 _READ_AHEAD_BYTES = 1 << 16
+_PIECE_BYTES = 1 << 20
 
 
 def list_files(root_uri: str, folder: str) -> pa.RecordBatch:
@@ -104,7 +105,8 @@ def next_chunks(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterato
 def digest_of(chunk: "Chunk", row: dict) -> dict:
     """A digest of the chunk's place and bytes, in two halves that a file's chunks XOR together."""
     digest = hashlib.sha256(b"%d:" % row["start"])
-    digest.update(chunk.content())
+    for piece in chunk.pieces():
+        digest.update(piece)
     high, low = np.frombuffer(digest.digest(), "<i8", 2)
     return {"high": [high], "low": [low]}
 
@@ -141,6 +143,11 @@ class Chunk:
     def content(self) -> bytes:
         return self._read(self._start, self._end)
 
+    def pieces(self) -> Iterator[bytes]:
+        """The content, a little at a time."""
+        for start in range(self._start, self._end, _PIECE_BYTES):
+            yield self._read(start, min(start + _PIECE_BYTES, self._end))
+
     def lines(self) -> pa.Array:
         """The lines that start here, without their line feeds. Bad UTF-8 becomes U+FFFD."""
         content = self.content()
