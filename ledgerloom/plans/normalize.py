@@ -140,7 +140,8 @@ def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
 
     The heads tell each block of a file which rows are accepted, their reports and the offset of
     their ids. So only the line cells are shuffled, once and by block, to tasks of bounded size that
-    leave them in id order for writing.
+    leave them in id order for writing. They are cleaned first, because numbers and unpadded labels
+    take less room in the shuffle than the filed text.
     """
     block, size = ["file_seq", "block"], F.col("row_count")
     sizes = batch.heads.groupBy(*block).agg(F.sum(size).alias("row_count"))
@@ -149,7 +150,7 @@ def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
     heads = join_on(batch.heads, statements, STATEMENT, "left")
     heads = heads.select(*block, HEAD_HASH, "source_file", "year", "report")
     lines = with_head_hash(batch.rows).withColumn("block", block_of("row_no"))
-    lines = lines.select(*block, HEAD_HASH, "row_no", *LINE_CELLS)
+    lines = clean_lines(lines.select(*block, HEAD_HASH, "row_no", *LINE_CELLS))
 
     row_count = batch.row_count or sizes.agg(F.sum(size)).first()[0] or 0
     tasks = task_count(lines.sparkSession, row_count)
@@ -161,7 +162,7 @@ def new_report_items(batch: Batch, stored: Tables) -> DataFrame:
     clash = F.raise_error(F.format_string("cannot tell the heads of %s apart", "source_file"))
     item_id = F.when(F.col("id") <= size, F.col("offset") + F.col("id")).otherwise(clash)
     numbered = placed.withColumn("id", item_id)
-    return _after_stored_ids("report_item", clean_lines(numbered), batch, stored)
+    return _after_stored_ids("report_item", numbered, batch, stored)
 
 
 # The tables of one stage depend only on those of earlier stages.

@@ -16,6 +16,7 @@ from ledgerloom.sources.paths import SharedPath, literal_path
 # A task that meets more partitions than this sorts the rest of its rows by partition.
 MAX_OPEN_FILES = 16
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _UNSORTED_WRITES: Counter[SparkSession] = Counter()
 _CONFIGURING = Lock()
@@ -39,14 +40,24 @@ def write_parquet(rows: DataFrame, location: str | None = None) -> DataFrame:
     return read_parquet(rows.sparkSession, location, rows.schema)
 
 
-def write_partitioned(rows: DataFrame, location: str, partition_by: str) -> None:
+def storage_codec(spark: SparkSession) -> str:
+    """The compression for tables that are kept: Zstandard, unless the user has set another.
+
+    Spark's default, Snappy, does little for the ids and digits that make up most of a statement.
+    """
+    return spark.conf.get(_CODEC_SETTING, "zstd")
+
+
+def write_partitioned(
+    rows: DataFrame, location: str, partition_by: str, codec: str | None = None
+) -> None:
     """Write a new table with a folder for each value of a column.
 
     Each task keeps a file open per value. By default it would first sort all its rows, which takes
     many times their stored size in memory or spills them.
     """
     with _several_open_files(rows.sparkSession):
-        rows.write.partitionBy(partition_by).parquet(location)
+        rows.write.partitionBy(partition_by).parquet(location, compression=codec)
 
 
 @contextmanager

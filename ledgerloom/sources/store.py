@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.parquet import no_rows, scratch_path, write_partitioned
+from ledgerloom.sources.parquet import no_rows, scratch_path, storage_codec, write_partitioned
 from ledgerloom.sources.paths import SharedPath, literal_path
 
 # Spark files the empty string in the same partition as null. This stand-in keeps them apart.
@@ -191,11 +191,12 @@ class Change(Snapshot):
             self.store.mark_as_new()
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         location = f"{self.store.root}/{name}/{folder}"
+        codec = storage_codec(rows.sparkSession)
         if not partition_by:
-            rows.write.parquet(location)
+            rows.write.parquet(location, compression=codec)
             return [folder]
         marked = rows.withColumn(partition_by, _swap(partition_by, "", _EMPTY_PARTITION))
-        write_partitioned(marked, location, partition_by)
+        write_partitioned(marked, location, partition_by, codec)
         written = SharedPath(self.store.spark, location).children(f"{partition_by}=")
         return [f"{folder}/{part.name}" for part in written]
 
